@@ -32,4 +32,7 @@ FEATURES = NUMERIC_FEATURES + TEXT_FEATURES + LOG_FEATURES
 # The model families; of two models with equal scores the one listed first wins.
 MODEL_NAMES = ("logistic_regression", "random_forest", "boosted_trees")
 
+# What stands for the class and the model where a trip could not be scored.
+FAILED_PREDICTION = "error"
+
 SEED = 42

@@ -11,6 +11,10 @@ def sum_or_zero(values: Column | str) -> Column:
     return F.coalesce(F.sum(values), F.lit(0))
 
 
+def is_finite(number: Column) -> Column:
+    return F.abs(number.cast("double")) < float("inf")
+
+
 def is_cabin_class() -> Column:
     return F.col("flight_type").isin(*CABIN_CLASSES)
 

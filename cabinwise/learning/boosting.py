@@ -1,0 +1,104 @@
+"""Gradient-boosted trees on the multi-class log loss, with a tree per class in every round."""
+
+from collections.abc import Iterator, Sequence
+from dataclasses import dataclass, replace
+
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from cabinwise.learning.binning import Bins
+from cabinwise.learning.boosting_growth import (
+    NODE,
+    BoostingSettings,
+    Fit,
+    Rounds,
+    add_scores,
+    class_probabilities,
+    grow_rounds,
+)
+from cabinwise.learning.dataset import Samples
+from cabinwise.operators import arrays, trees
+from cabinwise.operators.sampling import N_FOLDS
+from cabinwise.sources import files
+from cabinwise.workspace import ship_library
+
+N_BINS = 64
+SCORED_ROWS = 40_000
+
+
+@dataclass(frozen=True)
+class BoostedTrees:
+    """At most rounds * classes * 2^(depth + 1) nodes, which is small enough to broadcast."""
+
+    rounds: Rounds
+    bins: Bins
+    n_classes: int
+
+    @classmethod
+    def fit(cls, samples: Samples, settings: BoostingSettings) -> "BoostedTrees":
+        bins = samples.bins(N_BINS)
+        (rounds,) = grow_rounds(samples, bins, [Fit(settings)])
+        return cls(rounds, bins, samples.n_classes)
+
+    @classmethod
+    def out_of_fold(cls, samples: Samples, grid: Sequence[BoostingSettings]) -> DataFrame:
+        """All settings and folds are grown together; fewer rounds are the start of a longer fit."""
+        bins, n_classes = samples.bins(N_BINS), samples.n_classes
+        most_rounds = max(settings.n_rounds for settings in grid)
+        stops = {}
+        for setting_no, settings in enumerate(grid):
+            longest = replace(settings, n_rounds=most_rounds)
+            stops.setdefault(longest, []).append((settings.n_rounds, setting_no))
+        fits = [Fit(settings, fold) for settings in stops for fold in range(N_FOLDS)]
+        grown = samples.rows.sparkSession.sparkContext.broadcast(grow_rounds(samples, bins, fits))
+
+        def predict(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for block in arrays.blocks(batches, SCORED_ROWS):
+                points, folds = bins.encode(block["features"]), arrays.to_numpy(block["fold_no"])
+                predictions = np.empty((len(points), len(grid)), np.int32)
+                for fit, rounds in zip(fits, grown.value):
+                    unseen = np.flatnonzero(folds == fit.without_fold)
+                    scores, start = np.zeros((n_classes, len(unseen))), 0
+                    for stop, setting_no in sorted(stops[fit.settings]):
+                        scores, start = add_scores(scores, rounds[start:stop], points[unseen]), stop
+                        predictions[unseen, setting_no] = scores.argmax(axis=0)
+                labels = arrays.to_numpy(block["label"])
+                yield arrays.batch_of(fold_no=folds, label=labels, predictions=predictions)
+
+        return samples.rows.mapInArrow(predict, "fold_no int, label int, predictions array<int>")
+
+    def with_probabilities(self, rows: DataFrame) -> DataFrame:
+        ship_library(rows.sparkSession)
+        shared = rows.sparkSession.sparkContext.broadcast(self)
+
+        @F.arrow_udf("array<double>")
+        def probabilities(features: pa.Array) -> pa.Array:
+            model = shared.value
+            start = np.zeros((model.n_classes, len(features)))
+            scores = add_scores(start, model.rounds, model.bins.encode(features))
+            return arrays.to_arrow(class_probabilities(scores).T)
+
+        return rows.withColumn("probabilities", probabilities("features"))
+
+    def importances(self) -> np.ndarray:
+        """The total gain of each feature's splits."""
+        nodes = np.concatenate(self.rounds)
+        forks = nodes[nodes["feature"] != trees.LEAF]
+        return np.bincount(forks["feature"], forks["gain"], len(self.bins.edges))
+
+    def save(self, spark: SparkSession, folder: str) -> None:
+        content = {
+            "node_fields": NODE.names,
+            "rounds": [nodes.tolist() for nodes in self.rounds],
+            "edges": self.bins.edges,
+            "n_classes": self.n_classes,
+        }
+        files.write_json(spark, f"{folder}/boosted_trees.json", content)
+
+    @classmethod
+    def load(cls, spark: SparkSession, folder: str) -> "BoostedTrees":
+        saved = files.read_json(spark, f"{folder}/boosted_trees.json")
+        rounds = [np.array(list(map(tuple, nodes)), NODE) for nodes in saved["rounds"]]
+        return cls(rounds, Bins(saved["edges"]), saved["n_classes"])

@@ -1,0 +1,239 @@
+"""Growing multi-class boosted trees on Spark, for many settings and folds in the same passes.
+
+In a pass, tasks sum their rows' gradients per leaf, feature and bin; Spark adds the sums up, and
+each growing tree gains a level. Rows never move: only sums are shuffled, and only trees come back.
+
+Spark ML boosts two classes only, at one job per level, round, class, fold and setting. Here every
+pass starts a round and finishes one, with `max_depth` rounds under way, so a whole grid search
+takes about as many passes as one model has rounds. A tree's upper splits therefore see gradients
+that are a few rounds old; its last splits and its leaf values see the current ones.
+
+The rows and their running scores are NumPy blocks in a cached RDD, which hundreds of short passes
+reread far faster than they could plan a query and convert its rows.
+"""
+
+import math
+from collections.abc import Iterator, Sequence
+from dataclasses import dataclass, replace
+from functools import partial
+from operator import add
+
+import numpy as np
+import pyarrow as pa
+from pyspark import RDD, StorageLevel
+
+from cabinwise.learning.binning import Bins
+from cabinwise.learning.dataset import Samples
+from cabinwise.operators import arrays, trees
+
+# The penalty on squared leaf values, and the least summed curvature that a leaf must have.
+LEAF_PENALTY = 1.0
+MIN_LEAF_CURVATURE = 1.0
+MIN_GAIN = 1e-6
+
+# Gradients are whole multiples of 2^-16, so their sums are exact and the same in any order.
+GRADIENT_UNITS = 2**16
+
+BLOCK_ROWS = 20_000
+
+# The rows' scores are stored after this many rounds; a pass adds the later rounds itself.
+ROUNDS_PER_CHECKPOINT = 10
+
+# No task adds up the sums of more shards than this.
+MERGE_FAN_IN = 64
+
+# The trees of one round are numbered by their class.
+NODE = trees.node_type("i2", ("gain", "f8"), ("value", "f8"))
+
+Rounds = list[np.ndarray]
+
+
+@dataclass(frozen=True)
+class BoostingSettings:
+    learning_rate: float = 0.1
+    max_depth: int = 5
+    n_rounds: int = 200
+
+
+@dataclass(frozen=True)
+class Fit:
+    """One model to grow, on all rows or on all but one fold."""
+
+    settings: BoostingSettings
+    without_fold: int | None = None
+
+
+@dataclass(frozen=True)
+class Block:
+    """Some of the rows of one fit, with one line of running scores per class."""
+
+    fit_no: int
+    points: np.ndarray
+    labels: np.ndarray
+    scores: np.ndarray
+
+
+def add_scores(scores: np.ndarray, rounds: Rounds, points: np.ndarray) -> np.ndarray:
+    for nodes in rounds:
+        scores = scores + nodes["value"].take(trees.Router.of(nodes).leaves(points))
+    return scores
+
+
+def class_probabilities(scores: np.ndarray) -> np.ndarray:
+    weights = np.exp(scores - scores.max(axis=0))
+    return weights / weights.sum(axis=0)
+
+
+def _gradients(block: Block, scores: np.ndarray) -> np.ndarray:
+    """The log loss's slope and curvature as one complex number, so that they are summed at once."""
+    chance = class_probabilities(scores)
+    slope = chance - (np.arange(len(scores))[:, None] == block.labels)
+    curvature = 2 * chance * (1 - chance)
+    pairs = np.stack([slope, curvature], axis=-1)
+    return (np.rint(pairs * GRADIENT_UNITS) / GRADIENT_UNITS).view(complex).ravel()
+
+
+def _worth(sums: np.ndarray) -> np.ndarray:
+    return sums.real**2 / (sums.imag + LEAF_PENALTY)
+
+
+@dataclass(frozen=True)
+class Pass:
+    """The work of one pass. Per fit, it knows the rounds not yet stored and those still growing.
+
+    A line of sums holds all features' bins side by side; feature f has those from `bounds[f]` on.
+    """
+
+    fits: Sequence[Fit]
+    bounds: np.ndarray
+    unstored: Sequence[Rounds]
+    growing: Sequence[Rounds]
+
+    def advance(self, block: Block) -> Block:
+        return replace(
+            block, scores=add_scores(block.scores, self.unstored[block.fit_no], block.points)
+        )
+
+    def sum_gradients(self, blocks: Iterator[Block]) -> Iterator[tuple[tuple, np.ndarray]]:
+        """For each growing round of each fit, a line of sums per leaf."""
+        width, sums = self.bounds[-1], {}
+        for block in blocks:
+            gradients = _gradients(block, self.advance(block).scores)
+            columns = np.add(block.points.T, self.bounds[:-1, None], order="C")
+            for place, nodes in enumerate(self.growing[block.fit_no]):
+                line_ends = np.cumsum(nodes["feature"] == trees.LEAF) * width
+                if (key := (block.fit_no, place)) not in sums:
+                    sums[key] = np.zeros(line_ends[-1], complex)
+                lines = (line_ends - width).take(trees.Router.of(nodes).leaves(block.points))
+                for column in columns:
+                    np.add.at(sums[key], (lines + column).ravel(), gradients)
+        yield from sums.items()
+
+    def deepen(self, summed: tuple[tuple, np.ndarray]) -> tuple[tuple, np.ndarray]:
+        """Split each leaf of a round where that gains most, and set all leaves to Newton steps."""
+        (fit_no, place), sums = summed
+        nodes, widths = self.growing[fit_no][place].copy(), np.diff(self.bounds)
+        leaves = np.flatnonzero(nodes["feature"] == trees.LEAF)
+        features = np.arange(len(widths)).repeat(widths)
+
+        left = sums.reshape(len(leaves), -1).copy()
+        whole = left[:, : widths[0]].sum(axis=1)
+        left[:, self.bounds[1:-1]] -= whole[:, None]
+        np.cumsum(left, axis=1, out=left)
+        right = whole[:, None] - left
+        worth = _worth(left) + _worth(right)
+        worth *= np.minimum(left.imag, right.imag) >= MIN_LEAF_CURVATURE
+        gain = worth.max(axis=1) - _worth(whole)
+        forks = np.flatnonzero(gain > MIN_GAIN)
+        best = worth.argmax(axis=1)[forks]
+
+        def step(totals: np.ndarray) -> np.ndarray:
+            rate = self.fits[fit_no].settings.learning_rate
+            return -rate * totals.real / (totals.imag + LEAF_PENALTY)
+
+        nodes["value"][leaves] = step(whole)
+        nodes["feature"][leaves[forks]] = features[best]
+        nodes["cut"][leaves[forks]] = best - self.bounds[features[best]]
+        nodes["gain"][leaves[forks]] = gain[forks]
+        children = trees.new_children(nodes.take(leaves[forks]))
+        children["value"][0::2] = step(left[forks, best])
+        children["value"][1::2] = step(right[forks, best])
+        return (fit_no, place), trees.in_order(nodes, children)
+
+
+def _starting_blocks(samples: Samples, bins: Bins, fits: Sequence[Fit]) -> RDD:
+    """Every fit's rows in blocks. Cores that the shards leave idle take a share of the fits."""
+    context = samples.rows.sparkSession.sparkContext
+    n_classes, width = samples.n_classes, samples.n_features + 2
+
+    def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for table in arrays.blocks(batches, BLOCK_ROWS):
+            marks = [arrays.to_numpy(table[name]).astype(np.uint8) for name in ("label", "fold_no")]
+            packed = np.column_stack([bins.encode(table["features"]), *marks])
+            yield pa.record_batch({"packed": [packed.tobytes()]})
+
+    def unpack(fit_numbers: range, row: tuple[bytes]) -> Iterator[Block]:
+        packed = np.frombuffer(row[0], np.uint8).reshape(-1, width)
+        for fit_no in fit_numbers:
+            own = packed[packed[:, -1] != fits[fit_no].without_fold]
+            scores = np.zeros((n_classes, len(own)))
+            yield Block(fit_no, own[:, :-2].copy(), own[:, -2].copy(), scores)
+
+    shards = samples.rows.mapInArrow(pack, "packed binary").rdd
+    teams = min(len(fits), math.ceil(context.defaultParallelism / shards.getNumPartitions()))
+    shares = (range(team, len(fits), teams) for team in range(teams))
+    return context.union([shards.flatMap(partial(unpack, share)) for share in shares])
+
+
+def _add_up(sums: RDD, n_tasks: int) -> RDD:
+    """Add arrays up by key, in several stages if they come from many tasks."""
+
+    def salt(n_groups: int, source: int, items: Iterator[tuple]) -> Iterator[tuple]:
+        return (((key, source % n_groups), values) for key, values in items)
+
+    n_sources = sums.getNumPartitions()
+    while n_sources > MERGE_FAN_IN:
+        n_sources = math.ceil(n_sources / MERGE_FAN_IN)
+        sums = (
+            sums.mapPartitionsWithIndex(partial(salt, n_sources))
+            .reduceByKey(add, n_sources, partitionFunc=lambda salted: salted[1])
+            .map(lambda item: (item[0][0], item[1]))
+        )
+    return sums.reduceByKey(add, n_tasks, partitionFunc=lambda key: key[0])
+
+
+def _stored(blocks: RDD) -> RDD:
+    """The blocks, cached and backed by a checkpoint from the next job on."""
+    blocks.persist(StorageLevel.MEMORY_AND_DISK).checkpoint()
+    return blocks
+
+
+def grow_rounds(samples: Samples, bins: Bins, fits: Sequence[Fit]) -> list[Rounds]:
+    """The rounds of each fit, in order. Their size follows from the settings, not from the data."""
+    blocks = _stored(_starting_blocks(samples, bins, fits))
+    n_tasks = min(len(fits), blocks.context.defaultParallelism)
+    bounds = np.cumsum([0, *(len(edges) + 1 for edges in bins.edges)])
+    finished, growing = [[] for _ in fits], [[] for _ in fits]
+    n_stored = [0] * len(fits)
+    n_passes = max(fit.settings.n_rounds + fit.settings.max_depth - 1 for fit in fits)
+    for pass_no in range(1, n_passes + 1):
+        for fit, rounds in zip(fits, growing):
+            if pass_no <= fit.settings.n_rounds:
+                rounds.append(trees.new_roots(range(samples.n_classes), NODE))
+        work = Pass(fits, bounds, [done[n:] for done, n in zip(finished, n_stored)], growing)
+        outdated = None
+        if pass_no % ROUNDS_PER_CHECKPOINT == 0:
+            outdated, blocks = blocks, _stored(blocks.map(work.advance))
+            work, n_stored = replace(work, unstored=[[]] * len(fits)), list(map(len, finished))
+
+        deepened = _add_up(blocks.mapPartitions(work.sum_gradients), n_tasks).map(work.deepen)
+        for (fit_no, place), nodes in deepened.collect():
+            growing[fit_no][place] = nodes
+        deepened.cleanShuffleDependencies()
+        if outdated is not None:
+            outdated.unpersist()
+        for fit, rounds, done in zip(fits, growing, finished):
+            if rounds and pass_no >= fit.settings.max_depth:
+                done.append(rounds.pop(0))
+    blocks.unpersist()
+    return finished

@@ -1,0 +1,186 @@
+"""A random forest that lives in a table of nodes, and so may be larger than any one machine."""
+
+import math
+from collections.abc import Iterator, Sequence
+from dataclasses import asdict, dataclass, replace
+from functools import reduce
+from itertools import pairwise
+
+import numpy as np
+import pyarrow as pa
+from pyspark import Broadcast
+from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import functions as F
+
+from cabinwise.functions.probability import argmax
+from cabinwise.learning.binning import Bins
+from cabinwise.learning.dataset import NO_FOLD, Samples
+from cabinwise.learning.forest_growth import DEEPEST, ForestSettings, Grower, grow_trees
+from cabinwise.learning.gini import N_BINS, GiniSplitter
+from cabinwise.operators import arrays, trees
+from cabinwise.operators.sampling import N_FOLDS
+from cabinwise.sources import files
+from cabinwise.sources.tables import table_path, write_table
+from cabinwise.workspace import checkpoint, concurrently, ship_library
+
+# Rows are scored by one wave of about this many broadcast nodes after another.
+WAVE_NODES = 3_000_000
+
+# Votes are whole multiples of 2^-32, so that their sum doesn't depend on where the waves end.
+VOTE_UNITS = 2**32
+
+# A node's place in depth-first order holds its tree, its path and, in 5 bits, its depth.
+TREE_SHIFT = DEEPEST + 6
+
+
+def _place(path: str) -> Column:
+    return F.expr(
+        f"shiftleft(bigint(tree), {TREE_SHIFT}) + shiftleft({path}, {TREE_SHIFT - 1} - depth)"
+    )
+
+
+def _completed(nodes: np.ndarray) -> np.ndarray:
+    """Part of a tree, with leaves that don't vote in place of the branches that it lacks."""
+    children = trees.new_children(nodes[nodes["feature"] != trees.LEAF])
+    return trees.in_order(nodes, children[~np.isin(children["path"], nodes["path"])])
+
+
+def _count_votes(
+    wave: Sequence[np.ndarray], points: np.ndarray, views: Sequence[ForestSettings]
+) -> np.ndarray:
+    """The votes that each point gets under each view, for each class."""
+    votes = np.zeros((len(views), len(points), wave[0]["counts"].shape[1]), np.int64)
+    for nodes in wave:
+        counts = np.ascontiguousarray(nodes["counts"])
+        size = sum(counts.T)
+        units = nodes["votes"] * VOTE_UNITS / np.maximum(size, 1)
+        found = {}
+        for view_no, view in enumerate(views):
+            if nodes["tree"][0] < view.n_trees:
+                limits = view.levels, view.min_split
+                if limits not in found:
+                    passable = (nodes["depth"] < view.levels) & (size >= view.min_split)
+                    leaf = trees.Router.of(nodes, passable).leaves(points)[0]
+                    shares = counts.take(leaf, axis=0) * units.take(leaf)[:, None]
+                    found[limits] = np.rint(shares).astype(np.int64)
+                votes[view_no] += found[limits]
+    return votes.transpose(1, 0, 2).reshape(len(points), -1)
+
+
+@dataclass(frozen=True)
+class Forest:
+    """Every node keeps its class counts, so the forest contains each smaller or shallower one.
+
+    Such a view, given by its settings, is scored by using fewer trees and stopping earlier in them.
+    """
+
+    nodes: DataFrame
+    settings: ForestSettings
+    bins: Bins
+    n_classes: int
+
+    @classmethod
+    def _grow(cls, samples: Samples, settings: ForestSettings, n_forests: int) -> "Forest":
+        bins = samples.bins(N_BINS)
+        grower = Grower(settings, bins, GiniSplitter(samples.n_features, samples.n_classes))
+        nodes = grow_trees(samples.rows, samples.size, grower, n_forests * settings.n_trees)
+        return cls(nodes, settings, bins, samples.n_classes)
+
+    @classmethod
+    def fit(cls, samples: Samples, settings: ForestSettings) -> "Forest":
+        whole = replace(samples, rows=samples.rows.withColumn("fold_no", F.lit(NO_FOLD)))
+        return cls._grow(whole, settings, n_forests=1)
+
+    @classmethod
+    def out_of_fold(cls, samples: Samples, grid: Sequence[ForestSettings]) -> DataFrame:
+        """One forest per fold, all grown in the same passes, serves the whole grid."""
+        widest = ForestSettings(
+            max_depth=max(settings.levels for settings in grid),
+            min_split=min(settings.min_split for settings in grid),
+            n_trees=max(settings.n_trees for settings in grid),
+        )
+        forests, n_classes = cls._grow(samples, widest, N_FOLDS), samples.n_classes
+        votes = (F.slice("votes", 1 + at * n_classes, n_classes) for at in range(len(grid)))
+        predictions = F.array(*map(argmax, votes))
+
+        def predicted(fold: int) -> DataFrame:
+            first = fold * widest.n_trees
+            own = forests.nodes.where(F.col("tree").between(first, first + widest.n_trees - 1))
+            forest = replace(forests, nodes=own.withColumn("tree", F.col("tree") - first))
+            rows = forest.with_votes(samples.rows.where(F.col("fold_no") == fold), grid)
+            return rows.withColumn("predictions", predictions)
+
+        folds = concurrently(samples.rows.sparkSession, predicted, range(N_FOLDS))
+        return reduce(DataFrame.unionByName, folds)
+
+    def _waves(self) -> Iterator[list[np.ndarray]]:
+        """Runs of nodes in depth-first order, each with the ancestors that lead into it.
+
+        A run may end within a tree, so its size is bounded however large the trees are.
+        """
+        n_waves = math.ceil(self.nodes.count() / WAVE_NODES)
+        place, subtree_end = _place("path") + F.col("depth"), _place("path + 1")
+        bounds = [0, self.settings.n_trees << TREE_SHIFT] if n_waves else []
+        if n_waves > 1:
+            fractions = [wave / n_waves for wave in range(1, n_waves)]
+            bounds += self.nodes.agg(F.approx_percentile(place, fractions, 50 * n_waves)).first()[0]
+        voter = trees.node_type("i2", ("votes", "?"), ("counts", "i8", (self.n_classes,)))
+        for low, high in pairwise(sorted(set(bounds))):
+            run = (
+                self.nodes.where(F.col("tree").between(low >> TREE_SHIFT, high >> TREE_SHIFT))
+                .where((place < high) & (subtree_end > low))
+                .withColumn("votes", place >= low)
+                .select(*voter.names)
+            )
+            if wave := trees.by_tree(trees.in_order(arrays.table_to_records(run.toArrow(), voter))):
+                wave[0] = _completed(wave[0])
+                wave[-1] = _completed(wave[-1])
+                yield wave
+
+    def _wave_votes(self, wave: Broadcast, views: Sequence[ForestSettings]) -> Column:
+        bins = self.bins
+
+        @F.arrow_udf("array<bigint>")
+        def votes(features: pa.Array, so_far: pa.Array) -> pa.Array:
+            added = _count_votes(wave.value, bins.encode(features), views)
+            return arrays.to_arrow(arrays.to_numpy(so_far) + added)
+
+        return votes("features", "votes")
+
+    def with_votes(self, rows: DataFrame, views: Sequence[ForestSettings]) -> DataFrame:
+        """Add `votes`: those for each class, under one view after another."""
+        spark = rows.sparkSession
+        ship_library(spark)
+        no_votes = F.array_repeat(F.lit(0).cast("bigint"), len(views) * self.n_classes)
+        rows = rows.withColumn("votes", no_votes)
+        for wave in self._waves():
+            shared = spark.sparkContext.broadcast(wave)
+            rows = checkpoint(rows.withColumn("votes", self._wave_votes(shared, views)))
+            shared.destroy()
+        return rows
+
+    def with_probabilities(self, rows: DataFrame) -> DataFrame:
+        votes = [F.col("votes")[label] for label in range(self.n_classes)]
+        probabilities = F.array(*(vote / sum(votes) for vote in votes))
+        voted = self.with_votes(rows, [self.settings])
+        return voted.withColumn("probabilities", probabilities).drop("votes")
+
+    def importances(self) -> np.ndarray:
+        """Each feature's share of a tree's decrease in Gini impurity, summed over the trees."""
+        gains = self.nodes.where("gain > 0").groupBy("tree", "feature").agg(F.sum("gain").alias("gain"))
+        share = F.col("gain") / F.sum("gain").over(Window.partitionBy("tree"))
+        shares = dict(gains.withColumn("share", share).groupBy("feature").sum("share").collect())
+        return np.array([shares.get(feature, 0.0) for feature in range(len(self.bins.edges))])
+
+    def save(self, spark: SparkSession, folder: str) -> None:
+        write_table(self.nodes, folder, "nodes")
+        shape = {"settings": asdict(self.settings), "edges": self.bins.edges}
+        files.write_json(spark, f"{folder}/forest.json", {**shape, "n_classes": self.n_classes})
+
+    @classmethod
+    def load(cls, spark: SparkSession, folder: str) -> "Forest":
+        saved = files.read_json(spark, f"{folder}/forest.json")
+        bins, n_classes = Bins(saved["edges"]), saved["n_classes"]
+        schema = arrays.schema_of(GiniSplitter(len(bins.edges), n_classes).node_type)
+        nodes = spark.read.schema(schema).parquet(table_path(folder, "nodes"))
+        return cls(nodes, ForestSettings(**saved["settings"]), bins, n_classes)

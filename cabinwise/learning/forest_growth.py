@@ -1,0 +1,199 @@
+"""Growing a random forest on Spark, in the two phases of PLANET (Panda and others, 2009).
+
+Roots and other large nodes are split level by level: tasks count their rows, Spark adds the counts
+up per node, and the best splits are added to the trees' crowns. Once a node is small enough for
+one task, its rows are shuffled there and its whole subtree is grown at once. Subtrees, which are
+nearly all of a deep forest, go straight to a table. Spark ML's forest instead gathers every node
+in one process and ships the unfinished trees with every job, which deep trees make very slow.
+
+All random choices are hashes, so the forest doesn't depend on where the two phases meet, on the
+partitioning, or on tasks being run again.
+"""
+
+import math
+from collections.abc import Callable, Iterator
+from dataclasses import dataclass
+from functools import partial
+
+import numpy as np
+import pyarrow as pa
+from pyspark import Broadcast
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from cabinwise.learning.binning import Bins
+from cabinwise.learning.gini import GiniSplitter, scramble
+from cabinwise.operators import arrays, trees
+from cabinwise.operators.arrays import to_numpy
+from cabinwise.workspace import new_folder
+
+# What "unlimited" depth means.
+DEEPEST = 30
+
+SUBTREE_ROWS = 1_000_000
+BLOCK_ROWS = 100_000
+
+# A crown has a few nodes per subtree. Trees are grown in groups with about this many subtrees,
+# which bounds what is broadcast.
+SUBTREES_PER_GROUP = 250_000
+
+# How often a row is in a bootstrap sample, by 16 random bits: Poisson's distribution with mean 1.
+_POISSON_CDF = np.cumsum([math.exp(-1) / math.factorial(times) for times in range(12)])
+BOOTSTRAP_TIMES = np.searchsorted(_POISSON_CDF, (np.arange(2**16) + 0.5) / 2**16)
+
+Choice = Callable[[np.ndarray], np.ndarray]
+
+
+@dataclass(frozen=True)
+class ForestSettings:
+    """A `max_depth` of 0 is unlimited; a node with fewer rows than `min_split` is a leaf."""
+
+    max_depth: int = 20
+    min_split: int = 2
+    n_trees: int = 200
+
+    def __post_init__(self) -> None:
+        if not 0 <= self.max_depth <= DEEPEST:
+            raise ValueError(f"max_depth must be between 0 and {DEEPEST}.")
+
+    @property
+    def levels(self) -> int:
+        return self.max_depth or DEEPEST
+
+
+@dataclass(frozen=True)
+class Grower:
+    """The work of the tasks. Trees n * k to n * (k + 1) - 1 are the forest that omits fold k."""
+
+    settings: ForestSettings
+    bins: Bins
+    splitter: GiniSplitter
+    subtree_rows: int = SUBTREE_ROWS
+
+    def is_open(self, nodes: np.ndarray) -> np.ndarray:
+        """The leaves that are mixed, and that the settings allow to be split."""
+        size = nodes["counts"].sum(axis=1)
+        allowed = (nodes["depth"] < self.settings.levels) & (size >= self.settings.min_split)
+        return allowed & (nodes["feature"] == trees.LEAF) & (nodes["counts"].max(axis=1) < size)
+
+    def is_large(self, depth: int, nodes: np.ndarray) -> np.ndarray:
+        large = self.is_open(nodes) & (nodes["counts"].sum(axis=1) > self.subtree_rows)
+        return (nodes["depth"] == depth) & (large | (depth == 0))
+
+    def is_small(self, nodes: np.ndarray) -> np.ndarray:
+        return self.is_open(nodes) & (nodes["counts"].sum(axis=1) <= self.subtree_rows)
+
+    def _arrivals(
+        self, crowns: Broadcast, choose: Choice, batches: Iterator[pa.RecordBatch]
+    ) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]]:
+        """Per block and tree: the points, the chosen nodes, and which sampled rows reach which."""
+        wanted = [(crown, choose(crown)) for crown in trees.by_tree(crowns.value)]
+        for block in arrays.blocks(batches, BLOCK_ROWS):
+            labels, folds = to_numpy(block["label"]).astype(np.uint8), to_numpy(block["fold_no"])
+            points = np.column_stack([self.bins.encode(block["features"]), labels])
+            lots = scramble(to_numpy(block["row_id"]))
+            for crown, chosen in wanted:
+                if not chosen.any():
+                    continue
+                tree = int(crown["tree"][0])
+                times = BOOTSTRAP_TIMES.take((scramble(lots + tree) >> 48).astype(np.intp))
+                leaf = trees.Router.of(crown).leaves(points)[0]
+                times *= chosen.take(leaf) & (folds != tree // self.settings.n_trees)
+                rows = np.arange(len(points)).repeat(times)
+                if len(rows):
+                    yield points, crown[chosen], rows, (np.cumsum(chosen) - 1).take(leaf.take(rows))
+
+    def count_cells(
+        self, crowns: Broadcast, depth: int, batches: Iterator[pa.RecordBatch]
+    ) -> Iterator[pa.RecordBatch]:
+        splitter, choose = self.splitter, partial(self.is_large, depth)
+        for points, nodes, rows, node in self._arrivals(crowns, choose, batches):
+            cells, counts = splitter.tally(points, rows, node, splitter.candidates(nodes))
+            owner, cell = np.divmod(cells.astype(np.int64), splitter.cells_per_node)
+            tree, path = nodes["tree"][owner], nodes["path"][owner]
+            yield arrays.batch_of(tree=tree, path=path, cell=cell, n=counts)
+
+    def split_nodes(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        splitter = self.splitter
+        for batch in batches:
+            nodes = arrays.table_to_records(batch, splitter.node_type)
+            cell, counts = map(to_numpy, batch["cells"].flatten().flatten())
+            owner = np.arange(len(nodes)).repeat(to_numpy(batch["cells"].value_lengths()))
+            cells = owner * splitter.cells_per_node + cell
+            children = splitter.split(nodes, splitter.candidates(nodes), cells, counts)
+            yield from arrays.records_to_table(np.concatenate([nodes, children])).to_batches()
+
+    def pack_rows(
+        self, crowns: Broadcast, batches: Iterator[pa.RecordBatch]
+    ) -> Iterator[pa.RecordBatch]:
+        """The rows of each small node, at one byte per feature."""
+        for points, nodes, rows, node in self._arrivals(crowns, self.is_small, batches):
+            sizes = np.bincount(node)
+            reached = nodes.take(np.flatnonzero(sizes))
+            order = node.astype(np.min_scalar_type(len(nodes))).argsort(kind="stable")
+            packs = np.split(points.take(rows[order], axis=0), np.cumsum(sizes[sizes > 0])[:-1])
+            names = arrays.batch_of(**{name: reached[name] for name in ("tree", "path", "depth")})
+            yield names.append_column("points", pa.array([pack.tobytes() for pack in packs]))
+
+    def grow_subtree(self, packs: pa.Table) -> pa.Table:
+        splitter = self.splitter
+        points = np.frombuffer(b"".join(packs["points"].to_pylist()), np.uint8)
+        points = points.reshape(-1, splitter.n_features + 1)
+        nodes = arrays.table_to_records(packs.slice(0, 1), splitter.node_type)
+        rows, node, grown = np.arange(len(points)), np.zeros(len(points), np.intp), []
+        while len(nodes):
+            candidates = splitter.candidates(nodes)
+            cells, counts = splitter.tally(points, rows, node, candidates)
+            children = splitter.split(nodes, candidates, cells, counts)
+            is_open = self.is_open(children)
+            grown += [nodes, children.compress(~is_open)]
+
+            next_node = np.full(2 * len(nodes), -1)
+            next_node[(nodes["feature"] != trees.LEAF).repeat(2)] = np.cumsum(is_open) * is_open - 1
+            values = points.ravel().take(rows * points.shape[1] + nodes["feature"].take(node))
+            node = next_node.take(2 * node + (values > nodes["cut"].take(node)))
+            going_on = np.flatnonzero(node >= 0)
+            rows, node, nodes = rows.take(going_on), node.take(going_on), children.compress(is_open)
+        return arrays.records_to_table(np.concatenate(grown))
+
+
+def _grow_group(rows: DataFrame, grower: Grower, tree_numbers: range) -> DataFrame:
+    spark, node_type = rows.sparkSession, grower.splitter.node_type
+    schema = arrays.schema_of(node_type)
+    crowns = trees.new_roots(tree_numbers, node_type)
+    for depth in range(grower.settings.levels):
+        large = grower.is_large(depth, crowns)
+        if not large.any():
+            break
+        shared = spark.sparkContext.broadcast(crowns)
+        count_cells = partial(grower.count_cells, shared, depth)
+        level = (
+            rows.mapInArrow(count_cells, "tree int, path bigint, cell bigint, n bigint")
+            .groupBy("tree", "path", "cell")
+            .agg(F.sum("n").alias("n"))
+            .groupBy("tree", "path", F.lit(depth).alias("depth"))
+            .agg(F.sort_array(F.collect_list(F.struct("cell", "n"))).alias("cells"))
+            .mapInArrow(grower.split_nodes, schema)
+        )
+        crowns = trees.in_order(crowns[~large], arrays.table_to_records(level.toArrow(), node_type))
+        shared.destroy()
+
+    pack_rows = partial(grower.pack_rows, spark.sparkContext.broadcast(crowns))
+    subtrees = (
+        rows.mapInArrow(pack_rows, "tree int, path bigint, depth tinyint, points binary")
+        .groupBy("tree", "path")
+        .applyInArrow(lambda packs: grower.grow_subtree(packs), schema)
+    )
+    settled = arrays.records_to_table(crowns[~grower.is_small(crowns)])
+    return subtrees.unionByName(spark.createDataFrame(settled, schema).coalesce(1))
+
+
+def grow_trees(rows: DataFrame, n_rows: int, grower: Grower, n_trees: int) -> DataFrame:
+    """Grow trees 0 to `n_trees` - 1, and return their nodes as a table in the shared folder."""
+    spark = rows.sparkSession
+    path = new_folder(spark, "forest")
+    group_size = max(1, SUBTREES_PER_GROUP * grower.subtree_rows // n_rows)
+    for first in range(0, n_trees, group_size):
+        group = range(first, min(first + group_size, n_trees))
+        _grow_group(rows, grower, group).write.mode("append").parquet(path)
+    return spark.read.schema(arrays.schema_of(grower.splitter.node_type)).parquet(path)

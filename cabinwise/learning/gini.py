@@ -1,0 +1,121 @@
+"""The split search of a random forest, from counts that any number of tasks can add up.
+
+A node's rows are counted per candidate feature, bin and class. These four are packed, in that
+order, into the number of a `cell`, and only occupied cells are kept.
+"""
+
+import math
+from dataclasses import dataclass
+
+import numpy as np
+
+from cabinwise.domain import SEED
+from cabinwise.operators import trees
+
+N_BINS = 256
+
+
+def scramble(values: np.ndarray) -> np.ndarray:
+    """A repeatable random 64-bit number for each value (the SplitMix64 generator)."""
+    bits = (values.astype(np.uint64) + SEED) * 0x9E3779B97F4A7C15
+    bits = (bits ^ bits >> 30) * 0xBF58476D1CE4E5B9
+    bits = (bits ^ bits >> 27) * 0x94D049BB133111EB
+    return bits ^ bits >> 31
+
+
+def _run_ends(values: np.ndarray) -> np.ndarray:
+    return np.flatnonzero(np.append(values[1:] != values[:-1], True))
+
+
+def _purity(counts: np.ndarray) -> np.ndarray:
+    """Rows times one minus their Gini impurity, from one line of counts per class."""
+    return (counts * counts).sum(axis=0) / np.maximum(counts.sum(axis=0), 1)
+
+
+@dataclass(frozen=True)
+class GiniSplitter:
+    n_features: int
+    n_classes: int
+
+    @property
+    def node_type(self) -> np.dtype:
+        return trees.node_type("i2", ("gain", "f8"), ("counts", "i8", (self.n_classes,)))
+
+    @property
+    def n_candidates(self) -> int:
+        return math.isqrt(self.n_features)
+
+    @property
+    def cells_per_node(self) -> int:
+        return self.n_candidates * N_BINS * self.n_classes
+
+    def candidates(self, nodes: np.ndarray) -> np.ndarray:
+        """The features that each node tries. They follow from its name, wherever it is split."""
+        names = scramble(nodes["tree"].astype(np.int64) << 32 | nodes["path"])
+        lots = scramble(names[:, None] + np.arange(self.n_features, dtype=np.uint64))
+        return lots.argsort(axis=1)[:, : self.n_candidates]
+
+    def tally(
+        self, points: np.ndarray, rows: np.ndarray, node: np.ndarray, candidates: np.ndarray
+    ) -> tuple[np.ndarray, np.ndarray]:
+        """The occupied cells, in order, and their counts.
+
+        A line of `points` holds a row's bins and then its label. Each of the `rows` lies in its
+        `node`, which is a position in `candidates`.
+        """
+        size = len(candidates) * self.cells_per_node
+        values, starts = points.ravel(), rows * points.shape[1]
+        cells = np.empty((self.n_candidates, len(rows)), np.int32 if size < 2**31 else np.int64)
+        for slot, features in enumerate(candidates.T):
+            cells[slot] = values.take(starts + features.take(node))
+            cells[slot] += slot * N_BINS
+        cells *= self.n_classes
+        cells += (node * self.cells_per_node + values.take(starts + self.n_features)).astype(
+            cells.dtype
+        )
+        if size > 2 * cells.size:
+            return np.unique(cells, return_counts=True)
+        counts = np.bincount(cells.ravel())
+        occupied = np.flatnonzero(counts > 0)
+        return occupied, counts[occupied]
+
+    def split(
+        self, nodes: np.ndarray, candidates: np.ndarray, cells: np.ndarray, counts: np.ndarray
+    ) -> np.ndarray:
+        """Give each of the nodes its best split, and return their children.
+
+        A node stays a leaf if all its candidate features are constant in it.
+        """
+        bins = cells // self.n_classes
+        labels = cells - bins * self.n_classes
+        bin_ends = _run_ends(bins)
+        bins = bins[bin_ends]
+        running = np.empty((self.n_classes, len(bins) + 1))
+        running[:, 0] = 0
+        for label in range(self.n_classes):
+            running[label, 1:] = np.cumsum(counts * (labels == label))[bin_ends]
+
+        # A lane is one candidate feature of one node; it may be cut after any bin but its last.
+        lane_ends = _run_ends(bins // N_BINS)
+        lane_bounds = np.append(0, lane_ends + 1)
+        lengths, totals = np.diff(lane_bounds), running[:, lane_bounds]
+        left = running[:, 1:] - totals[:, :-1].repeat(lengths, axis=1)
+        right = totals[:, 1:].repeat(lengths, axis=1) - running[:, 1:]
+        purity = _purity(left) + _purity(right)
+        purity[lane_ends] = -1
+
+        node_bounds = lane_bounds[:: self.n_candidates]
+        highest = np.maximum.reduceat(purity, node_bounds[:-1])
+        tops = np.flatnonzero(purity == highest.repeat(np.diff(node_bounds)))
+        best = tops[np.searchsorted(tops, node_bounds[:-1])]
+        whole = left[:, best] + right[:, best]
+        nodes["counts"], nodes["gain"] = whole.T, np.maximum(highest - _purity(whole), 0)
+
+        forks = np.flatnonzero(highest > 0)
+        best = best[forks]
+        nodes["feature"] = trees.LEAF
+        nodes["feature"][forks] = candidates[forks, bins[best] // N_BINS % self.n_candidates]
+        nodes["cut"][forks] = (bins[best] % N_BINS + bins[best + 1] % N_BINS - 1) // 2
+        children = trees.new_children(nodes.take(forks))
+        children["counts"][0::2], children["counts"][1::2] = left[:, best].T, right[:, best].T
+        return children

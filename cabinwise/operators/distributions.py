@@ -142,3 +142,13 @@ def trend_line(rows: DataFrame, x: str, y: str, points: int) -> DataFrame:
     return line.withColumn("point_no", _counting_to(points)).select(
         "point_no", at.alias("x"), fitted.alias("fitted"), "slope", "intercept", "n"
     )
+
+
+def grid_counts(
+    rows: DataFrame, keys: Sequence[str], axes: Sequence[str], cell_size: float, count: str
+) -> DataFrame:
+    """A scatter plot as counts: the rows in each occupied cell `<axis>_cell` of a square grid."""
+    cells = [F.floor(F.col(axis) / cell_size).alias(f"{axis}_cell") for axis in axes]
+    for name in (*keys, *axes):
+        rows = rows.where(F.col(name).isNotNull())
+    return rows.groupBy(*keys, *cells).agg(F.count("*").alias(count))

@@ -2,11 +2,12 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 BROADCAST_ROWS = 50_000
 BROADCAST_BYTES = 32 << 20
+HOT_KEY_ROWS = 1_000_000
 
 
 def broadcast_if_small(rows: DataFrame) -> DataFrame:
@@ -21,14 +22,39 @@ def broadcast_if_small(rows: DataFrame) -> DataFrame:
     return F.broadcast(rows.sparkSession.createDataFrame(head, rows.schema))
 
 
+def salt_hot_keys(
+    few: DataFrame, many: DataFrame, key: str, identity: Column, share: int
+) -> tuple[DataFrame, DataFrame]:
+    """Give both sides a `_salt`, so that each key and salt has about `share` rows of `many`.
+
+    A hot key's rows in `many` are dealt out by their `identity`, and its rows in `few` are copied
+    once per salt. Hot keys get salts from 1; all other keys get 0.
+    """
+    ways = F.ceil(F.count(key) / share).alias("_ways")
+    hot = broadcast_if_small(many.groupBy(key).agg(ways).where(F.col("_ways") > 1))
+    every_salt = F.explode(F.coalesce(F.sequence(F.lit(1), "_ways"), F.array(F.lit(0))))
+    own_salt = F.coalesce(F.pmod(F.xxhash64(identity), "_ways") + 1, F.lit(0))
+    return (
+        few.join(hot, key, "left").withColumn("_salt", every_salt).drop("_ways"),
+        many.join(hot, key, "left").withColumn("_salt", own_salt).drop("_ways"),
+    )
+
+
 def left_join_many(parents: DataFrame, children: DataFrame, key: str) -> DataFrame:
-    """A left join in which one parent may have any number of children.
+    """A left join in which one parent may have any number of children, copies included.
 
-    Spark splits a hot partition on either side of an inner join, but only on the left of a left
-    join. So the matches come from an inner join, and the childless parents are added to them.
+    Spark splits a hot partition only on the left of a left join, so the right side is salted.
+    Copies differ by position alone: `children` must be stored rows, which reread in one order.
     """
-    childless = parents.join(children.select(key).distinct(), key, "left_anti")
-    return parents.join(children, key).unionByName(childless, allowMissingColumns=True)
+    position = F.monotonically_increasing_id()
+    parents, children = salt_hot_keys(
+        parents, children.withColumn("_child", position), key, F.col("_child"), HOT_KEY_ROWS
+    )
+    return (
+        parents.join(children, [key, "_salt"], "left")
+        .where(F.col("_child").isNotNull() | (F.col("_salt") == 0))
+        .drop("_salt", "_child")
+    )
 
 
 def fill_groups(groups: DataFrame, figures: DataFrame, zeros: Sequence[str]) -> DataFrame:

@@ -14,6 +14,9 @@ from cabinwise.operators.joins import fill_groups
 CLASS_SCORES = ("precision_score", "recall_score", "f1_score")
 OVERALL_SCORES = ("accuracy", *CLASS_SCORES)
 
+# Published scores and probabilities are rounded to this many decimals.
+REPORTED_DECIMALS = 4
+
 
 def confusion_counts(predictions: DataFrame, keys: Sequence[str]) -> DataFrame:
     """How often each `actual_class` met each `predicted_class`, per group."""
@@ -89,6 +92,11 @@ def class_report(counts: DataFrame, keys: Sequence[str]) -> DataFrame:
 def confusion_grid(counts: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The counts as a full square over each group's classes, with 0 in the empty cells."""
     involved = F.explode(F.array("actual_class", "predicted_class"))
-    actual = counts.select(*keys, involved.alias("actual_class")).distinct()
-    square = actual.join(actual.withColumnRenamed("actual_class", "predicted_class"), list(keys))
+    square = (
+        counts.select(*keys, involved.alias("class_name"))
+        .groupBy(*keys)
+        .agg(F.collect_set("class_name").alias("classes"))
+        .withColumn("actual_class", F.explode("classes"))
+        .select(*keys, "actual_class", F.explode("classes").alias("predicted_class"))
+    )
     return fill_groups(square, counts, ["n_samples"])

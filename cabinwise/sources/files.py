@@ -2,6 +2,7 @@
 
 import json
 import uuid
+from collections.abc import Iterable
 from typing import Any
 
 from pyspark.sql import SparkSession
@@ -28,6 +29,11 @@ def matching(spark: SparkSession, pattern: str) -> list[str]:
     return sorted(status.getPath().toString() for status in system.globStatus(location) or ())
 
 
+def total_bytes(spark: SparkSession, paths: Iterable[str]) -> int:
+    located = (_locate(spark, path) for path in paths)
+    return sum(system.getContentSummary(location).getLength() for system, location in located)
+
+
 def publish(spark: SparkSession, draft: str, path: str) -> None:
     """Give a finished draft its final name. Nothing that exists is ever replaced."""
     system, target = _locate(spark, path)
@@ -43,16 +49,21 @@ def draft_path(path: str) -> str:
     return f"{folder}/_draft-{uuid.uuid4().hex}"
 
 
-def write_json(spark: SparkSession, path: str, content: Any) -> None:
-    """Write a new JSON file that readers see either whole or not at all."""
+def write_bytes(spark: SparkSession, path: str, content: bytes) -> str:
+    """Write a new file that readers see either whole or not at all, and return its full URI."""
     draft = draft_path(path)
     system, location = _locate(spark, draft)
     stream = system.create(location, False)
     try:
-        stream.write(json.dumps(content, indent=2).encode())
+        stream.write(content)
     finally:
         stream.close()
     publish(spark, draft, path)
+    return system.makeQualified(_locate(spark, path)[1]).toString()
+
+
+def write_json(spark: SparkSession, path: str, content: Any) -> None:
+    write_bytes(spark, path, json.dumps(content, indent=2).encode())
 
 
 def read_json(spark: SparkSession, path: str) -> Any:

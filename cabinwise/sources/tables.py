@@ -44,6 +44,18 @@ SCHEMAS = {
 }
 BOOKING_TABLES = ("users", "flights", "hotels")
 
+# A backlog is worked off in micro-batches of this size, so that a failure loses little work.
+STREAMED_BYTES_PER_CORE = 256 << 20
+
+# CSV that reads back as it was written, padding, quotes and line breaks included.
+CSV_OPTIONS = {
+    "header": True,
+    "escape": '"',
+    "multiLine": True,
+    "ignoreLeadingWhiteSpace": False,
+    "ignoreTrailingWhiteSpace": False,
+}
+
 
 def table_path(folder: str, name: str) -> str:
     """Where a table lies: one Parquet file, or a folder of them, named after the table."""
@@ -59,14 +71,13 @@ def read_bookings(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
     return {name: read_table(spark, data_dir, name) for name in BOOKING_TABLES}
 
 
-def stream_table(
-    spark: SparkSession, data_dir: str, name: str, bytes_per_batch: int
-) -> DataFrame:
+def stream_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """The table as a stream of its files, those already there and those that arrive later."""
     path = table_path(data_dir, name)
     if not files.is_folder(spark, path):
         # A file stream takes a folder or a pattern, but not the plain name of a file.
         path = table_path(data_dir, f"{{{name}}}")
+    bytes_per_batch = STREAMED_BYTES_PER_CORE * spark.sparkContext.defaultParallelism
     reader = spark.readStream.schema(SCHEMAS[name])
     return reader.option("maxBytesPerTrigger", bytes_per_batch).parquet(path)
 
@@ -90,3 +101,16 @@ def write_tables(tables: Mapping[str, DataFrame], folder: str) -> dict[str, Data
     spark = next(iter(tables.values())).sparkSession
     stored = concurrently(spark, lambda name: write_table(tables[name], folder, name), tables)
     return dict(zip(tables, stored))
+
+
+def write_once(rows: DataFrame, path: str) -> None:
+    """Write a table that appears whole or not at all, unless an earlier attempt completed it."""
+    spark = rows.sparkSession
+    if not files.exists(spark, path):
+        draft = files.draft_path(path)
+        rows.write.parquet(draft)
+        files.publish(spark, draft, path)
+
+
+def write_csv(rows: DataFrame, folder: str, name: str) -> None:
+    rows.write.options(**CSV_OPTIONS).csv(f"{folder}/{name}.csv")

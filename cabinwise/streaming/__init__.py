@@ -1 +1,9 @@
-"""Structured Streaming jobs that keep tables up to date as rows arrive."""
+"""The streaming jobs.
+
+Each reads the files of its input tables as they arrive. By default it works off what is there,
+stops and returns the table that it maintains; with `every`, such as "1 minute", it keeps running.
+Started again with the same `out_dir`, it goes on where it stopped.
+
+None of them sets a watermark: a booking may be exported weeks late and must still count. What they
+remember therefore grows with the number of keys, and belongs in the RocksDB state store.
+"""

@@ -1,20 +1,34 @@
 """Working storage that every executor can reach, so that losing one loses no results."""
 
+import io
+import logging
 import tempfile
+import threading
 import uuid
+import weakref
+import zipfile
 from collections.abc import Callable, Iterable
 from concurrent.futures import ThreadPoolExecutor
+from importlib import resources
+from importlib.resources.abc import Traversable
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
+from cabinwise.sources import files
+
+log = logging.getLogger(__name__)
+
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 CONCURRENT_ACTIONS = 8
 
 Item = TypeVar("Item")
 Result = TypeVar("Result")
 
+_setup = threading.RLock()
+_supplied_contexts = weakref.WeakSet()
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder named by `spark.checkpoint.dir`.
@@ -23,13 +37,14 @@ def shared_folder(spark: SparkSession) -> str:
     because a folder on one of its machines is invisible to the others.
     """
     context = spark.sparkContext
-    folder = spark.conf.get(CHECKPOINT_SETTING, None) or context.getCheckpointDir()
-    if folder is None:
-        if not context.master.startswith("local"):
-            raise RuntimeError(f"Set {CHECKPOINT_SETTING} to a folder that all executors share.")
-        folder = tempfile.mkdtemp(prefix="cabinwise-")
-    if context.getCheckpointDir() is None:
-        context.setCheckpointDir(folder)
+    with _setup:
+        folder = spark.conf.get(CHECKPOINT_SETTING, None) or context.getCheckpointDir()
+        if folder is None:
+            if not context.master.startswith("local"):
+                raise RuntimeError(f"Set {CHECKPOINT_SETTING} to a folder that executors share.")
+            folder = tempfile.mkdtemp(prefix="cabinwise-")
+        if context.getCheckpointDir() is None:
+            context.setCheckpointDir(folder)
     return folder.rstrip("/")
 
 
@@ -38,6 +53,34 @@ def new_folder(spark: SparkSession, purpose: str) -> str:
     return f"{shared_folder(spark)}/{purpose}-{uuid.uuid4().hex}"
 
 
+def output_folder(spark: SparkSession, out_dir: str | None) -> str:
+    """The folder that a job writes to: the one asked for, or else a new one."""
+    folder = out_dir or new_folder(spark, "output")
+    log.info("Writing to %s", folder)
+    return folder
+
+
+def _add_sources(archive: zipfile.ZipFile, folder: Traversable, prefix: str) -> None:
+    for entry in folder.iterdir():
+        if entry.is_dir():
+            _add_sources(archive, entry, f"{prefix}/{entry.name}")
+        elif entry.name.endswith(".py"):
+            archive.writestr(f"{prefix}/{entry.name}", entry.read_bytes())
+
+
+def ship_library(spark: SparkSession) -> None:
+    """Let the executors import this package, which tasks that run Python need."""
+    context = spark.sparkContext
+    with _setup:
+        if context not in _supplied_contexts:
+            content = io.BytesIO()
+            with zipfile.ZipFile(content, "w") as archive:
+                _add_sources(archive, resources.files(__package__), __package__)
+            path = f"{new_folder(spark, __package__)}.zip"
+            context.addPyFile(files.write_bytes(spark, path, content.getvalue()))
+            _supplied_contexts.add(context)
+
+
 def checkpoint(rows: DataFrame) -> DataFrame:
     """Compute `rows` once, into the shared folder, keeping their partitions."""
     shared_folder(rows.sparkSession)
@@ -52,6 +95,12 @@ def materialize(rows: DataFrame) -> DataFrame:
     return spark.read.schema(rows.schema).parquet(path)
 
 
+def spread(stored: DataFrame) -> DataFrame:
+    """Give every core a partition of stored rows that are few but costly to process."""
+    cores = stored.sparkSession.sparkContext.defaultParallelism
+    return stored if stored.rdd.getNumPartitions() >= cores else stored.repartition(cores)
+
+
 def concurrently(
     spark: SparkSession, action: Callable[[Item], Result], items: Iterable[Item]
 ) -> list[Result]:
