@@ -13,10 +13,9 @@ reread far faster than they could plan a query and convert its rows.
 """
 
 import math
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterator, Mapping, Sequence
 from dataclasses import dataclass, replace
 from functools import partial
-from operator import add
 
 import numpy as np
 import pyarrow as pa
@@ -25,16 +24,18 @@ from pyspark import RDD, StorageLevel
 from cabinwise.learning.binning import Bins
 from cabinwise.learning.dataset import Samples
 from cabinwise.operators import arrays, trees
+from cabinwise.operators.sampling import N_FOLDS
+from cabinwise.workspace import RollingCheckpoint
 
 # The penalty on squared leaf values, and the least summed curvature that a leaf must have.
 LEAF_PENALTY = 1.0
 MIN_LEAF_CURVATURE = 1.0
 MIN_GAIN = 1e-6
 
-# Gradients are whole multiples of 2^-16, so their sums are exact and the same in any order.
+# Gradients are counted in whole units, so their sums are exact and the same in any order. Over the
+# rows of one block a sum fits 32 bits.
 GRADIENT_UNITS = 2**16
-
-BLOCK_ROWS = 20_000
+BLOCK_ROWS = 10_000
 
 # The rows' scores are stored after this many rounds; a pass adds the later rounds itself.
 ROUNDS_PER_CHECKPOINT = 10
@@ -42,11 +43,20 @@ ROUNDS_PER_CHECKPOINT = 10
 # No task adds up the sums of more shards than this.
 MERGE_FAN_IN = 64
 
+# Sums that come to no more than this from all shards together are gathered without a shuffle.
+GATHERED_BYTES = 32 << 20
+
 # The trees of one round are numbered by their class.
 NODE = trees.node_type("i2", ("gain", "f8"), ("value", "f8"))
 
+# Where a packed row has these two, after its bins.
+LABEL, FOLD = -2, -1
+
 Rounds = list[np.ndarray]
 
+# A fit, and the place of a round among those of its rounds that are growing.
+Key = tuple[int, int]
+
 
 @dataclass(frozen=True)
 class BoostingSettings:
@@ -57,25 +67,27 @@ class BoostingSettings:
 
 @dataclass(frozen=True)
 class Fit:
-    """One model to grow, on all rows or on all but one fold."""
+    """One model to grow. By default it leaves out a fold that no row is in."""
 
     settings: BoostingSettings
-    without_fold: int | None = None
+    without_fold: int = N_FOLDS
 
 
 @dataclass(frozen=True)
 class Block:
-    """Some of the rows of one fit, with one line of running scores per class."""
+    """Some rows, each as its bins, label and fold, and by fit their running score for each class."""
+
+    packed: np.ndarray
+    scores: dict[int, np.ndarray]
 
-    fit_no: int
-    points: np.ndarray
-    labels: np.ndarray
-    scores: np.ndarray
+    def rows_of(self, fit: Fit) -> np.ndarray:
+        return self.packed.compress(self.packed[:, FOLD] != fit.without_fold, axis=0)
 
 
 def add_scores(scores: np.ndarray, rounds: Rounds, points: np.ndarray) -> np.ndarray:
+    scores = scores.copy()
     for nodes in rounds:
-        scores = scores + nodes["value"].take(trees.Router.of(nodes).leaves(points))
+        scores += nodes["value"].take(trees.Router.of(nodes).leaves(points))
     return scores
 
 
@@ -84,17 +96,17 @@ def class_probabilities(scores: np.ndarray) -> np.ndarray:
     return weights / weights.sum(axis=0)
 
 
-def _gradients(block: Block, scores: np.ndarray) -> np.ndarray:
-    """The log loss's slope and curvature as one complex number, so that they are summed at once."""
+def _gradients(labels: np.ndarray, scores: np.ndarray) -> np.ndarray:
+    """The log loss's curvature and slope as the halves of one integer, to be summed at once."""
     chance = class_probabilities(scores)
-    slope = chance - (np.arange(len(scores))[:, None] == block.labels)
+    slope = chance - (np.arange(len(scores))[:, None] == labels)
     curvature = 2 * chance * (1 - chance)
-    pairs = np.stack([slope, curvature], axis=-1)
-    return (np.rint(pairs * GRADIENT_UNITS) / GRADIENT_UNITS).view(complex).ravel()
+    pairs = np.rint(np.stack([curvature, slope], axis=-1) * GRADIENT_UNITS)
+    return pairs.astype("<i4").view("<i8").ravel()
 
 
-def _worth(sums: np.ndarray) -> np.ndarray:
-    return sums.real**2 / (sums.imag + LEAF_PENALTY)
+def _worth(curvature: np.ndarray, slope: np.ndarray) -> np.ndarray:
+    return slope**2 / (curvature + LEAF_PENALTY)
 
 
 @dataclass(frozen=True)
@@ -106,83 +118,103 @@ class Pass:
 
     fits: Sequence[Fit]
     bounds: np.ndarray
-    unstored: Sequence[Rounds]
     growing: Sequence[Rounds]
+    unstored: Mapping[int, Rounds]
 
-    def advance(self, block: Block) -> Block:
-        return replace(
-            block, scores=add_scores(block.scores, self.unstored[block.fit_no], block.points)
-        )
+    @property
+    def bytes_per_shard(self) -> int:
+        n_nodes = sum(len(nodes) for rounds in self.growing for nodes in rounds)
+        return 8 * n_nodes * int(self.bounds[-1])
 
-    def sum_gradients(self, blocks: Iterator[Block]) -> Iterator[tuple[tuple, np.ndarray]]:
-        """For each growing round of each fit, a line of sums per leaf."""
-        width, sums = self.bounds[-1], {}
-        for block in blocks:
-            gradients = _gradients(block, self.advance(block).scores)
-            columns = np.add(block.points.T, self.bounds[:-1, None], order="C")
-            for place, nodes in enumerate(self.growing[block.fit_no]):
+    def _current(self, block: Block) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
+        for fit_no, stored in block.scores.items():
+            rows = block.rows_of(self.fits[fit_no])
+            yield fit_no, rows, add_scores(stored, self.unstored.get(fit_no, []), rows)
+
+    def advance(self, block: Block) -> Block:
+        return Block(block.packed, {fit_no: scores for fit_no, _, scores in self._current(block)})
+
+    def _block_sums(self, block: Block) -> Iterator[tuple[Key, np.ndarray]]:
+        width = self.bounds[-1]
+        for fit_no, rows, scores in self._current(block):
+            gradients = _gradients(rows[:, LABEL], scores)
+            columns = np.add(rows[:, :LABEL].T, self.bounds[:-1, None], order="C")
+            for place, nodes in enumerate(self.growing[fit_no]):
                 line_ends = np.cumsum(nodes["feature"] == trees.LEAF) * width
-                if (key := (block.fit_no, place)) not in sums:
-                    sums[key] = np.zeros(line_ends[-1], complex)
-                lines = (line_ends - width).take(trees.Router.of(nodes).leaves(block.points))
+                lines = (line_ends - width).take(trees.Router.of(nodes).leaves(rows))
+                sums = np.zeros(line_ends[-1], gradients.dtype)
                 for column in columns:
-                    np.add.at(sums[key], (lines + column).ravel(), gradients)
-        yield from sums.items()
+                    np.add.at(sums, (lines + column).ravel(), gradients)
+                yield (fit_no, place), sums.view("<i4").reshape(-1, width, 2)
+
+    def sum_gradients(self, blocks: Iterator[Block]) -> Iterator[tuple[Key, np.ndarray]]:
+        """For each growing round of each fit, a line of summed curvatures and slopes per leaf."""
+        totals = {}
+        for block in blocks:
+            for key, sums in self._block_sums(block):
+                totals[key] = _add(totals[key], sums) if key in totals else sums
+        yield from totals.items()
 
-    def deepen(self, summed: tuple[tuple, np.ndarray]) -> tuple[tuple, np.ndarray]:
+    def deepen(self, summed: tuple[Key, np.ndarray]) -> tuple[Key, np.ndarray]:
         """Split each leaf of a round where that gains most, and set all leaves to Newton steps."""
         (fit_no, place), sums = summed
         nodes, widths = self.growing[fit_no][place].copy(), np.diff(self.bounds)
         leaves = np.flatnonzero(nodes["feature"] == trees.LEAF)
         features = np.arange(len(widths)).repeat(widths)
 
-        left = sums.reshape(len(leaves), -1).copy()
-        whole = left[:, : widths[0]].sum(axis=1)
-        left[:, self.bounds[1:-1]] -= whole[:, None]
-        np.cumsum(left, axis=1, out=left)
-        right = whole[:, None] - left
-        worth = _worth(left) + _worth(right)
-        worth *= np.minimum(left.imag, right.imag) >= MIN_LEAF_CURVATURE
-        gain = worth.max(axis=1) - _worth(whole)
+        left = np.divide(sums.transpose(2, 0, 1), GRADIENT_UNITS, order="C")
+        whole = left[..., : widths[0]].sum(axis=2)
+        left[..., self.bounds[1:-1]] -= whole[..., None]
+        np.cumsum(left, axis=2, out=left)
+        right = whole[..., None] - left
+        worth = _worth(*left) + _worth(*right)
+        worth *= np.minimum(left[0], right[0]) >= MIN_LEAF_CURVATURE
+        gain = worth.max(axis=1) - _worth(*whole)
         forks = np.flatnonzero(gain > MIN_GAIN)
         best = worth.argmax(axis=1)[forks]
 
-        def step(totals: np.ndarray) -> np.ndarray:
-            rate = self.fits[fit_no].settings.learning_rate
-            return -rate * totals.real / (totals.imag + LEAF_PENALTY)
+        def step(curvature: np.ndarray, slope: np.ndarray) -> np.ndarray:
+            return -self.fits[fit_no].settings.learning_rate * slope / (curvature + LEAF_PENALTY)
 
-        nodes["value"][leaves] = step(whole)
+        nodes["value"][leaves] = step(*whole)
         nodes["feature"][leaves[forks]] = features[best]
         nodes["cut"][leaves[forks]] = best - self.bounds[features[best]]
         nodes["gain"][leaves[forks]] = gain[forks]
         children = trees.new_children(nodes.take(leaves[forks]))
-        children["value"][0::2] = step(left[forks, best])
-        children["value"][1::2] = step(right[forks, best])
+        children["value"][0::2] = step(*left[:, forks, best])
+        children["value"][1::2] = step(*right[:, forks, best])
         return (fit_no, place), trees.in_order(nodes, children)
 
 
-def _starting_blocks(samples: Samples, bins: Bins, fits: Sequence[Fit]) -> RDD:
-    """Every fit's rows in blocks. Cores that the shards leave idle take a share of the fits."""
-    context = samples.rows.sparkSession.sparkContext
-    n_classes, width = samples.n_classes, samples.n_features + 2
-
+def _packed_rows(samples: Samples, bins: Bins) -> RDD:
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for table in arrays.blocks(batches, BLOCK_ROWS):
-            marks = [arrays.to_numpy(table[name]).astype(np.uint8) for name in ("label", "fold_no")]
-            packed = np.column_stack([bins.encode(table["features"]), *marks])
-            yield pa.record_batch({"packed": [packed.tobytes()]})
+        for batch in batches:
+            marks = [arrays.to_numpy(batch[name]).astype(np.uint8) for name in ("label", "fold_no")]
+            packed = np.column_stack([bins.encode(batch["features"]), *marks])
+            pieces = np.array_split(packed, math.ceil(len(packed) / BLOCK_ROWS))
+            yield pa.record_batch({"packed": [piece.tobytes() for piece in pieces]})
+
+    width = samples.n_features + 2
+    pieces = samples.rows.mapInArrow(pack, "packed binary").rdd
+    return pieces.map(lambda piece: np.frombuffer(piece.packed, np.uint8).reshape(-1, width))
+
+
+def _starting_blocks(shards: RDD, fits: Sequence[Fit], n_classes: int) -> RDD:
+    """Blocks with all scores at 0. Cores that the shards leave idle take a share of the fits."""
+    context = shards.context
+    n_teams = min(len(fits), math.ceil(context.defaultParallelism / shards.getNumPartitions()))
+
+    def start(team: int, packed: np.ndarray) -> Block:
+        block = Block(packed, {})
+        for fit_no in range(team, len(fits), n_teams):
+            block.scores[fit_no] = np.zeros((n_classes, len(block.rows_of(fits[fit_no]))), "f4")
+        return block
+
+    return context.union([shards.map(partial(start, team)) for team in range(n_teams)])
 
-    def unpack(fit_numbers: range, row: tuple[bytes]) -> Iterator[Block]:
-        packed = np.frombuffer(row[0], np.uint8).reshape(-1, width)
-        for fit_no in fit_numbers:
-            own = packed[packed[:, -1] != fits[fit_no].without_fold]
-            scores = np.zeros((n_classes, len(own)))
-            yield Block(fit_no, own[:, :-2].copy(), own[:, -2].copy(), scores)
 
-    shards = samples.rows.mapInArrow(pack, "packed binary").rdd
-    teams = min(len(fits), math.ceil(context.defaultParallelism / shards.getNumPartitions()))
-    shares = (range(team, len(fits), teams) for team in range(teams))
-    return context.union([shards.flatMap(partial(unpack, share)) for share in shares])
+def _add(one: np.ndarray, other: np.ndarray) -> np.ndarray:
+    return np.add(one, other, dtype=np.int64)
 
 
 def _add_up(sums: RDD, n_tasks: int) -> RDD:
@@ -196,44 +228,44 @@ def _add_up(sums: RDD, n_tasks: int) -> RDD:
         n_sources = math.ceil(n_sources / MERGE_FAN_IN)
         sums = (
             sums.mapPartitionsWithIndex(partial(salt, n_sources))
-            .reduceByKey(add, n_sources, partitionFunc=lambda salted: salted[1])
+            .reduceByKey(_add, n_sources, partitionFunc=lambda salted: salted[1])
             .map(lambda item: (item[0][0], item[1]))
         )
-    return sums.reduceByKey(add, n_tasks, partitionFunc=lambda key: key[0])
+    return sums.reduceByKey(_add, n_tasks, partitionFunc=lambda key: key[0])
 
 
-def _stored(blocks: RDD) -> RDD:
-    """The blocks, cached and backed by a checkpoint from the next job on."""
-    blocks.persist(StorageLevel.MEMORY_AND_DISK).checkpoint()
-    return blocks
+def _run_pass(work: Pass, blocks: RDD, n_shards: int) -> list[tuple[Key, np.ndarray]]:
+    sums = blocks.mapPartitions(work.sum_gradients)
+    deepen = replace(work, unstored={}).deepen
+    if n_shards * work.bytes_per_shard <= GATHERED_BYTES:
+        return list(map(deepen, sums.reduceByKeyLocally(_add).items()))
+    totals = _add_up(sums, min(len(work.fits), blocks.context.defaultParallelism)).map(deepen)
+    deepened = totals.collect()
+    totals.cleanShuffleDependencies()
+    return deepened
 
 
 def grow_rounds(samples: Samples, bins: Bins, fits: Sequence[Fit]) -> list[Rounds]:
     """The rounds of each fit, in order. Their size follows from the settings, not from the data."""
-    blocks = _stored(_starting_blocks(samples, bins, fits))
-    n_tasks = min(len(fits), blocks.context.defaultParallelism)
+    shards = _packed_rows(samples, bins)
+    n_shards = shards.getNumPartitions()
     bounds = np.cumsum([0, *(len(edges) + 1 for edges in bins.edges)])
-    finished, growing = [[] for _ in fits], [[] for _ in fits]
-    n_stored = [0] * len(fits)
+    finished, growing, unstored = [[] for _ in fits], [[] for _ in fits], {}
     n_passes = max(fit.settings.n_rounds + fit.settings.max_depth - 1 for fit in fits)
-    for pass_no in range(1, n_passes + 1):
-        for fit, rounds in zip(fits, growing):
-            if pass_no <= fit.settings.n_rounds:
-                rounds.append(trees.new_roots(range(samples.n_classes), NODE))
-        work = Pass(fits, bounds, [done[n:] for done, n in zip(finished, n_stored)], growing)
-        outdated = None
-        if pass_no % ROUNDS_PER_CHECKPOINT == 0:
-            outdated, blocks = blocks, _stored(blocks.map(work.advance))
-            work, n_stored = replace(work, unstored=[[]] * len(fits)), list(map(len, finished))
-
-        deepened = _add_up(blocks.mapPartitions(work.sum_gradients), n_tasks).map(work.deepen)
-        for (fit_no, place), nodes in deepened.collect():
-            growing[fit_no][place] = nodes
-        deepened.cleanShuffleDependencies()
-        if outdated is not None:
-            outdated.unpersist()
-        for fit, rounds, done in zip(fits, growing, finished):
-            if rounds and pass_no >= fit.settings.max_depth:
-                done.append(rounds.pop(0))
-    blocks.unpersist()
+    with RollingCheckpoint(samples.rows.sparkSession) as state:
+        blocks = state.keep(_starting_blocks(shards, fits, samples.n_classes))
+        for pass_no in range(1, n_passes + 1):
+            for fit, rounds in zip(fits, growing):
+                if pass_no <= fit.settings.n_rounds:
+                    rounds.append(trees.new_roots(range(samples.n_classes), NODE))
+            if pass_no % ROUNDS_PER_CHECKPOINT == 0:
+                blocks = state.keep(blocks.map(Pass(fits, bounds, [], unstored).advance))
+                unstored = {}
+            work = Pass(fits, bounds, growing, unstored)
+            for (fit_no, place), nodes in _run_pass(work, blocks, n_shards):
+                growing[fit_no][place] = nodes
+            for fit_no, (fit, rounds) in enumerate(zip(fits, growing)):
+                if rounds and pass_no >= fit.settings.max_depth:
+                    finished[fit_no].append(rounds.pop(0))
+                    unstored.setdefault(fit_no, []).append(finished[fit_no][-1])
     return finished

@@ -5,8 +5,11 @@ from dataclasses import asdict, dataclass
 from functools import reduce
 from itertools import product
 
+import numpy as np
 from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.feature import PCA, ElementwiseProduct
 from pyspark.ml.functions import array_to_vector
+from pyspark.ml.linalg import Vectors
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -14,7 +17,34 @@ from cabinwise.functions.probability import argmax, softmax
 from cabinwise.learning.dataset import Samples
 from cabinwise.operators.sampling import N_FOLDS
 from cabinwise.sources import files
-from cabinwise.workspace import concurrently
+from cabinwise.workspace import checkpoint, concurrently
+
+# Along an axis with less than this share of the variance, the features differ only by rounding.
+FLAT_AXIS = 1e-12
+
+# Stands for the infinite intercept of a class that all the rows of a fit belong to.
+CERTAIN_SCORE = 100.0
+
+
+def _on_principal_axes(samples: Samples) -> tuple[DataFrame, np.ndarray]:
+    """The samples as Spark ML takes them, rotated so that their features are uncorrelated.
+
+    A rotation leaves the penalty, and so the model, as it is. But the solver needs about a quarter
+    of the passes when it is rid of near copies such as distance and duration.
+    """
+    classes = {"ml_attr": {"type": "nominal", "num_vals": samples.n_classes}}
+    vectors = samples.rows.select(
+        "fold_no",
+        F.col("label").cast("double").alias("label", metadata=classes),
+        array_to_vector("features").alias("original"),
+    )
+    rotation = PCA(k=samples.n_features, inputCol="original", outputCol="rotated").fit(vectors)
+    varies = rotation.explainedVariance.toArray() > FLAT_AXIS
+    without_noise = ElementwiseProduct(
+        scalingVec=Vectors.dense(varies), inputCol="rotated", outputCol="features"
+    )
+    rotated = without_noise.transform(rotation.transform(vectors)).drop("original", "rotated")
+    return checkpoint(rotated), rotation.pc.toArray()
 
 
 @dataclass(frozen=True)
@@ -33,35 +63,38 @@ class LogisticModel:
     weights: Sequence[Sequence[float]]
 
     @classmethod
-    def fit(
-        cls, samples: Samples, settings: LogisticSettings, without_fold: int | None = None
+    def _fit(
+        cls, rotated: DataFrame, axes: np.ndarray, size: int, settings: LogisticSettings
     ) -> "LogisticModel":
-        rows, size = samples.rows, samples.size
-        if without_fold is not None:
-            rows = rows.where(F.col("fold_no") != without_fold)
-            size -= samples.fold_sizes[without_fold]
-        if samples.n_classes == 1 or size == 1:
-            return cls([0.0] * samples.n_classes, [[0.0] * samples.n_features] * samples.n_classes)
-        classes = {"ml_attr": {"type": "nominal", "num_vals": samples.n_classes}}
-        labelled = rows.select(
-            F.col("label").cast("double").alias("label", metadata=classes),
-            array_to_vector("features").alias("features"),
-        )
         # Spark averages the loss over the rows, so the penalty is divided by their number.
         fitted = LogisticRegression(
             family="multinomial",
             regParam=1 / (settings.c_value * size),
             standardization=False,
             maxIter=settings.max_iter,
-        ).fit(labelled)
-        intercepts = fitted.interceptVector.toArray()
-        weights = fitted.coefficientMatrix.toArray()
+        ).fit(rotated)
+        intercepts = fitted.interceptVector.toArray().clip(max=CERTAIN_SCORE)
+        weights = fitted.coefficientMatrix.toArray() @ axes.T
         return cls((intercepts - intercepts.mean()).tolist(), weights.tolist())
 
+    @classmethod
+    def fit(cls, samples: Samples, settings: LogisticSettings) -> "LogisticModel":
+        if samples.n_classes == 1:
+            return cls([0.0], [[0.0] * samples.n_features])
+        return cls._fit(*_on_principal_axes(samples), samples.size, settings)
+
     @classmethod
     def out_of_fold(cls, samples: Samples, grid: Sequence[LogisticSettings]) -> DataFrame:
+        if samples.n_classes == 1:
+            return samples.rows.withColumn("predictions", F.lit([0] * len(grid)))
+        rotated, axes = _on_principal_axes(samples)
+
+        def fit_without(settings: LogisticSettings, fold: int) -> LogisticModel:
+            others = rotated.where(F.col("fold_no") != fold)
+            return cls._fit(others, axes, samples.size - samples.fold_sizes[fold], settings)
+
         fits = list(product(grid, range(N_FOLDS)))
-        fitted = concurrently(samples.rows.sparkSession, lambda fit: cls.fit(samples, *fit), fits)
+        fitted = concurrently(rotated.sparkSession, lambda fit: fit_without(*fit), fits)
         models = dict(zip(fits, fitted))
 
         def predicted(fold: int) -> DataFrame:

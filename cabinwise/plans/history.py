@@ -47,10 +47,9 @@ def run_history_export(
     """Every model's scores in every run. Writes `run_history.csv` and `unreadable_files`."""
     folder = output_folder(spark, out_dir)
     run_files = _run_files(spark, data_dir, models_dir)
-    history = checkpoint(runs.model_results(run_files).fillna("unknown", ["run_stamp"]))
-    write_csv(history, folder, "run_history")
     write_table(runs.unreadable_records(run_files), folder, "unreadable_files")
-    return history
+    history = runs.model_results(run_files).fillna("unknown", ["run_stamp"])
+    return write_csv(history, folder, "run_history")
 
 
 def f1_trend(spark: SparkSession, data_dir: str, models_dir: str | None = None) -> DataFrame:

@@ -9,10 +9,9 @@ from pyspark.sql import functions as F
 
 from cabinwise.domain import FAILED_PREDICTION, FEATURES, TARGET
 from cabinwise.functions.measures import derived_features, has_logarithms
-from cabinwise.learning import bundles, scoring
+from cabinwise.learning import bundles, families, scoring
 from cabinwise.learning.bundles import Bundle
 from cabinwise.learning.dataset import SplitTrips
-from cabinwise.learning.families import RANDOM_FOREST
 from cabinwise.learning.models import Model
 from cabinwise.learning.registry import Registry, served_model
 from cabinwise.operators import metrics
@@ -112,7 +111,7 @@ def score_trip_requests(
     folder = output_folder(spark, out_dir)
     models_dir = models_dir or f"{folder}/models"
     data = SplitTrips.of(modeling_table(**read_bookings(spark, data_dir)))
-    Registry(spark, models_dir).publish(Model.train(RANDOM_FOREST, data))
+    Registry(spark, models_dir).publish(Model.train(families.RANDOM_FOREST, data))
     return answer_trip_requests(spark, data_dir, folder, models_dir)
 
 

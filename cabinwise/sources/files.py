@@ -8,38 +8,39 @@ from typing import Any
 from pyspark.sql import SparkSession
 
 
-def _locate(spark: SparkSession, path: str) -> tuple[Any, Any]:
+def locate(spark: SparkSession, path: str) -> tuple[Any, Any]:
+    """The Hadoop file system that holds `path`, and the path as that system takes it."""
     location = spark._jvm.org.apache.hadoop.fs.Path(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 
 def exists(spark: SparkSession, path: str) -> bool:
-    system, location = _locate(spark, path)
+    system, location = locate(spark, path)
     return system.exists(location)
 
 
 def is_folder(spark: SparkSession, path: str) -> bool:
-    system, location = _locate(spark, path)
+    system, location = locate(spark, path)
     return system.isDirectory(location)
 
 
 def matching(spark: SparkSession, pattern: str) -> list[str]:
     """The paths that match a glob pattern, in text order."""
-    system, location = _locate(spark, pattern)
+    system, location = locate(spark, pattern)
     return sorted(status.getPath().toString() for status in system.globStatus(location) or ())
 
 
 def total_bytes(spark: SparkSession, paths: Iterable[str]) -> int:
-    located = (_locate(spark, path) for path in paths)
+    located = (locate(spark, path) for path in paths)
     return sum(system.getContentSummary(location).getLength() for system, location in located)
 
 
 def publish(spark: SparkSession, draft: str, path: str) -> None:
     """Give a finished draft its final name. Nothing that exists is ever replaced."""
-    system, target = _locate(spark, path)
+    system, target = locate(spark, path)
     if system.exists(target):
         raise FileExistsError(path)
-    if not system.rename(_locate(spark, draft)[1], target):
+    if not system.rename(locate(spark, draft)[1], target):
         raise OSError(f"Could not rename {draft} to {path}.")
 
 
@@ -52,14 +53,14 @@ def draft_path(path: str) -> str:
 def write_bytes(spark: SparkSession, path: str, content: bytes) -> str:
     """Write a new file that readers see either whole or not at all, and return its full URI."""
     draft = draft_path(path)
-    system, location = _locate(spark, draft)
+    system, location = locate(spark, draft)
     stream = system.create(location, False)
     try:
         stream.write(content)
     finally:
         stream.close()
     publish(spark, draft, path)
-    return system.makeQualified(_locate(spark, path)[1]).toString()
+    return system.makeQualified(locate(spark, path)[1]).toString()
 
 
 def write_json(spark: SparkSession, path: str, content: Any) -> None:
@@ -67,7 +68,7 @@ def write_json(spark: SparkSession, path: str, content: Any) -> None:
 
 
 def read_json(spark: SparkSession, path: str) -> Any:
-    system, location = _locate(spark, path)
+    system, location = locate(spark, path)
     stream = system.open(location)
     try:
         return json.loads(stream.readAllBytes())

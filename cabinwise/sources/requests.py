@@ -80,7 +80,8 @@ def check_batches(batches: DataFrame) -> DataFrame:
     """Add each batch's count of trips and of invalid ones; one invalid trip rejects its batch."""
 
     def place_if_invalid(trip: Column, place: Column) -> Column:
-        return F.when(~reduce(and_, (_is_allowed(name, trip[name]) for name in TRIP_FIELDS)), place)
+        required = (name for name in TRIP_FIELDS if name not in OPTIONAL_FIELDS)
+        return F.when(~reduce(and_, (_is_allowed(name, trip[name]) for name in required)), place)
 
     n_invalid = F.zeroifnull(F.array_size("_invalid"))
     verdict = {

@@ -112,5 +112,9 @@ def write_once(rows: DataFrame, path: str) -> None:
         files.publish(spark, draft, path)
 
 
-def write_csv(rows: DataFrame, folder: str, name: str) -> None:
-    rows.write.options(**CSV_OPTIONS).csv(f"{folder}/{name}.csv")
+def write_csv(rows: DataFrame, folder: str, name: str) -> DataFrame:
+    """Write a new table as CSV with a header, and return it as stored."""
+    path = f"{folder}/{name}.csv"
+    rows.write.options(**CSV_OPTIONS).csv(path)
+    # Only with a null marker of its own does the reader tell quoted empty text from a null.
+    return rows.sparkSession.read.options(**CSV_OPTIONS).csv(path, rows.schema, nullValue="\0")

@@ -13,7 +13,7 @@ from importlib import resources
 from importlib.resources.abc import Traversable
 from typing import TypeVar
 
-from pyspark import inheritable_thread_target
+from pyspark import RDD, StorageLevel, inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
 from cabinwise.sources import files
@@ -95,6 +95,41 @@ def materialize(rows: DataFrame) -> DataFrame:
     return spark.read.schema(rows.schema).parquet(path)
 
 
+class RollingCheckpoint:
+    """The state of an iterative job: cached for speed, and checkpointed against lost executors.
+
+    A checkpoint is written by the first job that uses the state. Those that this object caused are
+    removed again once a later one is complete, so storage doesn't grow with the iterations.
+    """
+
+    def __init__(self, spark: SparkSession) -> None:
+        shared_folder(spark)
+        self._spark = spark
+        self._kept: list[RDD] = []
+
+    def __enter__(self) -> "RollingCheckpoint":
+        return self
+
+    def __exit__(self, *_: object) -> None:
+        self._release(len(self._kept))
+
+    def keep(self, state: RDD) -> RDD:
+        if self._kept and self._kept[-1].isCheckpointed():
+            self._release(len(self._kept) - 1)
+        own = state.mapPartitions(iter).persist(StorageLevel.MEMORY_AND_DISK)
+        own.checkpoint()
+        self._kept.append(own)
+        return own
+
+    def _release(self, count: int) -> None:
+        for own in self._kept[:count]:
+            own.unpersist()
+            if own.isCheckpointed():
+                system, location = files.locate(self._spark, own.getCheckpointFile())
+                system.delete(location, True)
+        del self._kept[:count]
+
+
 def spread(stored: DataFrame) -> DataFrame:
     """Give every core a partition of stored rows that are few but costly to process."""
     cores = stored.sparkSession.sparkContext.defaultParallelism
