@@ -1,7 +1,6 @@
 """Tail probabilities of test statistics, and class probabilities from scores."""
 
 import math
-from collections.abc import Sequence
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -66,12 +65,13 @@ def kolmogorov_tail(z: Column) -> Column:
     )
 
 
-def softmax(scores: Sequence[Column]) -> Column:
-    """An array with each score's probability; shifting by the top score avoids overflow."""
-    top = F.array_max(F.array(*scores))
-    weights = [F.exp(score - top) for score in scores]
-    total = sum(weights)
-    return F.array(*(weight / total for weight in weights))
+def softmax(scores: Column | str) -> Column:
+    """Each score's probability. Taken from the scores' differences, it is safe from overflow."""
+
+    def probability(own: Column) -> Column:
+        return 1 / F.aggregate(scores, F.lit(0.0), lambda total, other: total + F.exp(other - own))
+
+    return F.transform(scores, probability)
 
 
 def argmax(values: Column | str) -> Column:

@@ -9,7 +9,6 @@ from pyspark.sql import functions as F
 from cabinwise.domain import FEATURES, TARGET, TEXT_FEATURES
 from cabinwise.operators.joins import broadcast_if_small
 from cabinwise.operators.ordering import number_rows
-from cabinwise.operators.quantiles import long_form
 from cabinwise.sources import files
 from cabinwise.sources.tables import literal_table, table_path, write_table
 
@@ -55,18 +54,20 @@ def _fit_scaling(coded: DataFrame, features: Sequence[str]) -> list[Row]:
     low, high = F.min("value"), F.max("value")
     mean = F.when(low < high, F.avg("value")).otherwise(low)
     scale = F.when(low < high, F.stddev_pop("value")).otherwise(1.0)
-    position = F.array_position(F.lit(list(features)), F.col("feature"))
+    values = F.array(*(F.col(name).cast("double") for name in features))
     return (
-        long_form(coded, features, name="feature")
-        .groupBy("feature")
+        coded.select(F.posexplode(values).alias("at", "value"))
+        .groupBy("at")
         .agg(
-            position.alias("feature_position"),
+            F.get(F.lit(list(features)), "at").alias("feature"),
+            (F.col("at") + 1).alias("feature_position"),
             F.count("*").alias("n_trips"),
             mean.alias("mean_value"),
             scale.alias("scale_value"),
             ((low - mean) / scale).alias("z_min"),
             ((high - mean) / scale).alias("z_max"),
         )
+        .drop("at")
         .collect()
     )
 

@@ -98,23 +98,21 @@ class LogisticModel:
         models = dict(zip(fits, fitted))
 
         def predicted(fold: int) -> DataFrame:
-            scores = F.array(*(F.array(*models[settings, fold].scores()) for settings in grid))
+            scores = F.array(*(models[settings, fold].scores() for settings in grid))
             rows = samples.rows.where(F.col("fold_no") == fold)
-            return rows.withColumn("predictions", F.transform(scores, lambda each: argmax(each)))
+            return rows.withColumn("predictions", F.transform(scores, argmax))
 
         return reduce(DataFrame.unionByName, map(predicted, range(N_FOLDS)))
 
-    def scores(self) -> list[Column]:
+    def scores(self) -> Column:
         def score(intercept: float, weights: Sequence[float]) -> Column:
             terms = (f"{weight!r}D * features[{at}]" for at, weight in enumerate(weights))
             return F.expr(" + ".join(terms)) + intercept
 
-        return list(map(score, self.intercepts, self.weights))
+        return F.array(*map(score, self.intercepts, self.weights))
 
     def with_probabilities(self, rows: DataFrame) -> DataFrame:
-        scores = [F.col("_scores")[label] for label in range(len(self.intercepts))]
-        scored = rows.withColumn("_scores", F.array(*self.scores()))
-        return scored.withColumn("probabilities", softmax(scores)).drop("_scores")
+        return rows.withColumn("scores", self.scores()).withColumn("probabilities", softmax("scores"))
 
     def importances(self) -> None:
         """A linear model has no splits to credit its features with."""

@@ -122,24 +122,19 @@ def class_summary(trips: DataFrame) -> DataFrame:
 def monthly_series(flights: DataFrame) -> DataFrame:
     """Bookings and revenue per month. Legs are summed by date text, which is then parsed once."""
     month = F.col("month_start")
-    return (
+    months = checkpoint(
         flights.groupBy("flight_date")
         .agg(F.count("*").alias("bookings"), sum_or_zero("price").alias("revenue"))
-        .groupBy(F.trunc(booking_date("flight_date"), "month").alias("month"))
-        .agg(
-            F.max(F.trunc(booking_date("flight_date"), "month")).alias("month_start"),
-            F.sum("bookings").alias("bookings"),
-            F.sum("revenue").alias("revenue"),
-        )
-        .where(month.isNotNull())
-        .select(
-            month,
-            F.year(month).alias("travel_year"),
-            F.month(month).alias("travel_month"),
-            month_label(month).alias("month_label"),
-            "bookings",
-            "revenue",
-        )
+        .groupBy(F.trunc(booking_date("flight_date"), "month").alias("month_start"))
+        .agg(F.sum("bookings").alias("bookings"), F.sum("revenue").alias("revenue"))
+    )
+    return months.where(month.isNotNull()).select(
+        month,
+        F.year(month).alias("travel_year"),
+        F.month(month).alias("travel_month"),
+        month_label(month).alias("month_label"),
+        "bookings",
+        "revenue",
     )
 
 

@@ -170,7 +170,9 @@ def nearest_neighbors(
     located = ["id", "label", F.col("features").cast("array<float>").alias("point")]
 
     # Of equal points one more than `count` are enough: any others could only tie with them.
-    distinct = checkpoint(first_rows(points.select(located), ["label", "point"], ["id"], count + 1))
+    # The hash only speeds up the sort that brings them together.
+    equal = [F.xxhash64("point"), "label", "point"]
+    distinct = checkpoint(first_rows(points.select(located), equal, ["id"], count + 1))
     index, residents = _build_index(distinct, sizes)
 
     def travel(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

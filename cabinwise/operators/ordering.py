@@ -78,7 +78,7 @@ def top_rows(rows: DataFrame, order: Order, count: int, name: str) -> DataFrame:
     return best.withColumn(name, F.row_number().over(Window.orderBy(*order)))
 
 
-def first_rows(rows: DataFrame, keys: Sequence[str], order: Order, count: int = 1) -> DataFrame:
+def first_rows(rows: DataFrame, keys: Order, order: Order, count: int = 1) -> DataFrame:
     """The first `count` rows of each group.
 
     Spark applies the limit in every task before the shuffle, so a hot group arrives thinned out.

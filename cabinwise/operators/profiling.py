@@ -7,10 +7,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cabinwise.functions.measures import sum_or_zero
-from cabinwise.operators.joins import fill_groups
-from cabinwise.operators.ordering import first_rows
+from cabinwise.operators.joins import broadcast_if_small, fill_groups
 from cabinwise.operators.quantiles import QUARTILES, describe
 from cabinwise.sources.tables import literal_table
+from cabinwise.workspace import checkpoint
 
 Tables = Mapping[str, DataFrame]
 
@@ -144,25 +144,30 @@ def distinct_profile(tables: Tables) -> DataFrame:
     """Each column's exact number of different values, with the values of short non-double ones."""
 
     def fields(cell: Column, data_type: str) -> list[Column]:
-        text, number = (F.lit(None), cell) if data_type == "double" else (cell, F.lit(None))
-        return [text.cast("string").alias("text"), number.cast("double").alias("number")]
+        own = data_type if data_type in ("string", "double") else "bigint"
+        return [
+            (cell if kind == own else F.lit(None)).cast(kind).alias(name)
+            for name, kind in {"text": "string", "whole": "bigint", "number": "double"}.items()
+        ]
 
     catalog, cells = _cells(tables, fields)
-    values = cells.distinct()
-    is_null = F.col("text").isNull() & F.col("number").isNull()
+    values = checkpoint(cells.distinct())
+    is_null = F.col("text").isNull() & F.col("whole").isNull() & F.col("number").isNull()
     counts = values.groupBy("column_no").agg(
         F.count_if(~is_null).alias("n_distinct"), F.count_if(is_null).alias("n_null")
     )
-    lowest = (
-        first_rows(values, ["column_no"], [F.asc_nulls_last("text")], MAX_LISTED_VALUES)
+    columns = broadcast_if_small(fill_groups(catalog, counts, ["n_distinct", "n_null"]))
+    listed = (F.col("n_distinct") <= MAX_LISTED_VALUES) & (F.col("data_type") != "double")
+    as_text = F.coalesce("text", F.col("whole").cast("string"))
+    lists = (
+        values.join(columns.where(listed), "column_no", "left_semi")
         .groupBy("column_no")
-        .agg(F.sort_array(F.collect_list("text")).alias("lowest"))
+        .agg(F.sort_array(F.collect_list(as_text)).alias("values"))
     )
-    listed = (F.col("n_distinct") <= MAX_LISTED_VALUES) & (F.col("data_type") != "double")
-    return fill_groups(catalog, counts.join(lowest, "column_no"), ["n_distinct", "n_null"]).select(
+    return columns.join(lists, "column_no", "left").select(
         "table_name",
         "column_name",
         "n_distinct",
         (F.col("n_null") > 0).alias("has_null"),
-        F.when(listed, F.coalesce("lowest", F.array())).alias("value_list"),
+        F.when(listed, F.coalesce("values", F.array())).alias("value_list"),
     )

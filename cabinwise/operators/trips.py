@@ -4,7 +4,7 @@ The joins to users rely on adaptive execution: it broadcasts the users if they m
 otherwise splits the partition of a hot account.
 """
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cabinwise.functions.dates import booking_date
@@ -16,6 +16,7 @@ from cabinwise.functions.measures import (
     trip_ratios,
 )
 from cabinwise.operators.joins import left_join_many
+from cabinwise.operators.ordering import first_rows
 from cabinwise.operators.quantiles import clip_outliers
 from cabinwise.workspace import checkpoint
 
@@ -29,22 +30,11 @@ MODELING_COLUMNS = (
 )
 
 
-def first_legs(flights: DataFrame, *figures: Column) -> DataFrame:
-    """One row per trip: the leg that was exported first, and any `figures` over all its legs.
-
-    As an aggregate it merges legs before the shuffle, reads only the columns that are used later,
-    and works on a stream as well.
-    """
-    fields = [name for name in flights.columns if name not in ("travel_code", "line_no")]
-    return (
-        flights.where(F.col("travel_code").isNotNull())
-        .groupBy("travel_code")
-        .agg(
-            F.min("line_no").alias("line_no"),
-            *(F.min_by(name, "line_no").alias(name) for name in fields),
-            *figures,
-        )
-    )
+def first_legs(flights: DataFrame) -> DataFrame:
+    """One row per trip: the leg that was exported first."""
+    legs = flights.where(F.col("travel_code").isNotNull())
+    fields = legs.drop("travel_code").columns
+    return first_rows(legs, ["travel_code"], ["line_no"]).select("travel_code", *fields)
 
 
 def with_traveller(rows: DataFrame, users: DataFrame) -> DataFrame:

@@ -76,13 +76,13 @@ def validate_batch_requests(
 
 def request_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """The input that the latest model bundle gets for each request that it can score."""
-    bundle = Bundle.latest(read_table(spark, data_dir, "model_bundles")).row
+    bundle = Bundle.latest(read_table(spark, data_dir, "model_bundles"))
     scorable = _checked_requests(spark, data_dir).where(F.col("accepted") & has_logarithms())
     return scorable.withColumns(derived_features()).select(
         "request_id",
-        F.lit(bundle.bundle_id).cast("bigint").alias("bundle_id"),
-        bundles.unseen_labels(bundle).alias("n_unseen"),
-        *(value.alias(name) for name, value in bundles.standardized(bundle).items()),
+        F.lit(bundle.row.bundle_id).cast("bigint").alias("bundle_id"),
+        bundle.unseen_labels().alias("n_unseen"),
+        *bundle.z_columns(),
     )
 
 
@@ -193,7 +193,7 @@ def saved_model_quality_by_year(spark: SparkSession, data_dir: str) -> DataFrame
     predictions = bundles.with_own_probabilities(trips, saved).select(
         *keys,
         F.col(TARGET).alias("actual_class"),
-        scoring.likeliest_class(bundles.BUNDLE_CLASSES).alias("predicted_class"),
+        scoring.likeliest_class(bundles.BUNDLE_CLASSES, by="scores").alias("predicted_class"),
     )
     scores = metrics.weighted_scores(metrics.confusion_counts(predictions, keys), keys)
     return scores.select(*keys, F.col("n_samples").alias("n_trips"), "accuracy", "f1_score")

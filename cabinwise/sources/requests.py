@@ -14,7 +14,8 @@ from cabinwise.sources.tables import read_table
 # The fields of a requested trip: their kinds, those that are 0 when absent, and allowed ranges.
 AMOUNT_FIELDS = ("price", "distance", "flight_hours", "hotel_total")
 WHOLE_FIELDS = ("age", "travel_month", "hotel_days", "hotel_booked")
-TRIP_FIELDS = AMOUNT_FIELDS + WHOLE_FIELDS + TEXT_FEATURES
+NUMBER_FIELDS = AMOUNT_FIELDS + WHOLE_FIELDS
+TRIP_FIELDS = NUMBER_FIELDS + TEXT_FEATURES
 OPTIONAL_FIELDS = ("hotel_days", "hotel_total", "hotel_booked")
 FIELD_RANGES = {"age": (18, 100), "travel_month": (1, 12)}
 
@@ -36,9 +37,8 @@ def _sent_value(name: str) -> Column:
     sent = F.col("_body")[name]
     if name in TEXT_FEATURES:
         return text_of(sent)
-    if name in OPTIONAL_FIELDS:
-        return F.when(sent.isNull(), 0.0).otherwise(lenient_number_of(sent))
-    return lenient_number_of(sent)
+    number = F.get("_numbers", NUMBER_FIELDS.index(name))
+    return F.when(sent.isNull(), 0.0).otherwise(number) if name in OPTIONAL_FIELDS else number
 
 
 def _is_allowed(name: str, value: Column) -> Column:
@@ -56,12 +56,14 @@ def check_requests(requests: DataFrame) -> DataFrame:
     """Add each payload's trip fields, its `bad_fields` and whether it is `accepted`."""
     faults = [F.when(~_is_allowed(name, F.col(name)), name) for name in sorted(TRIP_FIELDS)]
     bad_fields = F.when(F.col("_body").isNull(), MALFORMED).otherwise(F.concat_ws(",", *faults))
+    sent_numbers = F.array(*(f"_body.{name}" for name in NUMBER_FIELDS))
     return (
         requests.withColumn("_body", parse_object("payload", dict.fromkeys(TRIP_FIELDS, "variant")))
+        .withColumn("_numbers", F.transform(sent_numbers, lenient_number_of))
         .withColumns({name: _sent_value(name) for name in TRIP_FIELDS})
         .withColumn("bad_fields", bad_fields)
         .withColumn("accepted", F.col("bad_fields") == "")
-        .drop("_body")
+        .drop("_body", "_numbers")
     )
 
 

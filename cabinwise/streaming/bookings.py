@@ -7,7 +7,6 @@ from pyspark.sql import functions as F
 
 from cabinwise.functions.dates import booking_date
 from cabinwise.functions.measures import sum_or_zero
-from cabinwise.operators.trips import first_legs
 from cabinwise.sources import exports
 from cabinwise.sources.tables import stream_table
 from cabinwise.streaming.sinks import AppendTable, KeyedTable, append_to_tables, run_stream
@@ -66,7 +65,13 @@ def stream_trip_upserts(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, every: str | None = None
 ) -> DataFrame:
     """Keep `trips` up to date: each trip's first exported leg, and its number of legs."""
-    trips = first_legs(stream_table(spark, data_dir, "flights"), F.count("*").alias("n_legs"))
+    legs = stream_table(spark, data_dir, "flights").where(F.col("travel_code").isNotNull())
+    first_leg = F.min_by(F.struct(*legs.drop("travel_code").columns), "line_no")
+    trips = (
+        legs.groupBy("travel_code")
+        .agg(first_leg.alias("first_leg"), F.count("*").alias("n_legs"))
+        .select("travel_code", "first_leg.*", "n_legs")
+    )
     return _maintain(trips, "trips", ["travel_code"], out_dir, every)
 
 

@@ -67,12 +67,13 @@ def stream_score_with_reload(
         trips = checked.withColumns(
             {"bundle_id": bundles.bundle_id_at(saved, "received_at"), **derived_features()}
         )
-        scored = bundles.with_own_probabilities(trips, saved)
-        too_early = F.col("accepted") & F.col("bundle_id").isNull()
+        too_early = F.col("bundle_id").isNull()
+        scored = bundles.with_own_probabilities(trips, saved).unionByName(
+            trips.where(too_early), allowMissingColumns=True
+        )
+        outcome = F.when(F.col("accepted") & too_early, "no_model").otherwise(F.col("outcome"))
         return scoring.with_answers(scored, bundles.BUNDLE_CLASSES).select(
-            *("request_id", "bundle_id"),
-            F.when(too_early, "no_model").otherwise(F.col("outcome")).alias("outcome"),
-            *("predicted_class", "confidence"),
+            "request_id", "bundle_id", outcome.alias("outcome"), "predicted_class", "confidence"
         )
 
     folder = output_folder(spark, out_dir)

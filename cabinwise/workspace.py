@@ -87,14 +87,6 @@ def checkpoint(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
-def materialize(rows: DataFrame) -> DataFrame:
-    """Compute `rows` once, as Parquet, for large results that are then read by the column."""
-    spark = rows.sparkSession
-    path = new_folder(spark, "scratch")
-    rows.write.parquet(path)
-    return spark.read.schema(rows.schema).parquet(path)
-
-
 class RollingCheckpoint:
     """The state of an iterative job: cached for speed, and checkpointed against lost executors.
 
