@@ -4,6 +4,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 MONTH_DAY_YEAR = r"\A[0-9]{1,2}/[0-9]{1,2}/(?!0000)[0-9]{4}\z"
+MONTH_NAMES = "Jan Feb Mar Apr May Jun Jul Aug Sep Oct Nov Dec".split()
 
 
 def booking_date(text: Column | str) -> Column:
@@ -18,4 +19,9 @@ def booking_date(text: Column | str) -> Column:
 
 def month_label(day: Column | str) -> Column:
     """The day's month as YYYY-MM."""
-    return F.date_format(day, "yyyy-MM")
+    return F.substring(day, 1, 7)
+
+
+def month_name(day: Column | str) -> Column:
+    """The month's short English name. Spark's `monthname` builds a formatter for every row."""
+    return F.get(F.lit(MONTH_NAMES), F.month(day) - 1)

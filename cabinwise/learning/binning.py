@@ -1,45 +1,18 @@
 """Bins of about equal frequency, between which the tree learners look for their splits."""
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from cabinwise.operators import arrays
-from cabinwise.workspace import ship_library
+from cabinwise.operators.sampling import random_key
 
-BLOCK_ROWS = 100_000
-LARGEST_HALF = float(np.finfo(np.float16).max)
-VALUE_COUNT = np.dtype([("feature", "i4"), ("value", "f8"), ("n", "i8")])
-
-
-def _count_values(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for block in arrays.blocks(batches, BLOCK_ROWS):
-        halves = arrays.to_numpy(block["features"]).clip(-LARGEST_HALF, LARGEST_HALF).astype("f2")
-        for feature, bits in enumerate(halves.view(np.uint16).T):
-            counts = np.bincount(bits)
-            seen = np.flatnonzero(counts)
-            yield arrays.batch_of(
-                feature=np.full(len(seen), feature, np.int32),
-                value=seen.astype(np.uint16).view(np.float16).astype(float),
-                n=counts[seen],
-            )
-
-
-def value_counts(rows: DataFrame) -> list[np.ndarray]:
-    """How often each of the standardized `features` takes each value, in half precision.
-
-    There are only 65,536 such values. Unlike a quantile sketch, their counts don't depend on the
-    order in which tasks finish, so every run gets the same bins.
-    """
-    ship_library(rows.sparkSession)
-    partial = rows.select("features").mapInArrow(_count_values, arrays.schema_of(VALUE_COUNT))
-    totals = partial.groupBy("feature", "value").agg(F.sum("n").alias("n")).toArrow()
-    counts = arrays.table_to_records(totals.sort_by("value"), VALUE_COUNT)
-    return [counts[counts["feature"] == feature] for feature in np.unique(counts["feature"])]
+# The edges are quantiles of about this many rows, as in Spark ML. Trees learn from all rows.
+EDGE_ROWS = 50_000
 
 
 @dataclass(frozen=True)
@@ -49,21 +22,35 @@ class Bins:
     edges: Sequence[Sequence[float]]
 
     @classmethod
-    def from_counts(cls, features: Sequence[np.ndarray], max_bins: int) -> "Bins":
-        def boundaries(counts: np.ndarray) -> list[float]:
-            middles = (counts["value"][:-1] + counts["value"][1:]) / 2
-            if len(counts) > max_bins:
-                reached = np.cumsum(counts["n"]) / counts["n"].sum()
-                after = np.unique(np.searchsorted(reached, np.arange(1, max_bins) / max_bins))
-                middles = middles[after[after < len(middles)]]
-            return middles.tolist()
-
-        return cls([boundaries(counts) for counts in features])
-
-    def encode(self, features: pa.Array | pa.ChunkedArray) -> np.ndarray:
-        """A column of feature arrays as a matrix of bin numbers."""
-        values = arrays.to_numpy(features)
-        bins = np.empty(values.shape, np.uint8)
-        for feature, edges in enumerate(self.edges):
-            bins[:, feature] = np.searchsorted(edges, values[:, feature])
-        return bins
+    def fit(cls, rows: DataFrame, n_rows: int, max_bins: int) -> "Bins":
+        """Bins for rows that have a `row_id` and `features`; few values get a bin each.
+
+        The rows are chosen by hash. Unlike a quantile sketch, that doesn't depend on the order in
+        which tasks finish, so every run gets the same bins.
+        """
+        chosen = rows.where(F.pmod(random_key("bins", "row_id"), F.lit(n_rows)) < EDGE_ROWS)
+        feature = Window.partitionBy("feature")
+        rising = feature.orderBy("value")
+        quantile = (F.sum("count").over(rising) - F.col("count") / 2) / F.sum("count").over(feature)
+        has_few_values = F.count("*").over(feature) <= max_bins
+        ends_bin = has_few_values | (F.col("bin_no") < F.lead("bin_no").over(rising))
+        halfway = (F.col("value") + F.lead("value").over(rising)) / 2
+        edges = (
+            chosen.select(F.posexplode("features").alias("feature", "value"))
+            .groupBy("feature", "value")
+            .count()
+            .withColumn("bin_no", F.floor(quantile * max_bins))
+            .withColumn("edge", F.when(ends_bin, halfway))
+            .groupBy("feature")
+            .agg(F.sort_array(F.collect_list("edge")).alias("edges"))
+        )
+        return cls([row.edges for row in sorted(edges.collect())])
+
+    def columns(self, features: pa.Array | pa.ChunkedArray) -> np.ndarray:
+        """The bin numbers of a column of feature arrays, with a line per feature."""
+        values = arrays.to_numpy(features).T
+        return np.array(list(map(np.searchsorted, self.edges, values)), np.uint8)
+
+    def points(self, features: pa.Array | pa.ChunkedArray) -> np.ndarray:
+        """The same bin numbers with a line per row."""
+        return np.ascontiguousarray(self.columns(features).T)

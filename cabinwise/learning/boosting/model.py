@@ -1,4 +1,4 @@
-"""Gradient-boosted trees on the multi-class log loss, with a tree per class in every round."""
+"""The fitted boosted trees: training, cross-validation, scoring and storage."""
 
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass, replace
@@ -9,17 +9,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cabinwise.learning.binning import Bins
-from cabinwise.learning.boosting_growth import (
-    NODE,
-    BoostingSettings,
-    Fit,
-    Rounds,
-    add_scores,
-    class_probabilities,
-    grow_rounds,
-)
+from cabinwise.learning.boosting.growth import BoostingSettings, Fit, grow_rounds
+from cabinwise.learning.boosting.rounds import Round, add_scores, class_probabilities
 from cabinwise.learning.dataset import Samples
-from cabinwise.operators import arrays, trees
+from cabinwise.operators import arrays
 from cabinwise.operators.sampling import N_FOLDS
 from cabinwise.sources import files
 from cabinwise.workspace import ship_library
@@ -27,12 +20,15 @@ from cabinwise.workspace import ship_library
 N_BINS = 64
 SCORED_ROWS = 40_000
 
+# The NumPy type of each part of a saved round.
+ROUND_TYPES = {"feature": "u1", "cut": "u1", "gain": "f4", "value": "f4"}
+
 
 @dataclass(frozen=True)
 class BoostedTrees:
     """At most rounds * classes * 2^(depth + 1) nodes, which is small enough to broadcast."""
 
-    rounds: Rounds
+    rounds: Sequence[Round]
     bins: Bins
     n_classes: int
 
@@ -55,15 +51,16 @@ class BoostedTrees:
         grown = samples.rows.sparkSession.sparkContext.broadcast(grow_rounds(samples, bins, fits))
 
         def predict(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for block in arrays.blocks(batches, SCORED_ROWS):
-                points, folds = bins.encode(block["features"]), arrays.to_numpy(block["fold_no"])
-                predictions = np.empty((len(points), len(grid)), np.int32)
+            for block in arrays.blocks(batches, N_FOLDS * SCORED_ROWS):
+                columns, folds = bins.columns(block["features"]), arrays.to_numpy(block["fold_no"])
+                predictions = np.empty((len(folds), len(grid)), np.int32)
                 for fit, rounds in zip(fits, grown.value):
-                    unseen = np.flatnonzero(folds == fit.without_fold)
-                    scores, start = np.zeros((n_classes, len(unseen))), 0
+                    in_fold = folds == fit.without_fold
+                    unseen = columns.compress(in_fold, axis=1)
+                    scores, start = np.zeros((n_classes, unseen.shape[1]), np.float32), 0
                     for stop, setting_no in sorted(stops[fit.settings]):
-                        scores, start = add_scores(scores, rounds[start:stop], points[unseen]), stop
-                        predictions[unseen, setting_no] = scores.argmax(axis=0)
+                        scores, start = add_scores(scores, rounds[start:stop], unseen), stop
+                        predictions[in_fold, setting_no] = scores.argmax(axis=0)
                 labels = arrays.to_numpy(block["label"])
                 yield arrays.batch_of(fold_no=folds, label=labels, predictions=predictions)
 
@@ -74,31 +71,34 @@ class BoostedTrees:
         shared = rows.sparkSession.sparkContext.broadcast(self)
 
         @F.arrow_udf("array<double>")
-        def probabilities(features: pa.Array) -> pa.Array:
+        def probabilities(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
             model = shared.value
-            start = np.zeros((model.n_classes, len(features)))
-            scores = add_scores(start, model.rounds, model.bins.encode(features))
-            return arrays.to_arrow(class_probabilities(scores).T)
+            for features in map(pa.chunked_array, arrays.gather(batches, SCORED_ROWS)):
+                start = np.zeros((model.n_classes, len(features)), np.float32)
+                scores = add_scores(start, model.rounds, model.bins.columns(features))
+                yield arrays.to_arrow(class_probabilities(scores.astype(float)).T)
 
         return rows.withColumn("probabilities", probabilities("features"))
 
     def importances(self) -> np.ndarray:
         """The total gain of each feature's splits."""
-        nodes = np.concatenate(self.rounds)
-        forks = nodes[nodes["feature"] != trees.LEAF]
-        return np.bincount(forks["feature"], forks["gain"], len(self.bins.edges))
+        return sum(
+            np.bincount(trees.feature.ravel(), trees.gain.ravel(), len(self.bins.edges))
+            for trees in self.rounds
+        )
 
     def save(self, spark: SparkSession, folder: str) -> None:
-        content = {
-            "node_fields": NODE.names,
-            "rounds": [nodes.tolist() for nodes in self.rounds],
-            "edges": self.bins.edges,
-            "n_classes": self.n_classes,
-        }
-        files.write_json(spark, f"{folder}/boosted_trees.json", content)
+        rounds = [
+            {name: part.tolist() for name, part in trees._asdict().items()} for trees in self.rounds
+        ]
+        content = {"n_classes": self.n_classes, "edges": self.bins.edges, "rounds": rounds}
+        files.write_json(spark, f"{folder}/boosted_trees.json", content, indent=None)
 
     @classmethod
     def load(cls, spark: SparkSession, folder: str) -> "BoostedTrees":
         saved = files.read_json(spark, f"{folder}/boosted_trees.json")
-        rounds = [np.array(list(map(tuple, nodes)), NODE) for nodes in saved["rounds"]]
+        rounds = [
+            Round(**{name: np.array(parts[name], kind) for name, kind in ROUND_TYPES.items()})
+            for parts in saved["rounds"]
+        ]
         return cls(rounds, Bins(saved["edges"]), saved["n_classes"])

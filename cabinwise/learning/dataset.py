@@ -2,18 +2,18 @@
 
 from collections.abc import Sequence
 from dataclasses import dataclass, replace
-from functools import cached_property
 
-import numpy as np
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cabinwise.domain import FEATURES
-from cabinwise.learning.binning import Bins, value_counts
+from cabinwise.domain import FEATURES, TARGET
+from cabinwise.learning.binning import Bins
 from cabinwise.learning.features import FeatureSpace
 from cabinwise.learning.oversampling import oversample
 from cabinwise.operators import sampling
-from cabinwise.workspace import checkpoint
+from cabinwise.operators.trips import trip_facts, with_model_inputs
+from cabinwise.sources.tables import read_bookings
+from cabinwise.workspace import checkpoint, scratch_table
 
 # The `fold_no` of rows that every model learns from.
 NO_FOLD = -1
@@ -24,6 +24,19 @@ MIN_SHARD_ROWS = 16_000
 MAX_SHARD_ROWS = 2_000_000
 
 
+def stored_modeling_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What training needs of the modelling table, stored for its many passes."""
+    facts = trip_facts(**read_bookings(spark, data_dir))
+    inputs = [name for name in FEATURES if name in facts.columns]
+    stored = scratch_table(facts.select("travel_code", TARGET, *inputs, "usable"))
+    return with_model_inputs(stored, hotel_totals=stored)
+
+
+def shard_count(n_rows: int, cores: int) -> int:
+    """Into how many parts, at least two, the rows of a fit are divided."""
+    return max(2, min(n_rows // MIN_SHARD_ROWS, cores), n_rows // MAX_SHARD_ROWS + 1)
+
+
 @dataclass(frozen=True)
 class Samples:
     """Stored rows to learn from, with a unique `row_id`, a `label`, `features` and a `fold_no`."""
@@ -34,12 +47,11 @@ class Samples:
 
     @classmethod
     def store(cls, rows: DataFrame, class_sizes: dict[int, int], n_features: int) -> "Samples":
-        """Deal the rows out evenly, to at least two shards."""
+        """Deal the rows out evenly, in an order that doesn't depend on where they came from."""
         size = sum(class_sizes.values())
         if not size:
             raise ValueError("There are no usable trips to learn from.")
-        cores = rows.sparkSession.sparkContext.defaultParallelism
-        shards = max(2, min(size // MIN_SHARD_ROWS, cores), size // MAX_SHARD_ROWS + 1)
+        shards = shard_count(size, rows.sparkSession.sparkContext.defaultParallelism)
         rows = rows.select("row_id", "label", "features", F.lit(NO_FOLD).alias("fold_no"))
         dealt = rows.repartition(shards, "row_id").sortWithinPartitions("row_id")
         return cls(checkpoint(dealt), class_sizes, n_features)
@@ -61,12 +73,8 @@ class Samples:
             self, rows=sampling.with_folds(self.rows, "label", "row_id", self.class_sizes)
         )
 
-    @cached_property
-    def _value_counts(self) -> list[np.ndarray]:
-        return value_counts(self.rows)
-
     def bins(self, max_bins: int) -> Bins:
-        return Bins.from_counts(self._value_counts, max_bins)
+        return Bins.fit(self.rows, self.size, max_bins)
 
 
 @dataclass(frozen=True)
@@ -82,8 +90,8 @@ class SplitTrips:
         usable = table.where("usable")
         space = FeatureSpace.fit(usable, features)
         marked = sampling.with_held_out(usable, "flight_type", "travel_code", space.class_sizes)
-        trips = space.with_features(marked)
-        return cls(space, checkpoint(trips.select("travel_code", space.label(), "features", "held_out")))
+        trips = space.with_features(marked).withColumn("label", space.label())
+        return cls(space, checkpoint(trips.select("travel_code", "label", "features", "held_out")))
 
     @property
     def held_out(self) -> DataFrame:

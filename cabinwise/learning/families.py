@@ -4,10 +4,8 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 from itertools import product, starmap
 
-from cabinwise.learning.boosting import BoostedTrees
-from cabinwise.learning.boosting_growth import BoostingSettings
-from cabinwise.learning.forest import Forest
-from cabinwise.learning.forest_growth import ForestSettings
+from cabinwise.learning.boosting import BoostedTrees, BoostingSettings
+from cabinwise.learning.forest import Forest, ForestSettings
 from cabinwise.learning.logistic import LogisticModel, LogisticSettings
 
 # A classifier is made by `fit` or `load`, and has `with_probabilities`, `importances` and `save`.

@@ -14,6 +14,10 @@ from cabinwise.operators import trees
 
 N_BINS = 256
 
+# A point is a row's bins, then its label, then how often it is in the tree's bootstrap sample.
+LABEL, TIMES = -2, -1
+TIMES_BITS = 4
+
 
 def scramble(values: np.ndarray) -> np.ndarray:
     """A repeatable random 64-bit number for each value (the SplitMix64 generator)."""
@@ -29,7 +33,7 @@ def _run_ends(values: np.ndarray) -> np.ndarray:
 
 def _purity(counts: np.ndarray) -> np.ndarray:
     """Rows times one minus their Gini impurity, from one line of counts per class."""
-    return (counts * counts).sum(axis=0) / np.maximum(counts.sum(axis=0), 1)
+    return np.einsum("ij,ij->j", counts, counts) / np.maximum(counts.sum(axis=0), 1)
 
 
 @dataclass(frozen=True)
@@ -52,32 +56,33 @@ class GiniSplitter:
     def candidates(self, nodes: np.ndarray) -> np.ndarray:
         """The features that each node tries. They follow from its name, wherever it is split."""
         names = scramble(nodes["tree"].astype(np.int64) << 32 | nodes["path"])
-        lots = scramble(names[:, None] + np.arange(self.n_features, dtype=np.uint64))
-        return lots.argsort(axis=1)[:, : self.n_candidates]
+        draws = scramble(names[:, None] + np.arange(self.n_features, dtype=np.uint64))
+        return draws.argsort(axis=1)[:, : self.n_candidates]
 
     def tally(
         self, points: np.ndarray, rows: np.ndarray, node: np.ndarray, candidates: np.ndarray
     ) -> tuple[np.ndarray, np.ndarray]:
-        """The occupied cells, in order, and their counts.
+        """The occupied cells in order, and their counts. A cell may come more than once.
 
-        A line of `points` holds a row's bins and then its label. Each of the `rows` lies in its
-        `node`, which is a position in `candidates`.
+        Each of the `rows` of `points` lies in its `node`, which is a position in `candidates`.
         """
         size = len(candidates) * self.cells_per_node
-        values, starts = points.ravel(), rows * points.shape[1]
-        cells = np.empty((self.n_candidates, len(rows)), np.int32 if size < 2**31 else np.int64)
+        kind = np.int32 if size << TIMES_BITS < 2**31 else np.int64
+        values, width = points.ravel(), points.shape[1]
+        starts = rows * width
+        labels, times = (values[width + place :].take(starts) for place in (LABEL, TIMES))
+        cells = np.empty((self.n_candidates, len(rows)), kind)
         for slot, features in enumerate(candidates.T):
             cells[slot] = values.take(starts + features.take(node))
             cells[slot] += slot * N_BINS
         cells *= self.n_classes
-        cells += (node * self.cells_per_node + values.take(starts + self.n_features)).astype(
-            cells.dtype
-        )
-        if size > 2 * cells.size:
-            return np.unique(cells, return_counts=True)
-        counts = np.bincount(cells.ravel())
-        occupied = np.flatnonzero(counts > 0)
-        return occupied, counts[occupied]
+        cells += node.astype(kind) * self.cells_per_node + labels
+        if size < cells.size:
+            counts = np.bincount(cells.ravel(), np.tile(times, self.n_candidates))
+            occupied = np.flatnonzero(counts > 0)
+            return occupied, counts[occupied].astype(np.int64)
+        ordered = np.sort(cells << TIMES_BITS | times, axis=None)
+        return ordered >> TIMES_BITS, ordered & (1 << TIMES_BITS) - 1
 
     def split(
         self, nodes: np.ndarray, candidates: np.ndarray, cells: np.ndarray, counts: np.ndarray
@@ -89,16 +94,17 @@ class GiniSplitter:
         bins = cells // self.n_classes
         labels = cells - bins * self.n_classes
         bin_ends = _run_ends(bins)
-        bins = bins[bin_ends]
+        bins = bins.take(bin_ends)
         running = np.empty((self.n_classes, len(bins) + 1))
         running[:, 0] = 0
         for label in range(self.n_classes):
-            running[label, 1:] = np.cumsum(counts * (labels == label))[bin_ends]
+            own = counts * (labels == label)
+            running[label, 1:] = np.cumsum(own, dtype=own.dtype).take(bin_ends)
 
         # A lane is one candidate feature of one node; it may be cut after any bin but its last.
         lane_ends = _run_ends(bins // N_BINS)
         lane_bounds = np.append(0, lane_ends + 1)
-        lengths, totals = np.diff(lane_bounds), running[:, lane_bounds]
+        lengths, totals = np.diff(lane_bounds), running.take(lane_bounds, axis=1)
         left = running[:, 1:] - totals[:, :-1].repeat(lengths, axis=1)
         right = totals[:, 1:].repeat(lengths, axis=1) - running[:, 1:]
         purity = _purity(left) + _purity(right)

@@ -6,10 +6,10 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cabinwise.operators.neighbors import nearest_neighbors
+from cabinwise.operators.neighbors import NeighborIndex
 from cabinwise.operators.ordering import number_rows
-from cabinwise.operators.sampling import lot
-from cabinwise.workspace import checkpoint
+from cabinwise.operators.sampling import random_key
+from cabinwise.workspace import checkpoint, together
 
 N_NEIGHBORS = 5
 
@@ -19,8 +19,8 @@ def _draw_bases(points: DataFrame, sizes: Mapping[int, int], target: int) -> Dat
     draws = [
         points.sparkSession.range(target - size).select(
             F.lit(label).alias("label"),
-            (F.pmod(lot("base", F.lit(label), "id"), F.lit(size)) + 1).alias("place"),
-            lot("synthetic", F.lit(label), "id").alias("row_id"),
+            (F.pmod(random_key("base", F.lit(label), "id"), F.lit(size)) + 1).alias("place"),
+            random_key("synthetic", F.lit(label), "id").alias("row_id"),
         )
         for label, size in sizes.items()
     ]
@@ -29,16 +29,19 @@ def _draw_bases(points: DataFrame, sizes: Mapping[int, int], target: int) -> Dat
 
 
 def _synthesize(points: DataFrame, sizes: Mapping[int, int], target: int) -> DataFrame:
-    bases = checkpoint(_draw_bases(points, sizes, target))
-    queries = bases.drop("row_id").distinct()
-    neighbors = nearest_neighbors(points, queries, sizes, N_NEIGHBORS)
-    choice = F.pmod(lot("neighbor", "row_id"), F.array_size("neighbors")).cast("int")
+    bases, index = together(
+        points.sparkSession,
+        lambda: checkpoint(_draw_bases(points, sizes, target)),
+        lambda: NeighborIndex.build(points, sizes, N_NEIGHBORS),
+    )
+    neighbors = index.nearest(bases.drop("row_id").distinct())
+    choice = F.pmod(random_key("neighbor", "row_id"), F.array_size("neighbors")).cast("int")
     partners = points.select(F.col("id").alias("neighbor_code"), F.col("features").alias("far"))
     between = F.zip_with("features", "far", lambda base, far: base + F.col("gap") * (far - base))
     return (
         bases.join(checkpoint(neighbors), "id", "left")
         .withColumn("neighbor_code", F.coalesce(F.get("neighbors", choice), "id"))
-        .withColumn("gap", F.shiftrightunsigned(lot("gap", "row_id"), 11) / 2.0**53)
+        .withColumn("gap", F.shiftrightunsigned(random_key("gap", "row_id"), 11) / 2.0**53)
         .join(partners, "neighbor_code")
         .select(
             *("row_id", "label", between.alias("features"), F.lit(True).alias("synthetic")),

@@ -1,12 +1,16 @@
 """Moving between Spark's Arrow batches and NumPy inside tasks."""
 
+import io
 from collections.abc import Iterable, Iterator
+from typing import TypeVar
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql.pandas.types import from_arrow_schema
 from pyspark.sql.types import StructType
 
+Batch = TypeVar("Batch", pa.RecordBatch, pa.Array)
+
 
 def to_numpy(column: pa.Array | pa.ChunkedArray) -> np.ndarray:
     """A column as a vector, or as a matrix if it holds lists of one length."""
@@ -46,14 +50,43 @@ def schema_of(dtype: np.dtype) -> StructType:
     return from_arrow_schema(records_to_table(np.zeros(0, dtype)).schema)
 
 
+def gather(batches: Iterable[Batch], rows: int) -> Iterator[list[Batch]]:
+    """The batches cut and grouped into runs of exactly `rows` rows, and a shorter last one."""
+    run, room = [], rows
+    for batch in batches:
+        while len(batch) >= room:
+            yield [*run, batch[:room]]
+            batch, run, room = batch[room:], [], rows
+        run.append(batch)
+        room -= len(batch)
+    if room < rows:
+        yield run
+
+
 def blocks(batches: Iterable[pa.RecordBatch], rows: int) -> Iterator[pa.Table]:
-    """Gather batches into tables of about `rows` rows; none is empty."""
-    pending, size = [], 0
+    """The batches as tables of at most `rows` rows; none is empty."""
+    return map(pa.Table.from_batches, gather(batches, rows))
+
+
+def pack(values: np.ndarray) -> bytes:
+    """An array as one binary value in NumPy's file format, which Spark moves without looking in."""
+    content = io.BytesIO()
+    np.save(content, values, allow_pickle=False)
+    return content.getvalue()
+
+
+def unpack(content: bytes) -> np.ndarray:
+    return np.load(io.BytesIO(content))
+
+
+def each_row(batches: Iterable[pa.RecordBatch]) -> Iterator[dict]:
+    """The rows of a table of packed arrays, one at a time because they are large."""
     for batch in batches:
-        pending.append(batch)
-        size += batch.num_rows
-        if size >= rows:
-            yield pa.Table.from_batches(pending)
-            pending, size = [], 0
-    if size:
-        yield pa.Table.from_batches(pending)
+        for place in range(batch.num_rows):
+            yield from batch.slice(place, 1).to_pylist()
+
+
+def one_row(**values: int | bytes) -> pa.RecordBatch:
+    """A row of a table of packed arrays, whose other columns are of type int."""
+    types = {name: pa.binary() if type(v) is bytes else pa.int32() for name, v in values.items()}
+    return pa.RecordBatch.from_pylist([values], pa.schema(types))

@@ -100,26 +100,33 @@ def density_curves(
 
 
 def binned_density_curves(
-    samples: DataFrame, keys: Sequence[str], points: int, margin: float
+    counts: DataFrame, keys: Sequence[str], points: int, margin: float
 ) -> DataFrame:
-    """`density_curves` for samples whose values are nearly all different.
+    """`density_curves` for very many different values, from each one's count `n`.
 
-    Close values are merged into their mean before the shuffle, so its size follows the bandwidth
-    and not the number of distinct values.
+    Close values are merged into their mean first, so the number of kernels follows the bandwidth
+    and not the number of values.
     """
-    samples = samples.where(F.col("value").isNotNull())
-    summaries = samples.groupBy(*keys).agg(
-        F.count("*").alias("n_values"),
-        F.stddev_samp("value").alias("std_dev"),
-        F.min("value").alias("min_value"),
-        F.max("value").alias("max_value"),
+    n, value = F.col("n"), F.col("value")
+    mean = F.sum(n * value) / F.sum(n)
+    means = broadcast_if_small(counts.groupBy(*keys).agg(mean.alias("mean")))
+    variance = F.try_divide(F.sum(n * (value - F.col("mean")) ** 2), F.sum(n) - 1)
+    summaries = (
+        counts.join(means, list(keys))
+        .groupBy(*keys)
+        .agg(
+            F.sum(n).alias("n_values"),
+            F.sqrt(variance).alias("std_dev"),
+            F.min(value).alias("min_value"),
+            F.max(value).alias("max_value"),
+        )
     )
     layouts = _curve_layouts(summaries, points, margin)
-    cell = F.floor((F.col("value") - F.col("start")) / F.col("bandwidth") * CELLS_PER_BANDWIDTH)
+    cell = F.floor((value - F.col("start")) / F.col("bandwidth") * CELLS_PER_BANDWIDTH)
     cells = (
-        samples.join(layouts, list(keys))
+        counts.join(layouts, list(keys))
         .groupBy(*keys, cell)
-        .agg(F.avg("value").alias("value"), F.count("*").alias("n"))
+        .agg(mean.alias("value"), F.sum(n).alias("n"))
     )
     return _sum_kernels(cells, layouts, keys)
 

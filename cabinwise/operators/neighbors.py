@@ -6,6 +6,7 @@ distance. Copies of a point are thinned out before, and a cell with too many vis
 """
 
 from collections.abc import Iterator, Mapping
+from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
@@ -15,27 +16,32 @@ from pyspark.sql import functions as F
 
 from cabinwise.operators import arrays, trees
 from cabinwise.operators.arrays import to_numpy
-from cabinwise.operators.joins import broadcast_if_small, salt_hot_keys
+from cabinwise.operators.joins import salt_hot_keys
 from cabinwise.operators.ordering import first_rows
-from cabinwise.operators.sampling import lot
+from cabinwise.operators.sampling import random_key
+from cabinwise.sources.tables import literal_table
 from cabinwise.workspace import checkpoint, ship_library
 
-# A cell holds at most CELL_POINTS, or as many more as keep the broadcast index near MAX_CELLS.
+# A cell holds at most CELL_POINTS, or as many more as keep the broadcast cuts near MAX_CELLS.
 CELL_POINTS = 4096
 MAX_CELLS = 1 << 20
 
 # A crowded cell's cuts are placed by this many of its points, with no fewer to either side.
-SURVEYED_POINTS = 65_536
-MIN_SURVEYED_POINTS = 16
+SAMPLED_POINTS = 32_768
+MIN_SAMPLED_POINTS = 16
 
 VISITS_PER_TASK = 100_000
-QUERIES_PER_STEP = 256
+QUERIES_PER_STEP = 128
 
 NODE = trees.node_type("f8")
 VISIT = "id bigint, label int, point array<float>, cell bigint, radius double"
 FINDS = f"{VISIT}, distances array<double>, neighbors array<bigint>"
 
 
+def _located(rows: DataFrame) -> DataFrame:
+    return rows.select("id", "label", F.col("features").cast("array<float>").alias("point"))
+
+
 def _subdivide(node: np.ndarray, points: np.ndarray, small_enough: float) -> Iterator[np.ndarray]:
     """Halve the points along their widest feature, again and again."""
     feature = (points - points[0]).var(axis=0).argmax()
@@ -51,54 +57,48 @@ def _subdivide(node: np.ndarray, points: np.ndarray, small_enough: float) -> Ite
     yield node
 
 
-def _with_cell(points: DataFrame, index: Broadcast) -> DataFrame:
+def _cut_cells(
+    placed: DataFrame, nodes: np.ndarray, crowded: Mapping[int, int], capacity: int
+) -> np.ndarray:
+    """The tree of cuts after each of the `crowded` cells, given with its size, has been divided."""
+    rows = ((cell, size, *nodes[cell].tolist()[:3]) for cell, size in crowded.items())
+    schema = "cell bigint, size bigint, tree int, path bigint, depth tinyint"
+
+    def cut_cell(sample: pa.Table) -> pa.Table:
+        points = to_numpy(sample.sort_by("id")["point"]).astype(float)
+        sampled_share = len(points) / sample["size"][0].as_py()
+        small_enough = max(capacity / 2 * sampled_share, 2 * MIN_SAMPLED_POINTS)
+        parts = _subdivide(arrays.table_to_records(sample.slice(0, 1), NODE), points, small_enough)
+        return arrays.records_to_table(trees.joined(list(parts)))
+
+    cuts = (
+        placed.join(F.broadcast(literal_table(placed.sparkSession, rows, schema)), "cell")
+        .where(F.pmod(random_key("cells", "path", "id"), "size") < SAMPLED_POINTS)
+        .withColumn("feature", F.lit(trees.LEAF))
+        .groupBy("cell")
+        .applyInArrow(cut_cell, arrays.schema_of(NODE))
+    )
+    return trees.grafted(nodes, arrays.table_to_records(cuts.toArrow(), NODE))
+
+
+def _with_cell(points: DataFrame, cuts: Broadcast) -> DataFrame:
     @F.arrow_udf("bigint")
     def cell(label: pa.Array, point: pa.Array) -> pa.Array:
-        router = index.value
+        router = cuts.value
         start = router.roots[to_numpy(label)]
         return pa.array(router.descend(to_numpy(point), np.arange(len(point)), start))
 
     return points.withColumn("cell", cell("label", "point"))
 
 
-def _build_index(points: DataFrame, sizes: Mapping[int, int]) -> tuple[Broadcast, DataFrame]:
-    """Cut crowded cells until none is left; returns the cuts and the points with their cells."""
-    spark = points.sparkSession
-    capacity = max(CELL_POINTS, 2 * sum(sizes.values()) // MAX_CELLS)
-    nodes = trees.new_roots(range(max(sizes) + 1), NODE)
-    placed = points.withColumn("cell", F.col("label").cast("bigint"))
-    index = spark.sparkContext.broadcast(trees.Router.of(nodes))
-    while True:
-        crowded = broadcast_if_small(placed.groupBy("cell").count().where(f"count > {capacity}"))
-        if crowded.isEmpty():
-            return index, placed
-        cells = spark.sparkContext.broadcast(nodes)
-
-        def cut_cell(survey: pa.Table) -> pa.Table:
-            cell, count = survey["cell"][0].as_py(), survey["count"][0].as_py()
-            surveyed = to_numpy(survey.sort_by("id")["point"]).astype(float)
-            small_enough = max(capacity / 2 * len(surveyed) / count, 2 * MIN_SURVEYED_POINTS)
-            parts = _subdivide(cells.value[[cell]], surveyed, small_enough)
-            return arrays.records_to_table(np.concatenate(list(parts)))
-
-        cuts = (
-            placed.join(crowded, "cell")
-            .where(F.pmod(lot("cells", "cell", "id"), "count") < SURVEYED_POINTS)
-            .groupBy("cell")
-            .applyInArrow(cut_cell, arrays.schema_of(NODE))
-        )
-        kept = np.delete(nodes, to_numpy(crowded.toArrow()["cell"]))
-        nodes = trees.in_order(kept, arrays.table_to_records(cuts.toArrow(), NODE))
-        index = spark.sparkContext.broadcast(trees.Router.of(nodes))
-        placed = checkpoint(_with_cell(points, index))
-
-
-def _closest(visits: pa.Table, residents: pa.Table, count: int) -> tuple[np.ndarray, np.ndarray]:
-    """Each visitor's closest residents other than itself: their squared distances and their ids."""
+def _closest(visitors: pa.Table, residents: pa.Table, count: int) -> Iterator[pa.RecordBatch]:
+    """The visitors that find a resident within their `radius`, with their closest ones."""
     ids, points = to_numpy(residents["resident"]), to_numpy(residents["at"]).astype(float)
+    queries = to_numpy(visitors["point"]).astype(float)
+    to_box = ((queries - queries.clip(points.min(axis=0), points.max(axis=0))) ** 2).sum(axis=1)
+    in_reach = visitors.filter(to_box < to_numpy(visitors["radius"])).combine_chunks()
     half_norms = (points**2).sum(axis=1) / 2
-    distances, neighbors = [], []
-    for step in visits.to_batches(QUERIES_PER_STEP):
+    for step in filter(len, in_reach.to_batches(QUERIES_PER_STEP)):
         queries, rows = to_numpy(step["point"]).astype(float), np.arange(step.num_rows)
         nearness = queries @ points.T
         nearness -= half_norms
@@ -108,31 +108,13 @@ def _closest(visits: pa.Table, residents: pa.Table, count: int) -> tuple[np.ndar
             found[:, place] = best = nearness.argmax(axis=1)
             exists[:, place] = nearness[rows, best] > -np.inf
             nearness[rows, best] = -np.inf
-        squares = ((points[found] - queries[:, None]) ** 2).sum(axis=2)
-        distances.append(np.where(exists, squares, np.inf))
-        neighbors.append(ids[found])
-    return np.concatenate(distances), np.concatenate(neighbors)
-
-
-def _search(residents: DataFrame, visits: DataFrame, count: int) -> DataFrame:
-    """The visits that find a point within their squared `radius`, with what they find."""
-
-    def search_cell(visitors: pa.Table, points: pa.Table) -> pa.Table:
-        if not visitors.num_rows:
-            return pa.table({})
-        visitors = visitors.drop_columns("_salt").sort_by("id")
-        distances, neighbors = _closest(visitors, points.sort_by("resident"), count)
-        return (
-            visitors.append_column("distances", arrays.to_arrow(distances))
-            .append_column("neighbors", arrays.to_arrow(neighbors))
-            .filter(distances.min(axis=1) < to_numpy(visitors["radius"]))
+        distances = np.where(exists, ((points[found] - queries[:, None]) ** 2).sum(axis=2), np.inf)
+        yield (
+            step.append_column("distances", arrays.to_arrow(distances))
+            .append_column("neighbors", arrays.to_arrow(ids[found]))
+            .filter(distances.min(axis=1) < to_numpy(step["radius"]))
         )
 
-    residents = residents.select("cell", F.col("id").alias("resident"), F.col("point").alias("at"))
-    residents, visits = salt_hot_keys(residents, visits, "cell", F.col("id"), VISITS_PER_TASK)
-    cells = visits.groupBy("cell", "_salt").cogroup(residents.groupBy("cell", "_salt"))
-    return cells.applyInArrow(search_cell, FINDS)
-
 
 def _cells_in_reach(router: trees.Router, home: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
     """Visits to the other cells that come closer to a query than its farthest find at home."""
@@ -157,38 +139,77 @@ def _cells_in_reach(router: trees.Router, home: pa.RecordBatch) -> Iterator[pa.R
         gaps = np.concatenate([gaps, far_gaps[crosses]])
 
 
-def nearest_neighbors(
-    points: DataFrame, queries: DataFrame, sizes: Mapping[int, int], count: int
-) -> DataFrame:
-    """For each query `id`, the ids of its `count` nearest `neighbors` with the same label.
+@dataclass(frozen=True)
+class NeighborIndex:
+    """Points in cells, ready to give each query its `count` nearest ones with the same label.
 
-    Both tables have a unique `id`, a `label` from 0 and an array of `features`. The queries are
-    among the points, of which `sizes` counts each label's. Distances are Euclidean, between the
-    features in single precision. A query that is alone with its label gets no row.
+    Points and queries have a unique `id`, a `label` from 0 and an array of `features`. Distances
+    are Euclidean, between the features in single precision, and are passed on as their squares.
     """
-    ship_library(points.sparkSession)
-    located = ["id", "label", F.col("features").cast("array<float>").alias("point")]
-
-    # Of equal points one more than `count` are enough: any others could only tie with them.
-    # The hash only speeds up the sort that brings them together.
-    equal = [F.xxhash64("point"), "label", "point"]
-    distinct = checkpoint(first_rows(points.select(located), equal, ["id"], count + 1))
-    index, residents = _build_index(distinct, sizes)
-
-    def travel(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for start in range(0, batch.num_rows, QUERIES_PER_STEP):
-                visits = _cells_in_reach(index.value, batch.slice(start, QUERIES_PER_STEP))
-                yield pa.concat_batches(list(visits))
-
-    at_home = _with_cell(queries.select(located), index).withColumn("radius", F.lit(np.inf))
-    home = checkpoint(_search(residents, checkpoint(at_home), count))
-    away = _search(residents, home.mapInArrow(travel, VISIT), count)
-    finds = (
-        home.unionByName(away)
-        .select("id", F.inline(F.arrays_zip("distances", "neighbors")), "radius")
-        .where(F.col("distances") < F.col("radius"))
-    )
-    ranked = F.sort_array(F.collect_list(F.struct("distances", "neighbors")))
-    nearest = first_rows(finds, ["id"], ["distances", "neighbors"], count)
-    return nearest.groupBy("id").agg(ranked["neighbors"].alias("neighbors"))
+
+    cuts: Broadcast
+    residents: DataFrame
+    count: int
+
+    @classmethod
+    def build(cls, points: DataFrame, sizes: Mapping[int, int], count: int) -> "NeighborIndex":
+        """Cut crowded cells until none is left. `sizes` counts each label's points."""
+        context = points.sparkSession.sparkContext
+        ship_library(points.sparkSession)
+
+        # Of equal points one more than `count` are enough: any others could only tie with them.
+        # The hash only speeds up the sort that brings them together.
+        equal = [F.xxhash64("point"), "label", "point"]
+        distinct = checkpoint(first_rows(_located(points), equal, ["id"], count + 1))
+
+        capacity = max(CELL_POINTS, 2 * sum(sizes.values()) // MAX_CELLS)
+        nodes = trees.new_roots(range(max(sizes) + 1), NODE)
+        cuts = context.broadcast(trees.Router.of(nodes))
+        placed = distinct.withColumn("cell", F.col("label").cast("bigint"))
+        crowded = {label: size for label, size in sizes.items() if size > capacity}
+        while crowded:
+            nodes = _cut_cells(placed, nodes, crowded, capacity)
+            cuts = context.broadcast(trees.Router.of(nodes))
+            placed = checkpoint(_with_cell(distinct, cuts))
+            cell_sizes = placed.groupBy("cell").count()
+            crowded = dict(cell_sizes.where(F.col("count") > capacity).collect())
+        residents = placed.select("cell", F.col("id").alias("resident"), F.col("point").alias("at"))
+        return cls(cuts, residents, count)
+
+    def _search(self, visits: DataFrame) -> DataFrame:
+        count = self.count
+
+        def search_cell(visitors: pa.Table, residents: pa.Table) -> pa.Table:
+            if not visitors.num_rows:
+                return pa.table({})
+            visitors = visitors.drop_columns("_salt").sort_by("id")
+            finds = list(_closest(visitors, residents.sort_by("resident"), count))
+            return pa.Table.from_batches(finds) if finds else pa.table({})
+
+        residents, visits = salt_hot_keys(
+            self.residents, visits, "cell", F.col("id"), VISITS_PER_TASK
+        )
+        cells = visits.groupBy("cell", "_salt").cogroup(residents.groupBy("cell", "_salt"))
+        return cells.applyInArrow(search_cell, FINDS)
+
+    def nearest(self, queries: DataFrame) -> DataFrame:
+        """Each query's `neighbors`, the nearest first; no row if it is alone with its label."""
+        cuts = self.cuts
+
+        def travel(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in batches:
+                for start in range(0, batch.num_rows, QUERIES_PER_STEP):
+                    visits = _cells_in_reach(cuts.value, batch.slice(start, QUERIES_PER_STEP))
+                    yield pa.concat_batches(list(visits))
+
+        at_home = _with_cell(_located(queries), cuts).withColumn("radius", F.lit(np.inf))
+        home = checkpoint(self._search(checkpoint(at_home)))
+        away = self._search(home.mapInArrow(travel, VISIT))
+        finds = (
+            home.unionByName(away)
+            .select("id", F.inline(F.arrays_zip("distances", "neighbors")), "radius")
+            .where(F.col("distances") < F.col("radius"))
+        )
+        ranked = F.sort_array(F.collect_list(F.struct("distances", "neighbors")))
+        nearest = first_rows(finds, ["id"], ["distances", "neighbors"], self.count)
+        return nearest.groupBy("id").agg(ranked["neighbors"].alias("neighbors"))

@@ -5,7 +5,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from cabinwise.workspace import checkpoint
+from cabinwise.workspace import checkpoint, partition_count
 
 Order = Sequence[Column | str]
 
@@ -29,13 +29,13 @@ def running_totals(
         )
     )
     group = Window.partitionBy(*keys)
-    if sliced.rdd.getNumPartitions() <= 1:
+    if partition_count(sliced) <= 1:
+        # Adaptive execution measured so little that it made one slice; no shuffle is needed.
         whole = Window.partitionBy("_slice", *keys)
         so_far = whole.orderBy(*order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
-        return sliced.withColumns(
-            {f"total_{name}": F.sum(f"running_{name}").over(whole) for name in amounts}
-            | {f"running_{name}": F.sum(f"running_{name}").over(so_far) for name in amounts}
-        ).drop("_slice")
+        totals = {f"total_{name}": F.sum(f"running_{name}").over(whole) for name in amounts}
+        running = {f"running_{name}": F.sum(f"running_{name}").over(so_far) for name in amounts}
+        return sliced.coalesce(1).withColumns(totals | running).drop("_slice")
 
     earlier = group.orderBy("_slice").rowsBetween(Window.unboundedPreceding, -1)
     openings = (

@@ -1,8 +1,8 @@
 """Exact stratified splits and folds, without sorting or shuffling the rows.
 
-Every row draws a lot, the hash of its id. A class is divided wherever its lots reach the wanted
-ranks, so all that has to be found is a few cut-off lots. The outcome depends on the ids alone, not
-on row order or partitioning, and a task that is run again repeats it.
+Every row gets a random key, the hash of its id. A class is divided wherever its keys reach the
+wanted ranks, so all that has to be found is a few cut-off keys. The outcome depends on the ids
+alone, not on row order or partitioning, and a task that is run again repeats it.
 """
 
 import math
@@ -17,14 +17,14 @@ from cabinwise.domain import SEED
 N_FOLDS = 5
 HELD_OUT_SHARE = 0.2
 
-# The k-th of n uniform lots lies within this many times sqrt(n) places of where it is expected,
+# The k-th of n uniform keys lies within this many times sqrt(n) places of where it is expected,
 # but for a chance of 2 * exp(-2 * 5^2) (the Dvoretzky-Kiefer-Wolfowitz inequality).
 SEARCH_REACH = 5
 
 ClassSizes = Mapping[Hashable, int]
 
 
-def lot(purpose: str, *ids: Column | str) -> Column:
+def random_key(purpose: str, *ids: Column | str) -> Column:
     """A repeatable random 64-bit number. Different values of a single id never get the same."""
     return F.xxhash64(F.lit(SEED), F.lit(purpose), *ids)
 
@@ -37,17 +37,17 @@ def held_out_count(class_size: int) -> int:
     return round(class_size * HELD_OUT_SHARE)
 
 
-def _expected_lot(rank: float, size: int) -> Column:
+def _expected_key(rank: float, size: int) -> Column:
     value = int(rank / size * 2**64) - 2**63
     return F.lit(min(max(value, -(2**63)), 2**63 - 1)).cast("bigint")
 
 
 def _part_no(
-    rows: DataFrame, label: str, lots: Column, parts: Mapping[Hashable, Sequence[int]]
+    rows: DataFrame, label: str, key: Column, parts: Mapping[Hashable, Sequence[int]]
 ) -> Column:
     """The part that each row falls into, given the sizes of each class's parts.
 
-    Only the lots near a cut are shuffled and sorted; those below it are merely counted.
+    Only the keys near a cut are shuffled and sorted; those below it are merely counted.
     """
     cuts = [
         (name, rank, sum(sizes))
@@ -60,25 +60,25 @@ def _part_no(
 
     def near_cut(name: Hashable, rank: int, size: int) -> Column:
         reach = SEARCH_REACH * math.sqrt(size) + 1
-        low, high = _expected_lot(rank - reach, size), _expected_lot(rank + reach, size)
-        return F.when((F.col(label) == name) & (F.col("lot") <= high), F.greatest("lot", low))
+        low, high = _expected_key(rank - reach, size), _expected_key(rank + reach, size)
+        return F.when((F.col(label) == name) & (F.col("key") <= high), F.greatest("key", low))
 
     near = F.posexplode(F.array(*(near_cut(*cut) for cut in cuts)))
-    reached = F.sum("count").over(Window.partitionBy("cut_no").orderBy("lot"))
-    first_lots = dict(
-        rows.select(label, lots.alias("lot"))
-        .select(near.alias("cut_no", "lot"))
+    reached = F.sum("count").over(Window.partitionBy("cut_no").orderBy("key"))
+    first_keys = dict(
+        rows.select(label, key.alias("key"))
+        .select(near.alias("cut_no", "key"))
         .dropna()
-        .groupBy("cut_no", "lot")
+        .groupBy("cut_no", "key")
         .count()
         .withColumn("reached", reached)
         .where(F.col("reached") > F.get(F.lit([rank for _, rank, _ in cuts]), "cut_no"))
         .groupBy("cut_no")
-        .agg(F.min("lot"))
+        .agg(F.min("key"))
         .collect()
     )
     return sum(
-        ((F.col(label) == name) & (lots >= first_lots[cut_no])).cast("int")
+        ((F.col(label) == name) & (key >= first_keys[cut_no])).cast("int")
         for cut_no, (name, _, _) in enumerate(cuts)
     )
 
@@ -86,7 +86,8 @@ def _part_no(
 def with_held_out(rows: DataFrame, label: str, row_id: str, sizes: ClassSizes) -> DataFrame:
     """Mark a random fifth of each class, rounded, as `held_out`."""
     parts = {name: (held_out_count(n), n - held_out_count(n)) for name, n in sizes.items()}
-    return rows.withColumn("held_out", _part_no(rows, label, lot("split", row_id), parts) == 0)
+    part_no = _part_no(rows, label, random_key("split", row_id), parts)
+    return rows.withColumn("held_out", part_no == 0)
 
 
 def fold_sizes(sizes: ClassSizes) -> dict[Hashable, list[int]]:
@@ -101,4 +102,5 @@ def fold_sizes(sizes: ClassSizes) -> dict[Hashable, list[int]]:
 
 def with_folds(rows: DataFrame, label: str, row_id: str, sizes: ClassSizes) -> DataFrame:
     """Add a random `fold_no`; folds differ by at most one row, within each class and overall."""
-    return rows.withColumn("fold_no", _part_no(rows, label, lot("fold", row_id), fold_sizes(sizes)))
+    fold_no = _part_no(rows, label, random_key("fold", row_id), fold_sizes(sizes))
+    return rows.withColumn("fold_no", fold_no)

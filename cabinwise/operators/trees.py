@@ -6,7 +6,7 @@ A point goes right where its value of the node's `feature` exceeds the node's `c
 """
 
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 import numpy as np
 
@@ -35,11 +35,24 @@ def new_children(parents: np.ndarray) -> np.ndarray:
     return nodes
 
 
+def joined(parts: Sequence[np.ndarray]) -> np.ndarray:
+    """The nodes of all parts. Joining their bytes is far faster than joining field by field."""
+    return np.concatenate([nodes.view(np.uint8) for nodes in parts]).view(parts[0].dtype)
+
+
 def in_order(*parts: np.ndarray) -> np.ndarray:
-    nodes = np.concatenate(parts)
+    """The nodes of all parts, tree after tree and level after level."""
+    nodes = joined(parts)
     return nodes.take(np.lexsort((nodes["path"], nodes["tree"])))
 
 
+def grafted(nodes: np.ndarray, branches: np.ndarray) -> np.ndarray:
+    """The nodes and the new branches `in_order`; a branch replaces the leaf that it starts at."""
+    both = in_order(nodes, branches)
+    replaced = (both["tree"][:-1] == both["tree"][1:]) & (both["path"][:-1] == both["path"][1:])
+    return both.compress(np.append(~replaced, True))
+
+
 def by_tree(nodes: np.ndarray) -> list[np.ndarray]:
     """Ordered nodes, tree by tree."""
     return np.split(nodes, np.flatnonzero(nodes["path"] == 1))[1:]
@@ -56,20 +69,25 @@ class Router:
     depth: int
 
     @classmethod
-    def of(cls, nodes: np.ndarray, passable: np.ndarray | bool = True) -> "Router":
-        """Link whole trees whose nodes are `in_order`; points also stop where not `passable`."""
-        is_root, forks = nodes["path"] == 1, nodes["feature"] != LEAF
-        left = np.cumsum(is_root + 2 * forks) - 2
-        forks &= passable
-        cut = nodes["cut"]
-        unreachable = np.inf if cut.dtype.kind == "f" else np.iinfo(cut.dtype).max
-        return cls(
+    def of(cls, nodes: np.ndarray) -> "Router":
+        """Link whole trees whose nodes are `in_order`."""
+        depth, feature = nodes["depth"].copy(), nodes["feature"].astype(np.intp)
+        is_root, is_leaf = depth == 0, feature == LEAF
+        linked = cls(
             roots=np.flatnonzero(is_root),
-            left=np.where(forks, left, np.arange(len(nodes))),
-            feature=np.where(forks, nodes["feature"], 0).astype(np.intp),
-            cut=np.where(forks, cut, unreachable),
-            depth=int(nodes["depth"].max(initial=0)),
+            left=np.cumsum(is_root + 2 * ~is_leaf) - 2,
+            feature=np.maximum(feature, 0),
+            cut=nodes["cut"],
+            depth=int(depth.max(initial=0)),
         )
+        return linked.stopping_at(is_leaf)
+
+    def stopping_at(self, is_end: np.ndarray) -> "Router":
+        """The same trees, but points go no further than the marked nodes."""
+        ends, left, cut = np.flatnonzero(is_end), self.left.copy(), self.cut.copy()
+        left[ends] = ends
+        cut[ends] = np.inf if cut.dtype.kind == "f" else np.iinfo(cut.dtype).max
+        return replace(self, left=left, cut=cut)
 
     def descend(self, points: np.ndarray, rows: np.ndarray, nodes: np.ndarray) -> np.ndarray:
         """The leaf that each of the `rows` of `points` reaches from its one of `nodes`."""

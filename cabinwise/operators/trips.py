@@ -18,7 +18,6 @@ from cabinwise.functions.measures import (
 from cabinwise.operators.joins import left_join_many
 from cabinwise.operators.ordering import first_rows
 from cabinwise.operators.quantiles import clip_outliers
-from cabinwise.workspace import checkpoint
 
 ROUTE = ("origin", "destination")
 TRAVELLER = ("company", "user_name", "gender", "age")
@@ -104,12 +103,17 @@ def trip_facts(users: DataFrame, flights: DataFrame, hotels: DataFrame) -> DataF
     )
 
 
+def with_model_inputs(facts: DataFrame, hotel_totals: DataFrame) -> DataFrame:
+    """Cap the hotel spend at the outlier fences of `hotel_totals`, and add age groups and logs."""
+    capped = facts.withColumn("hotel_total", clip_outliers(hotel_totals, "hotel_total"))
+    return capped.withColumns(derived_features())
+
+
 def modeling_table(users: DataFrame, flights: DataFrame, hotels: DataFrame) -> DataFrame:
-    """The `trip_facts` as models learn from them: hotel spend capped, age groups and logs added."""
-    facts = trip_facts(users, flights, hotels)
-    facts = checkpoint(facts.select(*(name for name in MODELING_COLUMNS if name in facts.columns)))
-    return (
-        facts.withColumn("hotel_total", clip_outliers(facts, "hotel_total"))
-        .withColumns(derived_features())
-        .select(*MODELING_COLUMNS)
-    )
+    """The `trip_facts` as models learn from them.
+
+    The cap is found beforehand from the trip codes alone, so the wide rows are built only once.
+    """
+    codes = flights.select("travel_code").where(F.col("travel_code").isNotNull()).distinct()
+    table = with_model_inputs(trip_facts(users, flights, hotels), with_hotel_totals(codes, hotels))
+    return table.select(*MODELING_COLUMNS)

@@ -18,10 +18,10 @@ REQUEST_MEASURES = ("price", "distance", "flight_hours", "age")
 
 
 def _yearly_prices(flights: DataFrame) -> DataFrame:
-    """Every price as `value` beside its year, stored so that dates are parsed only once."""
+    """How often (`n`) each year has each price (`value`): all that later passes need to reread."""
     year = F.year(booking_date("flight_date"))
-    prices = flights.select(year.alias("travel_year"), F.col("price").alias("value"))
-    return checkpoint(prices).dropna()
+    prices = flights.groupBy(year.alias("travel_year"), F.col("price").alias("value"))
+    return checkpoint(prices.agg(F.count("*").alias("n"))).dropna()
 
 
 def _years(prices: DataFrame) -> list[int]:
@@ -42,8 +42,8 @@ def _compare_years(prices: DataFrame, ref_year: Column, cmp_year: Column) -> Dat
         ref_year.alias("ref_year"),
         cmp_year.alias("cmp_year"),
         "value",
-        (year == ref_year).cast("int").alias("in_ref"),
-        (year == cmp_year).cast("int").alias("in_cmp"),
+        F.when(year == ref_year, F.col("n")).otherwise(0).alias("in_ref"),
+        F.when(year == cmp_year, F.col("n")).otherwise(0).alias("in_cmp"),
     )
     return ks_tests(tallies, ["ref_year", "cmp_year"])
 

@@ -4,10 +4,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cabinwise.domain import TARGET
-from cabinwise.learning.dataset import SplitTrips
+from cabinwise.learning.dataset import SplitTrips, stored_modeling_table
 from cabinwise.learning.features import FeatureSpace, label_codes
 from cabinwise.operators import sampling
-from cabinwise.operators.trips import modeling_table, trip_facts
+from cabinwise.operators.trips import trip_facts
 from cabinwise.sources.tables import literal_table, read_bookings, write_table
 from cabinwise.workspace import checkpoint, output_folder
 
@@ -19,7 +19,7 @@ def _usable_trips(spark: SparkSession, data_dir: str) -> DataFrame:
 def _fit_and_save_space(
     spark: SparkSession, data_dir: str, out_dir: str | None
 ) -> tuple[DataFrame, FeatureSpace]:
-    usable = modeling_table(**read_bookings(spark, data_dir)).where("usable")
+    usable = stored_modeling_table(spark, data_dir).where("usable")
     space = FeatureSpace.fit(usable)
     space.save(output_folder(spark, out_dir))
     return usable, space
@@ -74,7 +74,7 @@ def class_imbalance(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def smote_balance(spark: SparkSession, data_dir: str) -> DataFrame:
     """The training trips, and synthetic ones between near neighbours that even the classes out."""
-    data = SplitTrips.of(modeling_table(**read_bookings(spark, data_dir)))
+    data = SplitTrips.of(stored_modeling_table(spark, data_dir))
     return data.oversampled().select(
         data.space.class_name(F.col("label")).alias(TARGET),
         *("synthetic", "base_code", "neighbor_code", "gap"),

@@ -1,15 +1,11 @@
 """Data-quality jobs: what the three booking tables hold, and whether it can be trusted."""
 
-from collections.abc import Mapping
-from functools import reduce
-
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cabinwise.domain import GENDERS
-from cabinwise.functions.dates import booking_date
-from cabinwise.functions.measures import age_group_number, is_cabin_class, sum_or_zero
+from cabinwise.functions.measures import is_cabin_class
 from cabinwise.operators import profiling
+from cabinwise.operators.integrity import integrity_checks
 from cabinwise.operators.joins import fill_groups
 from cabinwise.operators.ordering import top_rows
 from cabinwise.operators.quantiles import QUARTILES, box_plots, long_form
@@ -100,46 +96,6 @@ def outlier_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return fill_groups(measures, box_plots(samples, ["measure"]), ["n_values", "n_outliers"])
 
 
-def _count_failures(rows: DataFrame, rules: Mapping[str, Column], weight: Column) -> DataFrame:
-    """A row per rule. A rule that comes out as null has failed."""
-    outcomes = [
-        F.struct(
-            F.lit(name).alias("check_name"),
-            sum_or_zero(weight).alias("n_checked"),
-            sum_or_zero(F.when(holds, 0).otherwise(weight)).alias("n_failed"),
-        )
-        for name, holds in rules.items()
-    ]
-    return rows.agg(F.array(*outcomes).alias("outcomes")).select(F.inline("outcomes"))
-
-
-def _count_orphans(name: str, rows: DataFrame, known: DataFrame, key: str) -> DataFrame:
-    """Rows whose key is not among the unique keys of `known`; each key is looked up only once."""
-    uses = rows.groupBy(key).count().join(known.select(key, F.lit(True).alias("found")), key, "left")
-    return _count_failures(uses, {name: F.col("found")}, F.col("count"))
-
-
 def booking_integrity_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """How often the bookings break what the analyses assume of keys, dates and value ranges."""
-    users, flights, hotels = read_bookings(spark, data_dir).values()
-    trips = flights.where(F.col("travel_code").isNotNull()).groupBy("travel_code").count()
-    leg_rules = {
-        "leg_without_trip": F.col("travel_code").isNotNull(),
-        "leg_bad_date": booking_date("flight_date").isNotNull(),
-        "leg_unknown_class": is_cabin_class(),
-    }
-    user_rules = {
-        "user_bad_age": age_group_number().isNotNull(),
-        "user_unknown_gender": F.col("gender").isin(*GENDERS),
-    }
-    once = F.lit(1)
-    checks = [
-        _count_failures(flights, leg_rules, once),
-        _count_failures(trips, {"trip_not_two_legs": F.col("count") == 2}, once),
-        _count_failures(hotels, {"stay_bad_date": booking_date("checkin_date").isNotNull()}, once),
-        _count_failures(users, user_rules, once),
-        _count_orphans("leg_unknown_user", flights, users, "user_code"),
-        _count_orphans("stay_unknown_user", hotels, users, "user_code"),
-        _count_orphans("stay_unknown_trip", hotels, trips, "travel_code"),
-    ]
-    return reduce(DataFrame.unionByName, checks)
+    return integrity_checks(**read_bookings(spark, data_dir))

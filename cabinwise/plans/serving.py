@@ -11,11 +11,11 @@ from cabinwise.domain import FAILED_PREDICTION, FEATURES, TARGET
 from cabinwise.functions.measures import derived_features, has_logarithms
 from cabinwise.learning import bundles, families, scoring
 from cabinwise.learning.bundles import Bundle
-from cabinwise.learning.dataset import SplitTrips
+from cabinwise.learning.dataset import SplitTrips, stored_modeling_table
 from cabinwise.learning.models import Model
 from cabinwise.learning.registry import Registry, served_model
 from cabinwise.operators import metrics
-from cabinwise.operators.trips import modeling_table, trip_facts
+from cabinwise.operators.trips import trip_facts
 from cabinwise.sources import requests
 from cabinwise.sources.tables import (
     literal_table,
@@ -110,7 +110,7 @@ def score_trip_requests(
     """Train and publish a fresh forest, then answer every request with the copy loaded back."""
     folder = output_folder(spark, out_dir)
     models_dir = models_dir or f"{folder}/models"
-    data = SplitTrips.of(modeling_table(**read_bookings(spark, data_dir)))
+    data = SplitTrips.of(stored_modeling_table(spark, data_dir))
     Registry(spark, models_dir).publish(Model.train(families.RANDOM_FOREST, data))
     return answer_trip_requests(spark, data_dir, folder, models_dir)
 

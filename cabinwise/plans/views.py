@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cabinwise.functions.dates import booking_date, month_label
+from cabinwise.functions.dates import booking_date, month_label, month_name
 from cabinwise.functions.measures import age_group_number
 from cabinwise.operators import travellers, trips
 from cabinwise.operators.quantiles import fill_with_median
@@ -28,7 +28,7 @@ def parse_flight_dates(spark: SparkSession, data_dir: str) -> DataFrame:
             day,
             F.year(day).alias("travel_year"),
             F.month(day).alias("travel_month"),
-            F.monthname(day).alias("month_name"),
+            month_name(day).alias("month_name"),
             F.trunc(day, "month").alias("month_start"),
             month_label(day).alias("month_label"),
         )
@@ -102,7 +102,9 @@ def build_modeling_table(
 
     Writes `modeling_table`, and `undated_trips` for those whose date is missing or unreadable.
     """
+    folder = output_folder(spark, out_dir)
     table = trips.modeling_table(**read_bookings(spark, data_dir))
-    undated = table.where(F.col("travel_month").isNull()).select("travel_code", "user_code")
-    outputs = {"modeling_table": table, "undated_trips": undated}
-    return write_tables(outputs, output_folder(spark, out_dir))["modeling_table"]
+    stored = write_table(table, folder, "modeling_table")
+    undated = stored.where(F.col("travel_month").isNull()).select("travel_code", "user_code")
+    write_table(undated, folder, "undated_trips")
+    return stored

@@ -63,8 +63,8 @@ def write_bytes(spark: SparkSession, path: str, content: bytes) -> str:
     return system.makeQualified(locate(spark, path)[1]).toString()
 
 
-def write_json(spark: SparkSession, path: str, content: Any) -> None:
-    write_bytes(spark, path, json.dumps(content, indent=2).encode())
+def write_json(spark: SparkSession, path: str, content: Any, indent: int | None = 2) -> None:
+    write_bytes(spark, path, json.dumps(content, indent=indent).encode())
 
 
 def read_json(spark: SparkSession, path: str) -> Any:

@@ -9,7 +9,8 @@ from cabinwise.functions.dates import booking_date
 from cabinwise.functions.measures import sum_or_zero
 from cabinwise.sources import exports
 from cabinwise.sources.tables import stream_table
-from cabinwise.streaming.sinks import AppendTable, KeyedTable, append_to_tables, run_stream
+from cabinwise.streaming.copies import first_arrivals
+from cabinwise.streaming.sinks import AppendTable, KeyedTable, append_to_tables, newest, run_stream
 from cabinwise.workspace import output_folder
 
 
@@ -17,7 +18,7 @@ def _maintain(
     rows: DataFrame, name: str, keys: list[str], out_dir: str | None, every: str | None
 ) -> DataFrame:
     folder = output_folder(rows.sparkSession, out_dir)
-    table = KeyedTable(f"{folder}/{name}", keys)
+    table = KeyedTable(f"{folder}/{name}", partial(newest, keys=keys))
     run_stream(rows, table.upsert, folder, every)
     return table.read(rows.sparkSession, rows.schema)
 
@@ -61,18 +62,32 @@ def stream_booking_volume(
     return _maintain(volume, "volume", ["grain", "period_start"], out_dir, every)
 
 
+def _merge_legs(legs: DataFrame) -> DataFrame:
+    """One row per trip, from rows that each stand for `n_legs` of its legs."""
+    fields = legs.drop("travel_code", "n_legs").columns
+    return (
+        legs.groupBy("travel_code")
+        .agg(F.min_by(F.struct(*fields), "line_no").alias("first"), F.sum("n_legs").alias("n_legs"))
+        .select("travel_code", "first.*", "n_legs")
+    )
+
+
 def stream_trip_upserts(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, every: str | None = None
 ) -> DataFrame:
-    """Keep `trips` up to date: each trip's first exported leg, and its number of legs."""
-    legs = stream_table(spark, data_dir, "flights").where(F.col("travel_code").isNotNull())
-    first_leg = F.min_by(F.struct(*legs.drop("travel_code").columns), "line_no")
-    trips = (
-        legs.groupBy("travel_code")
-        .agg(first_leg.alias("first_leg"), F.count("*").alias("n_legs"))
-        .select("travel_code", "first_leg.*", "n_legs")
+    """Keep `trips` up to date: each trip's first exported leg, and its number of legs.
+
+    The table itself merges late legs into their trips, so the stream keeps no copy of it as state.
+    """
+    folder = output_folder(spark, out_dir)
+    trips = KeyedTable(f"{folder}/trips", _merge_legs)
+    legs = (
+        stream_table(spark, data_dir, "flights")
+        .where(F.col("travel_code").isNotNull())
+        .withColumn("n_legs", F.lit(1))
     )
-    return _maintain(trips, "trips", ["travel_code"], out_dir, every)
+    run_stream(legs, lambda new, batch_no: trips.upsert(_merge_legs(new), batch_no), folder, every)
+    return trips.read(spark, _merge_legs(legs).schema)
 
 
 def stream_user_spend(
@@ -84,7 +99,8 @@ def stream_user_spend(
     trip, so that the trips of a shared account don't gather in one entry of the state.
     """
     legs = stream_table(spark, data_dir, "flights")
-    new_trips = legs.select("user_code", "travel_code").dropna().distinct()
+    user_and_trip = ["user_code", "travel_code"]
+    new_trips = first_arrivals(legs.select(user_and_trip).dropna(), user_and_trip)
     stays = stream_table(spark, data_dir, "hotels").select("user_code", "total", "nights")
     spend = (
         legs.select("user_code", "price")

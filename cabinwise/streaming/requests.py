@@ -10,6 +10,7 @@ from cabinwise.learning import bundles, scoring
 from cabinwise.learning.registry import Registry
 from cabinwise.sources import requests
 from cabinwise.sources.tables import read_table, stream_table
+from cabinwise.streaming.copies import first_arrivals
 from cabinwise.streaming.sinks import AppendTable, append_to_tables, run_stream
 from cabinwise.workspace import output_folder
 
@@ -18,7 +19,7 @@ ANSWER = "outcome string, predicted_class string, confidence double"
 
 def _checked_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each request once, however late it is delivered again. Only the ids are remembered."""
-    arriving = stream_table(spark, data_dir, "trip_requests").dropDuplicates(["request_id"])
+    arriving = first_arrivals(stream_table(spark, data_dir, "trip_requests"), ["request_id"])
     return requests.check_requests(arriving)
 
 

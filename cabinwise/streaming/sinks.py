@@ -52,43 +52,46 @@ class AppendTable:
         return spark.read.schema(schema).parquet(*_listed(spark, self.folder, "batch").values())
 
 
+def newest(versions: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Each key's row from the latest batch that had one."""
+    return first_rows(versions, keys, [F.desc("_batch")])
+
+
 @dataclass(frozen=True)
 class KeyedTable:
-    """A table with one row per key, which batches insert or replace.
+    """A table with one row per key, which batches insert or update.
 
-    A batch writes only its changed rows, and reading takes each key's newest. Snapshots keep that
-    cheap, and are taken so rarely that they at most double what is written.
+    A batch writes only the keys that it changes, once each, and `merge` makes one row of a key's
+    versions when the table is read. Snapshots keep that cheap, and are taken so rarely that what
+    is written stays in proportion to what arrives.
     """
 
     folder: str
-    keys: Sequence[str]
+    merge: Callable[[DataFrame], DataFrame]
 
     def _current_parts(self, spark: SparkSession) -> tuple[list[str], list[str]]:
         """The last snapshot, if there is one, and the changes since."""
-        snapshots = _listed(spark, self.folder, "snapshot")
+        snapshots, batches = (_listed(spark, self.folder, kind) for kind in ("snapshot", "batch"))
         covered = max(snapshots, default=-1)
-        changes = [path for no, path in _listed(spark, self.folder, "batch").items() if no > covered]
+        changes = [path for batch_no, path in batches.items() if batch_no > covered]
         return list(snapshots.values())[-1:], changes
 
-    def _merged(self, spark: SparkSession, schema: StructType) -> DataFrame:
-        snapshot, changes = self._current_parts(spark)
-        stored = StructType([*schema]).add("_batch", "long")
-        versions = spark.read.schema(stored).parquet(*snapshot, *changes)
-        return first_rows(versions, self.keys, [F.desc("_batch")])
-
     def upsert(self, rows: DataFrame, batch_no: int) -> None:
-        spark = rows.sparkSession
-        stamped = rows.withColumn("_batch", F.lit(batch_no).cast("long"))
-        _write_batch(stamped, self.folder, batch_no)
+        spark, stamp = rows.sparkSession, F.lit(batch_no).cast("long")
+        _write_batch(rows.withColumn("_batch", stamp), self.folder, batch_no)
         snapshot, changes = self._current_parts(spark)
         if len(changes) < MIN_CHANGES_PER_SNAPSHOT:
             return
         if files.total_bytes(spark, changes) >= files.total_bytes(spark, snapshot):
-            merged = self._merged(spark, rows.schema)
+            merged = self.read(spark, rows.schema).withColumn("_batch", stamp)
             write_once(merged, _numbered(self.folder, "snapshot", batch_no))
 
     def read(self, spark: SparkSession, schema: StructType) -> DataFrame:
-        return self._merged(spark, schema).drop("_batch")
+        snapshot, changes = self._current_parts(spark)
+        stored = StructType([*schema]).add("_batch", "long")
+        versions = spark.read.schema(stored).parquet(*snapshot, *changes)
+        merged = self.merge(versions) if len(snapshot + changes) > 1 else versions
+        return merged.select(schema.names)
 
 
 def run_stream(rows: DataFrame, store: Store, folder: str, every: str | None) -> None:

@@ -2,6 +2,7 @@
 
 import io
 import logging
+import operator
 import tempfile
 import threading
 import uuid
@@ -11,9 +12,9 @@ from collections.abc import Callable, Iterable
 from concurrent.futures import ThreadPoolExecutor
 from importlib import resources
 from importlib.resources.abc import Traversable
-from typing import TypeVar
+from typing import Any, TypeVar
 
-from pyspark import RDD, StorageLevel, inheritable_thread_target
+from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
 from cabinwise.sources import files
@@ -23,6 +24,13 @@ log = logging.getLogger(__name__)
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 CONCURRENT_ACTIONS = 8
 
+# Parquet for tables of few, large rows: their size is checked at once, and none is looked up.
+PACKED_PARQUET = {
+    "parquet.block.size": 32 << 20,
+    "parquet.page.size.row.check.min": 1,
+    "parquet.enable.dictionary": False,
+}
+
 Item = TypeVar("Item")
 Result = TypeVar("Result")
 
@@ -53,6 +61,15 @@ def new_folder(spark: SparkSession, purpose: str) -> str:
     return f"{shared_folder(spark)}/{purpose}-{uuid.uuid4().hex}"
 
 
+def scratch_folder(spark: SparkSession, purpose: str) -> str:
+    """Make a new folder for intermediate results, which is removed when the application ends."""
+    own_folder = new_folder(spark, purpose)
+    system, location = files.locate(spark, own_folder)
+    system.mkdirs(location)
+    system.deleteOnExit(location)
+    return own_folder
+
+
 def output_folder(spark: SparkSession, out_dir: str | None) -> str:
     """The folder that a job writes to: the one asked for, or else a new one."""
     folder = out_dir or new_folder(spark, "output")
@@ -87,45 +104,53 @@ def checkpoint(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
-class RollingCheckpoint:
-    """The state of an iterative job: cached for speed, and checkpointed against lost executors.
+def scratch_table(rows: DataFrame) -> DataFrame:
+    """Compute wide `rows` once, as Parquet, so that each later pass reads only its own columns."""
+    folder = scratch_folder(rows.sparkSession, "table")
+    rows.write.parquet(folder, mode="append")
+    return rows.sparkSession.read.schema(rows.schema).parquet(folder)
+
+
+class RollingTable:
+    """The state of an iterative job: written against lost executors, and cached for speed.
 
-    A checkpoint is written by the first job that uses the state. Those that this object caused are
-    removed again once a later one is complete, so storage doesn't grow with the iterations.
+    Each version lies in a new folder, which is removed once the next is complete.
     """
 
     def __init__(self, spark: SparkSession) -> None:
-        shared_folder(spark)
         self._spark = spark
-        self._kept: list[RDD] = []
+        self._current: tuple[DataFrame, str] | None = None
 
-    def __enter__(self) -> "RollingCheckpoint":
+    def __enter__(self) -> "RollingTable":
         return self
 
     def __exit__(self, *_: object) -> None:
-        self._release(len(self._kept))
+        self._release()
 
-    def keep(self, state: RDD) -> RDD:
-        if self._kept and self._kept[-1].isCheckpointed():
-            self._release(len(self._kept) - 1)
-        own = state.mapPartitions(iter).persist(StorageLevel.MEMORY_AND_DISK)
-        own.checkpoint()
-        self._kept.append(own)
-        return own
+    def replace(self, rows: DataFrame) -> DataFrame:
+        own_folder = new_folder(self._spark, "state")
+        rows.write.options(**PACKED_PARQUET).parquet(own_folder)
+        self._release()
+        stored = self._spark.read.schema(rows.schema).parquet(own_folder).persist()
+        self._current = stored, own_folder
+        return stored
 
-    def _release(self, count: int) -> None:
-        for own in self._kept[:count]:
-            own.unpersist()
-            if own.isCheckpointed():
-                system, location = files.locate(self._spark, own.getCheckpointFile())
-                system.delete(location, True)
-        del self._kept[:count]
+    def _release(self) -> None:
+        if self._current is not None:
+            (stored, own_folder), self._current = self._current, None
+            stored.unpersist()
+            system, location = files.locate(self._spark, own_folder)
+            system.delete(location, True)
+
+
+def partition_count(stored: DataFrame) -> int:
+    return stored.rdd.getNumPartitions()
 
 
 def spread(stored: DataFrame) -> DataFrame:
     """Give every core a partition of stored rows that are few but costly to process."""
     cores = stored.sparkSession.sparkContext.defaultParallelism
-    return stored if stored.rdd.getNumPartitions() >= cores else stored.repartition(cores)
+    return stored if partition_count(stored) >= cores else stored.repartition(cores)
 
 
 def concurrently(
@@ -135,3 +160,8 @@ def concurrently(
     with ThreadPoolExecutor(CONCURRENT_ACTIONS) as pool:
         running = [pool.submit(inheritable_thread_target(spark)(action), item) for item in items]
         return [future.result() for future in running]
+
+
+def together(spark: SparkSession, *actions: Callable[[], Any]) -> list:
+    """`concurrently`, for actions that are not alike."""
+    return concurrently(spark, operator.call, actions)

@@ -2,22 +2,27 @@
 
 from collections import Counter
 from dataclasses import replace
+from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
 import pytest
+from pyspark.ml.classification import GBTClassifier, OneVsRest, RandomForestClassifier
+from pyspark.ml.functions import array_to_vector
 from pyspark.sql import functions as F
 
-from cabinwise.learning import boosting_growth, forest, forest_growth
-from cabinwise.learning.boosting import BoostedTrees
-from cabinwise.learning.boosting_growth import BoostingSettings
+from cabinwise.learning import binning
+from cabinwise.learning.boosting import BoostedTrees, BoostingSettings
+from cabinwise.learning.boosting import growth as boosting_growth
+from cabinwise.learning.boosting.gradients import GRADIENT_UNITS, histogram
+from cabinwise.learning.boosting.rounds import NO_CUT, SPLIT, Round
 from cabinwise.learning.dataset import Samples
-from cabinwise.learning.forest import Forest
-from cabinwise.learning.forest_growth import ForestSettings, Grower, grow_trees
-from cabinwise.learning.gini import GiniSplitter
+from cabinwise.learning.forest import Forest, ForestSettings
+from cabinwise.learning.forest import growth as forest_growth
+from cabinwise.learning.forest.gini import GiniSplitter
 from cabinwise.learning.importance import with_shuffled_features
 from cabinwise.learning.logistic import LogisticModel, LogisticSettings
-from cabinwise.operators import trees
+from cabinwise.operators import arrays, trees
 
 SMALL = {
     LogisticModel: [LogisticSettings(0.01), LogisticSettings(10.0)],
@@ -98,12 +103,15 @@ def test_each_node_takes_the_split_that_a_full_search_finds():
         node = np.append(0, np.arange(n_rows - 1) % (n_nodes - 1) + 1)
         nodes = trees.new_roots(range(n_nodes), splitter.node_type)
         candidates = splitter.candidates(nodes)
-        points = np.column_stack([bins, labels]).astype(np.uint8)
-        splitter.split(nodes, candidates, *splitter.tally(points, np.arange(n_rows), node, candidates))
+        times = draw.integers(1, 9, n_rows)
+        points = np.column_stack([bins, labels, times]).astype(np.uint8)
+        cells, counts = splitter.tally(points, np.arange(n_rows), node, candidates)
+        splitter.split(nodes, candidates, cells, counts)
 
         assert nodes[0]["feature"] == trees.LEAF
         for at in range(1, n_nodes):
-            x, y = bins[node == at], labels[node == at]
+            sample = np.arange(n_rows).repeat(times * (node == at))
+            x, y = bins[sample], labels[sample]
 
             def gain(feature, cut):
                 right = x[:, feature] > cut
@@ -114,41 +122,88 @@ def test_each_node_takes_the_split_that_a_full_search_finds():
             assert nodes[at]["gain"] == pytest.approx(best, abs=1e-9)
 
 
+def stored_trees(sections):
+    return {row.tree: arrays.unpack(row.nodes) for row in sections.collect()}
+
+
 def test_a_forest_is_the_same_wherever_its_nodes_are_split(samples, deep_forest, monkeypatch):
     monkeypatch.setattr(forest_growth, "SUBTREES_PER_GROUP", 25)
-    grower = Grower(deep_forest.settings, deep_forest.bins, GiniSplitter(5, 3), subtree_rows=120)
-    nodes = grow_trees(samples.rows.repartition(3), samples.size, grower, n_trees=8)
-    assert sorted(nodes.collect()) == sorted(deep_forest.nodes.collect())
+    grower = forest_growth.Grower(deep_forest.settings, deep_forest.bins, GiniSplitter(5, 3), 120)
+    sections = forest_growth.grow_trees(samples.rows.repartition(3), samples.size, grower, 8)
+    assert sorted(sections.collect()) == sorted(deep_forest.sections.collect())
 
 
 def test_a_forest_averages_the_leaves_that_a_walk_down_its_trees_reaches(samples, deep_forest):
-    nodes = {(node.tree, node.path): node for node in deep_forest.nodes.collect()}
-
-    def walk(tree, bins):
-        node = nodes[tree, 1]
-        while node.feature != trees.LEAF:
-            node = nodes[tree, 2 * node.path + (bins[node.feature] > node.cut)]
-        return np.array(node.counts) / sum(node.counts)
-
-    binned = deep_forest.bins.encode(pa.array(POINTS.tolist()))
-    expected = [np.mean([walk(tree, bins) for tree in range(8)], axis=0) for bins in binned]
+    def walk(nodes, bins):
+        at = 0
+        while nodes[at]["feature"] != trees.LEAF:
+            forks_before = (nodes["feature"][:at] != trees.LEAF).sum()
+            at = 2 * forks_before + 1 + (bins[nodes[at]["feature"]] > nodes[at]["cut"])
+        return nodes[at]["counts"] / nodes[at]["counts"].sum()
+
+    forest = stored_trees(deep_forest.sections).values()
+    binned = deep_forest.bins.points(pa.array(POINTS.tolist()))
+    expected = [np.mean([walk(nodes, bins) for nodes in forest], axis=0) for bins in binned]
     np.testing.assert_allclose(probabilities(deep_forest, samples.rows), expected, atol=1e-9)
-    assert len({tuple(nodes[tree, 1].counts) for tree in range(8)}) == 8
+    assert len({tuple(nodes[0]["counts"]) for nodes in forest}) == 8
 
 
-def test_a_view_in_small_waves_equals_the_forest_grown_with_its_settings(
-    samples, deep_forest, monkeypatch
+@pytest.mark.parametrize("view", [ForestSettings(6, 9, 3), ForestSettings(2, 2, 2)], ids=str)
+def test_a_view_in_small_sections_and_waves_equals_the_forest_grown_with_its_settings(
+    samples, deep_forest, monkeypatch, view
 ):
-    view = ForestSettings(max_depth=6, min_split=9, n_trees=5)
     expected = probabilities(Forest.fit(samples, view), samples.rows)
-    monkeypatch.setattr(forest, "WAVE_NODES", deep_forest.nodes.count() // 11)
-    viewed = probabilities(replace(deep_forest, settings=view), samples.rows)
+    grower = forest_growth.Grower(
+        deep_forest.settings, deep_forest.bins, GiniSplitter(5, 3), 120, section_nodes=300
+    )
+    sections = forest_growth.grow_trees(samples.rows, samples.size, grower, 8)
+    in_sections = replace(deep_forest, sections=sections)
+    assert sections.count() > 2 * 8
+    np.testing.assert_allclose(in_sections.importances(), deep_forest.importances())
+
+    monkeypatch.setattr("cabinwise.learning.forest.model.WAVE_NODES", 200)
+    viewed = probabilities(replace(in_sections, settings=view), samples.rows)
     np.testing.assert_array_equal(viewed, expected)
 
 
+def test_a_histogram_holds_the_gradients_of_the_rows_that_walk_to_each_leaf():
+    draw = np.random.default_rng(2)
+    rows = np.vstack([draw.integers(0, 4, (5, 300)), draw.integers(0, 3, 300)]).astype(np.uint8)
+    scores = draw.normal(size=(3, 300))
+
+    def random_round(depth):
+        grown = Round.unsplit(3)
+        for level in range(depth):
+            splits = np.zeros((3, 2**level), SPLIT)
+            splits["feature"] = draw.integers(0, 5, splits.shape)
+            cuts = draw.choice([0, 1, 1, 2, NO_CUT], splits.shape)
+            splits["cut"] = np.where(grown.reachable(), cuts, NO_CUT)
+            grown = grown.deepened(splits)
+        return grown
+
+    def walk(grown, label, row):
+        leaf = 0
+        for level in range(grown.depth):
+            node = label, 2**level - 1 + leaf
+            leaf += 2**level * int(row[grown.feature[node]] > grown.cut[node])
+        return leaf
+
+    growing, expected = list(map(random_round, range(8))), []
+    in_bin = np.vstack([column == np.arange(4)[:, None] for column in rows[:-1]])
+    for label, chance in enumerate(softmax(scores.T).T):
+        gradients = np.column_stack([2 * chance * (1 - chance), chance - (rows[-1] == label)])
+        for grown in growing:
+            leaves = np.array([walk(grown, label, row) for row in rows.T])
+            assert grown.reachable()[label, leaves].all()
+            for leaf in np.flatnonzero(grown.reachable()[label]):
+                expected.append((in_bin & (leaves == leaf)) @ gradients)
+    sums = histogram(growing, rows, scores, bounds=np.arange(0, 21, 4))
+    np.testing.assert_allclose(sums / GRADIENT_UNITS, expected, atol=1e-3)
+
+
 def test_boosted_stumps_equal_textbook_newton_boosting(samples):
     model = BoostedTrees.fit(samples, BoostingSettings(learning_rate=0.3, max_depth=1, n_rounds=12))
-    bins = model.bins.encode(pa.array(POINTS.tolist()))
+    bins = model.bins.points(pa.array(POINTS.tolist()))
     sides = [column > cut for column in bins.T for cut in np.unique(column)]
     scores = np.zeros((len(bins), 3))
     for _ in range(12):
@@ -167,25 +222,71 @@ def test_boosted_stumps_equal_textbook_newton_boosting(samples):
 
 def test_every_leaf_of_a_deep_round_is_a_newton_step_from_the_rounds_before(samples):
     model = BoostedTrees.fit(samples, BoostingSettings(learning_rate=0.2, max_depth=4, n_rounds=22))
-    bins, scores = model.bins.encode(pa.array(POINTS.tolist())), np.zeros((3, len(POINTS)))
-    assert len(model.rounds) == 22
-    assert max(nodes["depth"].max() for nodes in model.rounds) == 4
-    for nodes in model.rounds:
-        chance, leaves = softmax(scores.T).T, trees.Router.of(nodes).leaves(bins)
-        slope = np.bincount(leaves.ravel(), (chance - np.eye(3)[:, LABELS]).ravel())
-        curvature = np.bincount(leaves.ravel(), (2 * chance * (1 - chance)).ravel())
-        expected = -0.2 * slope / (curvature + 1)
-        np.testing.assert_allclose(nodes["value"][leaves], expected[leaves], atol=1e-4)
-        scores += nodes["value"][leaves]
-
-
-def test_boosting_is_the_same_however_its_sums_are_merged(samples, monkeypatch):
+    columns, scores = model.bins.columns(pa.array(POINTS.tolist())), np.zeros((3, len(POINTS)))
+    assert [grown.depth for grown in model.rounds] == [4] * 22
+    for grown in model.rounds:
+        for label, chance in enumerate(softmax(scores.T).T):
+            leaves = grown.leaves(label, columns)
+            slope = np.bincount(leaves, chance - (LABELS == label))
+            expected = -0.2 * slope / (np.bincount(leaves, 2 * chance * (1 - chance)) + 1)
+            np.testing.assert_allclose(grown.value[label, leaves], expected[leaves], atol=1e-4)
+            scores[label] += grown.value[label, leaves]
+
+
+def test_boosting_is_the_same_however_its_rows_and_sums_are_divided(samples, monkeypatch):
     settings = BoostingSettings(learning_rate=0.3, max_depth=3, n_rounds=4)
     gathered = BoostedTrees.fit(samples, settings)
+    monkeypatch.setattr("cabinwise.learning.dataset.MAX_SHARD_ROWS", 130)
+    monkeypatch.setattr("cabinwise.learning.boosting.gradients.MAX_ROWS", 50)
+    monkeypatch.setattr(boosting_growth, "PASSES_PER_WRITE_OF_FEW_ROWS", 2)
     monkeypatch.setattr(boosting_growth, "GATHERED_BYTES", 0)
     monkeypatch.setattr(boosting_growth, "MERGE_FAN_IN", 2)
     shuffled = BoostedTrees.fit(replace(samples, rows=samples.rows.repartition(5)), settings)
-    np.testing.assert_array_equal(np.concatenate(shuffled.rounds), np.concatenate(gathered.rounds))
+    np.testing.assert_equal(shuffled.rounds, gathered.rounds)
+
+
+def test_boosting_goes_on_unchanged_when_its_cached_state_is_lost(spark, samples, monkeypatch):
+    def lose_cache_first(*arguments, run_pass=boosting_growth._run_pass):
+        spark.catalog.clearCache()
+        return run_pass(*arguments)
+
+    settings = BoostingSettings(learning_rate=0.3, max_depth=2, n_rounds=6)
+    undisturbed = BoostedTrees.fit(samples, settings)
+    monkeypatch.setattr(boosting_growth, "PASSES_PER_WRITE_OF_FEW_ROWS", 3)
+    monkeypatch.setattr(boosting_growth, "_run_pass", lose_cache_first)
+    np.testing.assert_equal(BoostedTrees.fit(samples, settings).rounds, undisturbed.rounds)
+    assert not list(Path(spark.conf.get("spark.checkpoint.dir")).glob("state-*"))
+
+
+def test_the_tree_learners_are_as_accurate_as_those_of_spark_ml(spark):
+    points, labels = make_points(6000)
+    training = store(spark, points[:3000], labels[:3000])
+    unseen = store(spark, points[3000:], labels[3000:])
+
+    def accuracy(learner, settings):
+        chances = probabilities(learner.fit(training, settings), unseen.rows)
+        return (chances.argmax(axis=1) == labels[3000:]).mean()
+
+    def built_in_accuracy(estimator):
+        vectors = {"features": array_to_vector("features")}
+        model = estimator.fit(training.rows.withColumns(vectors))
+        hits = model.transform(unseen.rows.withColumns(vectors)).where("prediction = label")
+        return hits.count() / unseen.size
+
+    forest = RandomForestClassifier(numTrees=30, maxDepth=6, featureSubsetStrategy="2", seed=1)
+    assert accuracy(Forest, ForestSettings(6, 2, 30)) > built_in_accuracy(forest) - 0.015
+    boosted = OneVsRest(classifier=GBTClassifier(maxIter=12, maxDepth=3, stepSize=0.3, seed=1))
+    assert accuracy(BoostedTrees, BoostingSettings(0.3, 3, 12)) > built_in_accuracy(boosted) - 0.015
+
+
+def test_bins_are_evenly_filled_whatever_the_outliers(spark, monkeypatch):
+    monkeypatch.setattr(binning, "EDGE_ROWS", 400)
+    narrow = np.append(1e12, 5 + 1e-9 * POINTS[1:, 0])
+    points = np.column_stack([narrow, LABELS * 0.5, np.zeros(len(LABELS))])
+    bins = store(spark, points, LABELS).bins(6)
+    assert bins.edges[1:] == [[0.25, 0.75], []]
+    filled = np.bincount(bins.columns(pa.array(points.tolist()))[0])
+    np.testing.assert_allclose(filled, [100] * 6, atol=20)
 
 
 @every_learner

@@ -61,7 +61,7 @@ def as_points(spark, labels, points, id_name="id"):
 
 def test_neighbours_are_those_of_a_full_search(spark, monkeypatch, many_partitions):
     monkeypatch.setattr(neighbors, "CELL_POINTS", 64)
-    monkeypatch.setattr(neighbors, "SURVEYED_POINTS", 200)
+    monkeypatch.setattr(neighbors, "SAMPLED_POINTS", 200)
     monkeypatch.setattr(neighbors, "VISITS_PER_TASK", 150)
     draw = np.random.default_rng(0)
     points = draw.normal(size=(2400, 6)).astype("f4").astype(float)
@@ -71,7 +71,9 @@ def test_neighbours_are_those_of_a_full_search(spark, monkeypatch, many_partitio
     labels = np.append(draw.choice([0, 3], 2396, p=[0.8, 0.2]), [1, 1, 1, 2])
     table = as_points(spark, labels, points)
 
-    found = dict(neighbors.nearest_neighbors(table, table, Counter(labels.tolist()), 5).collect())
+    index = neighbors.NeighborIndex.build(table, Counter(labels.tolist()), count=5)
+    assert max(Counter(row.cell for row in index.residents.collect()).values()) <= 64
+    found = dict(index.nearest(table).collect())
     assert set(found) == set(range(2399))
     for at, ids in found.items():
         distances = np.linalg.norm(points - points[at], axis=1)

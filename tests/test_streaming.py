@@ -2,6 +2,7 @@
 
 import random
 from datetime import timedelta
+from functools import partial
 
 import pytest
 
@@ -30,6 +31,7 @@ def test_a_stream_resumes_after_a_crash_without_loss_or_doubles(spark, tmp_path,
         write_once(rows, path)
         raise RuntimeError("made-up crash before the batch is committed")
 
+    monkeypatch.setattr(sinks, "MIN_CHANGES_PER_SNAPSHOT", 2)
     deliver(0)
     job(spark, data_dir, out_dir)
     deliver(1)
@@ -60,7 +62,7 @@ def test_a_bundle_saved_between_two_batches_serves_the_second(spark, tmp_path, m
 
 def test_a_keyed_table_keeps_the_newest_row_across_snapshots(spark, tmp_path, monkeypatch):
     monkeypatch.setattr(sinks, "MIN_CHANGES_PER_SNAPSHOT", 2)
-    table, expected = sinks.KeyedTable(str(tmp_path), ["key"]), {}
+    table, expected = sinks.KeyedTable(str(tmp_path), partial(sinks.newest, keys=["key"])), {}
     for batch_no in (0, 1, 1, 2, 3, 4):
         changes = {batch_no: "new", batch_no - 1: f"changed in {batch_no}"}
         rows = literal_table(spark, changes.items(), "key int, text string")

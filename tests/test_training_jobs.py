@@ -9,8 +9,8 @@ import pytest
 
 from cabinwise.domain import FEATURES, MODEL_NAMES
 from cabinwise.learning import families
-from cabinwise.learning.boosting_growth import BoostingSettings
-from cabinwise.learning.forest_growth import ForestSettings
+from cabinwise.learning.boosting import BoostingSettings
+from cabinwise.learning.forest import ForestSettings
 from cabinwise.learning.logistic import LogisticSettings
 from cabinwise.learning.models import Model
 from cabinwise.learning.registry import Registry
