@@ -31,9 +31,23 @@ from cabinwise.streaming import bookings, requests
 
 # In the order in which a project uses them.
 JOB_MODULES = (
-    *(ingestion, quality, views, exploration, distributions, inference, report),
-    *(preparation, training, tuning, explanation, evaluation),
-    *(serving, drift, history, bookings, requests),
+    ingestion,
+    quality,
+    views,
+    exploration,
+    distributions,
+    inference,
+    report,
+    preparation,
+    training,
+    tuning,
+    explanation,
+    evaluation,
+    serving,
+    drift,
+    history,
+    bookings,
+    requests,
 )
 
 

@@ -1,4 +1,4 @@
-"""From the modelling table to the rows that models are fitted on and judged by."""
+"""From the modelling table to the rows that models are fitted and evaluated on."""
 
 from collections.abc import Sequence
 from dataclasses import dataclass, replace

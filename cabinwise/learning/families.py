@@ -9,7 +9,7 @@ from cabinwise.learning.forest import Forest, ForestSettings
 from cabinwise.learning.logistic import LogisticModel, LogisticSettings
 
 # A classifier is made by `fit` or `load`, and has `with_probabilities`, `importances` and `save`.
-# `out_of_fold` gives each sample `predictions`, one per setting, by a model that never saw its fold.
+# `out_of_fold` gives each sample `predictions`, one per setting, made without its own fold.
 Classifier = LogisticModel | Forest | BoostedTrees
 Settings = LogisticSettings | ForestSettings | BoostingSettings
 

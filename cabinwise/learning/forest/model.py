@@ -28,7 +28,9 @@ WAVE_NODES = 8_000_000
 SCORED_ROWS = 50_000
 
 
-def _wave_votes(wave: Broadcast, bins: Bins, views: Sequence[ForestSettings], n_classes: int) -> Column:
+def _wave_votes(
+    wave: Broadcast, bins: Bins, views: Sequence[ForestSettings], n_classes: int
+) -> Column:
     """The votes of the sections in a wave: those for each class, under one view after another."""
 
     @F.arrow_udf("array<bigint>")
@@ -97,7 +99,7 @@ class Forest:
         return reduce(DataFrame.unionByName, folds)
 
     def _waves(self) -> Iterator[DataFrame]:
-        """Runs of sections that stay within `WAVE_NODES` even if all are as large as the largest."""
+        """Runs of so few sections that even the largest would stay within `WAVE_NODES`."""
         largest, last = self.sections.agg(F.max("n_nodes"), F.max("section")).first()
         per_wave, per_tree = max(1, WAVE_NODES // largest), last + 1
         place = F.col("tree") * per_tree + F.col("section")
@@ -112,7 +114,8 @@ class Forest:
         spark = rows.sparkSession
         ship_library(spark)
         for wave_no, sections in enumerate(self._waves()):
-            wave = spark.sparkContext.broadcast(sections.select("tree", "nodes").toArrow().to_pylist())
+            packed = sections.select("tree", "nodes").toArrow()
+            wave = spark.sparkContext.broadcast(packed.to_pylist())
             votes = _wave_votes(wave, self.bins, views, self.n_classes)
             if wave_no:
                 votes = F.zip_with("votes", votes, lambda so_far, added: so_far + added)

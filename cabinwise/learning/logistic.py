@@ -112,7 +112,8 @@ class LogisticModel:
         return F.array(*map(score, self.intercepts, self.weights))
 
     def with_probabilities(self, rows: DataFrame) -> DataFrame:
-        return rows.withColumn("scores", self.scores()).withColumn("probabilities", softmax("scores"))
+        scored = rows.withColumn("scores", self.scores())
+        return scored.withColumn("probabilities", softmax("scores"))
 
     def importances(self) -> None:
         """A linear model has no splits to credit its features with."""

@@ -44,8 +44,8 @@ def _synthesize(points: DataFrame, sizes: Mapping[int, int], target: int) -> Dat
         .withColumn("gap", F.shiftrightunsigned(random_key("gap", "row_id"), 11) / 2.0**53)
         .join(partners, "neighbor_code")
         .select(
-            *("row_id", "label", between.alias("features"), F.lit(True).alias("synthetic")),
-            *(F.col("id").alias("base_code"), "neighbor_code", "gap"),
+            "row_id", "label", between.alias("features"), F.lit(True).alias("synthetic"),
+            F.col("id").alias("base_code"), "neighbor_code", "gap",
         )
     )
 
@@ -57,7 +57,7 @@ def oversample(trips: DataFrame, sizes: Mapping[int, int]) -> DataFrame:
     five nearest neighbours of the same label (`neighbor_code`). Every row has its own `row_id`.
     """
     originals = trips.select(
-        *(F.col("travel_code").alias("row_id"), "label", "features"),
+        F.col("travel_code").alias("row_id"), "label", "features",
         F.lit(False).alias("synthetic"),
         F.col("travel_code").alias("base_code"),
         F.lit(None).cast("bigint").alias("neighbor_code"),

@@ -12,8 +12,8 @@ from cabinwise.sources.tables import SCHEMAS, literal_table, table_path
 
 SIZE_PARAMS = ("train_size", "test_size")
 COMPARED_METRICS = (
-    *("accuracy", "f1_weighted", "precision_weighted", "recall_weighted"),
-    *("cv_f1_mean", "cv_f1_std"),
+    "accuracy", "f1_weighted", "precision_weighted", "recall_weighted",
+    "cv_f1_mean", "cv_f1_std",
 )
 
 

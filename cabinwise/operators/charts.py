@@ -57,7 +57,7 @@ def price_violins(flights: DataFrame) -> DataFrame:
         _class_prices(flights), ["flight_type"], VIOLIN_POINTS, margin=0
     )
     return outlines.select(
-        *("flight_type", "point_no", "x", "density"),
+        "flight_type", "point_no", "x", "density",
         F.col("min_value").alias("min_price"),
         F.col("q2").alias("median_price"),
         F.col("max_value").alias("max_price"),

@@ -132,7 +132,7 @@ def binned_density_curves(
 
 
 def trend_line(rows: DataFrame, x: str, y: str, points: int) -> DataFrame:
-    """The least-squares line of `y` on `x`, traced over the range of `x`; empty if x is constant."""
+    """The least-squares line of `y` on `x`, traced over its range; empty if `x` is constant."""
     line = (
         rows.dropna(subset=[x, y])
         .agg(

@@ -10,6 +10,23 @@ from cabinwise.workspace import checkpoint, partition_count
 Order = Sequence[Column | str]
 
 
+def _opening_rows(sliced: DataFrame, keys: Sequence[str], names: Sequence[str]) -> DataFrame:
+    """A row per slice and group, with the sums of the earlier slices and of the whole group."""
+    group = Window.partitionBy(*keys)
+    earlier = group.orderBy("_slice").rowsBetween(Window.unboundedPreceding, -1)
+    return (
+        sliced.groupBy("_slice", *keys)
+        .agg(*(F.sum(f"running_{name}").alias(f"_{name}") for name in names))
+        .select(
+            "_slice",
+            *keys,
+            F.lit(True).alias("_opening"),
+            *(F.sum(f"_{name}").over(earlier).alias(f"running_{name}") for name in names),
+            *(F.sum(f"_{name}").over(group).alias(f"total_{name}") for name in names),
+        )
+    )
+
+
 def running_totals(
     rows: DataFrame, keys: Sequence[str], order: Order, amounts: Mapping[str, Column]
 ) -> DataFrame:
@@ -25,45 +42,23 @@ def running_totals(
         rows.repartitionByRange(*keys, *order).select(
             "*",
             F.spark_partition_id().alias("_slice"),
+            F.lit(False).alias("_opening"),
             *(amount.alias(f"running_{name}") for name, amount in amounts.items()),
         )
     )
-    group = Window.partitionBy(*keys)
-    if partition_count(sliced) <= 1:
-        # Adaptive execution measured so little that it made one slice; no shuffle is needed.
-        whole = Window.partitionBy("_slice", *keys)
-        so_far = whole.orderBy(*order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
-        totals = {f"total_{name}": F.sum(f"running_{name}").over(whole) for name in amounts}
-        running = {f"running_{name}": F.sum(f"running_{name}").over(so_far) for name in amounts}
-        return sliced.coalesce(1).withColumns(totals | running).drop("_slice")
-
-    earlier = group.orderBy("_slice").rowsBetween(Window.unboundedPreceding, -1)
-    openings = (
-        sliced.groupBy("_slice", *keys)
-        .agg(*(F.sum(f"running_{name}").alias(f"_{name}") for name in amounts))
-        .select(
-            "_slice",
-            *keys,
-            F.lit(True).alias("_opening"),
-            *(F.sum(f"_{name}").over(earlier).alias(f"running_{name}") for name in amounts),
-            *(F.sum(f"_{name}").over(group).alias(f"total_{name}") for name in amounts),
-        )
-    )
-    so_far = (
-        Window.partitionBy("_slice", *keys)
-        .orderBy(F.desc("_opening"), *order)
-        .rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    )
-    return (
-        sliced.withColumn("_opening", F.lit(False))
-        .unionByName(openings, allowMissingColumns=True)
-        .withColumns(
-            {f"running_{name}": F.sum(f"running_{name}").over(so_far) for name in amounts}
-            | {f"total_{name}": F.first(f"total_{name}").over(so_far) for name in amounts}
-        )
-        .where(~F.col("_opening"))
-        .drop("_slice", "_opening")
-    )
+    in_slice = Window.partitionBy("_slice", *keys)
+    so_far = in_slice.orderBy(F.desc("_opening"), *order).rowsBetween(Window.unboundedPreceding, 0)
+    if (n_slices := partition_count(sliced)) > 1:
+        openings = _opening_rows(sliced, keys, list(amounts))
+        opened = sliced.unionByName(openings, allowMissingColumns=True)
+        placed = opened.repartitionById(n_slices, "_slice")
+        totals = {f"total_{name}": F.first(f"total_{name}").over(so_far) for name in amounts}
+    else:
+        # Adaptive execution measured so little that it made one slice, which needs no opening.
+        placed = sliced.coalesce(1)
+        totals = {f"total_{name}": F.sum(f"running_{name}").over(in_slice) for name in amounts}
+    running = {f"running_{name}": F.sum(f"running_{name}").over(so_far) for name in amounts}
+    return placed.withColumns(running | totals).where(~F.col("_opening")).drop("_slice", "_opening")
 
 
 def number_rows(rows: DataFrame, keys: Sequence[str], order: Order, name: str) -> DataFrame:

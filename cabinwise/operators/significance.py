@@ -99,7 +99,8 @@ def ks_tests(tallies: DataFrame, keys: Sequence[str]) -> DataFrame:
         .groupBy(*keys, "value")
         .agg(F.sum("in_ref").alias("in_ref"), F.sum("in_cmp").alias("in_cmp"))
     )
-    curves = running_totals(steps, keys, ["value"], {"ref": F.col("in_ref"), "cmp": F.col("in_cmp")})
+    amounts = {"ref": F.col("in_ref"), "cmp": F.col("in_cmp")}
+    curves = running_totals(steps, keys, ["value"], amounts)
     gap = F.try_divide("running_ref", "total_ref") - F.try_divide("running_cmp", "total_cmp")
     tests = curves.groupBy(*keys).agg(
         F.max("total_ref").alias("n_ref"),

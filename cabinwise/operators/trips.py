@@ -22,10 +22,10 @@ from cabinwise.operators.quantiles import clip_outliers
 ROUTE = ("origin", "destination")
 TRAVELLER = ("company", "user_name", "gender", "age")
 MODELING_COLUMNS = (
-    *("travel_code", "user_code", "flight_type", "price", "distance", "flight_hours", "agency"),
-    *("origin", "destination", "age", "gender", "company", "travel_year", "travel_month"),
-    *("hotel_days", "hotel_total", "hotel_booked", "price_per_km", "speed_kmh", "age_group"),
-    *("price_log", "hotel_total_log", "usable"),
+    "travel_code", "user_code", "flight_type", "price", "distance", "flight_hours", "agency",
+    "origin", "destination", "age", "gender", "company", "travel_year", "travel_month",
+    "hotel_days", "hotel_total", "hotel_booked", "price_per_km", "speed_kmh", "age_group",
+    "price_log", "hotel_total_log", "usable",
 )
 
 
@@ -57,8 +57,8 @@ def traveller_trips(flights: DataFrame, users: DataFrame) -> DataFrame:
     return (
         with_traveller(first_legs(flights), users)
         .select(
-            *("travel_code", "user_code", *ROUTE, "flight_type"),
-            *("price", "flight_hours", "distance", "agency", *TRAVELLER),
+            "travel_code", "user_code", *ROUTE, "flight_type",
+            "price", "flight_hours", "distance", "agency", *TRAVELLER,
         )
         .withColumns({**trip_ratios(), "age_group": age_group_label()})
     )
@@ -67,7 +67,7 @@ def traveller_trips(flights: DataFrame, users: DataFrame) -> DataFrame:
 def traveller_stays(hotels: DataFrame, users: DataFrame) -> DataFrame:
     """Each hotel stay with its traveller."""
     return with_traveller(hotels, users).select(
-        *("travel_code", "user_code", "hotel_name", "place", "nights", "price", "total"),
+        "travel_code", "user_code", "hotel_name", "place", "nights", "price", "total",
         booking_date("checkin_date").alias("checkin_day"),
         *TRAVELLER,
     )
@@ -76,9 +76,9 @@ def traveller_stays(hotels: DataFrame, users: DataFrame) -> DataFrame:
 def trips_with_stays(trips: DataFrame, hotels: DataFrame) -> DataFrame:
     """A row for each stay of each of `traveller_trips`, and one for each trip without a stay."""
     flown = trips.select(
-        *("travel_code", "user_code", *ROUTE, "flight_type", "agency"),
+        "travel_code", "user_code", *ROUTE, "flight_type", "agency",
         F.col("price").alias("price_flight"),
-        *("user_name", "company", "gender", "age"),
+        "user_name", "company", "gender", "age",
     )
     stays = hotels.select(
         "travel_code", "hotel_name", "place", "nights", F.col("price").alias("price_hotel"), "total"

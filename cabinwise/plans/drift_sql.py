@@ -18,7 +18,8 @@ def _ks_tests(tallies: str, keys: str) -> str:
                 FROM (SELECT *, sum(in_ref) OVER upto / nullif(sum(in_ref) OVER whole, 0)
                               - sum(in_cmp) OVER upto / nullif(sum(in_cmp) OVER whole, 0) AS gap
                       FROM ({tallies})
-                      WINDOW whole AS (PARTITION BY {keys}), upto AS (PARTITION BY {keys} ORDER BY v))
+                      WINDOW whole AS (PARTITION BY {keys}),
+                             upto AS (PARTITION BY {keys} ORDER BY v))
                 GROUP BY {keys}))"""
 
 

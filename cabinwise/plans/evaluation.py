@@ -1,4 +1,4 @@
-"""Jobs that judge stored predictions of held-out samples, for every run and model at once."""
+"""Jobs that evaluate stored predictions of held-out samples, for every run and model at once."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -29,8 +29,8 @@ def weighted_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     precedence = F.array_position(F.array_append(F.lit(list(MODEL_NAMES)), name), name)
     standing = F.struct(-F.round("f1_score", metrics.REPORTED_DECIMALS), precedence, name)
     winners = scores.groupBy("run_label").agg(F.min_by(name, standing).alias("winner"))
-    judged = scores.join(winners, "run_label")
-    return judged.withColumn("is_best", name == F.col("winner")).drop("winner")
+    marked = scores.join(winners, "run_label")
+    return marked.withColumn("is_best", name == F.col("winner")).drop("winner")
 
 
 def classification_report(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -42,6 +42,7 @@ CLASSIFICATION_REPORT = f"""{_WITH_SCORES}
 
 CONFUSION_MATRIX = f"""{_WITH_SCORES}
     SELECT run_label, model_name, actual_class, predicted_class, count(sample_id) AS n_samples
-    FROM (SELECT run_label, model_name, a.class_name AS actual_class, p.class_name AS predicted_class
+    FROM (SELECT run_label, model_name, a.class_name AS actual_class,
+                 p.class_name AS predicted_class
           FROM classes a JOIN classes p USING (run_label, model_name))
     LEFT JOIN samples USING (run_label, model_name, actual_class, predicted_class) GROUP BY ALL"""

@@ -35,8 +35,8 @@ def _f1_trend(results: DataFrame) -> DataFrame:
         numbered.where(F.lit(bool(several_runs)))
         .join(previous, ["model_name", "run_no"], "left")
         .select(
-            *("model_name", "file_name", "run_stamp", F.col("run_no").cast("int")),
-            *("f1_score", change.alias("f1_change")),
+            "model_name", "file_name", "run_stamp", F.col("run_no").cast("int"),
+            "f1_score", change.alias("f1_change"),
         )
     )
 

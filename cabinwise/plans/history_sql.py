@@ -39,16 +39,21 @@ _SIZES = ", ".join(
             AND regexp_full_match(text_value, '[0-9]+')) AS {key}"""
     for key in ("train_size", "test_size")
 )
+_METRIC_KEYS = (
+    "accuracy", "f1_weighted", "precision_weighted", "recall_weighted", "cv_f1_mean", "cv_f1_std",
+)
 _METRICS = ", ".join(
     f"max(metric_value) FILTER (entry_kind = 'metric' AND entry_key = '{key}') AS {key}"
-    for key in "accuracy f1_weighted precision_weighted recall_weighted cv_f1_mean cv_f1_std".split()
+    for key in _METRIC_KEYS
 )
 EXPERIMENT_RUN_COMPARISON = f"""
     SELECT *, CASE WHEN model_type IS NOT NULL AND f1_weighted IS NOT NULL THEN row_number() OVER (
-                  PARTITION BY model_type ORDER BY f1_weighted DESC NULLS LAST, run_id) END AS f1_rank
+                  PARTITION BY model_type ORDER BY f1_weighted DESC NULLS LAST, run_id
+              ) END AS f1_rank
     FROM (
         SELECT run_id,
-               max(text_value) FILTER (entry_kind = 'tag' AND entry_key = 'model_type') AS model_type,
+               max(text_value) FILTER (entry_kind = 'tag' AND entry_key = 'model_type')
+                   AS model_type,
                {_SIZES}, {_METRICS}
         FROM (SELECT DISTINCT ON (run_id, entry_kind, entry_key) * FROM tracking_entries
               ORDER BY logged_at DESC, entry_id DESC)

@@ -13,7 +13,8 @@ _LAYOUTS = {
 
 def _typed(text: str, kind: str) -> str:
     if kind in _NUMBERS:
-        return f"if(regexp_full_match({text}, '{_NUMBERS[kind]}'), try_cast({text} AS {kind}), NULL)"
+        pattern = _NUMBERS[kind]
+        return f"if(regexp_full_match({text}, '{pattern}'), try_cast({text} AS {kind}), NULL)"
     return day_of(text) if kind == "DATE" else text
 
 
@@ -28,7 +29,8 @@ def records_of(dataset: str) -> str:
         FROM (SELECT *, {values} FROM (
             SELECT *, list_transform(regexp_extract_all(line_text || ',', '{_FIELD},', 1), lambda f:
                        nullif(if(f LIKE '"%', replace(f[2:-2], '""', '"'), f), '')) AS texts
-            FROM export_lines WHERE dataset = '{dataset}' AND file_line <> 1 AND line_text <> '')))"""
+            FROM export_lines
+            WHERE dataset = '{dataset}' AND file_line <> 1 AND line_text <> '')))"""
 
 
 LOAD_SUMMARY = " UNION ALL ".join(

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from cabinwise.domain import TARGET
 from cabinwise.learning.dataset import SplitTrips, stored_modeling_table
 from cabinwise.learning.features import FeatureSpace, label_codes
-from cabinwise.operators import sampling
+from cabinwise.operators import profiling, sampling
 from cabinwise.operators.trips import trip_facts
 from cabinwise.sources.tables import literal_table, read_bookings, write_table
 from cabinwise.workspace import checkpoint, output_folder
@@ -44,6 +44,18 @@ def feature_matrix(spark: SparkSession, data_dir: str, out_dir: str | None = Non
     return matrix.select("travel_code", TARGET, space.label(), *space.z_columns())
 
 
+def describe_features(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Mean, deviation, extremes and exact quartiles of each feature after scaling.
+
+    Scaling gives every feature the same mean and deviation; the quartiles show which stay skewed.
+    """
+    usable = stored_modeling_table(spark, data_dir).where("usable")
+    space = FeatureSpace.fit(usable)
+    matrix = space.with_features(usable).select(space.z_columns()).toDF(*space.features)
+    summary = profiling.numeric_summary({"features": matrix})
+    return summary.drop("table_name").withColumnRenamed("column_name", "feature")
+
+
 def stratified_split(spark: SparkSession, data_dir: str) -> DataFrame:
     """The usable trips, with exactly a fifth of each class held out for testing."""
     trips = checkpoint(_usable_trips(spark, data_dir).select("travel_code", TARGET))
@@ -60,11 +72,12 @@ def class_imbalance(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each class's size in training and testing, and how many rows oversampling must add."""
     sizes = sampling.class_sizes(_usable_trips(spark, data_dir), TARGET)
     training = {name: size - sampling.held_out_count(size) for name, size in sizes.items()}
-    largest, smallest = max(training.values(), default=1), min(training.values(), default=1)
+    largest = max(training.values(), default=1)
+    ratio = largest / min(training.values(), default=1)
     return literal_table(
         spark,
         [
-            (name, sizes[name], n_train, sizes[name] - n_train, largest - n_train, largest / smallest)
+            (name, sizes[name], n_train, sizes[name] - n_train, largest - n_train, ratio)
             for name, n_train in training.items()
         ],
         """flight_type string, n_trips bigint, n_train bigint, n_test bigint, n_to_add bigint,
@@ -77,6 +90,6 @@ def smote_balance(spark: SparkSession, data_dir: str) -> DataFrame:
     data = SplitTrips.of(stored_modeling_table(spark, data_dir))
     return data.oversampled().select(
         data.space.class_name(F.col("label")).alias(TARGET),
-        *("synthetic", "base_code", "neighbor_code", "gap"),
+        "synthetic", "base_code", "neighbor_code", "gap",
         *data.space.z_columns(),
     )

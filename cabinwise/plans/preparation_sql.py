@@ -38,6 +38,15 @@ FEATURE_MATRIX = f"""{_WITH_CODED}
            {_Z_SCORES}
     FROM coded"""
 
+DESCRIBE_FEATURES = f"WITH matrix AS MATERIALIZED ({FEATURE_MATRIX})" + " UNION ALL ".join(
+    f"""
+    SELECT '{name}' AS feature, count(z) AS n_values, avg(z) AS mean_value,
+           stddev_samp(z) AS std_dev, min(z) AS min_value, quantile_cont(z, 0.25) AS q1,
+           quantile_cont(z, 0.5) AS q2, quantile_cont(z, 0.75) AS q3, max(z) AS max_value
+    FROM (SELECT z_{name} AS z FROM matrix)"""
+    for name in FEATURES
+)
+
 CLASS_IMBALANCE = f"""
     SELECT flight_type, n_trips, n_trips - n_test AS n_train, n_test,
            max(n_train) OVER () - n_train AS n_to_add,

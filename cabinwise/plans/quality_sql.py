@@ -44,7 +44,8 @@ DESCRIBE_TEXT = _union(
 
 DUPLICATE_ROW_COUNTS = _union(
     f"""SELECT '{table}' AS table_name, (SELECT count(*) FROM {table}) AS n_rows,
-               count(*) AS distinct_rows, (SELECT count(*) FROM {table}) - count(*) AS duplicate_rows
+               count(*) AS distinct_rows,
+               (SELECT count(*) FROM {table}) - count(*) AS duplicate_rows
         FROM (SELECT DISTINCT COLUMNS(lambda name: name <> 'line_no') FROM {table})"""
     for table in BOOKING_TABLES
 )
@@ -53,7 +54,8 @@ DISTINCT_VALUE_PROFILE = _union(
     f"""SELECT '{table}' AS table_name, '{name}' AS column_name, count(v) AS n_distinct,
                count(v) < count(*) AS has_null,
                CASE WHEN count(v) <= 15 AND '{kind}' <> 'double' THEN
-                   coalesce(list_sort(list(v::VARCHAR) FILTER (v IS NOT NULL)), []) END AS value_list
+                   coalesce(list_sort(list(v::VARCHAR) FILTER (v IS NOT NULL)), [])
+               END AS value_list
         FROM (SELECT DISTINCT {name} AS v FROM {table})"""
     for table, _, name, kind in _COLUMNS
     if name != "line_no"
@@ -68,7 +70,8 @@ OUTLIER_REPORT = box_figures(
     f"(SELECT unnest({_MEASURES}) AS measure)", samples_of(TRIP_FACTS, _MEASURES), "measure"
 )
 
-_LEG_COUNTS = "(SELECT count(*) AS n FROM flights WHERE travel_code IS NOT NULL GROUP BY travel_code)"
+_LEG_COUNTS = """(
+    SELECT count(*) AS n FROM flights WHERE travel_code IS NOT NULL GROUP BY travel_code)"""
 BOOKING_INTEGRITY_REPORT = _union(
     f"""SELECT '{name}' AS check_name, count(*) AS n_checked,
                count(*) FILTER (({rule}) IS NOT TRUE) AS n_failed FROM {rows}"""

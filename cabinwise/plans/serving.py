@@ -36,17 +36,18 @@ def _checked_requests(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _flat_answers(answers: DataFrame, *keys: str) -> DataFrame:
     return answers.select(
-        *(*keys, "outcome", "predicted_class", "confidence"),
-        *(*scoring.class_columns(F.col("probabilities")), "model_used"),
+        *keys, "outcome", "predicted_class", "confidence",
+        *scoring.class_columns(F.col("probabilities")), "model_used",
     )
 
 
 def model_info(spark: SparkSession, data_dir: str) -> DataFrame:
     """The name, classes and features of the latest model bundle."""
     bundle = Bundle.latest(read_table(spark, data_dir, "model_bundles"))
+    features = bundle.features
     return literal_table(
         spark,
-        [(bundle.row.bundle_id, bundle.name, bundle.classes, len(bundle.features), bundle.features)],
+        [(bundle.row.bundle_id, bundle.name, bundle.classes, len(features), features)],
         """bundle_id bigint, model_name string, classes array<string>, n_features int,
         feature_names array<string>""",
     )
@@ -171,7 +172,7 @@ def score_booked_trips(
     model = served_model(spark, data_dir, models_dir)
     trips = trip_facts(**read_bookings(spark, data_dir)).where("usable")
     predictions = scoring.answer(trips.withColumnRenamed("usable", "accepted"), model).select(
-        *("travel_code", TARGET, "predicted_class", "confidence"),
+        "travel_code", TARGET, "predicted_class", "confidence",
         (F.col("predicted_class") == F.col(TARGET)).alias("is_hit"),
     )
     return write_table(predictions, output_folder(spark, out_dir), "predictions")

@@ -25,7 +25,8 @@ def _sent(name: str) -> str:
     return f"""
         CASE WHEN {kind} IS NULL AND '{name}' LIKE 'hotel%' THEN 0
              WHEN {kind} IN ('DOUBLE', 'BIGINT', 'UBIGINT')
-               OR regexp_full_match({text}, '-?[0-9]+([.][0-9]+)?') THEN {text}::DOUBLE END AS {name}"""
+               OR regexp_full_match({text}, '-?[0-9]+([.][0-9]+)?')
+             THEN {text}::DOUBLE END AS {name}"""
 
 
 def _z_score(name: str) -> str:
@@ -40,7 +41,7 @@ def _z_score(name: str) -> str:
 
 
 def scored(trips: str) -> str:
-    """Trips with a `bundle_id`, given that bundle's inputs `z`, probabilities `p` and `best` class."""
+    """Trips with a `bundle_id`, given its inputs `z`, probabilities `p` and `best` class."""
     return f"""(
         SELECT *, classes[list_position(s, list_max(s))] AS best,
                list_transform(s, lambda own: round(
@@ -68,7 +69,8 @@ _CHECKED_BATCHES = f"""(
            list_position(faulty, true) - 1 AS first_invalid,
            trips IS NOT NULL AND n_invalid = 0 AS accepted, trips
     FROM (SELECT DISTINCT *, list_transform(trips, lambda t: ({_REQUIRED}
-              AND t.age BETWEEN 18 AND 100 AND t.travel_month BETWEEN 1 AND 12) IS NOT TRUE) AS faulty
+              AND t.age BETWEEN 18 AND 100 AND t.travel_month BETWEEN 1 AND 12) IS NOT TRUE
+          ) AS faulty
           FROM batch_requests))"""
 
 VALIDATE_BATCH_REQUESTS = f"SELECT * EXCLUDE (trips) FROM {_CHECKED_BATCHES}"
@@ -106,7 +108,8 @@ def _answers(failed_name: str, failed_confidence: str) -> str:
 ANSWER_TRIP_REQUESTS = f"SELECT request_id, {_answers('NULL', 'NULL')} FROM {_SCORED_REQUESTS}"
 
 _BATCH_TRIPS = f"""
-    SELECT * REPLACE (coalesce(hotel_days, 0) AS hotel_days, coalesce(hotel_total, 0) AS hotel_total,
+    SELECT * REPLACE (coalesce(hotel_days, 0) AS hotel_days,
+                      coalesce(hotel_total, 0) AS hotel_total,
                       coalesce(hotel_booked, 0) AS hotel_booked), {_LATEST} AS bundle_id
     FROM (SELECT batch_id, accepted, unnest(range(n_trips))::INT AS trip_index,
                  unnest(trips, max_depth := 2) FROM {_CHECKED_BATCHES})"""

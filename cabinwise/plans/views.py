@@ -7,7 +7,7 @@ from cabinwise.functions.dates import booking_date, month_label, month_name
 from cabinwise.functions.measures import age_group_number
 from cabinwise.operators import travellers, trips
 from cabinwise.operators.quantiles import fill_with_median
-from cabinwise.sources.tables import read_bookings, read_table, write_table, write_tables
+from cabinwise.sources.tables import read_bookings, read_table, write_table
 from cabinwise.workspace import checkpoint, output_folder
 
 
@@ -86,7 +86,9 @@ def impute_age_group_median(
     """
     ages = checkpoint(trips_with_users(spark, data_dir).select("travel_code", "age"))
     group = age_group_number()
-    filled = ages.withColumns({"age_group": fill_with_median(ages, group), "imputed": group.isNull()})
+    filled = ages.withColumns(
+        {"age_group": fill_with_median(ages, group), "imputed": group.isNull()}
+    )
     gaps = filled.agg(
         F.count_if("imputed").alias("missing_before"),
         F.count_if(F.col("age_group").isNull()).alias("missing_after"),

@@ -1,4 +1,4 @@
-"""What the jobs of `views` return, stated in DuckDB SQL, and the parts that other statements share."""
+"""What the jobs of `views` return, stated in DuckDB SQL, and parts that other statements share."""
 
 CLASSES = "('economic', 'premium', 'firstClass')"
 CLASS_ROWS = "(SELECT unnest(['economic', 'premium', 'firstClass']) AS flight_type)"

@@ -5,11 +5,12 @@ from operator import and_
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from cabinwise.domain import TEXT_FEATURES
-from cabinwise.functions.json import lenient_number_of, parse_object, text_of
+from cabinwise.functions.json import evaluated_once, lenient_number_of, parse_object, text_of
 from cabinwise.functions.measures import is_finite
-from cabinwise.sources.tables import read_table
+from cabinwise.sources.tables import SCHEMAS, read_table
 
 # The fields of a requested trip: their kinds, those that are 0 when absent, and allowed ranges.
 AMOUNT_FIELDS = ("price", "distance", "flight_hours", "hotel_total")
@@ -33,12 +34,16 @@ def read_batches(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "batch_requests").dropDuplicates(["batch_id"])
 
 
-def _sent_value(name: str) -> Column:
-    sent = F.col("_body")[name]
+def _field_value(name: str, sent: Column, numbers: Column) -> Column:
+    """A field of the `sent` trip, null if it has the wrong type; `numbers` are `_sent_numbers`."""
     if name in TEXT_FEATURES:
-        return text_of(sent)
-    number = F.get("_numbers", NUMBER_FIELDS.index(name))
-    return F.when(sent.isNull(), 0.0).otherwise(number) if name in OPTIONAL_FIELDS else number
+        return text_of(sent[name])
+    number = F.get(numbers, NUMBER_FIELDS.index(name))
+    return F.when(sent[name].isNull(), 0.0).otherwise(number) if name in OPTIONAL_FIELDS else number
+
+
+def _sent_numbers(sent: Column) -> Column:
+    return F.transform(F.array(*(sent[name] for name in NUMBER_FIELDS)), lenient_number_of)
 
 
 def _is_allowed(name: str, value: Column) -> Column:
@@ -56,11 +61,11 @@ def check_requests(requests: DataFrame) -> DataFrame:
     """Add each payload's trip fields, its `bad_fields` and whether it is `accepted`."""
     faults = [F.when(~_is_allowed(name, F.col(name)), name) for name in sorted(TRIP_FIELDS)]
     bad_fields = F.when(F.col("_body").isNull(), MALFORMED).otherwise(F.concat_ws(",", *faults))
-    sent_numbers = F.array(*(f"_body.{name}" for name in NUMBER_FIELDS))
+    body, numbers = F.col("_body"), F.col("_numbers")
     return (
         requests.withColumn("_body", parse_object("payload", dict.fromkeys(TRIP_FIELDS, "variant")))
-        .withColumn("_numbers", F.transform(sent_numbers, lenient_number_of))
-        .withColumns({name: _sent_value(name) for name in TRIP_FIELDS})
+        .withColumn("_numbers", _sent_numbers(body))
+        .withColumns({name: _field_value(name, body, numbers) for name in TRIP_FIELDS})
         .withColumn("bad_fields", bad_fields)
         .withColumn("accepted", F.col("bad_fields") == "")
         .drop("_body", "_numbers")
@@ -78,6 +83,44 @@ def rejected_requests(checked: DataFrame) -> DataFrame:
     return rejected.select("request_id", "received_at", "payload", "bad_fields")
 
 
+def _listed_trip(sent: Column) -> Column:
+    """A trip of a JSON batch as the batch table holds it; null, and so invalid, if it is faulty."""
+    fields = StructType.fromDDL(SCHEMAS["batch_requests"])["trips"].dataType.elementType
+
+    def typed(numbers: Column) -> Column:
+        values = {name: _field_value(name, sent, numbers) for name in fields.names}
+        fitted = [values[each.name].try_cast(each.dataType).alias(each.name) for each in fields]
+        checks = [*map(_is_allowed, values, values.values()), *map(F.isnotnull, fitted)]
+        return F.when(reduce(and_, checks), F.struct(*fitted))
+
+    return evaluated_once(_sent_numbers(sent), typed)
+
+
+def read_request_files(spark: SparkSession, folder: str) -> dict[str, DataFrame]:
+    """The `*.json` files of a folder as the tables `trip_requests` and `batch_requests`.
+
+    A file holds one request: a batch if it has a list of `trips`, else a single trip. Its id is
+    the hash of the `file_name`, and it counts as received when the file was written.
+    """
+    sent_trip = ", ".join(f"{name} variant" for name in TRIP_FIELDS)
+    written_at = F.unix_micros("_metadata.file_modification_time")
+    epoch = F.lit("1970-01-01").cast("timestamp_ntz")
+    sent = spark.read.text(folder, wholetext=True, pathGlobFilter="*.json").select(
+        F.xxhash64("_metadata.file_name").alias("id"),
+        F.timestamp_add("microsecond", written_at, epoch).alias("received_at"),
+        "_metadata.file_name",
+        F.col("value").alias("payload"),
+        parse_object("value", {"trips": f"array<struct<{sent_trip}>>"})["trips"].alias("trips"),
+    )
+    singles = sent.where(F.col("trips").isNull()).drop("trips")
+    batches = sent.where(F.col("trips").isNotNull()).drop("payload")
+    typed_batches = batches.withColumn("trips", F.transform("trips", _listed_trip))
+    return {
+        "trip_requests": singles.withColumnRenamed("id", "request_id"),
+        "batch_requests": typed_batches.withColumnRenamed("id", "batch_id"),
+    }
+
+
 def check_batches(batches: DataFrame) -> DataFrame:
     """Add each batch's count of trips and of invalid ones; one invalid trip rejects its batch."""
 

@@ -1,7 +1,12 @@
 """What the tables of the booking streams finally hold, stated in DuckDB SQL."""
 
 from cabinwise.plans.ingestion_sql import records_of
-from cabinwise.plans.views_sql import DATED_FLIGHTS, UNIQUE_TRIPS, USER_FLIGHT_STATS, USER_HOTEL_STATS
+from cabinwise.plans.views_sql import (
+    DATED_FLIGHTS,
+    UNIQUE_TRIPS,
+    USER_FLIGHT_STATS,
+    USER_HOTEL_STATS,
+)
 
 _FLIGHT_FIELDS = """travel_code user_code origin destination flight_type price flight_hours distance
     agency travel_date""".split()
@@ -24,5 +29,6 @@ USER_SPEND = f"""
     SELECT user_code, coalesce(total_trips, 0) AS total_trips,
            coalesce(total_flight_spend, 0) AS flight_spend,
            coalesce(total_hotel_spend, 0) AS hotel_spend,
-           coalesce(total_hotel_nights, 0) AS hotel_nights, flight_spend + hotel_spend AS total_spend
+           coalesce(total_hotel_nights, 0) AS hotel_nights,
+           flight_spend + hotel_spend AS total_spend
     FROM ({USER_FLIGHT_STATS}) FULL JOIN ({USER_HOTEL_STATS}) USING (user_code)"""

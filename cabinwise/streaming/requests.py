@@ -102,8 +102,8 @@ def stream_score_published(
     def respond(checked: DataFrame) -> DataFrame:
         stamp = registry.latest_stamp()
         return scoring.answer(checked.drop("payload"), load(stamp)).select(
-            *("request_id", F.lit(stamp).alias("model_stamp")),
-            *("outcome", "predicted_class", "confidence", "probabilities"),
+            "request_id", F.lit(stamp).alias("model_stamp"),
+            "outcome", "predicted_class", "confidence", "probabilities",
         )
 
     folder = output_folder(spark, out_dir)

@@ -16,8 +16,8 @@ from cabinwise.sources.tables import SCHEMAS, table_path
 
 NEW_YEAR = datetime(2024, 1, 1)
 TRIP = {
-    **{"price": 900.0, "distance": 600.0, "flight_hours": 1.5, "age": 35, "travel_month": 9},
-    **{"agency": "b", "gender": "a", "company": "c", "origin": "a", "destination": "b"},
+    "price": 900.0, "distance": 600.0, "flight_hours": 1.5, "age": 35, "travel_month": 9,
+    "agency": "b", "gender": "a", "company": "c", "origin": "a", "destination": "b",
 }
 
 
@@ -26,7 +26,8 @@ def add_rows(folder: Path | str, name: str, rows: Iterable[Sequence]) -> None:
     schema = to_arrow_schema(StructType.fromDDL(SCHEMAS[name]))
     table = Path(table_path(str(folder), name))
     table.mkdir(parents=True, exist_ok=True)
-    content = pa.Table.from_pylist([dict(zip(schema.names, row, strict=True)) for row in rows], schema)
+    records = [dict(zip(schema.names, row, strict=True)) for row in rows]
+    content = pa.Table.from_pylist(records, schema)
     pq.write_table(content, table / f"part-{len(list(table.iterdir()))}.parquet")
 
 
@@ -39,8 +40,8 @@ def write_folder(folder: Path, **tables: Iterable[Sequence]) -> str:
 
 def leg(line_no: int, travel_code: int | None, **changes: object) -> tuple:
     fields = {
-        **{"user_code": 1, "origin": "a", "destination": "b", "flight_type": "economic"},
-        **{"price": 500.0, "flight_hours": 2.0, "distance": 800.0, "agency": "a"},
+        "user_code": 1, "origin": "a", "destination": "b", "flight_type": "economic",
+        "price": 500.0, "flight_hours": 2.0, "distance": 800.0, "agency": "a",
         "flight_date": "03/04/2022",
     }
     return (line_no, travel_code, *(fields | changes).values())
@@ -101,8 +102,8 @@ def _awkward_bookings() -> dict[str, list[tuple]]:
     genders = [None, "male", "female", "none", "Male"]
     classes = ["economic", "premium", "firstClass"] * 4 + [None, "Economic", "premium "]
     dates = ["3/4/2022", "03/04/2022", "2/29/2024", "12/31/2021", "7/15/2022", "1/9/2024"] * 5 + [
-        *(None, "", "2/29/2023", "13/01/2022", "0/1/2022", " 3/4/2022", "3/4/2022\n", "3/4/22"),
-        *("2022-03-04", "٣/4/2022", "1/1/0000"),
+        None, "", "2/29/2023", "13/01/2022", "0/1/2022", " 3/4/2022", "3/4/2022\n", "3/4/22",
+        "2022-03-04", "٣/4/2022", "1/1/0000",
     ]
 
     def amount(high: float) -> float | None:
@@ -115,18 +116,18 @@ def _awkward_bookings() -> dict[str, list[tuple]]:
     ]
     flights = [
         (
-            *(draw.choice([None, *range(140)]), draw.choice([None, 99, *range(14), *[3] * 8])),
-            *(draw.choice(texts), draw.choice(texts), draw.choice(classes)),
-            *(amount(2000), amount(3), amount(900), draw.choice(texts), draw.choice(dates)),
+            draw.choice([None, *range(140)]), draw.choice([None, 99, *range(14), *[3] * 8]),
+            draw.choice(texts), draw.choice(texts), draw.choice(classes),
+            amount(2000), amount(3), amount(900), draw.choice(texts), draw.choice(dates),
         )
         for _ in range(260)
     ]
     flights += flights[:20]
     hotels = [
         (
-            *(draw.choice([None, *range(150), *[5] * 40]), draw.choice([None, 99, *range(15)])),
-            *(draw.choice(texts), draw.choice(texts), draw.choice([None, 0, 1, 2, 3, 90])),
-            *(amount(300), amount(900), draw.choice(dates)),
+            draw.choice([None, *range(150), *[5] * 40]), draw.choice([None, 99, *range(15)]),
+            draw.choice(texts), draw.choice(texts), draw.choice([None, 0, 1, 2, 3, 90]),
+            amount(300), amount(900), draw.choice(dates),
         )
         for _ in range(120)
     ]
@@ -139,16 +140,16 @@ def _awkward_lines() -> list[tuple]:
     """Deliberately corrupted CSV lines among good ones."""
     files = {
         "users": [
-            *("code,company,name,gender,age", "1,Acme,Ann,female,30", "1,Acme,Ann,female,30", ""),
-            *('"2","A, ""B""","",none,"-4"', ",,,,", "3,a,b,c", "3,a,b,c,4,", '4,a,"open,c,5'),
-            *('5,a"b,c,d,6', '6,"a"b,c,d,7', "7,a,b,c,2147483648", "8,a,b,c, 9", "+9,a,b,c,1", " "),
-            *("9223372036854775808,a,b,c,1", "-9223372036854775808,a,b,c,007", "1,a,b,c,1.0"),
+            "code,company,name,gender,age", "1,Acme,Ann,female,30", "1,Acme,Ann,female,30", "",
+            '"2","A, ""B""","",none,"-4"', ",,,,", "3,a,b,c", "3,a,b,c,4,", '4,a,"open,c,5',
+            '5,a"b,c,d,6', '6,"a"b,c,d,7', "7,a,b,c,2147483648", "8,a,b,c, 9", "+9,a,b,c,1", " ",
+            "9223372036854775808,a,b,c,1", "-9223372036854775808,a,b,c,007", "1,a,b,c,1.0",
             '10,"' + 'long "" ' * 5000 + '",#,\\,1',
         ],
         "flights": [
-            *("header", "1,2,a,b,economic,10.5,1,-3.25,x,2/29/2024", "1,2, a ,b,,,,,x,"),
-            *("1,2,a,b,c,1e3,1,3,x,1/1/2024", "1,2,a,b,c,NaN,1,3,x,1/1/2024", "1,2,a", ""),
-            *("1,2,a,b,c,.5,1,3,x,1/1/2024", "1,2,a,b,c,5.,1,3,x,2/30/2024"),
+            "header", "1,2,a,b,economic,10.5,1,-3.25,x,2/29/2024", "1,2, a ,b,,,,,x,",
+            "1,2,a,b,c,1e3,1,3,x,1/1/2024", "1,2,a,b,c,NaN,1,3,x,1/1/2024", "1,2,a", "",
+            "1,2,a,b,c,.5,1,3,x,1/1/2024", "1,2,a,b,c,5.,1,3,x,2/30/2024",
             '1,2,"a,b","""",c,"7",1,3,x,"12/01/2021"',
         ],
         "hotels": ["header", "1,2,Inn,a,3,,,", '1,2,Inn,a,3,"12,50",4,1/1/2022'],
@@ -165,24 +166,24 @@ def _awkward_lines() -> list[tuple]:
 def _awkward_requests() -> dict[str, list[tuple]]:
     """Deliberately malformed requests among valid ones."""
     payloads = [
-        *(payload(), payload(price=-1), None, "", "{}", "null", "3", '"text"', f"[{payload()}]"),
-        *(payload()[:-9], payload() + " x", payload() + "," + payload(), f" \n{payload()}\t"),
+        payload(), payload(price=-1), None, "", "{}", "null", "3", '"text"', f"[{payload()}]",
+        payload()[:-9], payload() + " x", payload() + "," + payload(), f" \n{payload()}\t",
         *(payload(age=age) for age in (17, 18, 20, 21, 30, 41, 65, 66, 100, 101, 35.0, 35.5)),
         *(payload(age=age) for age in ("35", "35.0", " 35", "3e1", "+35", True, None, [35])),
         *(payload(price=price) for price in ("-0.5", "1.", "NaN", "", {"amount": 1}, 1e3, 0)),
         *(payload(agency=agency) for agency in ("", "A", "unheard of", 7, None, {"id": 3})),
-        *(payload(hotel_days=2, hotel_total="310.5", hotel_booked=1), payload(hotel_total=-2)),
-        *(payload(hotel_days=None), payload(hotel_days=2.5), payload(hotel_days=10**10)),
-        *(payload("price", "origin", Price=1), payload(travel_month=13), payload(note=[{}])),
+        payload(hotel_days=2, hotel_total="310.5", hotel_booked=1), payload(hotel_total=-2),
+        payload(hotel_days=None), payload(hotel_days=2.5), payload(hotel_days=10**10),
+        payload("price", "origin", Price=1), payload(travel_month=13), payload(note=[{}]),
     ]
     singles = [
         (request_id, NEW_YEAR + timedelta(hours=9 * request_id), text)
         for request_id, text in enumerate(payloads)
     ]
     lists = [
-        *(None, [], [TRIP], [TRIP, None], [TRIP, TRIP, TRIP | {"age": 17}, TRIP | {"origin": None}]),
+        None, [], [TRIP], [TRIP, None], [TRIP, TRIP, TRIP | {"age": 17}, TRIP | {"origin": None}],
         [TRIP | {"price": -1.0}, TRIP | {"agency": "", "hotel_days": 2}, TRIP | {"age": 100}],
-        *([TRIP | {"hotel_total": -5.0}], [TRIP | {"travel_month": 0}]),
+        [TRIP | {"hotel_total": -5.0}], [TRIP | {"travel_month": 0}],
     ]
     batches = [(batch_id, NEW_YEAR, trips) for batch_id, trips in enumerate(lists)]
     return {"trip_requests": singles + singles[:3], "batch_requests": batches + batches[:3]}
@@ -210,12 +211,12 @@ def _awkward_history() -> dict[str, list[tuple]]:
     }
     entries = [
         *((run, "tag", "model_type", "forest", None, 0) for run in (1, 2, 3, 4)),
-        *((1, "metric", "f1_weighted", None, 0.5, 2), (1, "metric", "f1_weighted", None, 0.9, 1)),
-        *((2, "metric", "f1_weighted", None, 0.1, 1), (2, "metric", "f1_weighted", None, 0.5, 1)),
-        *((3, "metric", "f1_weighted", None, 0.8, 1), (3, "metric", "f1_weighted", None, None, 2)),
-        *((5, "metric", "f1_weighted", None, 0.7, 1), (5, "param", "model_type", "x", None, 1)),
-        *((1, "param", "train_size", "010", None, 0), (2, "param", "train_size", "-1", None, 0)),
-        *((3, "param", "test_size", "9" * 20, None, 0), (4, "param", "test_size", " 1", None, 0)),
+        (1, "metric", "f1_weighted", None, 0.5, 2), (1, "metric", "f1_weighted", None, 0.9, 1),
+        (2, "metric", "f1_weighted", None, 0.1, 1), (2, "metric", "f1_weighted", None, 0.5, 1),
+        (3, "metric", "f1_weighted", None, 0.8, 1), (3, "metric", "f1_weighted", None, None, 2),
+        (5, "metric", "f1_weighted", None, 0.7, 1), (5, "param", "model_type", "x", None, 1),
+        (1, "param", "train_size", "010", None, 0), (2, "param", "train_size", "-1", None, 0),
+        (3, "param", "test_size", "9" * 20, None, 0), (4, "param", "test_size", " 1", None, 0),
     ]
     draw = random.Random(5)
     classes = ["economic", "premium", "firstClass", None]
@@ -244,5 +245,5 @@ def awkward() -> dict[str, list[tuple]]:
         **_awkward_requests(),
         **_awkward_history(),
         "export_lines": _awkward_lines(),
-        "model_bundles": [bundle(bundle_id, NEW_YEAR + after) for bundle_id, after in saved.items()],
+        "model_bundles": [bundle(number, NEW_YEAR + after) for number, after in saved.items()],
     }

@@ -12,7 +12,8 @@ from cabinwise.operators import joins, ordering
 def amounts(spark):
     """One group holds most of the rows, and one has a null key."""
     draw = random.Random(1)
-    rows = [(draw.choice(["hot"] * 6 + ["cold", None]), at, draw.randint(-5, 9)) for at in range(400)]
+    keys = ["hot"] * 6 + ["cold", None]
+    rows = [(draw.choice(keys), at, draw.randint(-5, 9)) for at in range(400)]
     return rows, spark.createDataFrame(rows, "key string, place int, amount int")
 
 
@@ -20,7 +21,8 @@ def expected_totals(rows):
     expected = {}
     for key in {row[0] for row in rows}:
         _, places, values = zip(*(row for row in rows if row[0] == key))
-        expected |= {place: (so_far, sum(values)) for place, so_far in zip(places, accumulate(values))}
+        for place, so_far in zip(places, accumulate(values)):
+            expected[place] = so_far, sum(values)
     return expected
 
 

@@ -1,6 +1,8 @@
 """What the jobs write beside their result, their options, and how they fail."""
 
 import csv
+import os
+from datetime import UTC
 
 import pytest
 from pyspark.errors import AnalysisException
@@ -72,6 +74,43 @@ def test_csv_files_become_tables_that_the_other_jobs_read(spark, tmp_path, many_
     assert sorted((row.price, row.age) for row in trips) == [(no + 0.5, 30) for no in range(50)]
 
 
+def test_json_files_become_requests_that_the_other_jobs_read(spark, tmp_path):
+    def batch(*trips):
+        return '{"trips": [\n' + ",\n".join(trips) + "]}"
+
+    # Made-up requests, some of them deliberately faulty.
+    good, faulty = bookings.payload(age="35"), bookings.payload(hotel_days="many")
+    files = {
+        "one.json": good,
+        "cut.json": batch(good)[:-1],
+        "good.json": batch(good, good),
+        "none.json": batch(),
+        "mixed.json": batch(good, faulty, "null", bookings.payload(age=35.5)),
+        "notes.txt": good,
+    }
+    for name, text in files.items():
+        (tmp_path / name).write_text(text)
+        os.utime(tmp_path / name, (0, bookings.NEW_YEAR.replace(tzinfo=UTC).timestamp()))
+    tables = str(tmp_path / "tables")
+    with configured(spark, {"spark.sql.session.timeZone": "Asia/Tokyo"}):
+        ids = ingestion.load_request_files(spark, str(tmp_path), tables)
+
+    singles = ids.join(serving.validate_trip_requests(spark, tables), "request_id").collect()
+    batches = ids.join(serving.validate_batch_requests(spark, tables), "batch_id").collect()
+    assert {row.file_name: row.bad_fields for row in singles} == {
+        "one.json": "",
+        "cut.json": "payload",
+    }
+    assert {row.file_name: (row.n_trips, row.n_invalid) for row in batches} == {
+        "good.json": (2, 0),
+        "none.json": (0, 0),
+        "mixed.json": (4, 3),
+    }
+    stored = written(spark, tables, "batch_requests")
+    assert {row.received_at for row in stored} == {bookings.NEW_YEAR}
+    assert {trip[3:5] for row in stored for trip in row.trips if trip} == {(35, 0)}
+
+
 def test_an_existing_table_is_never_replaced(spark, awkward_dir, tmp_path):
     profiles = views.user_profile(spark, awkward_dir, str(tmp_path)).collect()
     with pytest.raises(AnalysisException, match="already exists"):
@@ -91,7 +130,8 @@ def test_gaps_and_undated_trips_are_reported(spark, awkward_dir, tmp_path):
     filled = views.impute_age_group_median(spark, awkward_dir, str(tmp_path))
     assert written(spark, tmp_path, "missing_age_groups") == [(filled.where("imputed").count(), 0)]
     table = views.build_modeling_table(spark, awkward_dir, str(tmp_path))
-    assert len(written(spark, tmp_path, "undated_trips")) == table.where("travel_year IS NULL").count()
+    undated = table.where("travel_year IS NULL")
+    assert len(written(spark, tmp_path, "undated_trips")) == undated.count()
 
 
 def test_codes_too_many_to_broadcast_give_the_same_matrix(spark, awkward_dir, monkeypatch):

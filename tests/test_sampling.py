@@ -23,7 +23,8 @@ def labelled(spark):
 
 def test_exactly_a_fifth_of_each_class_is_held_out_whatever_the_layout(labelled):
     def held_out(rows):
-        return sorted(sampling.with_held_out(rows, "label", "id", SIZES).where("held_out").collect())
+        marked = sampling.with_held_out(rows, "label", "id", SIZES)
+        return sorted(marked.where("held_out").collect())
 
     chosen = held_out(labelled)
     assert Counter(row.label for row in chosen) == {"huge": 4001, "three": 1, "usual": 10}
@@ -93,7 +94,8 @@ def test_a_lone_trip_is_its_own_neighbour(spark):
 
 
 def test_synthetic_trips_lie_between_near_training_trips(spark, sample_dir):
-    matrix = {row["travel_code"]: list(row.values())[3:] for row in run_sql(sample_dir, FEATURE_MATRIX)}
+    trips = run_sql(sample_dir, FEATURE_MATRIX)
+    matrix = {trip["travel_code"]: list(trip.values())[3:] for trip in trips}
     rows = preparation.smote_balance(spark, sample_dir).collect()
     for expected in run_sql(sample_dir, CLASS_IMBALANCE):
         own = [row for row in rows if row.flight_type == expected["flight_type"]]

@@ -90,8 +90,8 @@ def test_quartiles_are_exact_whatever_the_distribution(spark, many_partitions):
 def test_distinct_estimates_stay_within_five_percent(spark, data_dir):
     estimates = records(quality.approx_distinct_counts(spark, data_dir))
     assert len(estimates) == 24
+    counting = "SELECT count({column_name}) n, count(DISTINCT {column_name}) d FROM {table_name}"
     for row in estimates:
-        counting = "SELECT count({column_name}) n, count(DISTINCT {column_name}) d FROM {table_name}"
         (exact,) = run_sql(data_dir, counting.format(**row))
         assert row["est_distinct"] <= row["n_values"] == exact["n"]
         assert abs(row["est_distinct"] - exact["d"]) <= 0.05 * exact["d"]
@@ -106,7 +106,8 @@ def test_estimated_quartiles_stay_within_their_rank_error(spark, data_dir):
         values = np.array([value for value in column if value is not None])
         rank, error = len(values) * row.pct / 100, 0.001 * len(values) + 1
         assert row.n_values == len(values)
-        assert (values < row.estimate).sum() - error <= rank <= (values <= row.estimate).sum() + error
+        assert (values < row.estimate).sum() <= rank + error
+        assert (values <= row.estimate).sum() >= rank - error
 
 
 def test_binned_densities_are_close_to_the_exact_ones(spark, data_dir):

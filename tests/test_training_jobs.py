@@ -50,7 +50,11 @@ def written(spark, folder, name):
 
 @pytest.mark.parametrize(
     "job",
-    [training.train_logistic_regression, training.train_random_forest, training.train_boosted_trees],
+    [
+        training.train_logistic_regression,
+        training.train_random_forest,
+        training.train_boosted_trees,
+    ],
 )
 def test_a_trained_model_predicts_held_out_trips(spark, data_dir, tmp_path, job):
     rows = job(spark, data_dir, str(tmp_path)).collect()
@@ -136,7 +140,8 @@ def test_tuning_tests_and_keeps_only_the_winner(spark, data_dir, tmp_path, name)
 def test_the_study_ranks_six_models_and_explains_the_last(spark, data_dir, tmp_path):
     rows = tuning.model_selection_study(spark, data_dir, str(tmp_path)).collect()
     assert {row[:2] for row in rows} == {(name, t) for name in MODEL_NAMES for t in (False, True)}
-    assert [row.f1_rank for row in sorted(rows, key=lambda row: -row.f1_score)] == [1, 2, 3, 4, 5, 6]
+    best_first = sorted(rows, key=lambda row: -row.f1_score)
+    assert [row.f1_rank for row in best_first] == [1, 2, 3, 4, 5, 6]
     assert min(written(spark, tmp_path, "comparison"), key=lambda row: row.f1_rank).best_f1_score
     sizes = {
         "baseline_folds": 3,
@@ -179,7 +184,8 @@ def test_shuffling_the_price_costs_accuracy_and_a_constant_costs_none(spark, dat
 
 def test_a_fresh_forest_answers_every_request(spark, data_dir, tmp_path):
     rows = serving.score_trip_requests(spark, data_dir, str(tmp_path)).collect()
-    expected = {row["request_id"]: row["outcome"] for row in run_sql(data_dir, ANSWER_TRIP_REQUESTS)}
+    answers = run_sql(data_dir, ANSWER_TRIP_REQUESTS)
+    expected = {answer["request_id"]: answer["outcome"] for answer in answers}
     assert sorted(row[:2] for row in rows) == sorted(expected.items())
     for row in rows:
         if row.outcome == "scored":
