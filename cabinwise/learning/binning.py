@@ -14,6 +14,10 @@ from cabinwise.operators.sampling import random_key
 # The edges are quantiles of about this many rows, as in Spark ML. Trees learn from all rows.
 EDGE_ROWS = 50_000
 
+# An edge lies this far from one value to the next. Exactly halfway there is often another value,
+# such as a price in cents, whose bin rounding noise would then decide.
+EDGE_POSITION = 0.499999
+
 
 @dataclass(frozen=True)
 class Bins:
@@ -34,13 +38,13 @@ class Bins:
         quantile = (F.sum("count").over(rising) - F.col("count") / 2) / F.sum("count").over(feature)
         has_few_values = F.count("*").over(feature) <= max_bins
         ends_bin = has_few_values | (F.col("bin_no") < F.lead("bin_no").over(rising))
-        halfway = (F.col("value") + F.lead("value").over(rising)) / 2
+        gap = F.lead("value").over(rising) - F.col("value")
         edges = (
             chosen.select(F.posexplode("features").alias("feature", "value"))
             .groupBy("feature", "value")
             .count()
             .withColumn("bin_no", F.floor(quantile * max_bins))
-            .withColumn("edge", F.when(ends_bin, halfway))
+            .withColumn("edge", F.when(ends_bin, F.col("value") + EDGE_POSITION * gap))
             .groupBy("feature")
             .agg(F.sort_array(F.collect_list("edge")).alias("edges"))
         )

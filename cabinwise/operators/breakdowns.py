@@ -9,7 +9,7 @@ from cabinwise.domain import AGE_LABELS, CABIN_CLASSES, CLASS_SLUGS
 from cabinwise.functions.dates import booking_date, month_label
 from cabinwise.functions.measures import is_cabin_class, sum_or_zero
 from cabinwise.operators.joins import fill_groups
-from cabinwise.operators.ordering import number_rows, running_totals, top_rows
+from cabinwise.operators.ordering import SortedSlices, number_rows, top_rows
 from cabinwise.sources.tables import literal_table
 from cabinwise.workspace import checkpoint
 
@@ -28,9 +28,8 @@ def _trips_per_class() -> list[Column]:
 def value_shares(rows: DataFrame, name: str, count: str) -> DataFrame:
     """Each non-null value of a column with its `count`, share in percent and rank."""
     counts = rows.dropna(subset=[name]).groupBy(name).agg(F.count("*").alias(count))
-    ranked = running_totals(
-        counts, [], [F.desc(count), name], {"rows": F.col(count), "values": F.lit(1)}
-    )
+    commonest_first = SortedSlices.of(counts, [], [F.desc(count), name])
+    ranked = commonest_first.running_totals({"rows": F.col(count), "values": F.lit(1)})
     return ranked.select(
         name,
         count,

@@ -94,8 +94,8 @@ def density_curves(
     The `points` lie evenly over the group's range, widened at both ends by `margin` times itself.
     """
     frequencies = frequency_table(samples, keys)
-    layouts = _curve_layouts(summarize(frequencies, keys), points, margin)
-    curves = _sum_kernels(frequencies, layouts, keys)
+    layouts = _curve_layouts(summarize(frequencies), points, margin)
+    curves = _sum_kernels(frequencies.rows, layouts, keys)
     return curves.withColumn("density", zero_if_negligible(F.col("density")))
 
 

@@ -1,6 +1,7 @@
 """Running totals and ranks that never sort a whole group in one task."""
 
 from collections.abc import Mapping, Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -27,43 +28,51 @@ def _opening_rows(sliced: DataFrame, keys: Sequence[str], names: Sequence[str])
     )
 
 
-def running_totals(
-    rows: DataFrame, keys: Sequence[str], order: Order, amounts: Mapping[str, Column]
-) -> DataFrame:
-    """Add, per group and for each named amount, `running_<name>` and `total_<name>`.
+@dataclass(frozen=True)
+class SortedSlices:
+    """Rows cut by group and `order` into slices of even size, each marked with its `_slice`.
 
-    The running total includes the row itself, and `order` must leave no ties within a group.
-
-    A window over `keys` would give each group to one task. Here the rows are cut into sorted
-    slices of even size, and each slice starts from an opening balance: the sum of the slices
-    before it. Spark samples the slice boundaries, so the slices are fixed by a checkpoint.
+    A window over `keys` would give each group to one task; here a large group spans many slices.
+    `order` must leave no ties within a group.
     """
-    sliced = checkpoint(
-        rows.repartitionByRange(*keys, *order).select(
-            "*",
-            F.spark_partition_id().alias("_slice"),
-            F.lit(False).alias("_opening"),
-            *(amount.alias(f"running_{name}") for name, amount in amounts.items()),
-        )
-    )
-    in_slice = Window.partitionBy("_slice", *keys)
-    so_far = in_slice.orderBy(F.desc("_opening"), *order).rowsBetween(Window.unboundedPreceding, 0)
-    if (n_slices := partition_count(sliced)) > 1:
-        openings = _opening_rows(sliced, keys, list(amounts))
-        opened = sliced.unionByName(openings, allowMissingColumns=True)
-        placed = opened.repartitionById(n_slices, "_slice")
-        totals = {f"total_{name}": F.first(f"total_{name}").over(so_far) for name in amounts}
-    else:
-        # Adaptive execution measured so little that it made one slice, which needs no opening.
-        placed = sliced.coalesce(1)
-        totals = {f"total_{name}": F.sum(f"running_{name}").over(in_slice) for name in amounts}
-    running = {f"running_{name}": F.sum(f"running_{name}").over(so_far) for name in amounts}
-    return placed.withColumns(running | totals).where(~F.col("_opening")).drop("_slice", "_opening")
+
+    rows: DataFrame
+    keys: Sequence[str]
+    order: Order
+
+    @classmethod
+    def of(cls, rows: DataFrame, keys: Sequence[str], order: Order) -> "SortedSlices":
+        """Spark samples the boundaries between the slices, so they are fixed by a checkpoint."""
+        sliced = rows.repartitionByRange(*keys, *order).withColumn("_slice", F.spark_partition_id())
+        return cls(checkpoint(sliced), keys, order)
+
+    def running_totals(self, amounts: Mapping[str, Column]) -> DataFrame:
+        """The rows with each named amount's `running_<name>` and `total_<name>` in their group.
+
+        A running total includes its own row. Each slice starts from an opening balance, the sum of
+        the slices before it.
+        """
+        own = {f"running_{name}": amount for name, amount in amounts.items()}
+        sliced = self.rows.withColumns(own | {"_opening": F.lit(False)})
+        in_slice = Window.partitionBy("_slice", *self.keys)
+        in_order = in_slice.orderBy(F.desc("_opening"), *self.order)
+        so_far = in_order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+        if (n_slices := partition_count(self.rows)) > 1:
+            openings = _opening_rows(sliced, self.keys, list(amounts))
+            opened = sliced.unionByName(openings, allowMissingColumns=True)
+            placed = opened.repartitionById(n_slices, "_slice")
+            totals = {f"total_{name}": F.first(f"total_{name}").over(so_far) for name in amounts}
+        else:
+            # Adaptive execution measured so little that it made one slice, which needs no opening.
+            placed = sliced.coalesce(1)
+            totals = {f"total_{name}": F.sum(f"running_{name}").over(in_slice) for name in amounts}
+        summed = placed.withColumns({name: F.sum(name).over(so_far) for name in own} | totals)
+        return summed.where(~F.col("_opening")).drop("_slice", "_opening")
 
 
 def number_rows(rows: DataFrame, keys: Sequence[str], order: Order, name: str) -> DataFrame:
     """Number each group's rows from 1, however large the group is."""
-    numbered = running_totals(rows, keys, order, {name: F.lit(1)})
+    numbered = SortedSlices.of(rows, keys, order).running_totals({name: F.lit(1)})
     return numbered.select(*rows.columns, F.col(f"running_{name}").alias(name))
 
 

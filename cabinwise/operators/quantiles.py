@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cabinwise.operators.joins import broadcast_if_small
-from cabinwise.operators.ordering import running_totals
+from cabinwise.operators.ordering import SortedSlices
 
 QUARTILES = {"q1": 0.25, "q2": 0.5, "q3": 0.75}
 
@@ -26,15 +26,14 @@ def long_form(
     return doubles.unpivot(list(keep), list(measures), name, "value")
 
 
-def frequency_table(samples: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Each group's distinct non-null values with their count `n` and cumulative figures."""
+def frequency_table(samples: DataFrame, keys: Sequence[str]) -> SortedSlices:
+    """Each group's distinct non-null values in order, with their count `n`."""
     counts = (
         samples.where(F.col("value").isNotNull())
         .groupBy(*keys, "value")
         .agg(F.count("*").alias("n"))
     )
-    amounts = {"n": F.col("n"), "sum": F.col("n") * F.col("value")}
-    return running_totals(counts, keys, ["value"], amounts)
+    return SortedSlices.of(counts, keys, ["value"])
 
 
 def _quantile(fraction: float) -> Column:
@@ -45,14 +44,15 @@ def _quantile(fraction: float) -> Column:
     return below + (above - below) * F.max(position - F.floor(position))
 
 
-def summarize(frequencies: DataFrame, keys: Sequence[str]) -> DataFrame:
+def summarize(frequencies: SortedSlices) -> DataFrame:
     """Count, sum, mean, sample deviation, extremes, quartiles and outlier fences per group."""
     mean = F.col("total_sum") / F.col("total_n")
     squares = F.sum(F.col("n") * F.pow(F.col("value") - mean, 2))
     varies = (F.min("value") < F.max("value")).cast("double")
     reach = FENCE_REACH * (F.col("q3") - F.col("q1"))
     return (
-        frequencies.groupBy(*keys)
+        frequencies.running_totals({"n": F.col("n"), "sum": F.col("n") * F.col("value")})
+        .groupBy(*frequencies.keys)
         .agg(
             F.sum("n").alias("n_values"),
             F.max("total_sum").alias("sum_value"),
@@ -68,17 +68,17 @@ def summarize(frequencies: DataFrame, keys: Sequence[str]) -> DataFrame:
 
 def describe(samples: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
     """`summarize`, straight from the samples."""
-    return summarize(frequency_table(samples, keys), keys)
+    return summarize(frequency_table(samples, keys))
 
 
 def box_plots(samples: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Quartiles, fences, whiskers and the number of outliers of each group."""
     frequencies = frequency_table(samples, keys)
     figures = ["n_values", *QUARTILES, "lower_fence", "upper_fence"]
-    boxes = broadcast_if_small(summarize(frequencies, keys).select(*keys, *figures))
+    boxes = broadcast_if_small(summarize(frequencies).select(*keys, *figures))
     inside = F.col("value").between(F.col("lower_fence"), F.col("upper_fence"))
     return (
-        frequencies.join(boxes, list(keys))
+        frequencies.rows.join(boxes, list(keys))
         .groupBy(*keys)
         .agg(
             *(F.first(figure).alias(figure) for figure in figures),

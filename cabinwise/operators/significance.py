@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cabinwise.functions.probability import f_tail, kolmogorov_tail, t_tail, zero_if_negligible
-from cabinwise.operators.ordering import running_totals
+from cabinwise.operators.ordering import SortedSlices
 
 SIGNIFICANCE_LEVEL = 0.05
 
@@ -100,7 +100,7 @@ def ks_tests(tallies: DataFrame, keys: Sequence[str]) -> DataFrame:
         .agg(F.sum("in_ref").alias("in_ref"), F.sum("in_cmp").alias("in_cmp"))
     )
     amounts = {"ref": F.col("in_ref"), "cmp": F.col("in_cmp")}
-    curves = running_totals(steps, keys, ["value"], amounts)
+    curves = SortedSlices.of(steps, keys, ["value"]).running_totals(amounts)
     gap = F.try_divide("running_ref", "total_ref") - F.try_divide("running_cmp", "total_cmp")
     tests = curves.groupBy(*keys).agg(
         F.max("total_ref").alias("n_ref"),

@@ -189,9 +189,9 @@ def saved_model_quality_by_year(spark: SparkSession, data_dir: str) -> DataFrame
         trip_facts(**read_bookings(spark, data_dir))
         .where("usable")
         .withColumns(derived_features())
-        .select(TARGET, "travel_year", *FEATURES, bundles.every_bundle_id(saved).alias("bundle_id"))
+        .select(TARGET, "travel_year", *FEATURES)
     )
-    predictions = bundles.with_own_probabilities(trips, saved).select(
+    predictions = bundles.scored_by_every_bundle(trips, saved).select(
         *keys,
         F.col(TARGET).alias("actual_class"),
         scoring.likeliest_class(bundles.BUNDLE_CLASSES, by="scores").alias("predicted_class"),

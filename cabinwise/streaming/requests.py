@@ -65,11 +65,9 @@ def stream_score_with_reload(
 
     def respond(checked: DataFrame) -> DataFrame:
         saved = read_table(checked.sparkSession, data_dir, "model_bundles")
-        trips = checked.withColumns(
-            {"bundle_id": bundles.bundle_id_at(saved, "received_at"), **derived_features()}
-        )
+        trips = bundles.with_bundle_in_service(checked, saved).withColumns(derived_features())
         too_early = F.col("bundle_id").isNull()
-        scored = bundles.with_own_probabilities(trips, saved).unionByName(
+        scored = bundles.scored_by_own_bundle(trips, saved).unionByName(
             trips.where(too_early), allowMissingColumns=True
         )
         outcome = F.when(F.col("accepted") & too_early, "no_model").otherwise(F.col("outcome"))

@@ -284,11 +284,21 @@ def test_bins_are_evenly_filled_whatever_the_outliers(spark, monkeypatch):
     narrow = np.append(1e12, 5 + 1e-9 * POINTS[1:, 0])
     points = np.column_stack([narrow, LABELS * 0.5, np.zeros(len(LABELS))])
     bins = store(spark, points, LABELS).bins(6)
-    assert bins.edges[1:] == [[0.25, 0.75], []]
+    between_labels = [(label + binning.EDGE_POSITION) * 0.5 for label in (0, 1)]
+    assert bins.edges[1:] == [between_labels, []]
     filled = np.bincount(bins.columns(pa.array(points.tolist()))[0])
     np.testing.assert_allclose(filled, [100] * 6, atol=20)
 
 
+def test_rounding_noise_in_the_scaling_moves_no_price_to_another_bin(spark):
+    def binned(noise):
+        scaled = (np.arange(200)[:, None] / 100 - 0.77 * noise) / (0.31 * noise)
+        every_other_cent = store(spark, scaled[::2], LABELS[:100])
+        return every_other_cent.bins(256).columns(pa.array(scaled.tolist()))
+
+    np.testing.assert_array_equal(binned(1 + 1e-15), binned(1))
+
+
 @every_learner
 def test_a_saved_model_predicts_exactly_as_before(spark, samples, learner, tmp_path):
     model = learner.fit(samples, SMALL[learner][-1])

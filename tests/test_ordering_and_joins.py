@@ -31,7 +31,8 @@ def test_running_totals_equal_a_plain_sum(request, amounts, sliced):
     if sliced:
         request.getfixturevalue("many_partitions")
     rows, table = amounts
-    totals = ordering.running_totals(table, ["key"], ["place"], {"x": F.col("amount")})
+    slices = ordering.SortedSlices.of(table, ["key"], ["place"])
+    totals = slices.running_totals({"x": F.col("amount")})
     assert {r.place: (r.running_x, r.total_x) for r in totals.collect()} == expected_totals(rows)
 
 

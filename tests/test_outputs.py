@@ -73,6 +73,10 @@ def test_csv_files_become_tables_that_the_other_jobs_read(spark, tmp_path, many_
     trips = views.trips_with_users(spark, str(tmp_path)).collect()
     assert sorted((row.price, row.age) for row in trips) == [(no + 0.5, 30) for no in range(50)]
 
+    (tmp_path / "users.csv").write_text("header")
+    with pytest.raises(FileExistsError, match="other exports"):
+        ingestion.load_booking_files(spark, str(tmp_path), str(tmp_path))
+
 
 def test_json_files_become_requests_that_the_other_jobs_read(spark, tmp_path):
     def batch(*trips):

@@ -6,6 +6,7 @@ from functools import partial
 
 import pytest
 
+from cabinwise.learning.bundles import with_bundle_in_service
 from cabinwise.sources.tables import literal_table
 from cabinwise.streaming import requests, sinks
 from tests import bookings
@@ -60,6 +61,22 @@ def test_a_bundle_saved_between_two_batches_serves_the_second(spark, tmp_path, m
     assert sorted(row.bundle_id for row in answers) == [1, 2]
 
 
+@pytest.mark.parametrize("n_bundles", [0, 1, 40])
+def test_a_request_gets_the_highest_bundle_saved_by_then(spark, monkeypatch, n_bundles):
+    monkeypatch.setattr("cabinwise.operators.joins.BROADCAST_ROWS", 10)
+    draw = random.Random(0)
+    days = [bookings.NEW_YEAR + timedelta(days=days) for days in range(0, 900, 15)]
+    saved = [(bundle_id, draw.choice(days[bundle_id + 3 :][:9])) for bundle_id in range(n_bundles)]
+    answered = with_bundle_in_service(
+        literal_table(spark, zip(days), "received_at timestamp_ntz"),
+        literal_table(spark, saved, "bundle_id bigint, saved_at timestamp_ntz"),
+    )
+    assert sorted(answered.collect()) == [
+        (day, max((bundle_id for bundle_id, at in saved if at <= day), default=None))
+        for day in days
+    ]
+
+
 def test_a_keyed_table_keeps_the_newest_row_across_snapshots(spark, tmp_path, monkeypatch):
     monkeypatch.setattr(sinks, "MIN_CHANGES_PER_SNAPSHOT", 2)
     table, expected = sinks.KeyedTable(str(tmp_path), partial(sinks.newest, keys=["key"])), {}
