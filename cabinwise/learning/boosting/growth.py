@@ -9,6 +9,7 @@ takes about as many passes as one model has rounds. A tree's upper splits theref
 that are a few rounds old; its last splits and its leaf values see the current ones.
 """
 
+import logging
 import math
 from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass, replace
@@ -27,6 +28,8 @@ from cabinwise.learning.dataset import Samples, shard_count
 from cabinwise.operators import arrays
 from cabinwise.workspace import RollingTable, ship_library
 
+log = logging.getLogger(__name__)
+
 # The state of a fit is a table of blocks: some binned rows, and their score for each class.
 BLOCKS = "fit_no int, shard int, rows binary, scores binary"
 
@@ -184,6 +187,7 @@ def grow_rounds(samples: Samples, bins: Bins, fits: Sequence[Fit]) -> list[list[
         blocks = state.replace(_starting_blocks(samples, bins, fits, n_shards))
         for pass_no in range(1, n_passes + 1):
             if pass_no % passes_per_write == 0:
+                log.info("Boosting pass %d of %d", pass_no, n_passes)
                 blocks = state.replace(blocks.mapInArrow(work.update_scores, BLOCKS))
                 work = replace(work, unwritten=[[] for _ in fits])
             for fit, growing in zip(fits, work.growing):

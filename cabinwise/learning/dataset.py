@@ -1,5 +1,6 @@
 """From the modelling table to the rows that models are fitted and evaluated on."""
 
+import logging
 from collections.abc import Sequence
 from dataclasses import dataclass, replace
 
@@ -15,6 +16,8 @@ from cabinwise.operators.trips import trip_facts, with_model_inputs
 from cabinwise.sources.tables import read_bookings
 from cabinwise.workspace import checkpoint, scratch_table
 
+log = logging.getLogger(__name__)
+
 # The `fold_no` of rows that every model learns from.
 NO_FOLD = -1
 
@@ -89,6 +92,7 @@ class SplitTrips:
         """Encode and scale the usable rows of a modelling table, then hold a fifth of them out."""
         usable = table.where("usable")
         space = FeatureSpace.fit(usable, features)
+        log.info("Usable trips by class: %s", space.class_sizes)
         marked = sampling.with_held_out(usable, "flight_type", "travel_code", space.class_sizes)
         trips = space.with_features(marked).withColumn("label", space.label())
         return cls(space, checkpoint(trips.select("travel_code", "label", "features", "held_out")))

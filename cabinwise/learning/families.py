@@ -3,17 +3,44 @@
 from collections.abc import Sequence
 from dataclasses import dataclass
 from itertools import product, starmap
+from typing import Protocol, Self
+
+import numpy as np
+from pyspark.sql import DataFrame, SparkSession
 
 from cabinwise.learning.boosting import BoostedTrees, BoostingSettings
+from cabinwise.learning.dataset import Samples
 from cabinwise.learning.forest import Forest, ForestSettings
 from cabinwise.learning.logistic import LogisticModel, LogisticSettings
 
-# A classifier is made by `fit` or `load`, and has `with_probabilities`, `importances` and `save`.
-# `out_of_fold` gives each sample `predictions`, one per setting, made without its own fold.
-Classifier = LogisticModel | Forest | BoostedTrees
 Settings = LogisticSettings | ForestSettings | BoostingSettings
 
 
+class Classifier(Protocol):
+    """What the models of a family must do to be trained, tuned, published and served."""
+
+    @classmethod
+    def fit(cls, samples: Samples, settings: Settings) -> Self:
+        """Learn from all the samples."""
+
+    @classmethod
+    def out_of_fold(cls, samples: Samples, grid: Sequence[Settings]) -> DataFrame:
+        """Each sample's `fold_no`, `label` and `predictions`, one per setting without its fold."""
+
+    def with_probabilities(self, rows: DataFrame) -> DataFrame:
+        """Add each class's `probabilities` to rows that have `features`."""
+
+    def importances(self) -> np.ndarray | None:
+        """What each feature's splits gain, in any unit; None for a model without splits."""
+
+    def save(self, spark: SparkSession, folder: str) -> None:
+        """Add the model's files to a folder."""
+
+    @classmethod
+    def load(cls, spark: SparkSession, folder: str) -> Self:
+        """The saved model, which predicts exactly as it did before."""
+
+
 @dataclass(frozen=True)
 class Family:
     """Models are trained at `production`; tuning searches the `grid` to improve on `baseline`."""

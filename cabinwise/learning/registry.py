@@ -1,13 +1,14 @@
 """The folder of published models.
 
     model_<stamp>/          a model, never changed once it is complete
-    latest/<stamp>.json     written after that; the greatest stamp names the latest model
-    metrics_<stamp>.json    the scores of the run that published it
+    metrics_<stamp>.json    the scores of the run that trained it
+    latest/<stamp>.json     written last; the greatest stamp names the latest model
 
 Publishing only adds files. A run that stops halfway leaves the previous model the latest, and a
 reader is never given part of one.
 """
 
+import logging
 from dataclasses import dataclass
 from datetime import UTC, datetime, timedelta
 
@@ -18,6 +19,8 @@ from cabinwise.learning.models import Model, NoSavedModel
 from cabinwise.sources import files
 from cabinwise.sources.tables import read_table
 
+log = logging.getLogger(__name__)
+
 STAMP_FORMAT = "%Y%m%d_%H%M%S"
 
 
@@ -34,11 +37,22 @@ class Registry:
             moment = max(moment, last + timedelta(seconds=1))
         return moment.strftime(STAMP_FORMAT)
 
-    def publish(self, model: Model) -> str:
-        """Save the model, make it the latest and return its stamp."""
+    def save(self, model: Model) -> str:
+        """Save the model under a new stamp, and return that; nobody is served by it yet."""
         stamp = self._new_stamp()
         model.save(self.spark, f"{self.folder}/model_{stamp}")
-        files.write_json(self.spark, f"{self.folder}/latest/{stamp}.json", {"name": model.name})
+        return stamp
+
+    def promote(self, stamp: str) -> None:
+        """Make a newly saved model the latest."""
+        marker = {"model": f"model_{stamp}"}
+        files.write_json(self.spark, f"{self.folder}/latest/{stamp}.json", marker)
+        log.info("Published model_%s in %s", stamp, self.folder)
+
+    def publish(self, model: Model) -> str:
+        """`save` and `promote` in one."""
+        stamp = self.save(model)
+        self.promote(stamp)
         return stamp
 
     def latest_stamp(self) -> str:

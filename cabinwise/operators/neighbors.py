@@ -60,8 +60,12 @@ def _subdivide(node: np.ndarray, points: np.ndarray, small_enough: float) -> Ite
 def _cut_cells(
     placed: DataFrame, nodes: np.ndarray, crowded: Mapping[int, int], capacity: int
 ) -> np.ndarray:
-    """The tree of cuts after each of the `crowded` cells, given with its size, has been divided."""
-    rows = ((cell, size, *nodes[cell].tolist()[:3]) for cell, size in crowded.items())
+    """The tree of cuts after each of the `crowded` cells, given with its size, has been divided.
+
+    The `capacity` leaves room for no more than MAX_CELLS / 2 crowded cells to be broadcast.
+    """
+    names = nodes[["tree", "path", "depth"]]
+    rows = ((cell, size, *names[cell].tolist()) for cell, size in crowded.items())
     schema = "cell bigint, size bigint, tree int, path bigint, depth tinyint"
 
     def cut_cell(sample: pa.Table) -> pa.Table:

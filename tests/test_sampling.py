@@ -93,11 +93,13 @@ def test_a_lone_trip_is_its_own_neighbour(spark):
     assert pairs == {(9, 9), (10, 11), (11, 10)}
 
 
-def test_synthetic_trips_lie_between_near_training_trips(spark, sample_dir):
-    trips = run_sql(sample_dir, FEATURE_MATRIX)
+@pytest.mark.parametrize("tables", ["sample_dir", "awkward_dir"])
+def test_synthetic_trips_lie_between_near_training_trips(request, spark, tables):
+    folder = request.getfixturevalue(tables)
+    trips = run_sql(folder, FEATURE_MATRIX)
     matrix = {trip["travel_code"]: list(trip.values())[3:] for trip in trips}
-    rows = preparation.smote_balance(spark, sample_dir).collect()
-    for expected in run_sql(sample_dir, CLASS_IMBALANCE):
+    rows = preparation.smote_balance(spark, folder).collect()
+    for expected in run_sql(folder, CLASS_IMBALANCE):
         own = [row for row in rows if row.flight_type == expected["flight_type"]]
         training = {row.base_code: np.array(row[5:]) for row in own if not row.synthetic}
         synthetic = [row for row in own if row.synthetic]
@@ -110,7 +112,11 @@ def test_synthetic_trips_lie_between_near_training_trips(spark, sample_dir):
             assert row.base_code != row.neighbor_code and 0 <= row.gap < 1
             assert np.linalg.norm(neighbor - base) <= fifth + 1e-6
             np.testing.assert_allclose(row[5:], base + row.gap * (neighbor - base), atol=1e-12)
-    assert np.mean([row.gap for row in rows if row.synthetic]) == pytest.approx(0.5, abs=0.07)
+
+
+def test_gaps_are_spread_evenly(spark, sample_dir):
+    synthetic = preparation.smote_balance(spark, sample_dir).where("synthetic").collect()
+    assert np.mean([row.gap for row in synthetic]) == pytest.approx(0.5, abs=0.07)
 
 
 def test_nothing_is_oversampled_without_trips(spark, empty_dir):

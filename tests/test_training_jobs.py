@@ -15,10 +15,12 @@ from cabinwise.learning.logistic import LogisticSettings
 from cabinwise.learning.models import Model
 from cabinwise.learning.registry import Registry
 from cabinwise.plans import explanation, history, serving, training, tuning
+from cabinwise.plans.preparation_sql import CLASS_IMBALANCE
 from cabinwise.plans.serving_sql import ANSWER_TRIP_REQUESTS
 from cabinwise.sources.tables import table_path
 from tests import bookings
 from tests.comparing import run_sql
+from tests.conftest import configured
 
 SIZES = {"economic": 150, "premium": 63, "firstClass": 87}
 N_TRAIN, N_TEST = 360, 60
@@ -71,6 +73,24 @@ def test_a_trained_model_predicts_held_out_trips(spark, data_dir, tmp_path, job)
     assert len(written(spark, tmp_path, "class_report")) == 5
 
 
+@pytest.mark.parametrize(
+    "job", [training.train_and_publish_best_model, tuning.model_selection_study]
+)
+def test_awkward_rows_give_the_same_models_whatever_their_layout(spark, awkward_dir, tmp_path, job):
+    for name, rows in bookings.awkward().items():
+        for part in range(3):
+            bookings.add_rows(tmp_path, name, rows[::-1][part::3])
+    expected = job(spark, awkward_dir).collect()
+    uncoalesced = {
+        "spark.sql.shuffle.partitions": "3",
+        "spark.sql.adaptive.coalescePartitions.enabled": "false",
+    }
+    with configured(spark, uncoalesced):
+        assert job(spark, str(tmp_path)).collect() == expected
+    n_test = sum(row["n_test"] for row in run_sql(awkward_dir, CLASS_IMBALANCE))
+    assert {row.n_test for row in expected} == {n_test}
+
+
 def test_the_model_without_price_ignores_prices(spark, data_dir, tmp_path):
     tables = bookings.learnable(SIZES)
     dearer = [(*leg[:6], leg[6] * (1 + leg[0] % 2), *leg[7:]) for leg in tables["flights"]]
