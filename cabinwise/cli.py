@@ -50,6 +50,17 @@ JOB_MODULES = (
     requests,
 )
 
+OPTION_HELP = {
+    "out_dir": "the folder to write to; by default a new one in spark.checkpoint.dir",
+    "models_dir": "the folder of published models and their run records",
+    "every": 'keep running, and look for new files this often, such as "1 minute"',
+    "ref_year": "the year to compare against; by default the first",
+    "cmp_year": "the year to check for drift; by default the last",
+    "count": "how many rows to list",
+    "bins": "how many bins a histogram has",
+    "welch": "do not assume that both groups have the same variance",
+}
+
 
 def jobs() -> dict[str, Callable[..., DataFrame]]:
     """Every public function of the job modules, by name."""
@@ -64,11 +75,14 @@ def jobs() -> dict[str, Callable[..., DataFrame]]:
 def _add_option(command: argparse.ArgumentParser, parameter: inspect.Parameter) -> None:
     flag = "--" + parameter.name.replace("_", "-")
     kind = next(iter(get_args(parameter.annotation)), parameter.annotation)
-    if kind is bool:
-        command.add_argument(flag, action=argparse.BooleanOptionalAction, default=parameter.default)
-    else:
-        required = parameter.default is parameter.empty
-        command.add_argument(flag, type=kind, default=parameter.default, required=required)
+    reading = {"action": argparse.BooleanOptionalAction} if kind is bool else {"type": kind}
+    command.add_argument(
+        flag,
+        default=parameter.default,
+        required=parameter.default is parameter.empty,
+        help=OPTION_HELP[parameter.name],
+        **reading,
+    )
 
 
 def build_parser() -> argparse.ArgumentParser:
