@@ -14,10 +14,10 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cabinwise.functions.probability import argmax, softmax
-from cabinwise.learning.dataset import Samples
+from cabinwise.learning.dataset import Samples, shard_count
 from cabinwise.operators.sampling import N_FOLDS
 from cabinwise.sources import files
-from cabinwise.workspace import checkpoint, concurrently
+from cabinwise.workspace import CONCURRENT_ACTIONS, checkpoint, concurrently
 
 # Along an axis with less than this share of the variance, the features differ only by rounding.
 FLAT_AXIS = 1e-12
@@ -88,6 +88,8 @@ class LogisticModel:
         if samples.n_classes == 1:
             return samples.rows.withColumn("predictions", F.lit([0] * len(grid)))
         rotated, axes = _on_principal_axes(samples)
+        cores_per_fit = rotated.sparkSession.sparkContext.defaultParallelism // CONCURRENT_ACTIONS
+        rotated = rotated.coalesce(shard_count(samples.size, cores_per_fit))
 
         def fit_without(settings: LogisticSettings, fold: int) -> LogisticModel:
             others = rotated.where(F.col("fold_no") != fold)

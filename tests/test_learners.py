@@ -23,6 +23,7 @@ from cabinwise.learning.forest.gini import GiniSplitter
 from cabinwise.learning.importance import with_shuffled_features
 from cabinwise.learning.logistic import LogisticModel, LogisticSettings
 from cabinwise.operators import arrays, trees
+from cabinwise.sources.tables import literal_table
 
 SMALL = {
     LogisticModel: [LogisticSettings(0.01), LogisticSettings(10.0)],
@@ -334,6 +335,13 @@ def test_the_smallest_training_sets_give_proper_probabilities(spark, learner, la
     assert len(learner.out_of_fold(tiny.in_folds(), [settings]).collect()) == len(labels)
 
 
+def test_shuffled_copies_are_spread_over_all_tasks(spark):
+    trips = [(no, [0.5]) for no in range(400)]
+    rows = literal_table(spark, trips, "travel_code bigint, features array<double>")
+    tasks = with_shuffled_features(rows, 400, 1).groupBy(F.spark_partition_id()).count().collect()
+    assert max(task["count"] for task in tasks) < 4000 / 5
+
+
 def test_a_shuffle_permutes_one_feature_and_leaves_the_others(spark, many_partitions):
     code = F.col("id").alias("travel_code")
     rows = spark.range(60).select(code, F.array(code * 1.0, code + 100.0).alias("features"))
