@@ -90,7 +90,10 @@ def class_report(counts: DataFrame, keys: Sequence[str]) -> DataFrame:
 
 
 def confusion_grid(counts: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """The counts as a full square over each group's classes, with 0 in the empty cells."""
+    """The counts as a full square over each group's classes, with 0 in the empty cells.
+
+    Only a group's class names are gathered: they are one side of the square that is asked for.
+    """
     involved = F.explode(F.array("actual_class", "predicted_class"))
     square = (
         counts.select(*keys, involved.alias("class_name"))

@@ -47,7 +47,7 @@ def _subdivide(node: np.ndarray, points: np.ndarray, small_enough: float) -> Ite
     feature = (points - points[0]).var(axis=0).argmax()
     values = np.sort(points[:, feature])
     steps = np.flatnonzero(np.diff(values))
-    if len(points) > small_enough and len(steps):
+    if len(points) > small_enough and len(steps) and node["depth"][0] < trees.MAX_DEPTH:
         step = steps[np.abs(steps + 1 - len(values) / 2).argmin()]
         cut = values[step : step + 2].mean()
         node["feature"], node["cut"] = feature, cut
@@ -175,8 +175,8 @@ class NeighborIndex:
             nodes = _cut_cells(placed, nodes, crowded, capacity)
             cuts = context.broadcast(trees.Router.of(nodes))
             placed = checkpoint(_with_cell(distinct, cuts))
-            cell_sizes = placed.groupBy("cell").count()
-            crowded = dict(cell_sizes.where(F.col("count") > capacity).collect())
+            full = placed.groupBy("cell").count().where(F.col("count") > capacity).collect()
+            crowded = {cell: size for cell, size in full if nodes["depth"][cell] < trees.MAX_DEPTH}
         residents = placed.select("cell", F.col("id").alias("resident"), F.col("point").alias("at"))
         return cls(cuts, residents, count)
 

@@ -12,6 +12,9 @@ import numpy as np
 
 LEAF = -1
 
+# The path of a deeper node would not fit 64 bits.
+MAX_DEPTH = 62
+
 # In a deep tree, the points that have arrived are set aside after every so many levels.
 LEVELS_PER_SWEEP = 7
 
