@@ -104,10 +104,10 @@ def checkpoint(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
-def scratch_table(rows: DataFrame) -> DataFrame:
+def scratch_table(rows: DataFrame, compression: str | None = None) -> DataFrame:
     """Compute wide `rows` once, as Parquet, so that each later pass reads only its own columns."""
     folder = scratch_folder(rows.sparkSession, "table")
-    rows.write.parquet(folder, mode="append")
+    rows.write.parquet(folder, mode="append", compression=compression)
     return rows.sparkSession.read.schema(rows.schema).parquet(folder)
 
 
