@@ -4,6 +4,7 @@ import os
 
 # The sources take these weights in turn, in the order of their names.
 SOURCE_WEIGHTS = (5, 2, 1)
+MIN_QUALITY = 0.3
 VOCABULARY = "byte_bpe_50k.json"
 
 

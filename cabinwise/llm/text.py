@@ -9,7 +9,7 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
@@ -32,6 +32,11 @@ def word_count(text: Column | str) -> Column:
     return F.regexp_count(F.coalesce(text, F.lit("")), F.lit(WORD)).cast("long")
 
 
+def row_identity() -> tuple[Column, Column]:
+    """`doc_id` and `text_hash`, which tell documents apart even if ids are null or repeated."""
+    return F.col("doc_id").cast("long").alias("doc_id"), F.xxhash64("text").alias("text_hash")
+
+
 def slices(batches: Iterable[pa.RecordBatch], size: int = SLICE_BYTES) -> Iterator[pa.RecordBatch]:
     """The batches cut between rows into pieces of about `size` bytes of `text`; none is empty."""
     for batch in batches:
@@ -48,6 +53,22 @@ def map_texts(
     return rows.mapInArrow(lambda batches: map(work, slices(batches)), schema)
 
 
+def text_function(
+    spark: SparkSession, work: Callable[[pa.Array], pa.Array], result_type: str
+) -> Callable[[Column | str], Column]:
+    """A column function that applies `work` to bounded slices of texts.
+
+    It is declared non-deterministic only so that Spark never evaluates it twice for one row.
+    """
+    ship_library(spark)
+
+    def apply(texts: pa.Array) -> pa.Array:
+        pieces = slices([pa.record_batch({"text": texts})])
+        return pa.concat_arrays([work(piece["text"]) for piece in pieces])
+
+    return F.arrow_udf(apply, result_type).asNondeterministic()
+
+
 def runs(*columns: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Where each run of rows that are equal in all `columns` starts, and where it has ended."""
     edge = np.ones(len(columns[0]) + 1, bool)
