@@ -1,17 +1,22 @@
 """A text is the mean of its features' vectors, and a softmax layer classifies that mean.
 
-The design follows Joulin et al., "Bag of Tricks for Efficient Text Classification" (2017).
+The design follows Joulin et al., "Bag of Tricks for Efficient Text Classification" (2017). Each
+sort of feature weighs the same in the mean, so that the many n-grams do not drown the words.
 """
 
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+from numpy.linalg import norm
 
 from cabinwise.llm.quality.features import hashed_features
 from cabinwise.llm.text import sums_between
 
-# A text's distinct buckets, and the share of its features that falls into each.
+# Longer gradients are cut to this length, so that contradicting labels cannot blow the weights up.
+MAX_GRADIENT = 1.0
+
+# A text's distinct buckets, and the share that each has in its mean.
 Bag = tuple[np.ndarray, np.ndarray]
 
 
@@ -29,7 +34,7 @@ class Settings:
     epochs: int = 4
     workers: int = 4
     min_steps: int = 2000
-    learning_rate: float = 1.0
+    learning_rate: float = 3.0
     max_fit_rows: int = 20_000
     max_fit_bytes: int = 64 << 20
     seed: int = 42
@@ -59,9 +64,11 @@ class QualityModel:
     def bags(self, texts: pa.Array) -> list[Bag]:
         features, bags = self._features(texts), []
         for row in range(len(texts)):
-            own = np.concatenate([found[ends[row] : ends[row + 1]] for found, ends in features])
-            buckets, counts = np.unique(own, return_counts=True)
-            bags.append((buckets, (counts / len(own)).astype(np.float32)))
+            own = [found[ends[row] : ends[row + 1]] for found, ends in features]
+            counts = np.array(list(map(len, own)))
+            shares = np.repeat(1 / (len(own) * np.maximum(counts, 1)), counts)
+            buckets, places = np.unique(np.concatenate(own), return_inverse=True)
+            bags.append((buckets, np.bincount(places, shares).astype(np.float32)))
         return bags
 
     def descend(self, bag: Bag, label: float, rate: float) -> None:
@@ -69,7 +76,9 @@ class QualityModel:
         buckets, shares = bag
         classes, vectors = self.weights[-2:], self.weights.take(buckets, axis=0)
         mean = shares @ vectors
-        error = rate * (np.array([1 - label, label], np.float32) - _softmax(classes @ mean))
+        error = np.array([1 - label, label], np.float32) - _softmax(classes @ mean)
+        gradient = np.hypot(norm(shares) * norm(error @ classes), norm(error) * norm(mean))
+        error *= rate / max(gradient / MAX_GRADIENT, 1)
         self.weights[buckets] = vectors + np.outer(shares, error @ classes)
         classes += np.outer(error, mean)
 
@@ -77,7 +86,9 @@ class QualityModel:
         """The probability of class 1 for each text."""
         # The softmax of two classes needs only the difference of their scores, which is linear.
         margins = self.weights[:-2] @ (self.weights[-1] - self.weights[-2])
-        features = self._features(texts)
-        totals = sum(sums_between(margins.take(found), ends) for found, ends in features)
-        means = totals / np.maximum(sum(np.diff(ends) for _, ends in features), 1)
+        by_sort = [
+            sums_between(margins.take(found), ends) / np.maximum(np.diff(ends), 1)
+            for found, ends in self._features(texts)
+        ]
+        means = np.mean(by_sort, axis=0)
         return pa.array(_softmax(np.column_stack([np.zeros_like(means), means]))[:, 1])
