@@ -2,17 +2,19 @@
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from itertools import groupby, pairwise
+from operator import attrgetter
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cabinwise.operators import arrays
-from cabinwise.operators.sampling import random_key
+from cabinwise.operators.quantiles import frequency_table
 
-# The edges are quantiles of about this many rows, as in Spark ML. Trees learn from all rows.
-EDGE_ROWS = 50_000
+# A bin's number takes one byte.
+MOST_BINS = 256
 
 # An edge lies this far from one value to the next. Exactly halfway there is often another value,
 # such as a price in cents, whose bin rounding noise would then decide.
@@ -21,34 +23,35 @@ EDGE_POSITION = 0.499999
 
 @dataclass(frozen=True)
 class Bins:
-    """Each feature's boundaries between at most 256 bins."""
+    """Each feature's boundaries between its bins."""
 
     edges: Sequence[Sequence[float]]
 
     @classmethod
     def fit(cls, rows: DataFrame, n_rows: int, max_bins: int) -> "Bins":
-        """Bins for rows that have a `row_id` and `features`; few values get a bin each.
+        """Bins from the exact quantiles of all the rows' `features`; few values get a bin each.
 
-        The rows are chosen by hash. Unlike a quantile sketch, that doesn't depend on the order in
-        which tasks finish, so every run gets the same bins.
+        No value weighs more than a full bin, so that a very common one leaves the other bins to
+        the rest. Only each bin's lowest and highest value are collected.
         """
-        chosen = rows.where(F.pmod(random_key("bins", "row_id"), F.lit(n_rows)) < EDGE_ROWS)
-        feature = Window.partitionBy("feature")
-        rising = feature.orderBy("value")
-        quantile = (F.sum("count").over(rising) - F.col("count") / 2) / F.sum("count").over(feature)
-        has_few_values = F.count("*").over(feature) <= max_bins
-        ends_bin = has_few_values | (F.col("bin_no") < F.lead("bin_no").over(rising))
-        gap = F.lead("value").over(rising) - F.col("value")
-        edges = (
-            chosen.select(F.posexplode("features").alias("feature", "value"))
-            .groupBy("feature", "value")
-            .count()
-            .withColumn("bin_no", F.floor(quantile * max_bins))
-            .withColumn("edge", F.when(ends_bin, F.col("value") + EDGE_POSITION * gap))
-            .groupBy("feature")
-            .agg(F.sort_array(F.collect_list("edge")).alias("edges"))
+        if not 2 <= max_bins <= MOST_BINS:
+            raise ValueError(f"max_bins must be between 2 and {MOST_BINS}.")
+        values = rows.select(F.posexplode("features").alias("feature", "value"))
+        weight = F.least("n", F.lit(n_rows // max_bins + 1))
+        quantile = (F.col("running_weight") - weight / 2) / F.col("total_weight")
+        own_bin = F.when(F.col("total_values") <= max_bins, F.col("running_values"))
+        ranges = (
+            frequency_table(values, ["feature"])
+            .running_totals({"weight": weight, "values": F.lit(1)})
+            .groupBy("feature", own_bin.otherwise(F.floor(quantile * max_bins)))
+            .agg(F.min("value").alias("low"), F.max("value").alias("high"))
+        )
+        return cls(
+            [
+                [one.high + EDGE_POSITION * (other.low - one.high) for one, other in pairwise(bins)]
+                for _, bins in groupby(sorted(ranges.collect()), attrgetter("feature"))
+            ]
         )
-        return cls([row.edges for row in sorted(edges.collect())])
 
     def columns(self, features: pa.Array | pa.ChunkedArray) -> np.ndarray:
         """The bin numbers of a column of feature arrays, with a line per feature."""

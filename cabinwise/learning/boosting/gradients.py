@@ -1,12 +1,10 @@
-"""Gradient histograms: what a task sums up for the growing trees, and the splits that follow.
+"""Gradient histograms: what a task sums up for a round's trees, and the splits that follow.
 
-A histogram has a line per reachable leaf, ordered by class, round and leaf. A line holds the bins
-of all features side by side, those of feature f from `bounds[f]` on, and for each bin the summed
-curvature and slope of the log loss.
+A histogram has a line per reachable leaf, ordered by class and leaf. A line holds the bins of all
+features side by side, those of feature f from `bounds[f]` on. A bin holds the summed curvature and
+slope of the log loss as the two parts of a complex number, so that one addition sums both.
 """
 
-from collections.abc import Iterator, Sequence
-
 import numpy as np
 
 from cabinwise.learning.boosting.rounds import NO_CUT, SPLIT, Round, class_probabilities
@@ -16,105 +14,67 @@ LEAF_PENALTY = 1.0
 MIN_LEAF_CURVATURE = 1.0
 MIN_GAIN = 1e-6
 
-# Gradients are counted in whole units, so their sums are exact and the same in any order. Over
-# the rows of one histogram, a sum must fit 32 bits.
-GRADIENT_UNITS = 2**14
-MAX_ROWS = 2**31 // GRADIENT_UNITS - 1
-
-# Trees whose depths add up to no more than this are summed in one sweep over the rows.
-LEVELS_PER_SWEEP = 11
+# Gradients are multiples of 2^-32, so that any sum below 2^21 is exact and the same in any order.
+GRADIENT_UNITS = 2**32
 
 
 def _gradients(labels: np.ndarray, scores: np.ndarray) -> np.ndarray:
-    """Curvature and slope as the halves of one integer, so that one addition sums both."""
-    chance = class_probabilities(scores)
+    chance = class_probabilities(scores.astype(float))
     is_own_class = np.arange(len(scores), dtype=labels.dtype)[:, None] == labels
-    halves = np.empty((*scores.shape, 2), "<i4")
-    halves[..., 0] = np.rint(2 * chance * (1 - chance) * GRADIENT_UNITS)
-    halves[..., 1] = np.rint((chance - is_own_class) * GRADIENT_UNITS)
-    return halves.view("<i8")[..., 0]
-
-
-def _sweeps(growing: Sequence[Round]) -> Iterator[list[Round]]:
-    sweep = []
-    for trees in growing:
-        if sum(each.depth for each in sweep) + trees.depth > LEVELS_PER_SWEEP:
-            yield sweep
-            sweep = []
-        sweep.append(trees)
-    yield sweep
-
-
-def _overlay(
-    sweep: Sequence[Round], label: int, columns: np.ndarray
-) -> tuple[np.ndarray, np.ndarray]:
-    """Lay a class's trees over each other: each row's region, and the regions of each leaf.
-
-    Successive trees are much alike, so only a few of the possible regions hold any row.
-    """
-    shape = [2**trees.depth for trees in sweep]
-    region = np.zeros(columns.shape[1], np.int16)
-    for trees, n_leaves in zip(sweep, shape):
-        region = region * n_leaves + trees.leaves(label, columns)
-    occupied = np.bincount(region) > 0
-    leaves_of_regions = np.unravel_index(np.flatnonzero(occupied), shape)
-    membership = [
-        np.flatnonzero(trees.reachable()[label])[:, None] == leaves
-        for trees, leaves in zip(sweep, leaves_of_regions)
-    ]
-    return (np.cumsum(occupied) - 1).take(region), np.vstack(membership).astype(float)
-
-
-def histogram(
-    growing: Sequence[Round], rows: np.ndarray, scores: np.ndarray, bounds: np.ndarray
-) -> np.ndarray:
-    """The histogram of `rows`, which are a line of bins per feature and a last line of labels."""
-    columns, labels, width = rows[:-1], rows[-1], bounds[-1]
-    lines = []
+    parts = np.stack([2 * chance * (1 - chance), chance - is_own_class], axis=-1)
+    return (np.rint(parts * GRADIENT_UNITS) / GRADIENT_UNITS).view(complex)[..., 0]
+
+
+def empty_histogram(growing: Round, bounds: np.ndarray) -> np.ndarray:
+    return np.zeros((growing.reachable().sum(), bounds[-1]), complex)
+
+
+def add_to_histogram(
+    sums: np.ndarray, growing: Round, rows: np.ndarray, scores: np.ndarray, bounds: np.ndarray
+) -> None:
+    """Add `rows`, which are a line of bins per feature and a last line of labels."""
+    columns, labels, reachable = rows[:-1], rows[-1], growing.reachable()
+    line_starts = (np.cumsum(reachable) - 1).reshape(reachable.shape) * bounds[-1]
     for label, gradients in enumerate(_gradients(labels, scores)):
-        for sweep in _sweeps(growing):
-            region, membership = _overlay(sweep, label, columns)
-            sums, starts = np.zeros(membership.shape[1] * width, gradients.dtype), region * width
-            for first_bin, column in zip(bounds, columns):
-                np.add.at(sums[first_bin:], starts + column, gradients)
-            lines.append(membership @ sums.view("<i4").reshape(-1, 2 * width).astype(float))
-    return np.vstack(lines).reshape(-1, width, 2)
+        starts = line_starts[label].take(growing.leaves(label, columns))
+        for first_bin, column in zip(bounds, columns):
+            np.add.at(sums.ravel()[first_bin:], starts + column, gradients)
 
 
 def best_splits(sums: np.ndarray, bounds: np.ndarray, learning_rate: float) -> np.ndarray:
     """For each line, the cut that lowers the loss most, with a Newton step for either side."""
 
-    def worth(curvature: np.ndarray, slope: np.ndarray) -> np.ndarray:
-        return slope * slope / (curvature + LEAF_PENALTY)
+    def worth(total: np.ndarray) -> np.ndarray:
+        return total.imag**2 / (total.real + LEAF_PENALTY)
 
-    def step(curvature: np.ndarray, slope: np.ndarray) -> np.ndarray:
-        return -learning_rate * slope / (curvature + LEAF_PENALTY)
+    def step(total: np.ndarray) -> np.ndarray:
+        return -learning_rate * total.imag / (total.real + LEAF_PENALTY)
 
-    left = np.divide(sums.transpose(2, 0, 1), GRADIENT_UNITS, order="C")
-    whole = left[..., : bounds[1]].sum(axis=2)
+    running, whole = sums.copy(), sums[:, : bounds[1]].sum(axis=1)
     # Each feature's bins add up to the whole, so this restarts the running sum at every feature.
-    left[..., bounds[1:-1]] -= whole[..., None]
-    np.cumsum(left, axis=2, out=left)
-    right = whole[..., None] - left
-    both = (worth(*left) + worth(*right)) * (np.minimum(left[0], right[0]) >= MIN_LEAF_CURVATURE)
-
-    line, best = np.arange(len(sums)), both.argmax(axis=1)
-    gain = both[line, best] - worth(*whole)
-    forks = gain > MIN_GAIN
+    running[:, bounds[1:-1]] -= whole[:, None]
+    best, gain = np.empty(len(sums), np.intp), np.empty(len(sums))
+    for line, left in enumerate(np.cumsum(running, axis=1, out=running)):
+        right = whole[line] - left
+        allowed = np.minimum(left.real, right.real) >= MIN_LEAF_CURVATURE
+        both = (worth(left) + worth(right)) * allowed
+        best[line] = both.argmax()
+        gain[line] = both[best[line]] - worth(whole[line])
+
+    left, forks = running[np.arange(len(sums)), best], gain > MIN_GAIN
     splits = np.empty(len(sums), SPLIT)
     splits["feature"] = np.searchsorted(bounds, best, side="right") - 1
     splits["cut"] = np.where(forks, best - bounds[splits["feature"]], NO_CUT)
     splits["gain"] = np.where(forks, gain, 0)
-    splits["left"] = np.where(forks, step(*left[:, line, best]), step(*whole))
-    splits["right"] = np.where(forks, step(*right[:, line, best]), 0)
+    splits["left"] = step(np.where(forks, left, whole))
+    splits["right"] = np.where(forks, step(whole - left), 0)
     return splits
 
 
-def deepen(growing: Sequence[Round], splits: np.ndarray) -> list[Round]:
-    """Add a level to every growing tree, given the split for each line of their histogram."""
-    reachable = [trees.reachable() for trees in growing]
-    ends = np.cumsum([leaves.shape[1] for leaves in reachable])
-    level = np.zeros((len(reachable[0]), ends[-1]), SPLIT)
+def deepen(growing: Round, splits: np.ndarray) -> Round:
+    """Add a level to a round's trees, given the split for each line of their histogram."""
+    reachable = growing.reachable()
+    level = np.zeros(reachable.shape, SPLIT)
     level["cut"] = NO_CUT
-    level[np.hstack(reachable)] = splits
-    return list(map(Round.deepened, growing, np.hsplit(level, ends[:-1])))
+    level[reachable] = splits
+    return growing.deepened(level)

@@ -1,19 +1,19 @@
-"""Growing boosted trees on Spark, for many settings and folds in the same passes.
+"""Growing boosted trees on Spark, round by round, for many settings and folds in the same passes.
 
-In a pass, tasks sum their rows' gradients into histograms, Spark adds those up per fit, and each
-growing tree gains a level. Rows never move: only histograms do, and the settings bound their size.
+In a pass, tasks sum their rows' gradients into histograms, these are added up per fit, and the
+trees of each fit's current round gain a level. A round is finished before the next one starts. Only
+histograms move in a pass, and the settings bound their size.
 
-Spark ML boosts two classes only, at one job per level, round, class, fold and setting. Here every
-pass starts a round and finishes one, with `max_depth` rounds under way, so a whole grid search
-takes about as many passes as one model has rounds. A tree's upper splits therefore see gradients
-that are a few rounds old; its last splits and its leaf values see the current ones.
+Spark ML boosts two classes only, at one job per level, round, class, fold and setting. Here a whole
+grid search takes as many passes as its deepest model has levels in all its rounds.
 """
 
 import logging
 import math
-from collections.abc import Iterable, Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass, replace
-from itertools import groupby
+from functools import partial
+from itertools import batched, groupby
 from operator import itemgetter
 
 import numpy as np
@@ -21,40 +21,41 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cabinwise.learning.binning import Bins
+from cabinwise.learning.binning import MOST_BINS, Bins
 from cabinwise.learning.boosting import gradients
 from cabinwise.learning.boosting.rounds import DEEPEST, Round, add_scores
 from cabinwise.learning.dataset import Samples, shard_count
 from cabinwise.operators import arrays
-from cabinwise.workspace import RollingTable, ship_library
+from cabinwise.workspace import RollingTable, checkpoint, ship_library
 
 log = logging.getLogger(__name__)
 
-# The state of a fit is a table of blocks: some binned rows, and their score for each class.
-BLOCKS = "fit_no int, shard int, rows binary, scores binary"
+# The binned rows are stored once, in blocks, with a line of labels and a last line of folds. The
+# fits are dealt to teams, and each team has its own fits' scores for every block.
+ROWS = "shard int, block int, rows binary"
+SCORES = "shard int, block int, team int, scores binary"
+BLOCK_ROWS = 1 << 15
 
 HISTOGRAMS = "fit_no int, shard int, sums binary"
+SPLITS = "fit_no int, splits binary"
 
 # The scores are written back after so many passes; until then a pass adds the new rounds itself.
-# Where a core has few rows, that costs less than starting a write, so writes are rarer there.
-PASSES_PER_WRITE = 7
-PASSES_PER_WRITE_OF_FEW_ROWS = 30
-FEW_ROWS_PER_CORE = 100_000
+PASSES_PER_WRITE = 40
 
-# No task adds up more histograms than this.
+# No process adds up more histograms of a fit than this.
 MERGE_FAN_IN = 32
 
-# Histograms of no more than this size in all are added up without a shuffle.
-GATHERED_BYTES = 32 << 20
-
 Batches = Iterator[pa.RecordBatch]
 
 
 @dataclass(frozen=True)
 class BoostingSettings:
+    """Each round adds a tree per class, which cuts a feature between at most `max_bins` bins."""
+
     learning_rate: float = 0.1
     max_depth: int = 5
     n_rounds: int = 200
+    max_bins: int = MOST_BINS
 
     def __post_init__(self) -> None:
         if not 1 <= self.max_depth <= DEEPEST:
@@ -73,130 +74,138 @@ class Fit:
 class Pass:
     """What the tasks of a pass are told.
 
-    Each fit has its `growing` rounds, youngest first, and the finished ones that are still
-    `unwritten`, which means missing from the stored scores.
+    Each unfinished fit has a `growing` round. A fit's `unwritten` rounds are finished, but still
+    missing from the stored scores.
     """
 
     fits: Sequence[Fit]
+    n_teams: int
     bounds: np.ndarray
-    growing: list[list[Round]]
+    growing: dict[int, Round]
     unwritten: list[list[Round]]
 
-    def bytes_per_shard(self) -> int:
-        n_leaves = sum(trees.reachable().sum() for rounds in self.growing for trees in rounds)
-        return int(n_leaves * self.bounds[-1] * 2 * np.dtype(np.int64).itemsize)
-
-    def _scored(self, block: dict) -> tuple[np.ndarray, np.ndarray]:
-        rows, stored = arrays.unpack(block["rows"]), arrays.unpack(block["scores"])
-        return rows, add_scores(stored, self.unwritten[block["fit_no"]], rows)
+    def members(self, team: int) -> range:
+        return range(team, len(self.fits), self.n_teams)
+
+    def add_level(self, finished: list[Round], fit_no: int, splits: bytes) -> None:
+        """Deepen a fit's growing round; at its full depth it joins the `finished` ones."""
+        settings = self.fits[fit_no].settings
+        trees = gradients.deepen(self.growing.pop(fit_no), arrays.unpack(splits))
+        if trees.depth == settings.max_depth:
+            finished.append(trees)
+            self.unwritten[fit_no].append(trees)
+            trees = Round.unsplit(len(trees.value))
+        if len(finished) < settings.n_rounds:
+            self.growing[fit_no] = trees
+
+    def zero_scores(self, n_classes: int, batches: Batches) -> Batches:
+        for block in arrays.each_row(batches):
+            n_rows = arrays.unpack(block.pop("rows")).shape[1]
+            for team in range(self.n_teams):
+                scores = np.zeros((len(self.members(team)), n_classes, n_rows), np.float32)
+                yield arrays.one_row(**block, team=team, scores=arrays.pack(scores))
 
     def update_scores(self, batches: Batches) -> Batches:
         for block in arrays.each_row(batches):
-            _, scores = self._scored(block)
-            yield arrays.one_row(**block | {"scores": arrays.pack(scores)})
+            rows, scores = (arrays.unpack(block.pop(name)) for name in ("rows", "scores"))
+            for place, fit_no in enumerate(self.members(block["team"])):
+                scores[place] = add_scores(scores[place], self.unwritten[fit_no], rows)
+            yield arrays.one_row(**block, scores=arrays.pack(scores))
+
+    def _add_block(self, block: dict, sums: dict[int, np.ndarray]) -> None:
+        rows, stored = arrays.unpack(block["rows"]), arrays.unpack(block["scores"])
+        for fit_no, own_sums in sums.items():
+            learned = np.flatnonzero(rows[-1] != self.fits[fit_no].without_fold)
+            own, before = rows[:-1].take(learned, 1), stored[fit_no // self.n_teams].take(learned, 1)
+            scores = add_scores(before, self.unwritten[fit_no], own)
+            gradients.add_to_histogram(own_sums, self.growing[fit_no], own, scores, self.bounds)
 
     def sum_gradients(self, batches: Batches) -> Batches:
-        shards = groupby(arrays.each_row(batches), itemgetter("fit_no", "shard"))
-        for (fit_no, shard), blocks in shards:
-            if growing := self.growing[fit_no]:
-                scored = map(self._scored, blocks)
-                sums = sum(gradients.histogram(growing, *each, self.bounds) for each in scored)
-                yield arrays.one_row(fit_no=fit_no, shard=shard, sums=_pack_sums(sums))
+        for (team, shard), blocks in groupby(arrays.each_row(batches), itemgetter("team", "shard")):
+            active = [fit_no for fit_no in self.members(team) if fit_no in self.growing]
+            sums = {no: gradients.empty_histogram(self.growing[no], self.bounds) for no in active}
+            for block in blocks:
+                self._add_block(block, sums)
+            for fit_no in active:
+                yield arrays.one_row(fit_no=fit_no, shard=shard, sums=arrays.pack(sums.pop(fit_no)))
 
-    def choose_splits(self, histograms: pa.Table) -> pa.Table:
-        fit_no = histograms["fit_no"][0].as_py()
-        learning_rate = self.fits[fit_no].settings.learning_rate
-        splits = gradients.best_splits(_total(histograms), self.bounds, learning_rate)
-        return pa.table(arrays.one_row(fit_no=fit_no, splits=arrays.pack(splits)))
 
+def _totals(batches: Batches) -> Iterator[tuple[int, int, np.ndarray]]:
+    """Each fit with a group of its shards, and the sum of their histograms, which come in a row."""
+    rows = arrays.each_row(batches)
+    for key, group in groupby(rows, lambda row: (row["fit_no"], row["shard"] // MERGE_FAN_IN)):
+        yield *key, sum(arrays.unpack(row["sums"]) for row in group)
 
-def _pack_sums(sums: np.ndarray) -> bytes:
-    is_narrow = max(sums.max(), -sums.min()) <= np.iinfo(np.int32).max
-    return arrays.pack(sums.astype(np.int32 if is_narrow else np.int64))
 
+def _merge(batches: Batches) -> Batches:
+    for fit_no, group, sums in _totals(batches):
+        yield arrays.one_row(fit_no=fit_no, shard=group, sums=arrays.pack(sums))
 
-def _total(histograms: pa.Table) -> np.ndarray:
-    first, *others = (arrays.unpack(sums.as_py()) for sums in histograms["sums"])
-    return sum(others, first.astype(np.int64))
 
+def _choose_splits(work: Pass, batches: Batches) -> Batches:
+    for fit_no, _, sums in _totals(batches):
+        splits = gradients.best_splits(sums, work.bounds, work.fits[fit_no].settings.learning_rate)
+        yield arrays.one_row(fit_no=fit_no, splits=arrays.pack(splits))
 
-def _merge(histograms: pa.Table) -> pa.Table:
-    keys = histograms.select(["fit_no", "shard"]).slice(0, 1)
-    return keys.append_column("sums", pa.array([_pack_sums(_total(histograms))]))
 
+def _run_pass(work: Pass, blocks: DataFrame, n_shards: int) -> Batches:
+    """The splits of every growing fit, from histograms that are added up in a tree.
 
-def _run_pass(work: Pass, blocks: DataFrame, n_shards: int) -> Iterable[dict]:
-    """The splits of every fit that is growing."""
-    histograms = blocks.mapInArrow(work.sum_gradients, HISTOGRAMS)
-    choose = replace(work, growing=[], unwritten=[]).choose_splits
-    if n_shards * work.bytes_per_shard() <= GATHERED_BYTES:
-        gathered = histograms.toArrow()
-        fit_nos = arrays.to_numpy(gathered["fit_no"])
-        chosen = [choose(gathered.filter(fit_nos == fit_no)) for fit_no in np.unique(fit_nos)]
-        return pa.concat_tables(chosen).to_pylist()
-    while n_shards > MERGE_FAN_IN:
+    The tree of a lone fit has its root in this process. Those of several fits end in a task each.
+    """
+    alone = len(work.fits) == 1
+    step: Callable[[Batches], Batches] = work.sum_gradients
+    while n_shards > (MERGE_FAN_IN if alone else 1):
         n_shards = math.ceil(n_shards / MERGE_FAN_IN)
-        salted = histograms.withColumn("shard", F.col("shard") % n_shards)
-        histograms = salted.groupBy("fit_no", "shard").applyInArrow(_merge, HISTOGRAMS)
-    fits = histograms.groupBy("fit_no")
-    chosen = fits.applyInArrow(lambda own: choose(own), "fit_no int, splits binary")
-    return chosen.toArrow().to_pylist()
-
-
-def _starting_blocks(samples: Samples, bins: Bins, fits: Sequence[Fit], n_shards: int) -> DataFrame:
-    """Each fit's rows with all scores at 0. The fits' shards are dealt out to the tasks in turn."""
-    n_classes = samples.n_classes
-
-    def start(batches: Batches) -> Batches:
-        for block in arrays.blocks(batches, gradients.MAX_ROWS):
-            labels, folds = arrays.to_numpy(block["label"]), arrays.to_numpy(block["fold_no"])
-            rows = np.vstack([bins.columns(block["features"]), labels.astype(np.uint8)])
-            for fit_no, fit in enumerate(fits):
-                own = rows.compress(folds != fit.without_fold, axis=1)
-                yield arrays.one_row(
-                    fit_no=fit_no,
-                    shard=block["shard"][0].as_py(),
-                    rows=arrays.pack(own),
-                    scores=arrays.pack(np.zeros((n_classes, own.shape[1]), np.float32)),
-                )
-
-    cores = samples.rows.sparkSession.sparkContext.defaultParallelism
-    n_tasks = min(len(fits) * n_shards, max(cores, n_shards))
-    return (
-        samples.rows.coalesce(n_shards)
-        .withColumn("shard", F.spark_partition_id())
-        .mapInArrow(start, BLOCKS)
-        .repartitionById(n_tasks, F.col("fit_no") * n_shards + F.col("shard"))
-        .sortWithinPartitions("fit_no", "shard")
-    )
+        task = F.col("fit_no") * n_shards + (F.col("shard") / MERGE_FAN_IN).cast("int")
+        summed = blocks.mapInArrow(step, HISTOGRAMS)
+        blocks, step = summed.repartitionById(len(work.fits) * n_shards, task), _merge
+    if alone:
+        return _choose_splits(work, blocks.mapInArrow(step, HISTOGRAMS).toArrow().to_batches())
+    chosen = blocks.mapInArrow(lambda batches: _choose_splits(work, step(batches)), SPLITS)
+    return chosen.toArrow().to_batches()
+
+
+def _binned_rows(samples: Samples, bins: Bins, n_shards: int) -> DataFrame:
+    def pack(batches: Batches) -> Batches:
+        for block_no, block in enumerate(arrays.blocks(batches, BLOCK_ROWS)):
+            marks = [arrays.to_numpy(block[name]).astype(np.uint8) for name in ("label", "fold_no")]
+            rows = arrays.pack(np.vstack([bins.columns(block["features"]), *marks]))
+            yield arrays.one_row(shard=block["shard"][0].as_py(), block=block_no, rows=rows)
+
+    sharded = samples.rows.coalesce(n_shards).withColumn("shard", F.spark_partition_id())
+    return checkpoint(sharded.mapInArrow(pack, ROWS))
 
 
 def grow_rounds(samples: Samples, bins: Bins, fits: Sequence[Fit]) -> list[list[Round]]:
-    """The rounds of each fit, in order. Their size follows from the settings, not from the data."""
+    """The rounds of each fit, in order. Their size follows from the settings, not from the data.
+
+    The cores are shared out among the fits first, and each fit's among its rows.
+    """
     spark = samples.rows.sparkSession
     ship_library(spark)
-    cores_per_fit = spark.sparkContext.defaultParallelism / len(fits)
-    n_shards = shard_count(samples.size, math.ceil(cores_per_fit))
-    has_few_rows = samples.size / cores_per_fit <= FEW_ROWS_PER_CORE
-    passes_per_write = PASSES_PER_WRITE_OF_FEW_ROWS if has_few_rows else PASSES_PER_WRITE
+    cores = spark.sparkContext.defaultParallelism
+    n_shards = shard_count(samples.size, cores // len(fits), fewest=math.ceil(2 / len(fits)))
+    n_teams = min(len(fits), math.ceil(cores / n_shards))
+    rows = _binned_rows(samples, bins, n_shards)
+
+    def beside_rows(scores: DataFrame) -> DataFrame:
+        task = F.col("team") * n_shards + F.col("shard")
+        blocks = scores.join(rows.hint("merge"), ["shard", "block"])
+        return blocks.repartitionById(n_teams * n_shards, task)
+
     bounds = np.cumsum([0, *(len(edges) + 1 for edges in bins.edges)])
-    work = Pass(fits, bounds, growing=[[] for _ in fits], unwritten=[[] for _ in fits])
+    unsplit = Round.unsplit(samples.n_classes)
+    work = Pass(fits, n_teams, bounds, dict.fromkeys(range(len(fits)), unsplit), unwritten=[])
+    scores = rows.mapInArrow(partial(work.zero_scores, samples.n_classes), SCORES)
     finished = [[] for _ in fits]
-    n_passes = max(fit.settings.n_rounds + fit.settings.max_depth - 1 for fit in fits)
-    with RollingTable(spark) as state:
-        blocks = state.replace(_starting_blocks(samples, bins, fits, n_shards))
-        for pass_no in range(1, n_passes + 1):
-            if pass_no % passes_per_write == 0:
-                log.info("Boosting pass %d of %d", pass_no, n_passes)
-                blocks = state.replace(blocks.mapInArrow(work.update_scores, BLOCKS))
-                work = replace(work, unwritten=[[] for _ in fits])
-            for fit, growing in zip(fits, work.growing):
-                if pass_no <= fit.settings.n_rounds:
-                    growing.insert(0, Round.unsplit(samples.n_classes))
-            for chosen in _run_pass(work, blocks, n_shards):
-                fit_no, splits = chosen["fit_no"], arrays.unpack(chosen["splits"])
-                growing = work.growing[fit_no] = gradients.deepen(work.growing[fit_no], splits)
-                if growing[-1].depth == fits[fit_no].settings.max_depth:
-                    finished[fit_no].append(growing[-1])
-                    work.unwritten[fit_no].append(growing.pop())
+    n_passes = max(fit.settings.n_rounds * fit.settings.max_depth for fit in fits)
+    with RollingTable(spark, beside_rows) as state:
+        for passes in batched(range(n_passes), PASSES_PER_WRITE):
+            log.info("Boosting pass %d of %d", passes[0], n_passes)
+            blocks, work = state.replace(scores), replace(work, unwritten=[[] for _ in fits])
+            for _ in passes:
+                for chosen in arrays.each_row(_run_pass(work, blocks, n_shards)):
+                    work.add_level(finished[chosen["fit_no"]], **chosen)
+            scores = blocks.mapInArrow(work.update_scores, SCORES)
     return finished

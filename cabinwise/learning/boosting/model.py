@@ -17,7 +17,6 @@ from cabinwise.operators.sampling import N_FOLDS
 from cabinwise.sources import files
 from cabinwise.workspace import ship_library
 
-N_BINS = 64
 SCORED_ROWS = 40_000
 
 # The NumPy type of each part of a saved round.
@@ -34,14 +33,15 @@ class BoostedTrees:
 
     @classmethod
     def fit(cls, samples: Samples, settings: BoostingSettings) -> "BoostedTrees":
-        bins = samples.bins(N_BINS)
+        bins = samples.bins(settings.max_bins)
         (rounds,) = grow_rounds(samples, bins, [Fit(settings)])
         return cls(rounds, bins, samples.n_classes)
 
     @classmethod
     def out_of_fold(cls, samples: Samples, grid: Sequence[BoostingSettings]) -> DataFrame:
         """All settings and folds are grown together; fewer rounds are the start of a longer fit."""
-        bins, n_classes = samples.bins(N_BINS), samples.n_classes
+        (max_bins,) = {settings.max_bins for settings in grid}
+        bins, n_classes = samples.bins(max_bins), samples.n_classes
         most_rounds = max(settings.n_rounds for settings in grid)
         stops = {}
         for setting_no, settings in enumerate(grid):

@@ -35,9 +35,9 @@ def stored_modeling_table(spark: SparkSession, data_dir: str) -> DataFrame:
     return with_model_inputs(stored, hotel_totals=stored)
 
 
-def shard_count(n_rows: int, cores: int) -> int:
-    """Into how many parts, at least two, the rows of a fit are divided."""
-    return max(2, min(n_rows // MIN_SHARD_ROWS, cores), n_rows // MAX_SHARD_ROWS + 1)
+def shard_count(n_rows: int, cores: int, fewest: int = 2) -> int:
+    """Into how many parts the rows of a fit are divided."""
+    return max(fewest, min(n_rows // MIN_SHARD_ROWS, cores), n_rows // MAX_SHARD_ROWS + 1)
 
 
 @dataclass(frozen=True)
@@ -76,6 +76,15 @@ class Samples:
             self, rows=sampling.with_folds(self.rows, "label", "row_id", self.class_sizes)
         )
 
+    def at_most(self, n_rows: int) -> "Samples":
+        """All the samples, or if they are more, the same random share of every class."""
+        if self.size <= n_rows:
+            return self
+        sizes = {label: size * n_rows // self.size for label, size in self.class_sizes.items()}
+        chosen = sampling.stratified_sample(self.rows, "label", "row_id", self.class_sizes, sizes)
+        shards = shard_count(n_rows, chosen.sparkSession.sparkContext.defaultParallelism)
+        return Samples(checkpoint(chosen.repartition(shards, "row_id")), sizes, self.n_features)
+
     def bins(self, max_bins: int) -> Bins:
         return Bins.fit(self.rows, self.size, max_bins)
 

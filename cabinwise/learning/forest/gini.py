@@ -10,10 +10,9 @@ from dataclasses import dataclass
 import numpy as np
 
 from cabinwise.domain import SEED
+from cabinwise.learning.binning import MOST_BINS
 from cabinwise.operators import trees
 
-N_BINS = 256
-
 # A point is a row's bins, then its label, then how often it is in the tree's bootstrap sample.
 LABEL, TIMES = -2, -1
 TIMES_BITS = 4
@@ -51,13 +50,21 @@ class GiniSplitter:
 
     @property
     def cells_per_node(self) -> int:
-        return self.n_candidates * N_BINS * self.n_classes
+        return self.n_candidates * MOST_BINS * self.n_classes
+
+    @property
+    def n_attempts(self) -> int:
+        return math.ceil(self.n_features / self.n_candidates)
+
+    def candidates(self, nodes: np.ndarray, attempt: int = 0) -> np.ndarray:
+        """The features that each node tries; in a later attempt, the next of its random order.
 
-    def candidates(self, nodes: np.ndarray) -> np.ndarray:
-        """The features that each node tries. They follow from its name, wherever it is split."""
+        That order follows from the node's name, wherever it is split.
+        """
         names = scramble(nodes["tree"].astype(np.int64) << 32 | nodes["path"])
         draws = scramble(names[:, None] + np.arange(self.n_features, dtype=np.uint64))
-        return draws.argsort(axis=1)[:, : self.n_candidates]
+        places = attempt * self.n_candidates + np.arange(self.n_candidates)
+        return draws.argsort(axis=1).take(places, axis=1, mode="wrap")
 
     def tally(
         self, points: np.ndarray, rows: np.ndarray, node: np.ndarray, candidates: np.ndarray
@@ -74,7 +81,7 @@ class GiniSplitter:
         cells = np.empty((self.n_candidates, len(rows)), kind)
         for slot, features in enumerate(candidates.T):
             cells[slot] = values.take(starts + features.take(node))
-            cells[slot] += slot * N_BINS
+            cells[slot] += slot * MOST_BINS
         cells *= self.n_classes
         cells += node.astype(kind) * self.cells_per_node + labels
         if size < cells.size:
@@ -102,7 +109,7 @@ class GiniSplitter:
             running[label, 1:] = np.cumsum(own, dtype=own.dtype).take(bin_ends)
 
         # A lane is one candidate feature of one node; it may be cut after any bin but its last.
-        lane_ends = _run_ends(bins // N_BINS)
+        lane_ends = _run_ends(bins // MOST_BINS)
         lane_bounds = np.append(0, lane_ends + 1)
         lengths, totals = np.diff(lane_bounds), running.take(lane_bounds, axis=1)
         left = running[:, 1:] - totals[:, :-1].repeat(lengths, axis=1)
@@ -120,8 +127,28 @@ class GiniSplitter:
         forks = np.flatnonzero(highest > 0)
         best = best[forks]
         nodes["feature"] = trees.LEAF
-        nodes["feature"][forks] = candidates[forks, bins[best] // N_BINS % self.n_candidates]
-        nodes["cut"][forks] = (bins[best] % N_BINS + bins[best + 1] % N_BINS - 1) // 2
+        nodes["feature"][forks] = candidates[forks, bins[best] // MOST_BINS % self.n_candidates]
+        nodes["cut"][forks] = (bins[best] % MOST_BINS + bins[best + 1] % MOST_BINS - 1) // 2
         children = trees.new_children(nodes.take(forks))
         children["counts"][0::2], children["counts"][1::2] = left[:, best].T, right[:, best].T
         return children
+
+    def split_rows(
+        self,
+        nodes: np.ndarray,
+        points: np.ndarray,
+        rows: np.ndarray,
+        node: np.ndarray,
+        attempt: int = 0,
+    ) -> np.ndarray:
+        """`tally` and `split` one level of a tree, drawing further features until one varies."""
+        candidates = self.candidates(nodes, attempt)
+        children = self.split(nodes, candidates, *self.tally(points, rows, node, candidates))
+        stuck = nodes["feature"] == trees.LEAF
+        if attempt + 1 == self.n_attempts or not stuck.any():
+            return children
+        retried, again = nodes.compress(stuck), np.flatnonzero(stuck.take(node))
+        places = (np.cumsum(stuck) - 1).take(node.take(again))
+        more = self.split_rows(retried, points, rows.take(again), places, attempt + 1)
+        nodes[stuck] = retried
+        return trees.in_order(children, more)

@@ -16,6 +16,7 @@ import math
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from functools import partial
+from itertools import product
 
 import numpy as np
 import pyarrow as pa
@@ -23,9 +24,9 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cabinwise.learning.binning import Bins
+from cabinwise.learning.binning import MOST_BINS, Bins
 from cabinwise.learning.forest.gini import GiniSplitter, scramble
-from cabinwise.learning.forest.sections import SECTIONS, build_section
+from cabinwise.learning.forest.votes import TREES, build_tree
 from cabinwise.operators import arrays, trees
 from cabinwise.operators.arrays import to_numpy
 from cabinwise.workspace import PACKED_PARQUET, scratch_folder, ship_library
@@ -36,31 +37,31 @@ DEEPEST = 30
 SUBTREE_ROWS = 1_000_000
 BLOCK_ROWS = 100_000
 
-# A tree is stored in one section for every so many nodes that it might have.
-SECTION_NODES = 4_000_000
-
-# A crown has a few nodes per subtree. Trees are grown in groups with about this many subtrees,
-# which bounds what is broadcast.
-SUBTREES_PER_GROUP = 250_000
-
 # How often a row is in a bootstrap sample, by 16 random bits: Poisson's distribution with mean 1.
 _POISSON_CDF = np.cumsum([math.exp(-1) / math.factorial(times) for times in range(12)])
 BOOTSTRAP_TIMES = np.searchsorted(_POISSON_CDF, (np.arange(2**16) + 0.5) / 2**16).astype(np.uint8)
 
 CELL_COUNTS = "tree int, path bigint, cell bigint, n bigint"
-NODE_ROWS = "tree int, path bigint, depth tinyint, section int, points binary"
-SUBTREES = "tree int, section int, nodes binary"
+NODE_ROWS = "tree int, path bigint, depth tinyint, points binary"
+SUBTREES = "tree int, nodes binary"
 
 Batches = Iterator[pa.RecordBatch]
 
 
 @dataclass(frozen=True)
 class ForestSettings:
-    """A `max_depth` of 0 is unlimited; a node with fewer rows than `min_split` is a leaf."""
+    """A `max_depth` of 0 is unlimited; a node with fewer rows than `min_split` is a leaf.
+
+    A feature is cut between at most `max_bins` bins. Deep trees grow with their training set, so a
+    forest learns from at most `max_fit_rows` rows, an equal random share of each class. That bounds
+    it to fewer than two nodes per row and tree, and lets it be broadcast for scoring.
+    """
 
     max_depth: int = 20
     min_split: int = 2
     n_trees: int = 200
+    max_bins: int = MOST_BINS
+    max_fit_rows: int = 500_000
 
     def __post_init__(self) -> None:
         if not 0 <= self.max_depth <= DEEPEST:
@@ -79,7 +80,6 @@ class Grower:
     bins: Bins
     splitter: GiniSplitter
     subtree_rows: int = SUBTREE_ROWS
-    section_nodes: int = SECTION_NODES
 
     def is_open(self, nodes: np.ndarray) -> np.ndarray:
         """The leaves that are mixed, and that the settings allow to be split."""
@@ -88,18 +88,14 @@ class Grower:
         return allowed & (nodes["feature"] == trees.LEAF) & (sum(counts > 0) > 1)
 
     def is_large(self, depth: int, nodes: np.ndarray) -> np.ndarray:
-        large = self.is_open(nodes) & (nodes["counts"].sum(axis=1) > self.subtree_rows)
-        return (nodes["depth"] == depth) & (large | (depth == 0))
+        """The nodes of a level that are too large for one task, or roots not yet counted."""
+        size = nodes["counts"].sum(axis=1)
+        large = self.is_open(nodes) & (size > self.subtree_rows)
+        return (nodes["depth"] == depth) & (large | (size == 0))
 
     def is_small(self, nodes: np.ndarray) -> np.ndarray:
         return self.is_open(nodes) & (nodes["counts"].sum(axis=1) <= self.subtree_rows)
 
-    def _sections(self, small: np.ndarray) -> np.ndarray:
-        """The section for each of a crown's small nodes, by how large their subtrees might get."""
-        levels_left = self.settings.levels - small["depth"].astype(np.int64)
-        most_nodes = 2 * np.minimum(small["counts"].sum(axis=1), 2**levels_left)
-        return ((np.cumsum(most_nodes) - most_nodes) // self.section_nodes).astype(np.int32)
-
     def _arrivals(
         self, crowns: Broadcast, choose: Callable[[np.ndarray], np.ndarray], batches: Batches
     ) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
@@ -121,17 +117,17 @@ class Grower:
                     node = (np.cumsum(chosen) - 1).take(leaf.take(rows))
                     yield nodes, points.take(rows, axis=0), node
 
-    def count_cells(self, crowns: Broadcast, depth: int, batches: Batches) -> Batches:
+    def count_cells(self, crowns: Broadcast, depth: int, attempt: int, batches: Batches) -> Batches:
         """The rows of each large node of a level, as counts."""
         splitter = self.splitter
         for nodes, points, node in self._arrivals(crowns, partial(self.is_large, depth), batches):
             rows = np.arange(len(points))
-            cells, counts = splitter.tally(points, rows, node, splitter.candidates(nodes))
+            cells, counts = splitter.tally(points, rows, node, splitter.candidates(nodes, attempt))
             owner, cell = np.divmod(cells.astype(np.int64), splitter.cells_per_node)
             tree, path = nodes["tree"][owner], nodes["path"][owner]
             yield arrays.batch_of(tree=tree, path=path, cell=cell, n=counts.astype(np.int64))
 
-    def split_nodes(self, batches: Batches) -> Batches:
+    def split_nodes(self, attempt: int, batches: Batches) -> Batches:
         """Large nodes with their splits, and their children, from each one's summed `cells`."""
         splitter = self.splitter
         for batch in batches:
@@ -139,7 +135,7 @@ class Grower:
             cell, counts = map(to_numpy, batch["cells"].flatten().flatten())
             owner = np.arange(len(nodes)).repeat(to_numpy(batch["cells"].value_lengths()))
             cells = owner * splitter.cells_per_node + cell
-            children = splitter.split(nodes, splitter.candidates(nodes), cells, counts)
+            children = splitter.split(nodes, splitter.candidates(nodes, attempt), cells, counts)
             yield from arrays.records_to_table(np.concatenate([nodes, children])).to_batches()
 
     def pack_rows(self, crowns: Broadcast, batches: Batches) -> Batches:
@@ -150,7 +146,7 @@ class Grower:
             order = node.astype(np.min_scalar_type(len(nodes))).argsort(kind="stable")
             packs = np.split(points.take(order, axis=0), np.cumsum(sizes[reached])[:-1])
             names = {name: nodes[name][reached] for name in ("tree", "path", "depth")}
-            named = arrays.batch_of(**names, section=self._sections(nodes)[reached])
+            named = arrays.batch_of(**names)
             yield named.append_column("points", pa.array([pack.tobytes() for pack in packs]))
 
     def grow_subtree(self, packs: pa.Table) -> pa.Table:
@@ -161,9 +157,7 @@ class Grower:
         nodes = arrays.table_to_records(packs.slice(0, 1), splitter.node_type)
         rows, node, grown = np.arange(len(points)), np.zeros(len(points), np.intp), []
         while len(nodes):
-            candidates = splitter.candidates(nodes)
-            cells, counts = splitter.tally(points, rows, node, candidates)
-            children = splitter.split(nodes, candidates, cells, counts)
+            children = splitter.split_rows(nodes, points, rows, node)
             is_open = self.is_open(children)
             grown += [nodes, children.compress(~is_open)]
 
@@ -173,61 +167,51 @@ class Grower:
             node = next_node.take(2 * node + (values.take(tested) > nodes["cut"].take(node)))
             going_on = np.flatnonzero(node >= 0)
             rows, node, nodes = rows.take(going_on), node.take(going_on), children.compress(is_open)
-        names = packs.select(["tree", "section"]).slice(0, 1)
+        names = packs.select(["tree"]).slice(0, 1)
         return names.append_column("nodes", pa.array([arrays.pack(trees.joined(grown))]))
 
 
-def _grow_crowns(rows: DataFrame, grower: Grower, tree_numbers: range) -> np.ndarray:
+def _grow_crowns(rows: DataFrame, grower: Grower, n_trees: int) -> np.ndarray:
     node_type = grower.splitter.node_type
-    crowns = trees.new_roots(tree_numbers, node_type)
-    for depth in range(grower.settings.levels):
+    crowns = trees.new_roots(range(n_trees), node_type)
+    for depth, attempt in product(range(grower.settings.levels), range(grower.splitter.n_attempts)):
         if not grower.is_large(depth, crowns).any():
-            break
+            continue
         shared = rows.sparkSession.sparkContext.broadcast(crowns)
         level = (
-            rows.mapInArrow(partial(grower.count_cells, shared, depth), CELL_COUNTS)
+            rows.mapInArrow(partial(grower.count_cells, shared, depth, attempt), CELL_COUNTS)
             .groupBy("tree", "path", "cell")
             .agg(F.sum("n").alias("n"))
             .groupBy("tree", "path", F.lit(depth).alias("depth"))
             .agg(F.sort_array(F.collect_list(F.struct("cell", "n"))).alias("cells"))
-            .mapInArrow(grower.split_nodes, arrays.schema_of(node_type))
+            .mapInArrow(partial(grower.split_nodes, attempt), arrays.schema_of(node_type))
         )
         crowns = trees.grafted(crowns, arrays.table_to_records(level.toArrow(), node_type))
         shared.destroy()
     return crowns
 
 
-def _grow_group(rows: DataFrame, grower: Grower, tree_numbers: range) -> DataFrame:
+def grow_trees(rows: DataFrame, grower: Grower, n_trees: int) -> DataFrame:
+    """Grow trees 0 to `n_trees` - 1, and return them as a table in the shared folder."""
     spark = rows.sparkSession
-    crowns = spark.sparkContext.broadcast(_grow_crowns(rows, grower, tree_numbers))
+    ship_library(spark)
+    crowns = spark.sparkContext.broadcast(_grow_crowns(rows, grower, n_trees))
 
     def join_to_crown(subtrees: pa.Table) -> pa.Table:
-        tree, section = (subtrees[name][0].as_py() for name in ("tree", "section"))
-        crown = crowns.value[crowns.value["tree"] == tree]
+        crown = crowns.value[crowns.value["tree"] == subtrees["tree"][0].as_py()]
         below = [arrays.unpack(nodes) for nodes in subtrees["nodes"].drop_null().to_pylist()]
-        n_features = grower.splitter.n_features
-        return build_section(section, crown, grower.is_small(crown), below, n_features)
+        return build_tree(crown, below, grower.splitter.n_features)
 
-    # A tree that is all crown still needs its first section.
-    first_sections = spark.range(tree_numbers.start, tree_numbers.stop, numPartitions=1).select(
-        F.col("id").cast("int").alias("tree"), F.lit(0).alias("section")
-    )
-    return (
+    # A tree that is all crown has no subtree to bring it here.
+    every_tree = spark.range(n_trees, numPartitions=1).select(F.col("id").cast("int").alias("tree"))
+    grown = (
         rows.mapInArrow(partial(grower.pack_rows, crowns), NODE_ROWS)
         .groupBy("tree", "path")
         .applyInArrow(lambda packs: grower.grow_subtree(packs), SUBTREES)
-        .unionByName(first_sections, allowMissingColumns=True)
-        .groupBy("tree", "section")
-        .applyInArrow(join_to_crown, SECTIONS)
+        .unionByName(every_tree, allowMissingColumns=True)
+        .groupBy("tree")
+        .applyInArrow(join_to_crown, TREES)
     )
-
-
-def grow_trees(rows: DataFrame, n_rows: int, grower: Grower, n_trees: int) -> DataFrame:
-    """Grow trees 0 to `n_trees` - 1, and return their sections as a table in the shared folder."""
-    ship_library(rows.sparkSession)
-    path = scratch_folder(rows.sparkSession, "forest")
-    group_size = max(1, SUBTREES_PER_GROUP * grower.subtree_rows // n_rows)
-    for first in range(0, n_trees, group_size):
-        group = range(first, min(first + group_size, n_trees))
-        _grow_group(rows, grower, group).write.options(**PACKED_PARQUET).parquet(path, "append")
-    return rows.sparkSession.read.schema(SECTIONS).parquet(path)
+    path = scratch_folder(spark, "forest")
+    grown.write.options(**PACKED_PARQUET).parquet(path, "append")
+    return spark.read.schema(TREES).parquet(path)

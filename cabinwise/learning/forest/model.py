@@ -1,55 +1,52 @@
-"""A random forest that lives in a table, and so may be larger than any one machine."""
+"""The fitted random forest: training, cross-validation, scoring and storage."""
 
 from collections.abc import Iterator, Sequence
 from dataclasses import asdict, dataclass, replace
-from functools import reduce
+from functools import cached_property, reduce
 
 import numpy as np
 import pyarrow as pa
 from pyspark import Broadcast
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cabinwise.functions.probability import argmax
 from cabinwise.learning.binning import Bins
 from cabinwise.learning.dataset import NO_FOLD, Samples
-from cabinwise.learning.forest.gini import N_BINS, GiniSplitter
+from cabinwise.learning.forest.gini import GiniSplitter
 from cabinwise.learning.forest.growth import ForestSettings, Grower, grow_trees
-from cabinwise.learning.forest.sections import SECTIONS, section_votes
+from cabinwise.learning.forest.votes import TREES, tree_votes
 from cabinwise.operators import arrays
 from cabinwise.operators.sampling import N_FOLDS
 from cabinwise.sources import files
 from cabinwise.sources.tables import table_path
-from cabinwise.workspace import PACKED_PARQUET, checkpoint, concurrently, ship_library
-
-# A forest is applied in waves of sections, and no wave broadcasts more nodes than this.
-WAVE_NODES = 8_000_000
+from cabinwise.workspace import PACKED_PARQUET, ship_library
 
 SCORED_ROWS = 50_000
 
 
-def _wave_votes(
-    wave: Broadcast, bins: Bins, views: Sequence[ForestSettings], n_classes: int
+def _votes(
+    forest: Broadcast, bins: Bins, views: Sequence[ForestSettings], n_classes: int
 ) -> Column:
-    """The votes of the sections in a wave: those for each class, under one view after another."""
+    """The votes of all trees: those for each class, under one view after another."""
 
     @F.arrow_udf("array<bigint>")
-    def wave_votes(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+    def forest_votes(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for features in map(pa.chunked_array, arrays.gather(batches, SCORED_ROWS)):
             points = bins.points(features)
             votes = np.zeros((len(views), len(points), n_classes), np.int64)
-            for section in wave.value:
+            for tree in forest.value:
                 limits = {
                     view_no: (view.levels, view.min_split)
                     for view_no, view in enumerate(views)
-                    if section["tree"] < view.n_trees
+                    if tree["tree"] < view.n_trees
                 }
-                cast = section_votes(arrays.unpack(section["nodes"]), points, set(limits.values()))
+                cast = tree_votes(arrays.unpack(tree["nodes"]), points, set(limits.values()))
                 for view_no, pair in limits.items():
                     votes[view_no] += cast[pair]
             yield arrays.to_arrow(np.hstack(votes))
 
-    return wave_votes("features")
+    return forest_votes("features")
 
 
 @dataclass(frozen=True)
@@ -59,17 +56,18 @@ class Forest:
     Such a view, given by its settings, is scored by using fewer trees and stopping earlier in them.
     """
 
-    sections: DataFrame
+    trees: DataFrame
     settings: ForestSettings
     bins: Bins
     n_classes: int
 
     @classmethod
     def _grow(cls, samples: Samples, settings: ForestSettings, n_forests: int) -> "Forest":
-        bins = samples.bins(N_BINS)
+        fitted = samples.at_most(settings.max_fit_rows)
+        bins = fitted.bins(settings.max_bins)
         grower = Grower(settings, bins, GiniSplitter(samples.n_features, samples.n_classes))
-        sections = grow_trees(samples.rows, samples.size, grower, n_forests * settings.n_trees)
-        return cls(sections, settings, bins, samples.n_classes)
+        trees = grow_trees(fitted.rows, grower, n_forests * settings.n_trees)
+        return cls(trees, settings, bins, samples.n_classes)
 
     @classmethod
     def fit(cls, samples: Samples, settings: ForestSettings) -> "Forest":
@@ -79,7 +77,8 @@ class Forest:
     @classmethod
     def out_of_fold(cls, samples: Samples, grid: Sequence[ForestSettings]) -> DataFrame:
         """One forest per fold, all grown in the same passes, serves the whole grid."""
-        widest = ForestSettings(
+        widest = replace(
+            grid[0],
             max_depth=max(settings.levels for settings in grid),
             min_split=min(settings.min_split for settings in grid),
             n_trees=max(settings.n_trees for settings in grid),
@@ -90,38 +89,23 @@ class Forest:
 
         def predicted(fold: int) -> DataFrame:
             first = fold * widest.n_trees
-            own = forests.sections.where(F.col("tree").between(first, first + widest.n_trees - 1))
-            forest = replace(forests, sections=own.withColumn("tree", F.col("tree") - first))
+            own = forests.trees.where(F.col("tree").between(first, first + widest.n_trees - 1))
+            forest = replace(forests, trees=own.withColumn("tree", F.col("tree") - first))
             rows = forest.with_votes(samples.rows.where(F.col("fold_no") == fold), grid)
             return rows.withColumn("predictions", predictions)
 
-        folds = concurrently(samples.rows.sparkSession, predicted, range(N_FOLDS))
-        return reduce(DataFrame.unionByName, folds)
+        return reduce(DataFrame.unionByName, map(predicted, range(N_FOLDS)))
 
-    def _waves(self) -> Iterator[DataFrame]:
-        """Runs of so few sections that even the largest would stay within `WAVE_NODES`."""
-        largest, last = self.sections.agg(F.max("n_nodes"), F.max("section")).first()
-        per_wave, per_tree = max(1, WAVE_NODES // largest), last + 1
-        place = F.col("tree") * per_tree + F.col("section")
-        for low in range(0, self.settings.n_trees * per_tree, per_wave):
-            high = low + per_wave - 1
-            # The bounds on the tree alone are what reaches the Parquet scan.
-            own_trees = F.col("tree").between(low // per_tree, high // per_tree)
-            yield self.sections.where(own_trees & place.between(low, high))
+    @cached_property
+    def _shared(self) -> Broadcast:
+        """The trees, sent to the executors once; `max_fit_rows` bounds their size."""
+        spark = self.trees.sparkSession
+        ship_library(spark)
+        return spark.sparkContext.broadcast(self.trees.drop("gains").toArrow().to_pylist())
 
     def with_votes(self, rows: DataFrame, views: Sequence[ForestSettings]) -> DataFrame:
-        """Add `votes`: those for each class, under one view after another."""
-        spark = rows.sparkSession
-        ship_library(spark)
-        for wave_no, sections in enumerate(self._waves()):
-            packed = sections.select("tree", "nodes").toArrow()
-            wave = spark.sparkContext.broadcast(packed.to_pylist())
-            votes = _wave_votes(wave, self.bins, views, self.n_classes)
-            if wave_no:
-                votes = F.zip_with("votes", votes, lambda so_far, added: so_far + added)
-            rows = checkpoint(rows.withColumn("votes", votes))
-            wave.destroy()
-        return rows
+        """Add `votes`, in one pass: those for each class, under one view after another."""
+        return rows.withColumn("votes", _votes(self._shared, self.bins, views, self.n_classes))
 
     def with_probabilities(self, rows: DataFrame) -> DataFrame:
         votes = [F.col("votes")[label] for label in range(self.n_classes)]
@@ -131,21 +115,12 @@ class Forest:
 
     def importances(self) -> np.ndarray:
         """Each feature's share of a tree's decrease in Gini impurity, summed over the trees."""
-        share = F.col("gain") / F.sum("gain").over(Window.partitionBy("tree"))
-        shares = dict(
-            self.sections.select("tree", F.posexplode("gains").alias("feature", "gain"))
-            .where(F.col("gain") > 0)
-            .groupBy("tree", "feature")
-            .agg(F.sum("gain").alias("gain"))
-            .withColumn("share", share)
-            .groupBy("feature")
-            .sum("share")
-            .collect()
-        )
-        return np.array([shares.get(feature, 0.0) for feature in range(len(self.bins.edges))])
+        gains = arrays.to_numpy(self.trees.drop("nodes").toArrow().sort_by("tree")["gains"])
+        split = gains[gains.any(axis=1)]
+        return (split / split.sum(axis=1, keepdims=True)).sum(axis=0)
 
     def save(self, spark: SparkSession, folder: str) -> None:
-        self.sections.write.options(**PACKED_PARQUET).parquet(table_path(folder, "sections"))
+        self.trees.write.options(**PACKED_PARQUET).parquet(table_path(folder, "trees"))
         content = {
             "settings": asdict(self.settings),
             "n_classes": self.n_classes,
@@ -156,6 +131,6 @@ class Forest:
     @classmethod
     def load(cls, spark: SparkSession, folder: str) -> "Forest":
         saved = files.read_json(spark, f"{folder}/forest.json")
-        sections = spark.read.schema(SECTIONS).parquet(table_path(folder, "sections"))
+        trees = spark.read.schema(TREES).parquet(table_path(folder, "trees"))
         settings = ForestSettings(**saved["settings"])
-        return cls(sections, settings, Bins(saved["edges"]), saved["n_classes"])
+        return cls(trees, settings, Bins(saved["edges"]), saved["n_classes"])

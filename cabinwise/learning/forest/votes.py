@@ -1,9 +1,4 @@
-"""The rows of a stored forest.
-
-A section is a whole tree or, if the tree is very large, its crown with some of its subtrees. The
-subtrees that lie in other sections end in leaves without votes, so sections can be applied in any
-grouping and their votes added up.
-"""
+"""A finished tree as a row of a table, and the votes that it casts."""
 
 from collections.abc import Sequence
 
@@ -13,47 +8,34 @@ import pyarrow as pa
 from cabinwise.operators import arrays, trees
 
 # `gains` is each feature's decrease in Gini impurity, and `nodes` is a packed array.
-SECTIONS = "tree int, section int, n_nodes int, nodes binary, gains array<double>"
+TREES = "tree int, n_nodes int, nodes binary, gains array<double>"
 
 # Votes are whole multiples of 2^-32, so that their sum doesn't depend on the order of the trees.
 VOTE_UNITS = 2**32
 
 
-def build_section(
-    section: int,
-    crown: np.ndarray,
-    has_subtree: np.ndarray,
-    subtrees: Sequence[np.ndarray],
-    n_features: int,
-) -> pa.Table:
-    """One row of the table. The crown's own nodes count in the tree's first section only."""
-    replaced = np.isin(crown["path"], [nodes["path"].min() for nodes in subtrees])
-    elsewhere = crown["path"][~replaced & (has_subtree | (section > 0))]
-    nodes = trees.in_order(crown[~replaced], *subtrees)
+def build_tree(crown: np.ndarray, subtrees: Sequence[np.ndarray], n_features: int) -> pa.Table:
+    """One row of the table."""
+    nodes = trees.grafted(crown, *subtrees)
     counts = nodes["counts"]
     fields = [("depth", "i1"), ("feature", "i1"), ("cut", "u1")]
     fields += [("counts", np.min_scalar_type(counts.max()), counts.shape[1:])]
-    stored = np.empty(len(nodes), [*fields, ("votes", "?")])
-    for name, *_ in fields:
-        stored[name] = nodes[name]
-    stored["votes"] = ~np.isin(nodes["path"], elsewhere)
+    stored = nodes[[name for name, *_ in fields]].astype(fields)
 
-    forks = stored["votes"] & (stored["feature"] != trees.LEAF)
+    forks = nodes["feature"] != trees.LEAF
     gains = np.bincount(nodes["feature"][forks], nodes["gain"][forks], n_features)
-    row = arrays.one_row(
-        tree=int(crown["tree"][0]), section=section, n_nodes=len(nodes), nodes=arrays.pack(stored)
-    )
+    row = arrays.one_row(tree=int(crown["tree"][0]), n_nodes=len(nodes), nodes=arrays.pack(stored))
     return pa.table(row).append_column("gains", arrays.to_arrow(gains[None].astype(float)))
 
 
-def section_votes(
+def tree_votes(
     nodes: np.ndarray, points: np.ndarray, limits: set[tuple[int, int]]
 ) -> dict[tuple[int, int], np.ndarray]:
     """Each point's votes per class, under each pair of greatest depth and smallest split."""
     router = trees.Router.of(nodes)
     counts = nodes["counts"].astype(float)
     size = sum(counts.T)
-    units = nodes["votes"] * VOTE_UNITS / np.maximum(size, 1)
+    units = VOTE_UNITS / np.maximum(size, 1)
     votes = np.rint(counts * units[:, None]).astype(np.int64)
 
     def under(levels: int, min_split: int) -> np.ndarray:

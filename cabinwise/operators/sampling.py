@@ -90,6 +90,14 @@ def with_held_out(rows: DataFrame, label: str, row_id: str, sizes: ClassSizes) -
     return rows.withColumn("held_out", part_no == 0)
 
 
+def stratified_sample(
+    rows: DataFrame, label: str, row_id: str, sizes: ClassSizes, wanted: ClassSizes
+) -> DataFrame:
+    """Exactly the `wanted` number of each class's rows, chosen at random."""
+    parts = {name: (wanted[name], size - wanted[name]) for name, size in sizes.items()}
+    return rows.where(_part_no(rows, label, random_key("sample", row_id), parts) == 0)
+
+
 def fold_sizes(sizes: ClassSizes) -> dict[Hashable, list[int]]:
     """Each class's rows per fold. Left-over rows go round the folds, class after class."""
     parts, dealt = {}, 0

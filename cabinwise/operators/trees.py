@@ -49,9 +49,9 @@ def in_order(*parts: np.ndarray) -> np.ndarray:
     return nodes.take(np.lexsort((nodes["path"], nodes["tree"])))
 
 
-def grafted(nodes: np.ndarray, branches: np.ndarray) -> np.ndarray:
+def grafted(nodes: np.ndarray, *branches: np.ndarray) -> np.ndarray:
     """The nodes and the new branches `in_order`; a branch replaces the leaf that it starts at."""
-    both = in_order(nodes, branches)
+    both = in_order(nodes, *branches)
     replaced = (both["tree"][:-1] == both["tree"][1:]) & (both["path"][:-1] == both["path"][1:])
     return both.compress(np.append(~replaced, True))
 

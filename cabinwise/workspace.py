@@ -22,6 +22,7 @@ from cabinwise.sources import files
 log = logging.getLogger(__name__)
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
+RESULTS_SETTING = "spark.cabinwise.results.dir"
 CONCURRENT_ACTIONS = 8
 
 # Parquet for tables of few, large rows: their size is checked at once, and none is looked up.
@@ -45,15 +46,13 @@ def shared_folder(spark: SparkSession) -> str:
     because a folder on one of its machines is invisible to the others.
     """
     context = spark.sparkContext
+    named = spark.conf.get(CHECKPOINT_SETTING, None)
     with _setup:
-        folder = spark.conf.get(CHECKPOINT_SETTING, None) or context.getCheckpointDir()
-        if folder is None:
-            if not context.master.startswith("local"):
-                raise RuntimeError(f"Set {CHECKPOINT_SETTING} to a folder that executors share.")
-            folder = tempfile.mkdtemp(prefix="cabinwise-")
         if context.getCheckpointDir() is None:
-            context.setCheckpointDir(folder)
-    return folder.rstrip("/")
+            if named is None and not context.master.startswith("local"):
+                raise RuntimeError(f"Set {CHECKPOINT_SETTING} to a folder that executors share.")
+            context.setCheckpointDir(named or tempfile.mkdtemp(prefix="cabinwise-"))
+    return (named or context.getCheckpointDir()).rstrip("/")
 
 
 def new_folder(spark: SparkSession, purpose: str) -> str:
@@ -70,13 +69,23 @@ def scratch_folder(spark: SparkSession, purpose: str) -> str:
     return own_folder
 
 
+def _results_folder(spark: SparkSession) -> str:
+    """Where results go unless a job is told otherwise; nothing in it is ever removed."""
+    return spark.conf.get(RESULTS_SETTING, None) or f"{shared_folder(spark)}/results"
+
+
 def output_folder(spark: SparkSession, out_dir: str | None) -> str:
     """The folder that a job writes to: the one asked for, or else a new one."""
-    folder = out_dir or new_folder(spark, "output")
+    folder = out_dir or f"{_results_folder(spark)}/output-{uuid.uuid4().hex}"
     log.info("Writing to %s", folder)
     return folder
 
 
+def models_folder(spark: SparkSession, models_dir: str | None) -> str:
+    """The folder of published models: the one asked for, or else the same on every run."""
+    return models_dir or f"{_results_folder(spark)}/models"
+
+
 def _add_sources(archive: zipfile.ZipFile, folder: Traversable, prefix: str) -> None:
     for entry in folder.iterdir():
         if entry.is_dir():
@@ -114,11 +123,12 @@ def scratch_table(rows: DataFrame, compression: str | None = None) -> DataFrame:
 class RollingTable:
     """The state of an iterative job: written against lost executors, and cached for speed.
 
-    Each version lies in a new folder, which is removed once the next is complete.
+    Each version lies in a new folder, which is removed once the next is complete. What is cached
+    is `prepare` of it, so that data which never change need not be written again.
     """
 
-    def __init__(self, spark: SparkSession) -> None:
-        self._spark = spark
+    def __init__(self, spark: SparkSession, prepare: Callable[[DataFrame], DataFrame]) -> None:
+        self._spark, self._prepare = spark, prepare
         self._current: tuple[DataFrame, str] | None = None
 
     def __enter__(self) -> "RollingTable":
@@ -131,7 +141,7 @@ class RollingTable:
         own_folder = new_folder(self._spark, "state")
         rows.write.options(**PACKED_PARQUET).parquet(own_folder)
         self._release()
-        stored = self._spark.read.schema(rows.schema).parquet(own_folder).persist()
+        stored = self._prepare(self._spark.read.schema(rows.schema).parquet(own_folder)).persist()
         self._current = stored, own_folder
         return stored
 
