@@ -1,6 +1,6 @@
 """The label codes and the scaling that turn a trip into a model's input."""
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Row, SparkSession
@@ -37,16 +37,30 @@ def label_codes(trips: DataFrame) -> DataFrame:
     return numbered.select("feature", "label", code, "n_trips")
 
 
-def encode_text(trips: DataFrame, codes: DataFrame) -> DataFrame:
-    """Replace each text feature by its code; a label that has none gets 0."""
+def code_tables(codes: DataFrame) -> tuple[DataFrame, dict[str, DataFrame]]:
+    """All the codes, and each text feature's own, marked for broadcast if they measure small.
+
+    A feature with few labels, and so with hot ones, is thus never shuffled for another's sake.
+    """
+    measured = broadcast_if_small(codes)
+    tables = {name: measured.where(F.col("feature") == name) for name in TEXT_FEATURES}
+    if measured is codes:
+        tables = {name: broadcast_if_small(own) for name, own in tables.items()}
+    return measured, tables
+
+
+def encode_text(trips: DataFrame, tables: Mapping[str, DataFrame]) -> DataFrame:
+    """Replace each text feature by its code in `code_tables`; a label that has none gets 0.
+
+    `n_unseen` counts a trip's labels that have none.
+    """
     trips = trips.fillna(MISSING_LABEL, list(TEXT_FEATURES))
-    for name in TEXT_FEATURES:
-        known = codes.where(F.col("feature") == name).select(
-            F.col("label").alias(name), F.col("label_code").alias(f"_{name}")
-        )
+    for name, codes in tables.items():
+        known = codes.select(F.col("label").alias(name), F.col("label_code").alias(f"_{name}"))
         trips = trips.join(known, name, "left").drop(name)
     coded = trips.withColumnsRenamed({f"_{name}": name for name in TEXT_FEATURES})
-    return coded.fillna(0, list(TEXT_FEATURES))
+    n_unseen = sum(F.isnull(name).cast("int") for name in TEXT_FEATURES)
+    return coded.withColumn("n_unseen", n_unseen).fillna(0, list(TEXT_FEATURES))
 
 
 def _fit_scaling(coded: DataFrame, features: Sequence[str]) -> list[Row]:
@@ -80,13 +94,15 @@ class FeatureSpace:
     class_sizes: dict[str, int]
     scaling: dict[str, dict]
     codes: DataFrame
+    text_codes: Mapping[str, DataFrame]
 
     @classmethod
     def fit(cls, trips: DataFrame, features: Sequence[str] = FEATURES) -> "FeatureSpace":
-        codes = broadcast_if_small(label_codes(trips))
+        codes, text_codes = code_tables(label_codes(trips))
         classes = codes.where(F.col("feature") == TARGET).select("label", "n_trips").collect()
-        scaling = _fit_scaling(encode_text(trips, codes), features)
-        return cls(features, dict(classes), {row.feature: row.asDict() for row in scaling}, codes)
+        fitted = _fit_scaling(encode_text(trips, text_codes), features)
+        scaling = {row.feature: row.asDict() for row in fitted}
+        return cls(features, dict(classes), scaling, codes, text_codes)
 
     @property
     def classes(self) -> list[str]:
@@ -108,7 +124,7 @@ class FeatureSpace:
             return (F.col(name) - fitted["mean_value"]) / fitted["scale_value"]
 
         features = F.array(*map(standardized, self.features))
-        return encode_text(trips, self.codes).withColumn("features", features)
+        return encode_text(trips, self.text_codes).withColumn("features", features)
 
     def z_columns(self) -> list[Column]:
         """The entries of `features` as columns named `z_<feature>`."""
@@ -120,11 +136,12 @@ class FeatureSpace:
 
     def save(self, folder: str) -> None:
         write_table(self.codes, folder, "label_codes")
-        fitted = {name: value for name, value in vars(self).items() if name != "codes"}
+        fitted = {name: getattr(self, name) for name in ("features", "class_sizes", "scaling")}
         files.write_json(self.codes.sparkSession, f"{folder}/features.json", fitted)
 
     @classmethod
     def load(cls, spark: SparkSession, folder: str) -> "FeatureSpace":
-        codes = spark.read.schema(CODES).parquet(table_path(folder, "label_codes"))
+        saved = spark.read.schema(CODES).parquet(table_path(folder, "label_codes"))
+        codes, text_codes = code_tables(saved)
         fitted = files.read_json(spark, f"{folder}/features.json")
-        return cls(**fitted, codes=broadcast_if_small(codes))
+        return cls(**fitted, codes=codes, text_codes=text_codes)

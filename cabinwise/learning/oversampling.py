@@ -13,6 +13,9 @@ from cabinwise.workspace import checkpoint, together
 
 N_NEIGHBORS = 5
 
+# This reach halves the search, and a few in a hundred rows then use a slightly farther neighbour.
+SEARCH_REACH = 0.7
+
 
 def _draw_bases(points: DataFrame, sizes: Mapping[int, int], target: int) -> DataFrame:
     """For each row that a class lacks, one of its points, drawn with replacement."""
@@ -34,7 +37,7 @@ def _synthesize(points: DataFrame, sizes: Mapping[int, int], target: int) -> Dat
         lambda: checkpoint(_draw_bases(points, sizes, target)),
         lambda: NeighborIndex.build(points, sizes, N_NEIGHBORS),
     )
-    neighbors = index.nearest(bases.drop("row_id").distinct())
+    neighbors = index.nearest(bases.drop("row_id").distinct(), SEARCH_REACH)
     choice = F.pmod(random_key("neighbor", "row_id"), F.array_size("neighbors")).cast("int")
     partners = points.select(F.col("id").alias("neighbor_code"), F.col("features").alias("far"))
     between = F.zip_with("features", "far", lambda base, far: base + F.col("gap") * (far - base))

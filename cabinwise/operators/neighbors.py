@@ -1,8 +1,9 @@
-"""Exact nearest neighbours within each class, without comparing all its points.
+"""Nearest neighbours within each class, without comparing all its points.
 
 Median cuts divide each class's space into cells of bounded size. A query first searches its own
-cell, which bounds how far away its neighbours can be, and then visits only the cells within that
-distance. Copies of a point are thinned out before, and a cell with too many visitors is salted.
+cell, which bounds how far away its neighbours can be, and is then sent only to the cells whose
+points' bounding box lies within that distance. Copies of a point are thinned out before, and a cell
+with too many visitors is salted.
 """
 
 from collections.abc import Iterator, Mapping
@@ -22,9 +23,9 @@ from cabinwise.operators.sampling import random_key
 from cabinwise.sources.tables import literal_table
 from cabinwise.workspace import checkpoint, ship_library
 
-# A cell holds at most CELL_POINTS, or as many more as keep the broadcast cuts near MAX_CELLS.
+# A cell holds at most CELL_POINTS, or as many more as keep the broadcast boxes near MAX_CELLS.
 CELL_POINTS = 4096
-MAX_CELLS = 1 << 20
+MAX_CELLS = 1 << 18
 
 # A crowded cell's cuts are placed by this many of its points, with no fewer to either side.
 SAMPLED_POINTS = 32_768
@@ -98,11 +99,8 @@ def _with_cell(points: DataFrame, cuts: Broadcast) -> DataFrame:
 def _closest(visitors: pa.Table, residents: pa.Table, count: int) -> Iterator[pa.RecordBatch]:
     """The visitors that find a resident within their `radius`, with their closest ones."""
     ids, points = to_numpy(residents["resident"]), to_numpy(residents["at"]).astype(float)
-    queries = to_numpy(visitors["point"]).astype(float)
-    to_box = ((queries - queries.clip(points.min(axis=0), points.max(axis=0))) ** 2).sum(axis=1)
-    in_reach = visitors.filter(to_box < to_numpy(visitors["radius"])).combine_chunks()
     half_norms = (points**2).sum(axis=1) / 2
-    for step in filter(len, in_reach.to_batches(QUERIES_PER_STEP)):
+    for step in filter(len, visitors.combine_chunks().to_batches(QUERIES_PER_STEP)):
         queries, rows = to_numpy(step["point"]).astype(float), np.arange(step.num_rows)
         nearness = queries @ points.T
         nearness -= half_norms
@@ -120,27 +118,43 @@ def _closest(visitors: pa.Table, residents: pa.Table, count: int) -> Iterator[pa
         )
 
 
-def _cells_in_reach(router: trees.Router, home: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
-    """Visits to the other cells that come closer to a query than its farthest find at home."""
+def _bounding_boxes(placed: DataFrame, router: trees.Router) -> np.ndarray:
+    """The lowest and the highest corner of the points beneath each node of the cuts."""
+
+    def corners(cell: pa.Table) -> pa.Table:
+        points = to_numpy(cell["point"])
+        box = np.concatenate([points.min(axis=0), points.max(axis=0)])
+        return pa.table({"cell": cell["cell"][:1], "box": arrays.to_arrow(box[None])})
+
+    cells = placed.groupBy("cell").applyInArrow(corners, "cell bigint, box array<float>").toArrow()
+    filled = to_numpy(cells["box"]).reshape(cells.num_rows, 2, -1)
+    boxes = np.full((len(router.left), *filled.shape[1:]), [[np.inf], [-np.inf]], np.float32)
+    boxes[to_numpy(cells["cell"])] = filled
+    for node in np.flatnonzero(router.left != np.arange(len(boxes)))[::-1]:
+        children = boxes[router.left[node] :][:2]
+        boxes[node] = children[:, 0].min(axis=0), children[:, 1].max(axis=0)
+    return boxes
+
+
+def _cells_in_reach(
+    router: trees.Router, boxes: np.ndarray, home: pa.RecordBatch, reach: float
+) -> Iterator[pa.RecordBatch]:
+    """Visits to the other cells that lie within `reach` times a query's farthest find at home."""
     ids, labels, points, own = (to_numpy(home[name]) for name in ("id", "label", "point", "cell"))
     radius = to_numpy(home["distances"]).max(axis=1)
-    query, node, gaps = np.arange(len(ids)), router.roots[labels], np.zeros(points.shape)
+    query, node = np.arange(len(ids)), router.roots[labels]
     while len(query):
+        at = points[query].astype(float)
+        gaps = np.maximum(np.maximum(boxes[node, 0] - at, at - boxes[node, 1]), 0)
+        near = ((gaps**2).sum(axis=1) < reach**2 * radius[query]) & (node != own[query])
+        query, node = query[near], node[near]
         arrived = router.left[node] == node
-        abroad = arrived & (node != own[query])
-        who = query[abroad]
+        who, cell = query[arrived], node[arrived]
         yield arrays.batch_of(
-            id=ids[who], label=labels[who], point=points[who], cell=node[abroad], radius=radius[who]
+            id=ids[who], label=labels[who], point=points[who], cell=cell, radius=radius[who]
         )
-        query, node, gaps = query[~arrived], node[~arrived], gaps[~arrived]
-        beyond_cut = points[query, router.feature[node]] - router.cut[node]
-        far_gaps = gaps.copy()
-        far_gaps[np.arange(len(query)), router.feature[node]] = beyond_cut**2
-        crosses = far_gaps.sum(axis=1) < radius[query]
-        near, far = router.left[node] + (beyond_cut > 0), router.left[node] + (beyond_cut <= 0)
-        query = np.concatenate([query, query[crosses]])
-        node = np.concatenate([near, far[crosses]])
-        gaps = np.concatenate([gaps, far_gaps[crosses]])
+        query = query[~arrived].repeat(2)
+        node = (router.left[node[~arrived], None] + (0, 1)).ravel()
 
 
 @dataclass(frozen=True)
@@ -152,6 +166,7 @@ class NeighborIndex:
     """
 
     cuts: Broadcast
+    boxes: Broadcast
     residents: DataFrame
     count: int
 
@@ -178,7 +193,7 @@ class NeighborIndex:
             full = placed.groupBy("cell").count().where(F.col("count") > capacity).collect()
             crowded = {cell: size for cell, size in full if nodes["depth"][cell] < trees.MAX_DEPTH}
         residents = placed.select("cell", F.col("id").alias("resident"), F.col("point").alias("at"))
-        return cls(cuts, residents, count)
+        return cls(cuts, context.broadcast(_bounding_boxes(placed, cuts.value)), residents, count)
 
     def _search(self, visits: DataFrame) -> DataFrame:
         count = self.count
@@ -196,19 +211,28 @@ class NeighborIndex:
         cells = visits.groupBy("cell", "_salt").cogroup(residents.groupBy("cell", "_salt"))
         return cells.applyInArrow(search_cell, FINDS)
 
-    def nearest(self, queries: DataFrame) -> DataFrame:
-        """Each query's `neighbors`, the nearest first; no row if it is alone with its label."""
-        cuts = self.cuts
+    def plan_visits(self, queries: DataFrame, reach: float) -> tuple[DataFrame, DataFrame]:
+        """What the queries find in their own cells, and their visits to others; both stored."""
+        cuts, boxes = self.cuts, self.boxes
 
         def travel(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch in batches:
                 for start in range(0, batch.num_rows, QUERIES_PER_STEP):
-                    visits = _cells_in_reach(cuts.value, batch.slice(start, QUERIES_PER_STEP))
-                    yield pa.concat_batches(list(visits))
+                    step = batch.slice(start, QUERIES_PER_STEP)
+                    yield pa.concat_batches([*_cells_in_reach(cuts.value, boxes.value, step, reach)])
 
         at_home = _with_cell(_located(queries), cuts).withColumn("radius", F.lit(np.inf))
         home = checkpoint(self._search(checkpoint(at_home)))
-        away = self._search(home.mapInArrow(travel, VISIT))
+        return home, checkpoint(home.mapInArrow(travel, VISIT))
+
+    def nearest(self, queries: DataFrame, reach: float = 1.0) -> DataFrame:
+        """Each query's `neighbors`, the nearest first; no row if it is alone with its label.
+
+        The search is exact at a `reach` of 1. A shorter one visits far fewer cells, and can miss
+        only a neighbour that is at least `reach` times as far away as the last one found.
+        """
+        home, visits = self.plan_visits(queries, reach)
+        away = self._search(visits)
         finds = (
             home.unionByName(away)
             .select("id", F.inline(F.arrays_zip("distances", "neighbors")), "radius")

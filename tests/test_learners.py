@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from cabinwise.learning import binning
 from cabinwise.learning.boosting import BoostedTrees, BoostingSettings
 from cabinwise.learning.boosting import growth as boosting_growth
-from cabinwise.learning.boosting.gradients import GRADIENT_UNITS, histogram
+from cabinwise.learning.boosting.gradients import add_to_histogram, empty_histogram
 from cabinwise.learning.boosting.rounds import NO_CUT, SPLIT, Round
 from cabinwise.learning.dataset import Samples
 from cabinwise.learning.forest import Forest, ForestSettings
@@ -123,15 +123,40 @@ def test_each_node_takes_the_split_that_a_full_search_finds():
             assert nodes[at]["gain"] == pytest.approx(best, abs=1e-9)
 
 
-def stored_trees(sections):
-    return {row.tree: arrays.unpack(row.nodes) for row in sections.collect()}
+def stored_trees(forest):
+    return {row.tree: arrays.unpack(row.nodes) for row in forest.trees.collect()}
 
 
-def test_a_forest_is_the_same_wherever_its_nodes_are_split(samples, deep_forest, monkeypatch):
-    monkeypatch.setattr(forest_growth, "SUBTREES_PER_GROUP", 25)
-    grower = forest_growth.Grower(deep_forest.settings, deep_forest.bins, GiniSplitter(5, 3), 120)
-    sections = forest_growth.grow_trees(samples.rows.repartition(3), samples.size, grower, 8)
-    assert sorted(sections.collect()) == sorted(deep_forest.sections.collect())
+def regrown_with_large_crowns(forest, samples):
+    splitter = GiniSplitter(samples.n_features, samples.n_classes)
+    grower = forest_growth.Grower(forest.settings, forest.bins, splitter, subtree_rows=120)
+    return forest_growth.grow_trees(samples.rows.repartition(3), grower, forest.settings.n_trees)
+
+
+def test_a_forest_is_the_same_wherever_its_nodes_are_split(samples, deep_forest):
+    regrown = regrown_with_large_crowns(deep_forest, samples)
+    assert sorted(regrown.collect()) == sorted(deep_forest.trees.collect())
+
+
+def test_a_mixed_node_draws_features_until_one_varies(spark):
+    one_varying = store(spark, np.pad(LABELS[:, None] * 1.0, ((0, 0), (0, 9))), LABELS)
+    forest = Forest.fit(one_varying, ForestSettings(max_depth=0, min_split=2, n_trees=8))
+    np.testing.assert_array_equal(probabilities(forest, one_varying.rows), np.eye(3)[LABELS])
+    regrown = regrown_with_large_crowns(forest, one_varying)
+    assert sorted(regrown.collect()) == sorted(forest.trees.collect())
+
+
+def test_a_bounded_forest_still_scores_every_row_in_one_pass(samples, deep_forest, capsys):
+    fitted = samples.at_most(60)
+    assert fitted.class_sizes == {label: size // 10 for label, size in samples.class_sizes.items()}
+    assert Counter(row.label for row in fitted.rows.collect()) == fitted.class_sizes
+
+    bounded = Forest.fit(samples, replace(deep_forest.settings, max_fit_rows=60))
+    sizes = [list(map(len, stored_trees(each).values())) for each in (bounded, deep_forest)]
+    assert max(sizes[0]) < min(2 * 60, *sizes[1])
+    assert (probabilities(bounded, samples.rows).argmax(axis=1) == LABELS).mean() > 0.7
+    bounded.with_probabilities(samples.rows).explain()
+    assert capsys.readouterr().out.count("ArrowEvalPython") == 1
 
 
 def test_a_forest_averages_the_leaves_that_a_walk_down_its_trees_reaches(samples, deep_forest):
@@ -142,7 +167,7 @@ def test_a_forest_averages_the_leaves_that_a_walk_down_its_trees_reaches(samples
             at = 2 * forks_before + 1 + (bins[nodes[at]["feature"]] > nodes[at]["cut"])
         return nodes[at]["counts"] / nodes[at]["counts"].sum()
 
-    forest = stored_trees(deep_forest.sections).values()
+    forest = stored_trees(deep_forest).values()
     binned = deep_forest.bins.points(pa.array(POINTS.tolist()))
     expected = [np.mean([walk(nodes, bins) for nodes in forest], axis=0) for bins in binned]
     np.testing.assert_allclose(probabilities(deep_forest, samples.rows), expected, atol=1e-9)
@@ -150,20 +175,9 @@ def test_a_forest_averages_the_leaves_that_a_walk_down_its_trees_reaches(samples
 
 
 @pytest.mark.parametrize("view", [ForestSettings(6, 9, 3), ForestSettings(2, 2, 2)], ids=str)
-def test_a_view_in_small_sections_and_waves_equals_the_forest_grown_with_its_settings(
-    samples, deep_forest, monkeypatch, view
-):
+def test_a_view_equals_the_forest_grown_with_its_settings(samples, deep_forest, view):
     expected = probabilities(Forest.fit(samples, view), samples.rows)
-    grower = forest_growth.Grower(
-        deep_forest.settings, deep_forest.bins, GiniSplitter(5, 3), 120, section_nodes=300
-    )
-    sections = forest_growth.grow_trees(samples.rows, samples.size, grower, 8)
-    in_sections = replace(deep_forest, sections=sections)
-    assert sections.count() > 2 * 8
-    np.testing.assert_allclose(in_sections.importances(), deep_forest.importances())
-
-    monkeypatch.setattr("cabinwise.learning.forest.model.WAVE_NODES", 200)
-    viewed = probabilities(replace(in_sections, settings=view), samples.rows)
+    viewed = probabilities(replace(deep_forest, settings=view), samples.rows)
     np.testing.assert_array_equal(viewed, expected)
 
 
@@ -189,61 +203,90 @@ def test_a_histogram_holds_the_gradients_of_the_rows_that_walk_to_each_leaf():
             leaf += 2**level * int(row[grown.feature[node]] > grown.cut[node])
         return leaf
 
-    growing, expected = list(map(random_round, range(8))), []
+    bounds = np.arange(0, 21, 4)
     in_bin = np.vstack([column == np.arange(4)[:, None] for column in rows[:-1]])
-    for label, chance in enumerate(softmax(scores.T).T):
-        gradients = np.column_stack([2 * chance * (1 - chance), chance - (rows[-1] == label)])
-        for grown in growing:
+    for grown in map(random_round, range(8)):
+        expected = []
+        for label, chance in enumerate(softmax(scores.T).T):
+            gradients = 2 * chance * (1 - chance) + 1j * (chance - (rows[-1] == label))
             leaves = np.array([walk(grown, label, row) for row in rows.T])
             assert grown.reachable()[label, leaves].all()
             for leaf in np.flatnonzero(grown.reachable()[label]):
                 expected.append((in_bin & (leaves == leaf)) @ gradients)
-    sums = histogram(growing, rows, scores, bounds=np.arange(0, 21, 4))
-    np.testing.assert_allclose(sums / GRADIENT_UNITS, expected, atol=1e-3)
-
-
-def test_boosted_stumps_equal_textbook_newton_boosting(samples):
-    model = BoostedTrees.fit(samples, BoostingSettings(learning_rate=0.3, max_depth=1, n_rounds=12))
-    bins = model.bins.points(pa.array(POINTS.tolist()))
-    sides = [column > cut for column in bins.T for cut in np.unique(column)]
-    scores = np.zeros((len(bins), 3))
-    for _ in range(12):
+        sums = empty_histogram(grown, bounds)
+        add_to_histogram(sums, grown, rows, scores, bounds)
+        np.testing.assert_allclose(sums, expected, atol=1e-7)
+
+
+def test_the_small_gradients_of_many_rows_add_up():
+    rows, scores = np.zeros((2, 10_000), np.uint8), np.repeat([[14.0], [0.0]], 10_000, axis=1)
+    growing, bounds = Round.unsplit(2), np.array([0, 1])
+    sums = empty_histogram(growing, bounds)
+    add_to_histogram(sums, growing, rows, scores, bounds)
+    assert sums[1, 0].imag == pytest.approx(10_000 * np.exp(-14), rel=1e-3)
+
+
+def plain_tree(bins, slope, curvature, settings):
+    """The splits by their node's position, and the value of each row's leaf."""
+    splits, values = {}, np.zeros(len(bins))
+
+    def worth(rows):
+        return slope[rows].sum() ** 2 / (curvature[rows].sum() + 1)
+
+    def grow(rows, level, node):
+        best_gain, best = 1e-6, None
+        for feature, column in enumerate(bins[rows].T if level < settings.max_depth else []):
+            for cut in np.unique(column):
+                sides = rows[column <= cut], rows[column > cut]
+                gain = sum(map(worth, sides)) - worth(rows)
+                if gain > best_gain + 1e-9 and min(curvature[side].sum() for side in sides) >= 1:
+                    best_gain, best = gain, (feature, cut, sides)
+        if best is None:
+            values[rows] = -settings.learning_rate * slope[rows].sum() / (curvature[rows].sum() + 1)
+            return
+        feature, cut, (left, right) = best
+        splits[2**level - 1 + node] = feature, cut, pytest.approx(best_gain, rel=1e-4, abs=1e-5)
+        grow(left, level + 1, node)
+        grow(right, level + 1, node + 2**level)
+
+    grow(np.arange(len(bins)), 0, 0)
+    return splits, values
+
+
+@pytest.mark.parametrize("depth", [1, 4])
+def test_every_split_gain_and_leaf_is_that_of_a_plain_sequential_booster(samples, depth):
+    settings = BoostingSettings(learning_rate=0.3, max_depth=depth, n_rounds=12)
+    model = BoostedTrees.fit(samples, settings)
+    bins, scores = model.bins.points(pa.array(POINTS.tolist())), np.zeros((len(POINTS), 3))
+    assert [grown.depth for grown in model.rounds] == [depth] * 12
+    for grown in model.rounds:
         for label, chance in enumerate(softmax(scores).T):
             slope, curvature = chance - (LABELS == label), 2 * chance * (1 - chance)
+            splits, values = plain_tree(bins, slope, curvature, settings)
+            nodes = enumerate(zip(grown.feature[label], grown.cut[label], grown.gain[label]))
+            assert {at: split for at, split in nodes if split[1] != NO_CUT} == splits
+            leaves = grown.leaves(label, bins.T.copy())
+            np.testing.assert_allclose(grown.value[label, leaves], values, atol=1e-6)
+            scores[:, label] += values
+    np.testing.assert_allclose(probabilities(model, samples.rows), softmax(scores), atol=1e-5)
+
+
+def test_boosting_is_the_same_however_its_rows_and_fits_are_divided(samples, monkeypatch):
+    folded, bins = samples.in_folds(), samples.bins(256)
+    fits = [
+        boosting_growth.Fit(BoostingSettings(learning_rate=0.3, max_depth=3, n_rounds=2)),
+        boosting_growth.Fit(BoostingSettings(learning_rate=0.1, max_depth=2, n_rounds=2), 4),
+    ]
+    alone = [boosting_growth.grow_rounds(folded, bins, [fit])[0] for fit in fits]
+    np.testing.assert_equal(boosting_growth.grow_rounds(folded, bins, fits * 6), alone * 6)
 
-            def worth(right):
-                parts = [(slope[side].sum(), curvature[side].sum()) for side in (right, ~right)]
-                return sum(g * g / (h + 1) if h >= 1 else -np.inf for g, h in parts)
-
-            right = max(sides, key=worth)
-            for side in (right, ~right):
-                scores[side, label] -= 0.3 * slope[side].sum() / (curvature[side].sum() + 1)
-    np.testing.assert_allclose(probabilities(model, samples.rows), softmax(scores), atol=1e-3)
-
-
-def test_every_leaf_of_a_deep_round_is_a_newton_step_from_the_rounds_before(samples):
-    model = BoostedTrees.fit(samples, BoostingSettings(learning_rate=0.2, max_depth=4, n_rounds=22))
-    columns, scores = model.bins.columns(pa.array(POINTS.tolist())), np.zeros((3, len(POINTS)))
-    assert [grown.depth for grown in model.rounds] == [4] * 22
-    for grown in model.rounds:
-        for label, chance in enumerate(softmax(scores.T).T):
-            leaves = grown.leaves(label, columns)
-            slope = np.bincount(leaves, chance - (LABELS == label))
-            expected = -0.2 * slope / (np.bincount(leaves, 2 * chance * (1 - chance)) + 1)
-            np.testing.assert_allclose(grown.value[label, leaves], expected[leaves], atol=1e-4)
-            scores[label] += grown.value[label, leaves]
-
-
-def test_boosting_is_the_same_however_its_rows_and_sums_are_divided(samples, monkeypatch):
-    settings = BoostingSettings(learning_rate=0.3, max_depth=3, n_rounds=4)
-    gathered = BoostedTrees.fit(samples, settings)
     monkeypatch.setattr("cabinwise.learning.dataset.MAX_SHARD_ROWS", 130)
-    monkeypatch.setattr("cabinwise.learning.boosting.gradients.MAX_ROWS", 50)
-    monkeypatch.setattr(boosting_growth, "PASSES_PER_WRITE_OF_FEW_ROWS", 2)
-    monkeypatch.setattr(boosting_growth, "GATHERED_BYTES", 0)
+    monkeypatch.setattr(boosting_growth, "BLOCK_ROWS", 50)
+    monkeypatch.setattr(boosting_growth, "PASSES_PER_WRITE", 4)
     monkeypatch.setattr(boosting_growth, "MERGE_FAN_IN", 2)
-    shuffled = BoostedTrees.fit(replace(samples, rows=samples.rows.repartition(5)), settings)
-    np.testing.assert_equal(shuffled.rounds, gathered.rounds)
+    scattered = replace(folded, rows=folded.rows.repartition(5))
+    np.testing.assert_equal(boosting_growth.grow_rounds(scattered, bins, fits), alone)
+    np.testing.assert_equal(boosting_growth.grow_rounds(scattered, bins, fits[:1]), alone[:1])
 
 
 def test_boosting_goes_on_unchanged_when_its_cached_state_is_lost(spark, samples, monkeypatch):
@@ -253,7 +296,7 @@ def test_boosting_goes_on_unchanged_when_its_cached_state_is_lost(spark, samples
 
     settings = BoostingSettings(learning_rate=0.3, max_depth=2, n_rounds=6)
     undisturbed = BoostedTrees.fit(samples, settings)
-    monkeypatch.setattr(boosting_growth, "PASSES_PER_WRITE_OF_FEW_ROWS", 3)
+    monkeypatch.setattr(boosting_growth, "PASSES_PER_WRITE", 3)
     monkeypatch.setattr(boosting_growth, "_run_pass", lose_cache_first)
     np.testing.assert_equal(BoostedTrees.fit(samples, settings).rounds, undisturbed.rounds)
     assert not list(Path(spark.conf.get("spark.checkpoint.dir")).glob("state-*"))
@@ -280,15 +323,21 @@ def test_the_tree_learners_are_as_accurate_as_those_of_spark_ml(spark):
     assert accuracy(BoostedTrees, BoostingSettings(0.3, 3, 12)) > built_in_accuracy(boosted) - 0.015
 
 
-def test_bins_are_evenly_filled_whatever_the_outliers(spark, monkeypatch):
-    monkeypatch.setattr(binning, "EDGE_ROWS", 400)
+@pytest.mark.parametrize("n_rows", [40_000, 1_000_000])
+def test_forty_rare_categories_are_kept_apart_among_any_number_of_rows(spark, n_rows):
+    rows = spark.range(n_rows).selectExpr("array(if(id < 400, id % 40 + 1D, 0)) AS features")
+    bins = binning.Bins.fit(rows, n_rows, binning.MOST_BINS)
+    assert bins.columns(pa.array([[code] for code in range(41)]))[0].tolist() == list(range(41))
+
+
+def test_bins_are_evenly_filled_whatever_the_outliers(spark, many_partitions):
     narrow = np.append(1e12, 5 + 1e-9 * POINTS[1:, 0])
     points = np.column_stack([narrow, LABELS * 0.5, np.zeros(len(LABELS))])
     bins = store(spark, points, LABELS).bins(6)
     between_labels = [(label + binning.EDGE_POSITION) * 0.5 for label in (0, 1)]
     assert bins.edges[1:] == [between_labels, []]
     filled = np.bincount(bins.columns(pa.array(points.tolist()))[0])
-    np.testing.assert_allclose(filled, [100] * 6, atol=20)
+    assert filled.tolist() == [100] * 6
 
 
 def test_rounding_noise_in_the_scaling_moves_no_price_to_another_bin(spark):
@@ -338,14 +387,14 @@ def test_the_smallest_training_sets_give_proper_probabilities(spark, learner, la
 def test_shuffled_copies_are_spread_over_all_tasks(spark):
     trips = [(no, [0.5]) for no in range(400)]
     rows = literal_table(spark, trips, "travel_code bigint, features array<double>")
-    tasks = with_shuffled_features(rows, 400, 1).groupBy(F.spark_partition_id()).count().collect()
+    tasks = with_shuffled_features(rows, 1).groupBy(F.spark_partition_id()).count().collect()
     assert max(task["count"] for task in tasks) < 4000 / 5
 
 
 def test_a_shuffle_permutes_one_feature_and_leaves_the_others(spark, many_partitions):
     code = F.col("id").alias("travel_code")
     rows = spark.range(60).select(code, F.array(code * 1.0, code + 100.0).alias("features"))
-    shuffled = with_shuffled_features(rows, 60, 2).toPandas().sort_values("travel_code")
+    shuffled = with_shuffled_features(rows, 2).toPandas().sort_values("travel_code")
     original, seen = np.column_stack([np.arange(60), np.arange(100, 160)]), set()
     for (feature, _), copy in shuffled.groupby(["feature_no", "repeat_no"]):
         values = np.stack(copy.features)
@@ -353,3 +402,10 @@ def test_a_shuffle_permutes_one_feature_and_leaves_the_others(spark, many_partit
         np.testing.assert_array_equal(np.sort(values[:, feature]), original[:, feature])
         seen.add(tuple(values[:, feature] % 100))
     assert len(seen) == 20
+
+
+def test_no_shuffle_of_twelve_trips_comes_twice(spark):
+    rows = spark.range(12).selectExpr("id AS travel_code", "array_repeat(id + 0D, 16) AS features")
+    shuffled = with_shuffled_features(rows, 16).toPandas().sort_values("travel_code")
+    copies = shuffled.groupby(["feature_no", "repeat_no"])
+    assert len({tuple(np.stack(copy.features)[:, at]) for (at, _), copy in copies}) == 160

@@ -6,7 +6,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from cabinwise.learning.oversampling import oversample
+from cabinwise.learning.oversampling import SEARCH_REACH, oversample
 from cabinwise.operators import neighbors, sampling
 from cabinwise.plans import preparation
 from cabinwise.plans.preparation_sql import CLASS_IMBALANCE, FEATURE_MATRIX
@@ -84,6 +84,21 @@ def test_neighbours_are_those_of_a_full_search(spark, monkeypatch, many_partitio
         np.testing.assert_allclose(distances[ids], nearest[nearest < np.inf], atol=1e-9)
 
 
+def test_a_short_reach_visits_few_cells_and_rarely_misses(spark, monkeypatch):
+    monkeypatch.setattr(neighbors, "CELL_POINTS", 128)
+    points = np.random.default_rng(1).normal(size=(4000, 16)).astype("f4").astype(float)
+    table = as_points(spark, np.zeros(4000, int), points)
+    index, queries = neighbors.NeighborIndex.build(table, {0: 4000}, 5), table.where("id < 300")
+    visits = [index.plan_visits(queries, reach)[1].count() for reach in (SEARCH_REACH, 1.0)]
+    assert visits[0] < 0.7 * visits[1]
+
+    stretches = []
+    for at, ids in index.nearest(queries, SEARCH_REACH).collect():
+        distances = np.linalg.norm(points - points[at], axis=1)
+        stretches.extend(distances[ids] / np.sort(distances)[5])
+    assert np.mean(np.array(stretches) > 1) < 0.05 and max(stretches) < 1 / SEARCH_REACH
+
+
 def test_a_lone_trip_is_its_own_neighbour(spark):
     labels, points = np.array([0] * 9 + [1, 2, 2]), np.arange(24.0).reshape(12, 2)
     rows = oversample(as_points(spark, labels, points, "travel_code"), {0: 9, 1: 1, 2: 2}).collect()
