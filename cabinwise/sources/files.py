@@ -42,6 +42,16 @@ def total_bytes(spark: SparkSession, paths: Iterable[str]) -> int:
     return sum(system.getContentSummary(location).getLength() for system, location in located)
 
 
+def versions(spark: SparkSession, path: str) -> dict[str, list[int]]:
+    """The size and time of last change of every file at or beneath `path`, by its name."""
+    system, location = locate(spark, path)
+    listing, found = system.listFiles(location, True), {}
+    while listing.hasNext():
+        status = listing.next()
+        found[status.getPath().toString()] = [status.getLen(), status.getModificationTime()]
+    return found
+
+
 def publish(spark: SparkSession, draft: str, path: str) -> None:
     """Give a finished draft its final name. Nothing that exists is ever replaced."""
     system, target = locate(spark, path)
@@ -51,10 +61,10 @@ def publish(spark: SparkSession, draft: str, path: str) -> None:
         raise OSError(f"Could not rename {draft} to {path}.")
 
 
-def draft_path(path: str) -> str:
+def draft_path(path: str, purpose: str = "draft") -> str:
     """An unused name beside `path` that Spark's readers skip."""
     folder, _, _ = path.rpartition("/")
-    return f"{folder}/_draft-{uuid.uuid4().hex}"
+    return f"{folder}/_{purpose}-{uuid.uuid4().hex}"
 
 
 def write_bytes(spark: SparkSession, path: str, content: bytes) -> str:

@@ -47,6 +47,8 @@ BOOKING_TABLES = ("users", "flights", "hotels")
 # A backlog is worked off in micro-batches of this size, so that a failure loses little work.
 STREAMED_BYTES_PER_CORE = 256 << 20
 
+COMMIT_MARKER = "_COMMITTED"
+
 # CSV that reads back as it was written, padding, quotes and line breaks included.
 CSV_OPTIONS = {
     "header": True,
@@ -103,13 +105,25 @@ def write_tables(tables: Mapping[str, DataFrame], folder: str) -> dict[str, Data
     return dict(zip(tables, stored))
 
 
+def is_committed(spark: SparkSession, path: str) -> bool:
+    return files.exists(spark, f"{path}/{COMMIT_MARKER}")
+
+
 def write_once(rows: DataFrame, path: str) -> None:
-    """Write a table that appears whole or not at all, unless an earlier attempt completed it."""
+    """Write a table and then mark it as committed, unless an earlier attempt got that far.
+
+    An object store renames a folder file by file, so a folder without the marker may be half
+    written. It is kept under a hidden name, and the table is written again.
+    """
     spark = rows.sparkSession
-    if not files.exists(spark, path):
-        draft = files.draft_path(path)
-        rows.write.parquet(draft)
-        files.publish(spark, draft, path)
+    if is_committed(spark, path):
+        return
+    draft = files.draft_path(path)
+    rows.write.parquet(draft)
+    if files.exists(spark, path):
+        files.publish(spark, path, files.draft_path(path, "uncommitted"))
+    files.publish(spark, draft, path)
+    files.write_bytes(spark, f"{path}/{COMMIT_MARKER}", b"")
 
 
 def write_csv(rows: DataFrame, folder: str, name: str) -> DataFrame:

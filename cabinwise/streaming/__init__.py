@@ -5,5 +5,7 @@ stops and returns the table that it maintains; with `every`, such as "1 minute",
 Started again with the same `out_dir`, it goes on where it stopped.
 
 None of them sets a watermark: a booking may be exported weeks late and must still count. What they
-remember therefore grows with the number of keys, and belongs in the RocksDB state store.
+remember therefore grows with the number of keys, and is kept in the RocksDB state store.
+
+Tables with one row per key are read with `keyed.read_keyed_table`.
 """

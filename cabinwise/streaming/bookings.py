@@ -10,17 +10,18 @@ from cabinwise.functions.measures import sum_or_zero
 from cabinwise.sources import exports
 from cabinwise.sources.tables import stream_table
 from cabinwise.streaming.copies import first_arrivals
-from cabinwise.streaming.sinks import AppendTable, KeyedTable, append_to_tables, newest, run_stream
+from cabinwise.streaming.keyed import KeyedTable, MergeRule
+from cabinwise.streaming.sinks import AppendTable, append_to_tables, run_stream
 from cabinwise.workspace import output_folder
 
 
 def _maintain(
-    rows: DataFrame, name: str, keys: list[str], out_dir: str | None, every: str | None
+    rows: DataFrame, name: str, rule: MergeRule, out_dir: str | None, every: str | None
 ) -> DataFrame:
     folder = output_folder(rows.sparkSession, out_dir)
-    table = KeyedTable(f"{folder}/{name}", partial(newest, keys=keys))
+    table = KeyedTable(rows.sparkSession, f"{folder}/{name}", rows.schema, rule)
     run_stream(rows, table.upsert, folder, every)
-    return table.read(rows.sparkSession, rows.schema)
+    return table.read()
 
 
 def stream_flight_exports(
@@ -59,17 +60,7 @@ def stream_booking_volume(
         .groupBy("grain", "period_start")
         .agg(F.count("*").alias("bookings"), sum_or_zero("price").alias("revenue"))
     )
-    return _maintain(volume, "volume", ["grain", "period_start"], out_dir, every)
-
-
-def _merge_legs(legs: DataFrame) -> DataFrame:
-    """One row per trip, from rows that each stand for `n_legs` of its legs."""
-    fields = legs.drop("travel_code", "n_legs").columns
-    return (
-        legs.groupBy("travel_code")
-        .agg(F.min_by(F.struct(*fields), "line_no").alias("first"), F.sum("n_legs").alias("n_legs"))
-        .select("travel_code", "first.*", "n_legs")
-    )
+    return _maintain(volume, "volume", MergeRule(["grain", "period_start"]), out_dir, every)
 
 
 def stream_trip_upserts(
@@ -79,15 +70,11 @@ def stream_trip_upserts(
 
     The table itself merges late legs into their trips, so the stream keeps no copy of it as state.
     """
-    folder = output_folder(spark, out_dir)
-    trips = KeyedTable(f"{folder}/trips", _merge_legs)
-    legs = (
-        stream_table(spark, data_dir, "flights")
-        .where(F.col("travel_code").isNotNull())
-        .withColumn("n_legs", F.lit(1))
-    )
-    run_stream(legs, lambda new, batch_no: trips.upsert(_merge_legs(new), batch_no), folder, every)
-    return trips.read(spark, _merge_legs(legs).schema)
+    flights = stream_table(spark, data_dir, "flights").where(F.col("travel_code").isNotNull())
+    fields = flights.drop("travel_code").columns
+    legs = flights.select("travel_code", *fields, F.lit(1).cast("bigint").alias("n_legs"))
+    rule = MergeRule(["travel_code"], lowest="line_no", summed=["n_legs"])
+    return _maintain(legs, "trips", rule, out_dir, every)
 
 
 def stream_user_spend(
@@ -116,4 +103,4 @@ def stream_user_spend(
         )
         .withColumn("total_spend", F.col("flight_spend") + F.col("hotel_spend"))
     )
-    return _maintain(spend, "spend", ["user_code"], out_dir, every)
+    return _maintain(spend, "spend", MergeRule(["user_code"]), out_dir, every)

@@ -1,7 +1,5 @@
 """Streaming jobs that validate and answer scoring requests as they arrive."""
 
-from functools import lru_cache
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -11,8 +9,9 @@ from cabinwise.learning.registry import Registry
 from cabinwise.sources import requests
 from cabinwise.sources.tables import read_table, stream_table
 from cabinwise.streaming.copies import first_arrivals
+from cabinwise.streaming.responder import Responder
 from cabinwise.streaming.sinks import AppendTable, append_to_tables, run_stream
-from cabinwise.workspace import output_folder
+from cabinwise.workspace import models_folder, output_folder
 
 ANSWER = "outcome string, predicted_class string, confidence double"
 
@@ -85,7 +84,7 @@ def stream_score_with_reload(
 def stream_score_published(
     spark: SparkSession,
     data_dir: str,
-    models_dir: str,
+    models_dir: str | None = None,
     out_dir: str | None = None,
     every: str | None = None,
 ) -> DataFrame:
@@ -93,19 +92,8 @@ def stream_score_published(
 
     A new model is loaded before the next batch. Appends to `responses` and `quarantine`.
     """
-    registry = Registry(spark, models_dir)
-    load = lru_cache(maxsize=1)(registry.load)
-    load(registry.latest_stamp())
-
-    def respond(checked: DataFrame) -> DataFrame:
-        stamp = registry.latest_stamp()
-        return scoring.answer(checked.drop("payload"), load(stamp)).select(
-            "request_id", F.lit(stamp).alias("model_stamp"),
-            "outcome", "predicted_class", "confidence", "probabilities",
-        )
-
-    folder = output_folder(spark, out_dir)
-    store = append_to_tables(folder, responses=respond, quarantine=requests.rejected_requests)
-    run_stream(_checked_stream(spark, data_dir), store, folder, every)
-    schema = f"request_id bigint, model_stamp string, {ANSWER}, probabilities map<string, double>"
-    return AppendTable(f"{folder}/responses").read(spark, schema)
+    registry = Registry(spark, models_folder(spark, models_dir))
+    responder = Responder(registry, output_folder(spark, out_dir))
+    with responder.serving(stream_table(spark, data_dir, "trip_requests"), every) as query:
+        query.awaitTermination()
+    return responder.responses()

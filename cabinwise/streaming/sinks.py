@@ -1,110 +1,78 @@
-"""Parquet tables that take each micro-batch exactly once.
+"""Running streams into Parquet tables that take each micro-batch exactly once.
 
-A batch becomes a folder named after its number, which appears whole or not at all. After a stop,
-Spark replays the last batch under the same number, and a table that has it already skips it.
+After a stop, Spark replays the last batch under the same number, and a table that has committed it
+already skips it.
 """
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
-from cabinwise.operators.ordering import first_rows
+from cabinwise.session import STATE_SETTINGS
 from cabinwise.sources import files
-from cabinwise.sources.tables import write_once
-
-# A keyed table gets a new snapshot when its changes are this many and weigh as much as the last.
-MIN_CHANGES_PER_SNAPSHOT = 10
+from cabinwise.sources.tables import COMMIT_MARKER, is_committed, write_once
 
 Store = Callable[[DataFrame, int], None]
 
 
-def _numbered(folder: str, kind: str, batch_no: int) -> str:
-    return f"{folder}/{kind}={batch_no:012d}"
-
-
-def _listed(spark: SparkSession, folder: str, kind: str) -> dict[int, str]:
-    paths = files.matching(spark, f"{folder}/{kind}=*")
-    return {int(path.rpartition("=")[2]): path for path in paths}
-
-
-def _write_batch(rows: DataFrame, folder: str, batch_no: int) -> None:
-    path = _numbered(folder, "batch", batch_no)
-    if files.exists(rows.sparkSession, path):
-        # A replayed batch still has to run, or the stream's state would not advance with it.
-        rows.write.format("noop").mode("append").save()
-    else:
-        write_once(rows, path)
+def skip_replayed(rows: DataFrame) -> None:
+    """A replayed batch still has to run, or the stream's state would not advance with it."""
+    rows.write.format("noop").mode("append").save()
 
 
 @dataclass(frozen=True)
 class AppendTable:
-    """A table that batches add rows to. Any Parquet reader can read its folder."""
+    """A table that batches add rows to, each as a folder. Any Parquet reader can read it."""
 
     folder: str
 
     def append(self, rows: DataFrame, batch_no: int) -> None:
-        _write_batch(rows, self.folder, batch_no)
+        path = f"{self.folder}/batch={batch_no:012d}"
+        if is_committed(rows.sparkSession, path):
+            skip_replayed(rows)
+        else:
+            write_once(rows, path)
 
     def read(self, spark: SparkSession, schema: StructType | str) -> DataFrame:
-        return spark.read.schema(schema).parquet(*_listed(spark, self.folder, "batch").values())
+        markers = files.matching(spark, f"{self.folder}/batch=*/{COMMIT_MARKER}")
+        return spark.read.schema(schema).parquet(*(path.rpartition("/")[0] for path in markers))
 
 
-def newest(versions: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Each key's row from the latest batch that had one."""
-    return first_rows(versions, keys, [F.desc("_batch")])
+@contextmanager
+def running_stream(
+    rows: DataFrame, store: Store, folder: str, every: str | None
+) -> Iterator[StreamingQuery]:
+    """Hand each batch's new or changed rows to `store`, recording the progress in `folder`.
 
-
-@dataclass(frozen=True)
-class KeyedTable:
-    """A table with one row per key, which batches insert or update.
-
-    A batch writes only the keys that it changes, once each, and `merge` makes one row of a key's
-    versions when the table is read. Snapshots keep that cheap, and are taken so rarely that what
-    is written stays in proportion to what arrives.
+    The state is kept in RocksDB, off the heap, unless the session has made a choice of its own.
     """
-
-    folder: str
-    merge: Callable[[DataFrame], DataFrame]
-
-    def _current_parts(self, spark: SparkSession) -> tuple[list[str], list[str]]:
-        """The last snapshot, if there is one, and the changes since."""
-        snapshots, batches = (_listed(spark, self.folder, kind) for kind in ("snapshot", "batch"))
-        covered = max(snapshots, default=-1)
-        changes = [path for batch_no, path in batches.items() if batch_no > covered]
-        return list(snapshots.values())[-1:], changes
-
-    def upsert(self, rows: DataFrame, batch_no: int) -> None:
-        spark, stamp = rows.sparkSession, F.lit(batch_no).cast("long")
-        _write_batch(rows.withColumn("_batch", stamp), self.folder, batch_no)
-        snapshot, changes = self._current_parts(spark)
-        if len(changes) < MIN_CHANGES_PER_SNAPSHOT:
-            return
-        if files.total_bytes(spark, changes) >= files.total_bytes(spark, snapshot):
-            merged = self.read(spark, rows.schema).withColumn("_batch", stamp)
-            write_once(merged, _numbered(self.folder, "snapshot", batch_no))
-
-    def read(self, spark: SparkSession, schema: StructType) -> DataFrame:
-        snapshot, changes = self._current_parts(spark)
-        stored = StructType([*schema]).add("_batch", "long")
-        versions = spark.read.schema(stored).parquet(*snapshot, *changes)
-        merged = self.merge(versions) if len(snapshot + changes) > 1 else versions
-        return merged.select(schema.names)
-
-
-def run_stream(rows: DataFrame, store: Store, folder: str, every: str | None) -> None:
-    """Hand each batch's new or changed rows to `store`, recording the progress in `folder`."""
     trigger = {"processingTime": every} if every else {"availableNow": True}
     writer = rows.writeStream.outputMode("update").foreachBatch(store).trigger(**trigger)
-    query = writer.option("checkpointLocation", f"{folder}/_progress").start()
+    settings = rows.sparkSession.conf
+    unchosen = [name for name in STATE_SETTINGS if settings.get(name, None) is None]
     try:
-        query.awaitTermination()
+        for name in unchosen:
+            settings.set(name, STATE_SETTINGS[name])
+        query = writer.option("checkpointLocation", f"{folder}/_progress").start()
+    finally:
+        for name in unchosen:
+            settings.unset(name)
+    try:
+        yield query
     finally:
         query.stop()
 
 
+def run_stream(rows: DataFrame, store: Store, folder: str, every: str | None) -> None:
+    """`running_stream` until it ends: without `every`, once it has worked off what is there."""
+    with running_stream(rows, store, folder, every) as query:
+        query.awaitTermination()
+
+
 def append_to_tables(folder: str, **tables: Callable[[DataFrame], DataFrame]) -> Store:
     """A store that computes a batch once and appends each named table's part of it."""
 

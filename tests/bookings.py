@@ -22,13 +22,15 @@ TRIP = {
 
 
 def add_rows(folder: Path | str, name: str, rows: Iterable[Sequence]) -> None:
-    """Add a file with the rows to the table of that name."""
+    """Add a file with the rows to the table of that name; a running stream sees it only whole."""
     schema = to_arrow_schema(StructType.fromDDL(SCHEMAS[name]))
     table = Path(table_path(str(folder), name))
     table.mkdir(parents=True, exist_ok=True)
     records = [dict(zip(schema.names, row, strict=True)) for row in rows]
     content = pa.Table.from_pylist(records, schema)
-    pq.write_table(content, table / f"part-{len(list(table.iterdir()))}.parquet")
+    part = table / f"part-{len(list(table.iterdir()))}.parquet"
+    pq.write_table(content, table / "_draft")
+    (table / "_draft").rename(part)
 
 
 def write_folder(folder: Path, **tables: Iterable[Sequence]) -> str:

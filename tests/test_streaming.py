@@ -2,13 +2,15 @@
 
 import random
 from datetime import timedelta
-from functools import partial
 
 import pytest
 
 from cabinwise.learning.bundles import with_bundle_in_service
-from cabinwise.sources.tables import literal_table
-from cabinwise.streaming import requests, sinks
+from cabinwise.session import STATE_SETTINGS
+from cabinwise.sources import files
+from cabinwise.sources.tables import literal_table, stream_table
+from cabinwise.streaming import keyed, requests, sinks
+from cabinwise.streaming.bookings import stream_booking_volume, stream_trip_upserts
 from tests import bookings
 from tests.comparing import assert_same_rows, records, run_sql
 from tests.test_jobs_against_sql import STATEMENTS
@@ -28,16 +30,16 @@ def test_a_stream_resumes_after_a_crash_without_loss_or_doubles(spark, tmp_path,
         for name in STREAMED_TABLES:
             bookings.add_rows(data_dir, name, tables[name][instalment::3])
 
-    def write_then_crash(rows, path, write_once=sinks.write_once):
-        write_once(rows, path)
-        raise RuntimeError("made-up crash before the batch is committed")
+    def commit_then_crash(*arguments, write_bytes=files.write_bytes):
+        write_bytes(*arguments)
+        raise RuntimeError("made-up crash before the stream records its progress")
 
-    monkeypatch.setattr(sinks, "MIN_CHANGES_PER_SNAPSHOT", 2)
+    monkeypatch.setattr(keyed, "MIN_CHANGES_PER_SNAPSHOT", 1)
     deliver(0)
     job(spark, data_dir, out_dir)
     deliver(1)
     with monkeypatch.context() as patch, pytest.raises(Exception, match="made-up crash"):
-        patch.setattr(sinks, "write_once", write_then_crash)
+        patch.setattr(files, "write_bytes", commit_then_crash)
         job(spark, data_dir, out_dir)
     deliver(2)
     assert_same_rows(records(job(spark, data_dir, out_dir)), run_sql(data_dir, STATEMENTS[job]))
@@ -77,13 +79,51 @@ def test_a_request_gets_the_highest_bundle_saved_by_then(spark, monkeypatch, n_b
     ]
 
 
-def test_a_keyed_table_keeps_the_newest_row_across_snapshots(spark, tmp_path, monkeypatch):
-    monkeypatch.setattr(sinks, "MIN_CHANGES_PER_SNAPSHOT", 2)
-    table, expected = sinks.KeyedTable(str(tmp_path), partial(sinks.newest, keys=["key"])), {}
-    for batch_no in (0, 1, 1, 2, 3, 4):
-        changes = {batch_no: "new", batch_no - 1: f"changed in {batch_no}"}
-        rows = literal_table(spark, changes.items(), "key int, text string")
-        table.upsert(rows, batch_no)
-        expected |= changes
-        assert sorted(table.read(spark, rows.schema).collect()) == sorted(expected.items())
-    assert len(list(tmp_path.glob("snapshot=*"))) == 2
+def test_a_keyed_table_removes_only_its_own_expired_parts(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(keyed, "MIN_CHANGES_PER_SNAPSHOT", 2)
+    monkeypatch.setattr(keyed, "RETAINED_VERSIONS", 2)
+    folder, expected = str(tmp_path), {}
+
+    def run(*batch_nos):
+        schema = literal_table(spark, [], "key int, text string").schema
+        table = keyed.KeyedTable(spark, folder, schema, keyed.MergeRule(["key"]))
+        for batch_no in batch_nos:
+            changes = {batch_no: "new", batch_no - 1: f"changed in {batch_no}"}
+            slow_reader, before = keyed.read_keyed_table(spark, folder), dict(expected)
+            table.upsert(literal_table(spark, changes.items(), schema.toDDL()), batch_no)
+            expected.update(changes)
+            assert sorted(table.read().collect()) == sorted(expected.items())
+            assert dict(slow_reader.collect()) == before
+        return {part.name for part in (tmp_path / "parts").iterdir()}
+
+    inherited = run(0, 1)
+    assert len(run(*range(1, 9)) - inherited) <= 4
+    assert {path.rpartition("/")[2] for path in keyed.expired_parts(spark, folder)} == inherited
+
+
+@pytest.mark.parametrize(
+    ("job", "name"), [(stream_booking_volume, "volume"), (stream_trip_upserts, "trips")]
+)
+def test_the_folder_alone_gives_one_row_per_key(spark, tmp_path, monkeypatch, job, name):
+    monkeypatch.setattr("cabinwise.sources.tables.STREAMED_BYTES_PER_CORE", 1)
+    flights, data_dir = bookings.awkward()["flights"], str(tmp_path / "in")
+    for instalments in (range(6), range(6, 13)):
+        for instalment in instalments:
+            bookings.add_rows(data_dir, "flights", flights[instalment::13])
+        job(spark, data_dir, str(tmp_path))
+    assert (tmp_path / name / "_versions" / f"{13:012d}.json").exists()
+    stored = keyed.read_keyed_table(spark, str(tmp_path / name))
+    assert_same_rows(records(stored), run_sql(data_dir, STATEMENTS[job]))
+
+
+def test_state_is_kept_in_rocksdb_though_the_session_never_chose_it(spark, awkward_dir, tmp_path):
+    def chosen():
+        return {spark.conf.get(name, None) for name in STATE_SETTINGS}
+
+    assert chosen() == {None}
+    requests_once = stream_table(spark, awkward_dir, "trip_requests").dropDuplicates(["request_id"])
+    store = sinks.AppendTable(str(tmp_path / "requests")).append
+    with sinks.running_stream(requests_once, store, str(tmp_path), every=None) as query:
+        query.awaitTermination()
+        (state,) = query.lastProgress.stateOperators
+    assert any(name.startswith("rocksdb") for name in state.customMetrics) and chosen() == {None}
