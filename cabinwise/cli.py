@@ -19,6 +19,8 @@ from cabinwise.plans import (
     inference,
     ingestion,
     preparation,
+    pricing,
+    production,
     quality,
     report,
     serving,
@@ -41,9 +43,11 @@ JOB_MODULES = (
     preparation,
     training,
     tuning,
+    pricing,
     explanation,
     evaluation,
     serving,
+    production,
     drift,
     history,
     bookings,
@@ -51,8 +55,9 @@ JOB_MODULES = (
 )
 
 OPTION_HELP = {
-    "out_dir": "the folder to write to; by default a new one in spark.checkpoint.dir",
+    "out_dir": "the folder to write to; by default a new one among the results",
     "models_dir": "the folder of published models and their run records",
+    "train": "first train and publish a model, instead of using the latest published one",
     "every": 'keep running, and look for new files this often, such as "1 minute"',
     "ref_year": "the year to compare against; by default the first",
     "cmp_year": "the year to check for drift; by default the last",

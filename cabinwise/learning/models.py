@@ -3,7 +3,7 @@
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 
 from cabinwise.learning.dataset import SplitTrips
 from cabinwise.learning.families import FAMILIES, Classifier, Family
@@ -38,6 +38,14 @@ class Model:
     def features(self) -> Sequence[str]:
         return self.space.features
 
+    @property
+    def bundle_id(self) -> None:
+        """A trained model is known by its stamp, and is no row of `model_bundles`."""
+
+    def inputs(self, trips: DataFrame, *kept: Column | str) -> DataFrame:
+        """The `kept` columns, `n_unseen` labels and the standardized inputs `z_<feature>`."""
+        return self.space.with_features(trips).select(*kept, "n_unseen", *self.space.z_columns())
+
     def with_probabilities(self, trips: DataFrame) -> DataFrame:
         """Add each class's probability to trips that have the features as raw columns."""
         return self.classifier.with_probabilities(self.space.with_features(trips))

@@ -25,9 +25,21 @@ def _trips_per_class() -> list[Column]:
     ]
 
 
-def value_shares(rows: DataFrame, name: str, count: str) -> DataFrame:
-    """Each non-null value of a column with its `count`, share in percent and rank."""
-    counts = rows.dropna(subset=[name]).groupBy(name).agg(F.count("*").alias(count))
+def leg_totals(flights: DataFrame, *keys: str) -> DataFrame:
+    """The `n_legs`, `n_priced` legs and `revenue` per value of `keys`.
+
+    The breakdowns of legs start from these, so that several can share one scan of the flights.
+    """
+    return flights.groupBy(*keys).agg(
+        F.count("*").alias("n_legs"),
+        F.count("price").alias("n_priced"),
+        sum_or_zero("price").alias("revenue"),
+    )
+
+
+def value_shares(totals: DataFrame, name: str, count: str) -> DataFrame:
+    """Each non-null value of a column with its summed `count`, share in percent and rank."""
+    counts = totals.dropna(subset=[name]).groupBy(name).agg(F.sum(count).alias(count))
     commonest_first = SortedSlices.of(counts, [], [F.desc(count), name])
     ranked = commonest_first.running_totals({"rows": F.col(count), "values": F.lit(1)})
     return ranked.select(
@@ -38,14 +50,16 @@ def value_shares(rows: DataFrame, name: str, count: str) -> DataFrame:
     )
 
 
-def agency_prices(flights: DataFrame) -> DataFrame:
-    """Each agency's legs and its mean price in each class."""
-    prices = [
-        F.avg(F.when(F.col("flight_type") == name, F.col("price"))).alias(f"{slug}_price")
-        for name, slug in CLASS_SLUGS.items()
-    ]
-    agencies = flights.where(F.col("agency").isNotNull()).groupBy("agency")
-    return agencies.agg(F.count("*").alias("n_legs"), *prices)
+def agency_prices(totals: DataFrame) -> DataFrame:
+    """Each agency's legs and its mean price in each class, from `leg_totals` by both."""
+
+    def mean_price(name: str) -> Column:
+        in_class = F.col("flight_type") == name
+        return F.try_divide(*(F.sum(F.when(in_class, F.col(n))) for n in ("revenue", "n_priced")))
+
+    prices = [mean_price(name).alias(f"{slug}_price") for name, slug in CLASS_SLUGS.items()]
+    agencies = totals.where(F.col("agency").isNotNull()).groupBy("agency")
+    return agencies.agg(F.sum("n_legs").alias("n_legs"), *prices)
 
 
 def busiest_routes(trips: DataFrame, count: int = TOP_ROUTES) -> DataFrame:
@@ -118,14 +132,12 @@ def class_summary(trips: DataFrame) -> DataFrame:
     return trips.agg(classes.alias("classes")).select(F.inline("classes"))
 
 
-def monthly_series(flights: DataFrame) -> DataFrame:
-    """Bookings and revenue per month. Legs are summed by date text, which is then parsed once."""
+def monthly_series(totals: DataFrame) -> DataFrame:
+    """Bookings and revenue per month, from `leg_totals` by date text, which is parsed only now."""
     month = F.col("month_start")
+    by_month = totals.groupBy(F.trunc(booking_date("flight_date"), "month").alias("month_start"))
     months = checkpoint(
-        flights.groupBy("flight_date")
-        .agg(F.count("*").alias("bookings"), sum_or_zero("price").alias("revenue"))
-        .groupBy(F.trunc(booking_date("flight_date"), "month").alias("month_start"))
-        .agg(F.sum("bookings").alias("bookings"), F.sum("revenue").alias("revenue"))
+        by_month.agg(F.sum("n_legs").alias("bookings"), F.sum("revenue").alias("revenue"))
     )
     return months.where(month.isNotNull()).select(
         month,
@@ -137,19 +149,16 @@ def monthly_series(flights: DataFrame) -> DataFrame:
     )
 
 
-def yearly_class_shares(flights: DataFrame) -> DataFrame:
-    """The share of every class in every year, 0 where the two never occur together.
+def yearly_class_shares(totals: DataFrame) -> DataFrame:
+    """The share of every class in every year, 0 included, from `leg_totals` by date and class.
 
     Years have four digits, which bounds both the yearly totals and each class's map of counts.
     """
-    counts = checkpoint(
-        flights.groupBy("flight_date", "flight_type")
-        .count()
-        .groupBy(F.year(booking_date("flight_date")).alias("travel_year"), "flight_type")
-        .agg(F.sum("count").alias("n_legs"))
-    ).dropna()
-    totals = counts.groupBy("travel_year").agg(F.sum("n_legs").alias("n_legs")).collect()
-    years = F.create_map(*(F.lit(value) for row in totals for value in row))
+    year = F.year(booking_date("flight_date")).alias("travel_year")
+    summed = F.sum("n_legs").alias("n_legs")
+    counts = checkpoint(totals.groupBy(year, "flight_type").agg(summed)).dropna()
+    yearly = counts.groupBy("travel_year").agg(summed).collect()
+    years = F.create_map(*(F.lit(value) for row in yearly for value in row))
     n_legs = F.zeroifnull(F.try_element_at("by_year", "travel_year"))
     return (
         counts.groupBy("flight_type")

@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cabinwise.domain import CABIN_CLASSES
@@ -10,7 +10,8 @@ from cabinwise.functions.measures import is_cabin_class
 from cabinwise.operators import distributions
 from cabinwise.operators.correlation import correlations
 from cabinwise.operators.joins import fill_groups
-from cabinwise.operators.quantiles import box_plots, long_form
+from cabinwise.operators.ordering import SortedSlices
+from cabinwise.operators.quantiles import box_plots, frequency_table, long_form
 from cabinwise.sources.tables import literal_table
 
 # A density curve has 1000 points and runs half the data's range beyond each end of it.
@@ -29,10 +30,14 @@ def class_samples(rows: DataFrame, measures: Sequence[str]) -> DataFrame:
     return long_form(rows.where(is_cabin_class()), measures, ["flight_type"])
 
 
-def _class_prices(flights: DataFrame) -> DataFrame:
+def class_prices(flights: DataFrame) -> DataFrame:
     return flights.where(is_cabin_class()).select("flight_type", F.col("price").alias("value"))
 
 
+def price_frequencies(flights: DataFrame) -> SortedSlices:
+    return frequency_table(class_prices(flights), ["flight_type"])
+
+
 def class_boxes(trips: DataFrame, measures: Sequence[str]) -> DataFrame:
     """A box plot of each measure in each class, also where the class has no values."""
     expected = literal_table(
@@ -46,16 +51,13 @@ def class_boxes(trips: DataFrame, measures: Sequence[str]) -> DataFrame:
 
 
 def class_densities(trips: DataFrame, measures: Sequence[str]) -> DataFrame:
-    curves = distributions.density_curves(
-        class_samples(trips, measures), MEASURE_AND_CLASS, CURVE_POINTS, CURVE_MARGIN
-    )
+    frequencies = frequency_table(class_samples(trips, measures), MEASURE_AND_CLASS)
+    curves = distributions.density_curves(frequencies, CURVE_POINTS, CURVE_MARGIN)
     return curves.select(*MEASURE_AND_CLASS, "point_no", "x", "density", "n_values")
 
 
-def price_violins(flights: DataFrame) -> DataFrame:
-    outlines = distributions.density_curves(
-        _class_prices(flights), ["flight_type"], VIOLIN_POINTS, margin=0
-    )
+def price_violins(frequencies: SortedSlices) -> DataFrame:
+    outlines = distributions.density_curves(frequencies, VIOLIN_POINTS, margin=0)
     return outlines.select(
         "flight_type", "point_no", "x", "density",
         F.col("min_value").alias("min_price"),
@@ -64,8 +66,8 @@ def price_violins(flights: DataFrame) -> DataFrame:
     )
 
 
-def price_histograms(flights: DataFrame) -> DataFrame:
-    bins = distributions.histograms(_class_prices(flights), ["flight_type"], CLASS_HISTOGRAM_BINS)
+def price_histograms(prices: DataFrame, times: Column | int = 1) -> DataFrame:
+    bins = distributions.histograms(prices, ["flight_type"], CLASS_HISTOGRAM_BINS, times)
     return bins.withColumnRenamed("n", "n_legs")
 
 

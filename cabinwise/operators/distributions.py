@@ -11,7 +11,8 @@ from pyspark.sql import functions as F
 
 from cabinwise.functions.probability import zero_if_negligible
 from cabinwise.operators.joins import broadcast_if_small, fill_groups
-from cabinwise.operators.quantiles import frequency_table, summarize
+from cabinwise.operators.ordering import SortedSlices
+from cabinwise.operators.quantiles import summarize
 
 # Beyond this many bandwidths a Gaussian kernel is exactly 0 in double precision.
 KERNEL_REACH = 39
@@ -24,8 +25,13 @@ def _counting_to(count: int) -> Column:
     return F.explode(F.sequence(F.lit(0), F.lit(count - 1)))
 
 
-def histograms(samples: DataFrame, keys: Sequence[str], bins: int) -> DataFrame:
-    """Counts `n` in equal bins over each group's own range; the last bin includes the maximum."""
+def histograms(
+    samples: DataFrame, keys: Sequence[str], bins: int, times: Column | int = 1
+) -> DataFrame:
+    """Counts `n` in equal bins over each group's own range; the last bin includes the maximum.
+
+    Each row counts `times`, so the samples may be given as a frequency table.
+    """
     samples = samples.where(F.col("value").isNotNull())
     padding = F.when(F.min("value") == F.max("value"), 0.5).otherwise(0.0)
     low, high = F.min("value") - padding, F.max("value") + padding
@@ -36,7 +42,7 @@ def histograms(samples: DataFrame, keys: Sequence[str], bins: int) -> DataFrame:
     counts = (
         samples.join(ranges, list(keys))
         .groupBy(*keys, bin_no.cast("int").alias("bin_no"))
-        .agg(F.count("*").alias("n"))
+        .agg(F.sum(F.lit(times)).alias("n"))
     )
     bin_low = F.col("low") + F.col("bin_no") * F.col("width")
     all_bins = ranges.withColumn("bin_no", _counting_to(bins)).select(
@@ -86,16 +92,13 @@ def _sum_kernels(counts: DataFrame, layouts: DataFrame, keys: Sequence[str]) ->
     )
 
 
-def density_curves(
-    samples: DataFrame, keys: Sequence[str], points: int, margin: float
-) -> DataFrame:
+def density_curves(frequencies: SortedSlices, points: int, margin: float) -> DataFrame:
     """Each group's exact Gaussian kernel density, beside the group's summary figures.
 
     The `points` lie evenly over the group's range, widened at both ends by `margin` times itself.
     """
-    frequencies = frequency_table(samples, keys)
     layouts = _curve_layouts(summarize(frequencies), points, margin)
-    curves = _sum_kernels(frequencies.rows, layouts, keys)
+    curves = _sum_kernels(frequencies.rows, layouts, frequencies.keys)
     return curves.withColumn("density", zero_if_negligible(F.col("density")))
 
 

@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cabinwise.operators.joins import fill_groups
+from cabinwise.operators.ordering import SortedSlices
 
 CLASS_SCORES = ("precision_score", "recall_score", "f1_score")
 OVERALL_SCORES = ("accuracy", *CLASS_SCORES)
@@ -92,14 +93,13 @@ def class_report(counts: DataFrame, keys: Sequence[str]) -> DataFrame:
 def confusion_grid(counts: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The counts as a full square over each group's classes, with 0 in the empty cells.
 
-    Only a group's class names are gathered: they are one side of the square that is asked for.
+    The classes are numbered, and each line of the square looks the others up by their numbers.
     """
-    involved = F.explode(F.array("actual_class", "predicted_class"))
-    square = (
-        counts.select(*keys, involved.alias("class_name"))
-        .groupBy(*keys)
-        .agg(F.collect_set("class_name").alias("classes"))
-        .withColumn("actual_class", F.explode("classes"))
-        .select(*keys, "actual_class", F.explode("classes").alias("predicted_class"))
-    )
-    return fill_groups(square, counts, ["n_samples"])
+    involved = F.explode(F.array("actual_class", "predicted_class")).alias("class_name")
+    classes = SortedSlices.of(counts.select(*keys, involved).distinct(), keys, ["class_name"])
+    numbered = classes.running_totals({"place": F.lit(1)})
+    every_place = F.explode(F.sequence(F.lit(1), "total_place"))
+    lines = numbered.select(*keys, "class_name", every_place).toDF(*keys, "actual_class", "place")
+    names = numbered.select(*keys, "class_name", "running_place")
+    square = lines.join(names.toDF(*keys, "predicted_class", "place"), [*keys, "place"])
+    return fill_groups(square.drop("place"), counts, ["n_samples"])

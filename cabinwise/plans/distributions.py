@@ -23,12 +23,12 @@ def densities_by_class(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def violin_price_by_class(spark: SparkSession, data_dir: str) -> DataFrame:
     """The violin of each class's prices: extremes, median and density outline."""
-    return charts.price_violins(read_table(spark, data_dir, "flights"))
+    return charts.price_violins(charts.price_frequencies(read_table(spark, data_dir, "flights")))
 
 
 def price_histogram_by_class(spark: SparkSession, data_dir: str) -> DataFrame:
     """A histogram of each class's prices over its own range."""
-    return charts.price_histograms(read_table(spark, data_dir, "flights"))
+    return charts.price_histograms(charts.class_prices(read_table(spark, data_dir, "flights")))
 
 
 def price_log_histograms(spark: SparkSession, data_dir: str, bins: int = 40) -> DataFrame:

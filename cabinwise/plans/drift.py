@@ -12,7 +12,7 @@ from cabinwise.operators.significance import ks_tests
 from cabinwise.plans.views import trips_with_users
 from cabinwise.sources.requests import read_batches
 from cabinwise.sources.tables import literal_table, read_table, write_tables
-from cabinwise.workspace import checkpoint, output_folder
+from cabinwise.workspace import checkpoint, output_folder, together
 
 REQUEST_MEASURES = ("price", "distance", "flight_hours", "age")
 
@@ -50,7 +50,9 @@ def _compare_years(prices: DataFrame, ref_year: Column, cmp_year: Column) -> Dat
 
 def class_share_by_year(spark: SparkSession, data_dir: str) -> DataFrame:
     """How the mix of flight classes shifts from year to year."""
-    return breakdowns.yearly_class_shares(read_table(spark, data_dir, "flights"))
+    flights = read_table(spark, data_dir, "flights")
+    totals = breakdowns.leg_totals(flights, "flight_date", "flight_type")
+    return breakdowns.yearly_class_shares(totals)
 
 
 def price_density_by_year(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -79,7 +81,11 @@ def drift_report(
     `class_share_by_year` and `unreadable_dates`. With a single year the verdict has no row.
     """
     flights = read_table(spark, data_dir, "flights")
-    prices = _yearly_prices(flights)
+    prices, totals = together(
+        spark,
+        lambda: _yearly_prices(flights),
+        lambda: checkpoint(breakdowns.leg_totals(flights, "flight_date", "flight_type")),
+    )
     years = _years(prices)
     if unknown := {ref_year, cmp_year} - {None, *years}:
         raise ValueError(f"There are no prices for {sorted(unknown)}, only for {years}.")
@@ -90,9 +96,9 @@ def drift_report(
         "price_drift": _compare_years(
             prices, F.lit(ref_year).cast("int"), F.lit(cmp_year).cast("int")
         ),
-        "monthly_volume": breakdowns.monthly_series(flights),
+        "monthly_volume": breakdowns.monthly_series(totals),
         "price_density_by_year": _price_densities(prices),
-        "class_share_by_year": breakdowns.yearly_class_shares(flights),
+        "class_share_by_year": breakdowns.yearly_class_shares(totals),
         "unreadable_dates": undated.select("line_no", "flight_date"),
     }
     return write_tables(outputs, output_folder(spark, out_dir))["price_drift"]

@@ -2,19 +2,24 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from cabinwise.operators import breakdowns, travellers
+from cabinwise.operators import breakdowns, packages, travellers
 from cabinwise.plans.views import trips_with_users, unique_trips
 from cabinwise.sources.tables import read_bookings, read_table
 
 
+def _leg_totals(spark: SparkSession, data_dir: str, *keys: str) -> DataFrame:
+    return breakdowns.leg_totals(read_table(spark, data_dir, "flights"), *keys)
+
+
 def flight_class_share(spark: SparkSession, data_dir: str) -> DataFrame:
     """The legs booked in each class, with the class's share and rank."""
-    return breakdowns.value_shares(read_table(spark, data_dir, "flights"), "flight_type", "n_legs")
+    totals = _leg_totals(spark, data_dir, "flight_type")
+    return breakdowns.value_shares(totals, "flight_type", "n_legs")
 
 
 def agency_class_prices(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each agency's booking volume and its mean price in each class."""
-    return breakdowns.agency_prices(read_table(spark, data_dir, "flights"))
+    return breakdowns.agency_prices(_leg_totals(spark, data_dir, "agency", "flight_type"))
 
 
 def top_routes(spark: SparkSession, data_dir: str, count: int = breakdowns.TOP_ROUTES) -> DataFrame:
@@ -49,10 +54,16 @@ def class_trip_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def monthly_bookings_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
     """Flight bookings and revenue for each month that has any."""
-    return breakdowns.monthly_series(read_table(spark, data_dir, "flights"))
+    return breakdowns.monthly_series(_leg_totals(spark, data_dir, "flight_date"))
 
 
 def spend_by_segment(spark: SparkSession, data_dir: str) -> DataFrame:
     """What the users of each company, gender and age group spend on travel."""
     profiles = travellers.profiles(**read_bookings(spark, data_dir))
     return travellers.segment_spend(profiles, ["company", "gender", "age_group"])
+
+
+def route_hotel_packages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How often each route's trips include a hotel, what that earns, and its best partner hotel."""
+    hotels = read_table(spark, data_dir, "hotels")
+    return packages.route_packages(unique_trips(spark, data_dir), hotels)

@@ -85,3 +85,24 @@ EXPLORATION_HEADLINES = " UNION ALL ".join(
         ("hotel_revenue", "hotel_name", "revenue", TOP_HOTELS),
     )
 )
+
+ROUTE_HOTEL_PACKAGES = f"""
+    WITH stays AS (
+        SELECT origin, destination, travel_code, hotel_name, nights, total
+        FROM ({UNIQUE_TRIPS}) LEFT JOIN hotels USING (travel_code)
+        WHERE origin IS NOT NULL AND destination IS NOT NULL)
+    SELECT * FROM (
+        SELECT origin, destination, count(*) AS n_trips,
+               count(*) FILTER (nights > 0) AS hotel_trips, hotel_trips / n_trips AS attach_rate,
+               coalesce(sum(total), 0) AS hotel_revenue
+        FROM (SELECT origin, destination, travel_code, sum(nights) AS nights, sum(total) AS total
+              FROM stays GROUP BY ALL)
+        GROUP BY origin, destination)
+    LEFT JOIN (
+        SELECT origin, destination, hotel_name AS partner_hotel,
+               coalesce(sum(total), 0) AS partner_revenue
+        FROM stays WHERE hotel_name IS NOT NULL GROUP BY origin, destination, hotel_name
+        QUALIFY row_number() OVER (
+            PARTITION BY origin, destination
+            ORDER BY round(partner_revenue * 100) DESC, hotel_name) = 1
+    ) USING (origin, destination)"""

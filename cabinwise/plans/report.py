@@ -9,7 +9,7 @@ from cabinwise.operators import breakdowns, charts, travellers
 from cabinwise.operators.trips import traveller_stays, traveller_trips, trips_with_stays
 from cabinwise.plans import quality
 from cabinwise.sources.tables import read_bookings, write_table
-from cabinwise.workspace import concurrently, output_folder
+from cabinwise.workspace import checkpoint, concurrently, output_folder, together
 
 # Each section of the headline figures: its table, and the columns with its label and figure.
 HEADLINES = {
@@ -28,18 +28,23 @@ def booking_exploration_report(
 ) -> DataFrame:
     """Write the profiles, the joined views and the data of every chart; return the headlines.
 
-    Trips are built once and stored. The other tables are then written side by side, each reading
-    only the columns that it needs.
+    The trips, the totals of the legs and the frequencies of their prices are built once and stored.
+    The tables are then written side by side, each reading only the columns that it needs.
     """
     folder = output_folder(spark, out_dir)
     users, flights, hotels = read_bookings(spark, data_dir).values()
-    trips = write_table(traveller_trips(flights, users), folder, "trips_with_users")
+    trips, totals, prices = together(
+        spark,
+        lambda: write_table(traveller_trips(flights, users), folder, "trips_with_users"),
+        lambda: checkpoint(breakdowns.leg_totals(flights, "flight_date", "flight_type", "agency")),
+        lambda: charts.price_frequencies(flights),
+    )
     contents = {
         "numeric_summary": lambda: quality.describe_numeric(spark, data_dir),
-        "price_violins": lambda: charts.price_violins(flights),
+        "price_violins": lambda: charts.price_violins(prices),
         "class_boxes": lambda: charts.class_boxes(trips, ["age", "price"]),
         "age_densities": lambda: charts.class_densities(trips, ["age"]),
-        "price_histograms": lambda: charts.price_histograms(flights),
+        "price_histograms": lambda: charts.price_histograms(prices.rows, F.col("n")),
         "column_profile": lambda: quality.profile_columns(spark, data_dir),
         "text_summary": lambda: quality.describe_text(spark, data_dir),
         "duplicate_rows": lambda: quality.duplicate_row_counts(spark, data_dir),
@@ -47,12 +52,12 @@ def booking_exploration_report(
         "hotels_with_users": lambda: traveller_stays(hotels, users),
         "trips_with_hotels": lambda: trips_with_stays(trips, hotels),
         "user_profile": lambda: travellers.profiles(users, flights, hotels),
-        "class_shares": lambda: breakdowns.value_shares(flights, "flight_type", "n_legs"),
-        "agency_prices": lambda: breakdowns.agency_prices(flights),
+        "class_shares": lambda: breakdowns.value_shares(totals, "flight_type", "n_legs"),
+        "agency_prices": lambda: breakdowns.agency_prices(totals),
         "company_mix": lambda: breakdowns.company_mix(trips),
         "segment_mix": lambda: breakdowns.segment_mix(trips, ["gender", "agency"]),
         "age_group_mix": lambda: breakdowns.age_group_mix(trips),
-        "monthly_series": lambda: breakdowns.monthly_series(flights),
+        "monthly_series": lambda: breakdowns.monthly_series(totals),
         "top_routes": lambda: breakdowns.busiest_routes(trips),
         "top_hotels": lambda: breakdowns.best_earning_hotels(hotels),
         "hotel_cost_trend": lambda: charts.stay_trend(hotels),

@@ -10,7 +10,6 @@ from pyspark.sql import functions as F
 from cabinwise.domain import FAILED_PREDICTION, FEATURES, TARGET
 from cabinwise.functions.measures import derived_features, has_logarithms
 from cabinwise.learning import bundles, families, scoring
-from cabinwise.learning.bundles import Bundle
 from cabinwise.learning.dataset import SplitTrips, stored_modeling_table
 from cabinwise.learning.models import Model
 from cabinwise.learning.registry import Registry, served_model
@@ -34,20 +33,12 @@ def _checked_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     return checkpoint(requests.check_requests(requests.read_requests(spark, data_dir)))
 
 
-def _flat_answers(answers: DataFrame, *keys: str) -> DataFrame:
-    return answers.select(
-        *keys, "outcome", "predicted_class", "confidence",
-        *scoring.class_columns(F.col("probabilities")), "model_used",
-    )
-
-
-def model_info(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The name, classes and features of the latest model bundle."""
-    bundle = Bundle.latest(read_table(spark, data_dir, "model_bundles"))
-    features = bundle.features
+def model_info(spark: SparkSession, data_dir: str, models_dir: str | None = None) -> DataFrame:
+    """The name, classes and features of the latest saved model; only a bundle has an id."""
+    model = served_model(spark, data_dir, models_dir)
     return literal_table(
         spark,
-        [(bundle.row.bundle_id, bundle.name, bundle.classes, len(features), features)],
+        [(model.bundle_id, model.name, model.classes, len(model.features), model.features)],
         """bundle_id bigint, model_name string, classes array<string>, n_features int,
         feature_names array<string>""",
     )
@@ -75,16 +66,14 @@ def validate_batch_requests(
     return checked.select("batch_id", "n_trips", "n_invalid", "first_invalid", "accepted")
 
 
-def request_features(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The input that the latest model bundle gets for each request that it can score."""
-    bundle = Bundle.latest(read_table(spark, data_dir, "model_bundles"))
+def request_features(
+    spark: SparkSession, data_dir: str, models_dir: str | None = None
+) -> DataFrame:
+    """The input that the latest saved model gets for each request that it can score."""
+    model = served_model(spark, data_dir, models_dir)
     scorable = _checked_requests(spark, data_dir).where(F.col("accepted") & has_logarithms())
-    return scorable.withColumns(derived_features()).select(
-        "request_id",
-        F.lit(bundle.row.bundle_id).cast("bigint").alias("bundle_id"),
-        bundle.unseen_labels().alias("n_unseen"),
-        *bundle.z_columns(),
-    )
+    bundle_id = F.lit(model.bundle_id).cast("bigint").alias("bundle_id")
+    return model.inputs(scorable.withColumns(derived_features()), "request_id", bundle_id)
 
 
 def answer_trip_requests(
@@ -102,7 +91,7 @@ def answer_trip_requests(
         "quarantine": requests.rejected_requests(checked),
     }
     stored = write_tables(outputs, output_folder(spark, out_dir))
-    return _flat_answers(stored["responses"], "request_id")
+    return scoring.flat_answers(stored["responses"], "request_id")
 
 
 def score_trip_requests(
@@ -162,7 +151,7 @@ def score_batch_requests(
         "quarantine": requests.rejected_batches(checked),
     }
     write_tables(outputs, output_folder(spark, out_dir))
-    return _flat_answers(answers, "batch_id", "trip_index")
+    return scoring.flat_answers(answers, "batch_id", "trip_index")
 
 
 def score_booked_trips(
@@ -170,11 +159,8 @@ def score_booked_trips(
 ) -> DataFrame:
     """The predicted class of every usable trip beside the class flown. Writes `predictions`."""
     model = served_model(spark, data_dir, models_dir)
-    trips = trip_facts(**read_bookings(spark, data_dir)).where("usable")
-    predictions = scoring.answer(trips.withColumnRenamed("usable", "accepted"), model).select(
-        "travel_code", TARGET, "predicted_class", "confidence",
-        (F.col("predicted_class") == F.col(TARGET)).alias("is_hit"),
-    )
+    predicted = scoring.predict_booked(trip_facts(**read_bookings(spark, data_dir)), model)
+    predictions = predicted.select("travel_code", TARGET, "predicted_class", "confidence", "is_hit")
     return write_table(predictions, output_folder(spark, out_dir), "predictions")
 
 

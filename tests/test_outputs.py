@@ -2,6 +2,7 @@
 
 import csv
 import os
+import re
 from datetime import UTC
 
 import pytest
@@ -17,13 +18,15 @@ from cabinwise.plans import (
     drift,
     history,
     ingestion,
+    ingestion_sql,
     preparation,
     preparation_sql,
     serving,
     views,
 )
-from cabinwise.sources.tables import read_bookings, table_path
+from cabinwise.sources.tables import read_bookings, stream_table, table_path
 from cabinwise.streaming.requests import stream_score_published
+from cabinwise.streaming.responder import Responder
 from tests import bookings
 from tests.comparing import assert_same_rows, records, run_sql
 from tests.conftest import configured
@@ -63,6 +66,39 @@ def test_a_stopped_load_is_completed_without_doubles(spark, awkward_dir, tmp_pat
     assert quarantine["flights.csv", 9] == ("bad_value", "price,flight_date")
 
 
+def test_a_half_written_table_is_written_again(spark, awkward_dir, tmp_path, monkeypatch):
+    def write_one_row(rows, path):
+        rows.limit(1).write.parquet(path)
+        raise OSError("made-up failure")
+
+    with monkeypatch.context() as patch, pytest.raises(OSError):
+        patch.setattr(ingestion, "write_once", write_one_row)
+        ingestion.load_booking_exports(spark, awkward_dir, str(tmp_path))
+    summary = ingestion.load_booking_exports(spark, awkward_dir, str(tmp_path))
+    assert_same_rows(records(summary), run_sql(awkward_dir, ingestion_sql.LOAD_SUMMARY))
+    assert len(written(spark, tmp_path, "flights")) == 3
+
+
+def test_a_corrected_export_of_the_same_size_is_refused(spark, tmp_path):
+    def export(price):
+        (tmp_path / "flights.csv").write_text(f"header\n1,1,a,b,premium,{price},1,2,x,1/2/2021")
+
+    for name in ("users", "hotels"):
+        (tmp_path / f"{name}.csv").write_text("header")
+    export(100.0)
+    (summary,) = ingestion.load_booking_files(spark, str(tmp_path), str(tmp_path)).collect()
+    assert summary.amount == written(spark, tmp_path, "flights")[0].price == 100.0
+    export(900.0)
+    with pytest.raises(FileExistsError, match="other exports"):
+        ingestion.load_booking_files(spark, str(tmp_path), str(tmp_path))
+
+
+def test_a_load_never_goes_into_tables_that_it_did_not_write(spark, awkward_dir, tmp_path):
+    bookings.add_rows(tmp_path, "flights", [bookings.leg(1, 1)])
+    with pytest.raises(FileExistsError):
+        ingestion.load_booking_exports(spark, awkward_dir, str(tmp_path))
+
+
 def test_csv_files_become_tables_that_the_other_jobs_read(spark, tmp_path, many_partitions):
     legs = [f"{no % 50},1,a,b,premium,{no}.5,1,2,x,1/2/2021" for no in range(400)]
     files = {"users": ["1,Acme,Ann,none,30"], "flights": legs, "hotels": []}
@@ -145,6 +181,18 @@ def test_codes_too_many_to_broadcast_give_the_same_matrix(spark, awkward_dir, mo
     assert_same_rows(matrix, run_sql(awkward_dir, preparation_sql.FEATURE_MATRIX))
 
 
+def test_very_many_companies_cause_no_shuffle_on_the_other_labels(spark, monkeypatch, capsys):
+    monkeypatch.setattr(joins, "BROADCAST_ROWS", 20)
+    few = ["flight_type", "agency", "gender", "origin", "destination"]
+    labels = ["string(id) AS company", *(f"string(id % 3) AS {name}" for name in few)]
+    trips = spark.range(100).selectExpr(*labels)
+    with configured(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        FeatureSpace.fit(trips, ["company", *few[1:]]).with_features(trips).explain()
+    plan = capsys.readouterr().out
+    assert re.findall(r"SortMergeJoin \[(\w+)", plan) == ["company"]
+    assert plan.count("BroadcastHashJoin") == 4
+
+
 def test_drift_is_checked_between_the_years_asked_for(spark, awkward_dir, tmp_path):
     pairs = {row[:2]: row for row in drift.price_drift_year_pairs(spark, awkward_dir).collect()}
     (verdict,) = drift.drift_report(spark, awkward_dir, str(tmp_path), ref_year=2024).collect()
@@ -233,6 +281,44 @@ def test_a_stream_answers_with_whichever_model_was_published_last(spark, space,
     assert [row.predicted_class for row in sorted(answers)] == ["premium", "economic"]
 
 
+def test_a_running_stream_switches_models_and_outlives_a_broken_one(spark, space, tmp_path, caplog):
+    registry, folder = Registry(spark, str(tmp_path / "models")), str(tmp_path / "out")
+    with pytest.raises(NoSavedModel):
+        Responder(registry, folder)
+    registry.publish(model_that_answers("premium", space))
+    responder = Responder(registry, folder)
+    bookings.add_rows(tmp_path, "trip_requests", [])
+
+    def answer_to(request_id):
+        request = (request_id, bookings.NEW_YEAR, bookings.payload())
+        bookings.add_rows(tmp_path, "trip_requests", [request] * 2)
+        while not (found := responder.responses().where(f"request_id = {request_id}").collect()):
+            query.processAllAvailable()
+        return [row.predicted_class for row in found]
+
+    arriving = stream_table(spark, str(tmp_path), "trip_requests")
+    with responder.serving(arriving, every="100 milliseconds") as query:
+        assert answer_to(1) == ["premium"]
+        registry.publish(model_that_answers("economic", space))
+        assert answer_to(2) == ["economic"]
+        registry.promote("29991231_000000")
+        assert answer_to(3) == ["economic"]
+    assert "Could not load the latest model" in caplog.text
+
+
+def test_a_published_model_is_described_and_prepares_requests(spark, space, awkward_dir, tmp_path):
+    models_dir = str(tmp_path)
+    Registry(spark, models_dir).publish(model_that_answers("premium", space))
+    (info,) = serving.model_info(spark, awkward_dir, models_dir).collect()
+    assert info[:4] == (None, "logistic_regression", space.classes, 16)
+
+    inputs = serving.request_features(spark, awkward_dir, models_dir)
+    assert inputs.dtypes == serving.request_features(spark, awkward_dir).dtypes
+    first, price = min(inputs.collect()), space.scaling["price"]
+    assert first.z_price == pytest.approx((900 - price["mean_value"]) / price["scale_value"])
+    assert first.n_unseen == 2
+
+
 def test_the_command_line_passes_options_to_a_job(spark, awkward_dir, tmp_path):
     cli.main(["top_hotels", awkward_dir, "--count", "2", "--result", table_path(tmp_path, "top")])
     assert [row.revenue_rank for row in written(spark, tmp_path, "top")] == [1, 2]

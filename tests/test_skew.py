@@ -1,4 +1,4 @@
-"""No task is given the bulk of a hot key, as measured by Spark's event log."""
+"""No task is given the bulk of a hot key, as Spark's event log of an untuned session shows."""
 
 import json
 import multiprocessing
@@ -6,10 +6,19 @@ from collections import defaultdict
 from concurrent.futures import ProcessPoolExecutor
 
 import pytest
+from pyspark.sql import SparkSession
 
 from cabinwise.operators import joins
-from cabinwise.plans import drift, evaluation, history, preparation, quality, serving, views
-from cabinwise.session import build_session
+from cabinwise.plans import (
+    drift,
+    evaluation,
+    exploration,
+    history,
+    preparation,
+    quality,
+    serving,
+    views,
+)
 from cabinwise.streaming import bookings as booking_streams
 from cabinwise.streaming import requests as request_streams
 from tests import bookings
@@ -18,9 +27,12 @@ from tests.conftest import LOCAL_SETTINGS
 N_ROWS = 90_000
 JOBS = [
     views.unique_trips,
+    views.trips_with_users,
+    views.hotels_with_users,
     views.full_trip_view,
     views.user_profile,
     views.build_modeling_table,
+    exploration.route_hotel_packages,
     quality.booking_integrity_report,
     quality.describe_numeric,
     drift.price_drift_year_pairs,
@@ -71,8 +83,10 @@ def run_with_event_log(folder):
         "spark.eventLog.dir": str(folder / "events"),
         "spark.eventLog.compress": "false",
         "spark.eventLog.rolling.enabled": "false",
+        "spark.ui.enabled": "false",
     }
-    with build_session("local[*]", LOCAL_SETTINGS | SMALL_LIMITS | settings) as spark:
+    plain = SparkSession.builder.config(map=LOCAL_SETTINGS | SMALL_LIMITS | settings)
+    with plain.master("local[*]").getOrCreate() as spark:
         data_dir = bookings.write_folder(folder / "tables", **skewed_tables())
         for job in JOBS:
             spark.sparkContext.setLocalProperty("tested.job", job.__name__)

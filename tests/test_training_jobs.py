@@ -6,18 +6,21 @@ from dataclasses import replace
 from statistics import fmean, pstdev
 
 import pytest
+from pyspark.ml import PipelineModel
 
 from cabinwise.domain import FEATURES, MODEL_NAMES
 from cabinwise.learning import families
 from cabinwise.learning.boosting import BoostingSettings
 from cabinwise.learning.forest import ForestSettings
 from cabinwise.learning.logistic import LogisticSettings
-from cabinwise.learning.models import Model
+from cabinwise.learning.models import Model, NoSavedModel
 from cabinwise.learning.registry import Registry
-from cabinwise.plans import explanation, history, serving, training, tuning
-from cabinwise.plans.preparation_sql import CLASS_IMBALANCE
+from cabinwise.operators.trips import trip_facts
+from cabinwise.plans import explanation, history, pricing, production, serving, training, tuning
+from cabinwise.plans.preparation_sql import CATEGORY_CODES, CLASS_IMBALANCE, SCALER_STATISTICS
 from cabinwise.plans.serving_sql import ANSWER_TRIP_REQUESTS
-from cabinwise.sources.tables import table_path
+from cabinwise.sources.tables import read_bookings, table_path
+from cabinwise.workspace import models_folder
 from tests import bookings
 from tests.comparing import run_sql
 from tests.conftest import configured
@@ -99,6 +102,12 @@ def test_the_model_without_price_ignores_prices(spark, data_dir, tmp_path):
     assert sorted(before.collect()) == sorted(after.collect())
 
 
+def test_the_model_without_price_recalls_classes_better_than_chance(spark, data_dir, tmp_path):
+    training.train_without_price(spark, data_dir, str(tmp_path))
+    (macro,) = (row for row in written(spark, tmp_path, "class_report") if row.row_kind == "macro")
+    assert macro.recall_score > 0.6
+
+
 def test_the_best_model_is_published_and_serves(spark, data_dir, tmp_path):
     models_dir = str(tmp_path)
     rows = training.train_and_publish_best_model(spark, data_dir, models_dir).collect()
@@ -215,3 +224,85 @@ def test_a_fresh_forest_answers_every_request(spark, data_dir, tmp_path):
             assert set(row[2:]) == {None}
     rejected = {row.request_id for row in rows if row.outcome == "rejected"}
     assert {row.request_id for row in written(spark, tmp_path, "quarantine")} == rejected
+
+
+def test_the_report_describes_whichever_model_was_published_last(spark, data_dir, tmp_path):
+    def report(models_dir=None):
+        rows = production.published_model_report(spark, "no tables", models_dir, train=False)
+        return sorted(rows.collect(), key=lambda row: row.feature_position)
+
+    with pytest.raises(NoSavedModel):
+        report(str(tmp_path))
+    trained = production.published_model_report(spark, data_dir).collect()
+    assert sorted(report()) == sorted(trained)
+
+    models_dir = models_folder(spark, None)
+    serving.score_trip_requests(spark, data_dir, models_dir=models_dir)
+    rows = report()
+    scaling = {row["feature"]: row for row in run_sql(data_dir, SCALER_STATISTICS)}
+    codes = sorted(run_sql(data_dir, CATEGORY_CODES), key=lambda code: code["label_code"])
+    for place, (name, row) in enumerate(zip(FEATURES, rows, strict=True), start=1):
+        labels = [code["label"] for code in codes if code["feature"] == name] or None
+        assert row[:6] == (name, place, "random_forest", sorted(SIZES), 16, labels)
+        assert row[6:8] == pytest.approx((scaling[name]["mean_value"], scaling[name]["scale_value"]))
+    assert sum(row.importance for row in rows) == pytest.approx(1)
+
+    history.model_performance_report(spark, data_dir, str(tmp_path), models_dir)
+    ranking = written(spark, tmp_path, "feature_importance")
+    assert sorted(ranking) == sorted((row.feature, *row[8:]) for row in rows)
+    assert written(spark, tmp_path, "production_model") == [rows[0][2:5]]
+
+
+def test_new_exports_are_evaluated_with_known_users_before_new_ones(spark, data_dir, tmp_path):
+    # Made-up export lines, one of them deliberately broken.
+    files = {
+        "users": ["1,x,too old to be used,male,", "77,x,new,male,30", "77,x,listed again,male,"],
+        "flights": [
+            "1000,1,a,b,economic,600,2,600,a,1/1/2022",
+            "1000,1,b,a,premium,1,2,600,a,1/1/2022",
+            "1001,77,a,b,firstClass,1800,2,600,c,1/1/2022",
+            "1002,78,a,b,economic,600,2,600,a,1/1/2022",
+            "5,1,a,b,economic,600,2,600,a,1/1/2022",
+            "1003,broken",
+        ],
+        "hotels": ["1001,77,Inn,b,2,4000,8000,1/1/2022"] * 2,
+    }
+    lines = [(name, name, 2, text) for name, texts in files.items() for text in texts]
+    tables = bookings.learnable(SIZES) | {"export_lines": [(n, *row) for n, row in enumerate(lines)]}
+    folder = bookings.write_folder(tmp_path / "in", **tables)
+    rows = production.evaluate_on_new_exports(spark, folder, str(tmp_path), str(tmp_path / "models"))
+    assert [row[:8] + row[9:] for row in sorted(rows.collect())] == [
+        (1000, 1, False, "economic", 600, 0, 0, "economic", True),
+        (1001, 77, True, "firstClass", 1800, 4, 16000, "firstClass", True),
+    ]
+    assert [row.travel_code for row in written(spark, tmp_path, "unusable_trips")] == [1002]
+    assert len(written(spark, tmp_path / "exports", "quarantine")) == 1
+    scores = sorted(written(spark, tmp_path, "scores"))
+    assert scores == [("all", 2, 1, 1, 1, 1), ("known", 1, 1, 1, 1, 1), ("new", 1, 1, 1, 1, 1)]
+
+
+def test_prices_are_estimated_far_better_than_by_class_means(spark, sample_dir, tmp_path):
+    rows = pricing.train_price_model(spark, sample_dir, str(tmp_path)).collect()
+    (error,) = written(spark, tmp_path, "held_out_error")
+    residuals = [row.price - row.predicted_price for row in rows if row.held_out]
+    assert error.mean_absolute_error == pytest.approx(fmean(map(abs, residuals)))
+    assert error.mean_absolute_error < 0.25 * error.class_mean_absolute_error
+
+    usable = trip_facts(**read_bookings(spark, sample_dir)).where("usable")
+    again = PipelineModel.load(f"{tmp_path}/price_model").transform(usable)
+    estimates = dict(again.select("travel_code", "predicted_price").collect())
+    assert estimates == {row.travel_code: row.predicted_price for row in rows}
+
+
+def test_held_out_prices_change_no_estimate_of_awkward_trips(spark, awkward_dir, tmp_path):
+    before = sorted(pricing.train_price_model(spark, awkward_dir).collect())
+    dearer = {row.travel_code for row in before if row.held_out and row.price > 0}
+    tables = bookings.awkward()
+    tables["flights"] = [
+        (*leg[:6], leg[6] and 2 * leg[6], *leg[7:]) if leg[1] in dearer else leg
+        for leg in tables["flights"]
+    ]
+    other_dir = bookings.write_folder(tmp_path, **tables)
+    after = sorted(pricing.train_price_model(spark, other_dir).collect())
+    assert [row[3:5] for row in after] == [row[3:5] for row in before] and after != before
+    assert all(-1 <= row.predicted_price < 1e6 for row in before)
