@@ -40,6 +40,12 @@ def salt_hot_keys(
     )
 
 
+def left_join_one(rows: DataFrame, lookup: DataFrame, key: str) -> DataFrame:
+    """A left join to at most one row per key, in which a hot key's different rows are salted."""
+    lookup, rows = salt_hot_keys(lookup, rows, key, F.struct(*rows.columns), HOT_KEY_ROWS)
+    return rows.join(lookup, [key, "_salt"], "left").drop("_salt")
+
+
 def left_join_many(parents: DataFrame, children: DataFrame, key: str) -> DataFrame:
     """A left join in which one parent may have any number of children, copies included.
 

@@ -1,7 +1,7 @@
 """From flight legs to trips, and from trips to their travellers and hotel stays.
 
-The joins to users rely on adaptive execution: it broadcasts the users if they measure small, and
-otherwise splits the partition of a hot account.
+Trips reach their users from a shuffle by trip, which has spread a hot account over all tasks, so
+adaptive execution can split its partition. Stays come straight from their files, and are salted.
 """
 
 from pyspark.sql import DataFrame
@@ -15,7 +15,7 @@ from cabinwise.functions.measures import (
     is_cabin_class,
     trip_ratios,
 )
-from cabinwise.operators.joins import left_join_many
+from cabinwise.operators.joins import left_join_many, left_join_one
 from cabinwise.operators.ordering import first_rows
 from cabinwise.operators.quantiles import clip_outliers
 
@@ -66,7 +66,7 @@ def traveller_trips(flights: DataFrame, users: DataFrame) -> DataFrame:
 
 def traveller_stays(hotels: DataFrame, users: DataFrame) -> DataFrame:
     """Each hotel stay with its traveller."""
-    return with_traveller(hotels, users).select(
+    return left_join_one(hotels, users, "user_code").select(
         "travel_code", "user_code", "hotel_name", "place", "nights", "price", "total",
         booking_date("checkin_date").alias("checkin_day"),
         *TRAVELLER,

@@ -84,16 +84,17 @@ def test_neighbours_are_those_of_a_full_search(spark, monkeypatch, many_partitio
         np.testing.assert_allclose(distances[ids], nearest[nearest < np.inf], atol=1e-9)
 
 
-def test_a_short_reach_visits_few_cells_and_rarely_misses(spark, monkeypatch):
-    monkeypatch.setattr(neighbors, "CELL_POINTS", 128)
-    points = np.random.default_rng(1).normal(size=(4000, 16)).astype("f4").astype(float)
-    table = as_points(spark, np.zeros(4000, int), points)
-    index, queries = neighbors.NeighborIndex.build(table, {0: 4000}, 5), table.where("id < 300")
-    visits = [index.plan_visits(queries, reach)[1].count() for reach in (SEARCH_REACH, 1.0)]
+def test_a_short_reach_among_trips_saves_visits_and_rarely_misses(spark, sample_dir, monkeypatch):
+    monkeypatch.setattr(neighbors, "CELL_POINTS", 64)
+    trips = sorted(list(trip.values()) for trip in run_sql(sample_dir, FEATURE_MATRIX))
+    points = np.array([trip[3:] for trip in trips], "f4").astype(float)
+    table = as_points(spark, np.zeros(len(points), int), points)
+    index = neighbors.NeighborIndex.build(table, {0: len(points)}, 5)
+    visits = [index.plan_visits(table, reach)[1].count() for reach in (SEARCH_REACH, 1.0)]
     assert visits[0] < 0.7 * visits[1]
 
     stretches = []
-    for at, ids in index.nearest(queries, SEARCH_REACH).collect():
+    for at, ids in index.nearest(table, SEARCH_REACH).collect():
         distances = np.linalg.norm(points - points[at], axis=1)
         stretches.extend(distances[ids] / np.sort(distances)[5])
     assert np.mean(np.array(stretches) > 1) < 0.05 and max(stretches) < 1 / SEARCH_REACH

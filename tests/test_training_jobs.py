@@ -265,7 +265,7 @@ def test_new_exports_are_evaluated_with_known_users_before_new_ones(spark, data_
             "5,1,a,b,economic,600,2,600,a,1/1/2022",
             "1003,broken",
         ],
-        "hotels": ["1001,77,Inn,b,2,4000,8000,1/1/2022"] * 2,
+        "hotels": ["1001,77,Inn,b,2,130,260,1/1/2022"] * 2,
     }
     lines = [(name, name, 2, text) for name, texts in files.items() for text in texts]
     tables = bookings.learnable(SIZES) | {"export_lines": [(n, *row) for n, row in enumerate(lines)]}
@@ -273,7 +273,7 @@ def test_new_exports_are_evaluated_with_known_users_before_new_ones(spark, data_
     rows = production.evaluate_on_new_exports(spark, folder, str(tmp_path), str(tmp_path / "models"))
     assert [row[:8] + row[9:] for row in sorted(rows.collect())] == [
         (1000, 1, False, "economic", 600, 0, 0, "economic", True),
-        (1001, 77, True, "firstClass", 1800, 4, 16000, "firstClass", True),
+        (1001, 77, True, "firstClass", 1800, 4, 520, "firstClass", True),
     ]
     assert [row.travel_code for row in written(spark, tmp_path, "unusable_trips")] == [1002]
     assert len(written(spark, tmp_path / "exports", "quarantine")) == 1
