@@ -116,7 +116,8 @@ class Pass:
         rows, stored = arrays.unpack(block["rows"]), arrays.unpack(block["scores"])
         for fit_no, own_sums in sums.items():
             learned = np.flatnonzero(rows[-1] != self.fits[fit_no].without_fold)
-            own, before = rows[:-1].take(learned, 1), stored[fit_no // self.n_teams].take(learned, 1)
+            own = rows[:-1].take(learned, axis=1)
+            before = stored[fit_no // self.n_teams].take(learned, axis=1)
             scores = add_scores(before, self.unwritten[fit_no], own)
             gradients.add_to_histogram(own_sums, self.growing[fit_no], own, scores, self.bounds)
 

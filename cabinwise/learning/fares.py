@@ -1,7 +1,7 @@
 """A model of the ticket price: a product of factors for class, agency, date, cities and route.
 
 It is a linear regression of the price's logarithm in Spark ML. Zero and outsized prices stay in,
-but the fit is repeated with Huber's weights, under which they count no more than a fare a tenth off.
+but the fit is repeated with Huber's weights, so they pull no harder than a fare a tenth off.
 """
 
 from dataclasses import dataclass
@@ -73,5 +73,6 @@ def fit_fares(trips: DataFrame, settings: FareSettings = FareSettings()) -> Pipe
     weight = bound / F.greatest(F.abs(F.col("label") - F.col("prediction")), bound)
     fitted = regression.fit(rows.withColumn("weight", F.lit(1.0)))
     for _ in range(settings.n_fits - 1):
-        fitted = regression.fit(fitted.transform(rows).select(*rows.columns, weight.alias("weight")))
+        reweighted = fitted.transform(rows).select(*rows.columns, weight.alias("weight"))
+        fitted = regression.fit(reweighted)
     return PipelineModel([*encoder.stages, fitted, SQLTransformer(statement=DECODING)])

@@ -219,7 +219,8 @@ class NeighborIndex:
             for batch in batches:
                 for start in range(0, batch.num_rows, QUERIES_PER_STEP):
                     step = batch.slice(start, QUERIES_PER_STEP)
-                    yield pa.concat_batches([*_cells_in_reach(cuts.value, boxes.value, step, reach)])
+                    visits = _cells_in_reach(cuts.value, boxes.value, step, reach)
+                    yield pa.concat_batches(list(visits))
 
         at_home = _with_cell(_located(queries), cuts).withColumn("radius", F.lit(np.inf))
         home = checkpoint(self._search(checkpoint(at_home)))

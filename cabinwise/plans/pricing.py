@@ -13,7 +13,7 @@ from cabinwise.workspace import output_folder, scratch_table
 
 
 def _held_out_error(priced: DataFrame) -> DataFrame:
-    """The model's errors, beside that of guessing the mean training price of one of three classes."""
+    """The model's errors, beside that of guessing the mean training price of the trip's class."""
     means = priced.where(~F.col("held_out")).groupBy(TARGET).agg(F.avg("price").alias("guess"))
     return priced.where("held_out").join(F.broadcast(means), TARGET).agg(
         F.count("*").alias("n_trips"),

@@ -1,6 +1,7 @@
 """The Spark session that the jobs are tuned for."""
 
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -33,3 +34,16 @@ def build_session(
     if master is not None:
         builder = builder.master(master)
     return builder.getOrCreate()
+
+
+@contextmanager
+def defaulting(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """Apply, for a while, those of the settings on which the session has made no choice."""
+    unchosen = [name for name in settings if spark.conf.get(name, None) is None]
+    try:
+        for name in unchosen:
+            spark.conf.set(name, settings[name])
+        yield
+    finally:
+        for name in unchosen:
+            spark.conf.unset(name)

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
-from cabinwise.session import STATE_SETTINGS
+from cabinwise.session import STATE_SETTINGS, defaulting
 from cabinwise.sources import files
 from cabinwise.sources.tables import COMMIT_MARKER, is_committed, write_once
 
@@ -52,15 +52,8 @@ def running_stream(
     """
     trigger = {"processingTime": every} if every else {"availableNow": True}
     writer = rows.writeStream.outputMode("update").foreachBatch(store).trigger(**trigger)
-    settings = rows.sparkSession.conf
-    unchosen = [name for name in STATE_SETTINGS if settings.get(name, None) is None]
-    try:
-        for name in unchosen:
-            settings.set(name, STATE_SETTINGS[name])
+    with defaulting(rows.sparkSession, STATE_SETTINGS):
         query = writer.option("checkpointLocation", f"{folder}/_progress").start()
-    finally:
-        for name in unchosen:
-            settings.unset(name)
     try:
         yield query
     finally:

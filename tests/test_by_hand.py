@@ -36,6 +36,7 @@ def price_bundle():
 def result_of(spark, tmp_path_factory):
     first, later = {"flight_type": "firstClass"}, {"flight_date": "1/5/2023"}
     back = {"origin": "b", "destination": "a"}
+    requested = [bookings.TRIP | {"price": price} for price in (350, 2000)]
     guesses = ["ee", "ee", "ep", "pp", "pe"]
     folder = bookings.write_folder(
         tmp_path_factory.mktemp("by_hand"),
@@ -54,11 +55,15 @@ def result_of(spark, tmp_path_factory):
             (3, 2, "Hut", "b", 0, 150.0, 150.0, "3/4/2022"),
             (4, 2, None, "b", 1, 7.0, 7.0, "1/5/2023"),
         ],
-        batch_requests=[(1, bookings.NEW_YEAR, [bookings.TRIP | {"price": p} for p in (350, 2000)])],
+        batch_requests=[(1, bookings.NEW_YEAR, requested)],
         holdout_predictions=[(no, "run", "model", *guess) for no, guess in enumerate(guesses)],
         model_bundles=[price_bundle()],
     )
-    return lambda job, *names: sorted(map(tuple, job(spark, folder).select(*names or "*").collect()))
+
+    def sorted_rows(job, *names):
+        return sorted(map(tuple, job(spark, folder).select(*names or "*").collect()))
+
+    return sorted_rows
 
 
 def test_routes_and_hotels(result_of):
@@ -103,7 +108,8 @@ def test_what_users_spend(result_of):
         (2, 3, 1700, approx(1700 / 3), "a", "firstClass"),
     ]
     assert result_of(views.user_hotel_stats) == [(1, 150, 3, 1), (2, 157, 1, 2)]
-    assert result_of(views.user_profile, "user_code", "total_spend") == [(1, 600), (2, 1857), (3, 0)]
+    profiles = result_of(views.user_profile, "user_code", "total_spend")
+    assert profiles == [(1, 600), (2, 1857), (3, 0)]
     assert result_of(exploration.spend_by_segment, "segment", "n_users", "total_spend") == [
         ("21-30", 1, 600), ("41-50", 2, 1857), ("male", 1, 600), ("none", 2, 1857),
         ("x", 2, 2457), ("y", 1, 0),

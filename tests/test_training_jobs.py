@@ -244,7 +244,8 @@ def test_the_report_describes_whichever_model_was_published_last(spark, data_dir
     for place, (name, row) in enumerate(zip(FEATURES, rows, strict=True), start=1):
         labels = [code["label"] for code in codes if code["feature"] == name] or None
         assert row[:6] == (name, place, "random_forest", sorted(SIZES), 16, labels)
-        assert row[6:8] == pytest.approx((scaling[name]["mean_value"], scaling[name]["scale_value"]))
+        for figure in ("mean_value", "scale_value"):
+            assert row[figure] == pytest.approx(scaling[name][figure])
     assert sum(row.importance for row in rows) == pytest.approx(1)
 
     history.model_performance_report(spark, data_dir, str(tmp_path), models_dir)
@@ -268,9 +269,9 @@ def test_new_exports_are_evaluated_with_known_users_before_new_ones(spark, data_
         "hotels": ["1001,77,Inn,b,2,130,260,1/1/2022"] * 2,
     }
     lines = [(name, name, 2, text) for name, texts in files.items() for text in texts]
-    tables = bookings.learnable(SIZES) | {"export_lines": [(n, *row) for n, row in enumerate(lines)]}
-    folder = bookings.write_folder(tmp_path / "in", **tables)
-    rows = production.evaluate_on_new_exports(spark, folder, str(tmp_path), str(tmp_path / "models"))
+    numbered = [(line_id, *line) for line_id, line in enumerate(lines)]
+    folder = bookings.write_folder(tmp_path, **bookings.learnable(SIZES), export_lines=numbered)
+    rows = production.evaluate_on_new_exports(spark, folder, folder, f"{folder}/models")
     assert [row[:8] + row[9:] for row in sorted(rows.collect())] == [
         (1000, 1, False, "economic", 600, 0, 0, "economic", True),
         (1001, 77, True, "firstClass", 1800, 4, 520, "firstClass", True),
