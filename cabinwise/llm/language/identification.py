@@ -97,7 +97,7 @@ def _judge(spark: SparkSession, model: LanguageModel) -> Callable[[str], Column]
 
 
 def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
-    """For each row: `doc_id`, `lang_pred`, `score` and `bits_per_byte`, from its whole `text` alone.
+    """For each row: `doc_id`, `lang_pred`, `score` and `bits_per_byte`, from its whole `text`.
 
     The score is the language's probability if all are equally likely beforehand; a tie goes to the
     first by name. A text that is null or has no letter is `und` with the score 0, as is every text

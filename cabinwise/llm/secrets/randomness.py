@@ -36,7 +36,7 @@ def infer_alphabet(token: str) -> str | None:
 
 
 def chi_squared_tail(statistic: float, freedom: int) -> float:
-    """The probability of a larger statistic, from the finite series for whole degrees of freedom."""
+    """The probability of a larger statistic, by the finite series for whole degrees of freedom."""
     half = statistic / 2
     if half <= 0:
         return 1.0

@@ -67,7 +67,8 @@ def _tokens(text: str, rate: float) -> Iterator[tuple[Span, float]]:
             yield from whole
         else:
             parts = TOKEN_PART.finditer(text, *token.span())
-            yield from [found for part in parts for found in _tested(part[0], *part.span())] or whole
+            tested = [found for part in parts for found in _tested(part[0], *part.span())]
+            yield from tested or whole
 
 
 def _scan(rate: float, batch: pa.RecordBatch) -> pa.RecordBatch:
@@ -79,8 +80,9 @@ def _scan(rate: float, batch: pa.RecordBatch) -> pa.RecordBatch:
     for row, text in _holders(batch["text"], TOKEN.pattern):
         known = sorted(matches[row])
         reach = [0, *accumulate((end for _, _, end in known), max)]
-        tested = _tokens(text, rate)
-        tokens[row] = [(span, p) for span, p in tested if reach[bisect_right(known, span)] < span[2]]
+        for span, p in _tokens(text, rate):
+            if reach[bisect_right(known, span)] < span[-1]:
+                tokens[row].append((span, p))
     return pa.record_batch([batch["doc_id"], matches, tokens], schema=SCANNED)
 
 

@@ -33,7 +33,7 @@ class Shard:
         return np.insert(symbols, words.offsets[1:], GAP)
 
     def search(self, passages: pa.RecordBatch) -> pa.RecordBatch:
-        """Part the passages into the stretches of windows that the index holds and that it lacks."""
+        """Part the passages into stretches of windows that the index holds and that it lacks."""
         words = Words.of(passages["text"])
         statistics = self._index.matching_statistics(self._symbols(words))
         rows = words.rows()

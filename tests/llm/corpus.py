@@ -18,7 +18,8 @@ SYLLABLES = {
 # Names that the operators use for columns of their own.
 CLASHING = """
     row key salt salts content digest size draw copies group node root start anchor home fingerprint
-    text_hash verdict part ids payload original record_id spans score kept step stratum repeat _place
+    text_hash verdict part ids payload original record_id spans score kept step stratum repeat
+    _place
 """.split()
 ODD_TEXTS = [None, "", " ", " \t\r\n\x0b\x0c", "one", "É  é x \U0001f6eb", "nul\x00 \x1c \x85"]
 

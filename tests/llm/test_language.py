@@ -73,7 +73,8 @@ def test_unseen_texts_get_their_language_from_all_of_the_text(spark, model):
     named = identify_languages(table(spark, [row[:2] for row in rows]), model).collect()
     assert list(model.trees) == list(SYLLABLES)
     assert bag(row[:2] for row in named) == bag((no, lang) for no, _, lang in rows)
-    assert all(row.score == 0 if row.lang_pred == "und" else 0.99 < row.score <= 1 for row in named)
+    for row in named:
+        assert row.score == 0 if row.lang_pred == "und" else 0.99 < row.score <= 1
 
 
 def test_texts_in_no_known_language_are_dropped(spark, model):

@@ -41,8 +41,8 @@ def clustered_codes(count):
     draw = random.Random(4)
     centres = [0, 2**64 - 1, *(draw.getrandbits(64) for _ in range(30))]
     centres += centres[-1:] * 20
-    flips = (sum(1 << bit for bit in draw.sample(range(64), draw.randrange(5))) for _ in range(count))
-    return list({draw.choice(centres) ^ flipped for flipped in flips})
+    flips = (draw.sample(range(64), draw.randrange(5)) for _ in range(count))
+    return list({draw.choice(centres) ^ sum(1 << bit for bit in bits) for bits in flips})
 
 
 def test_fingerprints_are_the_majority_bits_of_the_shingle_hashes():
@@ -98,7 +98,7 @@ def test_near_copies_are_grouped_and_one_whole_row_of_each_stays(spark):
     ids = {root: smallest(row[0] for row, own in zip(ROWS, roots) if own == root) for root in roots}
     docs = table(spark, ROWS)
     found = [(no, code % 2**64, first) for no, code, first in find_near_copies(docs).collect()]
-    assert bag(found) == bag((row[0], code, ids[root]) for row, code, root in zip(ROWS, codes, roots))
+    assert bag(found) == bag(zip((row[0] for row in ROWS), codes, map(ids.get, roots)))
     assert roots[11] == roots[12] == roots[13]
 
     kept = drop_near_copies(docs)

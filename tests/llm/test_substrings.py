@@ -56,8 +56,8 @@ def plainly_trimmed(rows, window):
     def windows(words):
         return [tuple(words[start : start + window]) for start in range(len(words) - window + 1)]
 
-    earliest = {}
-    for doc_id, text in sorted((row for row in rows if row[0] is not None), key=lambda row: -row[0]):
+    earliest, numbered = {}, [row for row in rows if row[0] is not None]
+    for doc_id, text in sorted(numbered, key=lambda row: -row[0]):
         earliest |= dict.fromkeys(windows(words_of(text)), doc_id)
     for doc_id, text in rows:
         words, gone = words_of(text), set()
@@ -90,7 +90,8 @@ def test_planted_passages_go_and_nothing_else(spark, many_partitions):
         *(f"{prose(no // 2, 25)} {line} {prose(-1 - no, 25)}" for no in range(40)),
         *["same " * 300, "same " * 49, "same " * 500, long, edited, long],
     ]
-    others = [(None, fifty), *[(-1, prose("f", 80))] * 2, (-1, prose("g", 60)), (900, prose("g", 90))]
+    others = [(None, fifty), *[(-1, prose("f", 80))] * 2]
+    others += [(-1, prose("g", 60)), (900, prose("g", 90))]
     trimmed = check(spark, [*enumerate(texts), *others], 50, shard_words=40_000)
     assert {row.text for row in trimmed if not row.n_removed} >= set(ODD_TEXTS) - {None}
 

@@ -57,7 +57,8 @@ def test_a_file_is_a_dictionary_and_then_one_frame_per_record(spark, tmp_path):
     for row in listed:
         content = local(row).read_bytes()
         magic, length = struct.unpack_from("<II", content)
-        dictionary, rest = zstandard.ZstdCompressionDict(content[8:][:length]), content[8 + length :]
+        dictionary = zstandard.ZstdCompressionDict(content[8:][:length])
+        rest = content[8 + length :]
         assert magic == 0x184D2A5D and 0 < length <= 8000
         packed_bytes, records = len(rest), []
         while rest:
