@@ -33,7 +33,7 @@ def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop or repeat whole documents until each source, the null one too, has its share of words."""
+    """Drop or repeat whole documents so that each source, the null one too, has its share."""
     return mixing.plan_mix(docs, mixing.weights_in_turn(settings.SOURCE_WEIGHTS)).apply(docs)
 
 
