@@ -12,7 +12,7 @@ import logging
 import math
 from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass, replace
-from functools import partial
+from functools import partial, reduce
 from itertools import batched, groupby
 from operator import itemgetter
 
@@ -46,6 +46,7 @@ PASSES_PER_WRITE = 40
 MERGE_FAN_IN = 32
 
 Batches = Iterator[pa.RecordBatch]
+Histograms = Iterator[tuple[int, int, np.ndarray]]
 
 
 @dataclass(frozen=True)
@@ -121,30 +122,33 @@ class Pass:
             scores = add_scores(before, self.unwritten[fit_no], own)
             gradients.add_to_histogram(own_sums, self.growing[fit_no], own, scores, self.bounds)
 
-    def sum_gradients(self, batches: Batches) -> Batches:
+    def sum_gradients(self, batches: Batches) -> Histograms:
         for (team, shard), blocks in groupby(arrays.each_row(batches), itemgetter("team", "shard")):
             active = [fit_no for fit_no in self.members(team) if fit_no in self.growing]
             sums = {no: gradients.empty_histogram(self.growing[no], self.bounds) for no in active}
             for block in blocks:
                 self._add_block(block, sums)
-            for fit_no in active:
-                yield arrays.one_row(fit_no=fit_no, shard=shard, sums=arrays.pack(sums.pop(fit_no)))
+            yield from ((fit_no, shard, sums.pop(fit_no)) for fit_no in active)
 
 
-def _totals(batches: Batches) -> Iterator[tuple[int, int, np.ndarray]]:
-    """Each fit with a group of its shards, and the sum of their histograms, which come in a row."""
-    rows = arrays.each_row(batches)
-    for key, group in groupby(rows, lambda row: (row["fit_no"], row["shard"] // MERGE_FAN_IN)):
-        yield *key, sum(arrays.unpack(row["sums"]) for row in group)
+def _totals(histograms: Histograms) -> Histograms:
+    """The sum for each fit and group of its shards, whose histograms come in a row."""
+    for key, group in groupby(histograms, lambda each: (each[0], each[1] // MERGE_FAN_IN)):
+        yield *key, reduce(np.add, (sums for *_, sums in group))
+
 
+def _send(source: Callable[[Batches], Histograms], batches: Batches) -> Batches:
+    for fit_no, shard, sums in source(batches):
+        yield arrays.one_row(fit_no=fit_no, shard=shard, sums=arrays.pack(sums))
 
-def _merge(batches: Batches) -> Batches:
-    for fit_no, group, sums in _totals(batches):
-        yield arrays.one_row(fit_no=fit_no, shard=group, sums=arrays.pack(sums))
+
+def _receive(batches: Batches) -> Histograms:
+    rows = arrays.each_row(batches)
+    return _totals((row["fit_no"], row["shard"], arrays.unpack(row["sums"])) for row in rows)
 
 
-def _choose_splits(work: Pass, batches: Batches) -> Batches:
-    for fit_no, _, sums in _totals(batches):
+def _choose(work: Pass, source: Callable[[Batches], Histograms], batches: Batches) -> Batches:
+    for fit_no, _, sums in source(batches):
         splits = gradients.best_splits(sums, work.bounds, work.fits[fit_no].settings.learning_rate)
         yield arrays.one_row(fit_no=fit_no, splits=arrays.pack(splits))
 
@@ -154,17 +158,16 @@ def _run_pass(work: Pass, blocks: DataFrame, n_shards: int) -> Batches:
 
     The tree of a lone fit has its root in this process. Those of several fits end in a task each.
     """
-    alone = len(work.fits) == 1
-    step: Callable[[Batches], Batches] = work.sum_gradients
+    alone, rows, source = len(work.fits) == 1, blocks, work.sum_gradients
     while n_shards > (MERGE_FAN_IN if alone else 1):
         n_shards = math.ceil(n_shards / MERGE_FAN_IN)
         task = F.col("fit_no") * n_shards + (F.col("shard") / MERGE_FAN_IN).cast("int")
-        summed = blocks.mapInArrow(step, HISTOGRAMS)
-        blocks, step = summed.repartitionById(len(work.fits) * n_shards, task), _merge
+        sent = rows.mapInArrow(partial(_send, source), HISTOGRAMS)
+        rows, source = sent.repartitionById(len(work.fits) * n_shards, task), _receive
     if alone:
-        return _choose_splits(work, blocks.mapInArrow(step, HISTOGRAMS).toArrow().to_batches())
-    chosen = blocks.mapInArrow(lambda batches: _choose_splits(work, step(batches)), SPLITS)
-    return chosen.toArrow().to_batches()
+        sent = rows.mapInArrow(partial(_send, source), HISTOGRAMS)
+        return _choose(work, _receive, sent.toArrow().to_batches())
+    return rows.mapInArrow(partial(_choose, work, source), SPLITS).toArrow().to_batches()
 
 
 def _binned_rows(samples: Samples, bins: Bins, n_shards: int) -> DataFrame:

@@ -13,6 +13,9 @@ STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 
+# Removes a query's shuffle files when it ends, instead of at some later garbage collection.
+PROMPT_CLEANUP = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
+
 # Adaptive execution splits the partitions of a hot join key, such as a shared booking account,
 # and chooses broadcasts from measured sizes.
 SETTINGS = {
