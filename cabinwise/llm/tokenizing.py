@@ -15,11 +15,27 @@ ID_TYPE = np.dtype("<u4")
 REMEMBERED_WORDS = 400_000
 REMEMBERED_WORD_LENGTH = 32
 
+# After a letter or digit, each of these starts a new token.
+WORD_ENDS = " \n.,!?;:"
+
 _IS_ALPHANUMERIC = np.array([bytes([byte]).isalnum() for byte in range(256)])
+_ENDS_WORD = np.array([chr(byte) in WORD_ENDS for byte in range(256)])
+
+
+def _word_starts(data: np.ndarray) -> np.ndarray:
+    """Places that the byte-level splitter always cuts at, whatever else surrounds them.
+
+    They follow an ASCII letter or digit, or precede one by a space or by a lone line break.
+    """
+    places = np.flatnonzero(_ENDS_WORD.take(data[1:-1])) + 1
+    before, at, word_follows = data[places - 1], data[places], _IS_ALPHANUMERIC[data[places + 1]]
+    ends_line = (at == ord("\n")) & (before > 0x20) & (before < 0x7F) & word_follows
+    ends_word = _IS_ALPHANUMERIC[before] | (at == ord(" ")) & word_follows
+    return np.concatenate([places[ends_word], places[ends_line] + 1])
 
 
 def _encodes_words_apart(tokenizer: Tokenizer) -> bool:
-    """Whether no token can reach over the start of a space that stands beside a letter or digit."""
+    """Whether no token can reach over any of the `_word_starts`."""
     splitter = tokenizer.pre_tokenizer
     added = tokenizer.get_added_tokens_decoder().values()
     return (
@@ -27,7 +43,8 @@ def _encodes_words_apart(tokenizer: Tokenizer) -> bool:
         and isinstance(splitter, ByteLevel)
         and splitter.use_regex
         and not splitter.add_prefix_space
-        and not any(token.lstrip or token.rstrip or " " in token.content for token in added)
+        and not any(token.lstrip or token.rstrip for token in added)
+        and all(set(token.content).isdisjoint(WORD_ENDS) for token in added)
     )
 
 
@@ -46,8 +63,7 @@ class Encoder:
         data, offsets = to_bytes(texts)
         cut = np.zeros(len(data) + 1, bool)
         if self._by_words:
-            spaces = np.flatnonzero(data[1:-1] == ord(" ")) + 1
-            cut[spaces] = _IS_ALPHANUMERIC[data[spaces - 1]] | _IS_ALPHANUMERIC[data[spaces + 1]]
+            cut[_word_starts(data)] = True
         cut[offsets] = True
         cuts = np.flatnonzero(cut)
         words = from_bytes(data, cuts).dictionary_encode()

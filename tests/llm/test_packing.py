@@ -15,6 +15,7 @@ from cabinwise.llm.tokenizing import ID_TYPE, Encoder
 from tests.llm.corpus import ODD_TEXTS, bag, prose, table
 
 PARTS = [" ", "  ", "\n", "\t", " ", " ", "\x85", "a", "It", "'s", "'", "7", "é", "!", "語"]
+PARTS += [".", ",", ".\n", "\r", "<|endoftext|>"]
 ROWS = [
     *enumerate([*ODD_TEXTS, prose(0, 30_000), *(prose(no, no) for no in range(60))]),
     *[(500, "twice over")] * 2,
@@ -42,7 +43,7 @@ def unpacked(ids):
 
 
 @settings(deadline=None, database=None, max_examples=300)
-@given(st.lists(st.lists(st.sampled_from([*PARTS, "<|endoftext|>"])).map("".join), max_size=4))
+@given(st.lists(st.lists(st.sampled_from(PARTS)).map("".join), max_size=4))
 def test_encoding_word_by_word_changes_no_id(both_encoders, texts):
     tokenizer, encoder = both_encoders
     ids, offsets = encoder.encode(pa.array(texts, pa.string()))
