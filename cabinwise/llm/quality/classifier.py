@@ -1,6 +1,7 @@
 """Fitting the quality model on labelled documents, and scoring all documents with it."""
 
 import math
+from collections.abc import Iterable, Iterator
 from functools import partial
 
 import numpy as np
@@ -12,12 +13,13 @@ from pyspark.sql import functions as F
 from cabinwise.llm.quality.model import QualityModel, Settings
 from cabinwise.llm.sampling import bounded_sample
 from cabinwise.llm.text import slices, text_function
-from cabinwise.operators.arrays import to_arrow, to_numpy
-from cabinwise.workspace import scratch_table, ship_library
+from cabinwise.operators.arrays import batch_of, to_numpy
+from cabinwise.session import PROMPT_CLEANUP, defaulting
+from cabinwise.workspace import checkpoint, ship_library
 
 
 def _examples(docs: DataFrame, labels: DataFrame, settings: Settings) -> DataFrame:
-    """A stored sample of `text` and `label`, dealt to each `worker`."""
+    """A stored sample of `text` and `label`, with a partition for each worker."""
     chosen = (
         labels.where(F.col("doc_id").isNotNull() & F.col("label").isin(0, 1))
         .groupBy("doc_id")
@@ -29,14 +31,18 @@ def _examples(docs: DataFrame, labels: DataFrame, settings: Settings) -> DataFra
     identity = F.struct("doc_id", "text")
     sample = bounded_sample(labelled, identity, F.octet_length("text"), settings.max_fit_bytes)
     worker = F.pmod(F.hash("doc_id"), F.lit(settings.workers))
-    return scratch_table(sample.select(worker.alias("worker"), "text", "label"))
+    return checkpoint(sample.repartitionById(settings.workers, worker).select("text", "label"))
 
 
-def _descend(shared: Broadcast, epoch: int, examples: pa.Table) -> pa.Table:
+def _descend(
+    shared: Broadcast, epoch: int, batches: Iterable[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
     """One worker's epoch: the `change` that it makes to each `row` of the weights."""
+    if not (share := list(batches)):
+        return
     start = shared.value
     settings, model = start.settings, QualityModel(start.settings, start.weights.copy())
-    examples = examples.sort_by([("text", "ascending"), ("label", "ascending")])
+    examples = pa.Table.from_batches(share).sort_by([("text", "ascending"), ("label", "ascending")])
     bags = [bag for batch in slices(examples.to_batches()) for bag in model.bags(batch["text"])]
     labels = examples["label"].to_pylist()
     random = np.random.default_rng([settings.seed, epoch])
@@ -47,22 +53,20 @@ def _descend(shared: Broadcast, epoch: int, examples: pa.Table) -> pa.Table:
         model.descend(bags[example], labels[example], settings.learning_rate * (1 - progress))
     changes = model.weights - start.weights
     rows = np.flatnonzero(changes.any(axis=1))
-    return pa.table({"row": rows, "change": to_arrow(changes[rows])})
+    yield batch_of(row=rows, change=changes[rows])
 
 
 def _after_epoch(examples: DataFrame, model: QualityModel, epoch: int) -> QualityModel:
     settings = model.settings
     shared = examples.sparkSession.sparkContext.broadcast(model)
-    descend = partial(_descend, shared, epoch)
     total = F.array(*(F.sum(F.col("change")[axis]) for axis in range(settings.dimensions)))
-    changes = (
-        examples.repartitionById(settings.workers, "worker")
-        .groupBy("worker")
-        .applyInArrow(lambda share: descend(share), "row bigint, change array<float>")
-        .groupBy("row")
-        .agg(total.cast("array<float>").alias("change"))
-        .toArrow()
-    )
+    with defaulting(examples.sparkSession, PROMPT_CLEANUP):
+        changes = (
+            examples.mapInArrow(partial(_descend, shared, epoch), "row bigint, change array<float>")
+            .groupBy("row")
+            .agg(total.cast("array<float>").alias("change"))
+            .toArrow()
+        )
     shared.destroy()
     weights = model.weights.copy()
     if changes.num_rows:
