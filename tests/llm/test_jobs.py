@@ -1,6 +1,7 @@
 """The jobs and the pipeline on the sample corpus."""
 
 import hashlib
+import os
 from statistics import fmean
 from zlib import crc32
 
@@ -45,11 +46,13 @@ def test_held_out_languages_are_named(spark, sample_dir):
     assert fmean(row.lang_pred == row.lang for row in rows if row.held_out) > 0.95
 
 
-def test_held_out_quality_is_predicted(spark, sample_dir):
-    labels = read_table(spark, sample_dir, "labels")
-    rows = jobs.score_quality(spark, sample_dir).join(labels, "doc_id").collect()
+def test_held_out_quality_is_predicted(spark):
+    # The smallest corpus has only eight poor texts to learn from.
+    data_dir = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
+    labels = read_table(spark, data_dir, "labels")
+    rows = jobs.score_quality(spark, data_dir).join(labels, "doc_id").collect()
     assert all(row.held_out == (crc32(b"%d" % row.doc_id) % 5 == 0) for row in rows)
-    assert fmean(row.predicted == row.quality for row in rows if row.held_out) > 0.9
+    assert fmean(row.predicted == row.quality for row in rows if row.held_out) > 0.97
 
 
 def test_the_mix_takes_about_as_many_words_as_there_are(spark, sample_dir):
@@ -93,6 +96,26 @@ def test_each_stage_of_the_pipeline_takes_effect(spark, tmp_path):
     assert bag(packed.where("start = 0").select("doc_id")) == bag(mixed.select("doc_id"))
 
 
+@pytest.mark.parametrize(
+    ("name", "expected"),
+    [
+        ("language_id", [3, 4, 4, 5, None]),
+        ("exact_dedup", [1, 3, 4, None]),
+        ("simhash_near_dedup", [1, 3, 4, None]),
+        ("mix_sources", [None, 1, 2, 3, 4, 4, 5, None]),
+        ("packing", [None, 1, 2, 3, 4, 4, 5, None]),
+    ],
+)
+def test_each_stage_takes_odd_rows_on_its_own(spark, tmp_path, name, expected):
+    texts = [None, None, "", prose(0, 150_000), *[prose(1, 30)] * 3, prose(2, 30)]
+    ids = [None, 1, 2, 3, 4, 4, 5, None]
+    rows = [(no, text, "aa" if no == 3 else None, None, None) for no, text in zip(ids, texts)]
+    stage = dict(corpus_pipeline.STAGES)[name]
+    result = stage(spark, table(spark, rows, SCHEMAS["documents"]), str(tmp_path))
+    documents = result.where("start = 0") if name == "packing" else result
+    assert bag(documents.select("doc_id")) == bag(zip(expected))
+
+
 def test_the_pipeline_gives_the_same_sequences_when_run_again(spark, sample_dir):
     first, second = (bag(corpus_pipeline.run(spark, sample_dir)) for _ in range(2))
     assert first and first == second
