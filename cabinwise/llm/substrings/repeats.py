@@ -26,6 +26,7 @@ from cabinwise.llm.text import (
     sums_between,
     to_bytes,
 )
+from cabinwise.session import PROMPT_CLEANUP, defaulting
 from cabinwise.workspace import scratch_table
 
 SHARD_WORDS = 1 << 20
@@ -43,7 +44,8 @@ def find_repeats(docs: DataFrame, window: int = 50, shard_words: int = SHARD_WOR
     passages = passages.where(F.col("doc_id").isNotNull())
     anchor_words, matches = math.ceil(window / 3), []
     while True:
-        routed = scratch_table(route(passages, window, anchor_words))
+        with defaulting(docs.sparkSession, PROMPT_CLEANUP):
+            routed = scratch_table(route(passages, window, anchor_words))
         n_shards = math.ceil((routed.agg(F.sum("n_words")).first()[0] or 1) / shard_words)
         searched = scratch_table(search_shards(routed, window, n_shards))
         matches.append(searched.where(F.col("text").isNull()).drop("text"))
