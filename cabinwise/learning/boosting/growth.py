@@ -26,7 +26,8 @@ from cabinwise.learning.boosting import gradients
 from cabinwise.learning.boosting.rounds import DEEPEST, Round, add_scores
 from cabinwise.learning.dataset import Samples, shard_count
 from cabinwise.operators import arrays
-from cabinwise.workspace import RollingTable, checkpoint, ship_library
+from cabinwise.session import iteration_session
+from cabinwise.workspace import RollingTable, checkpoint, settle_worker, ship_library
 
 log = logging.getLogger(__name__)
 
@@ -123,6 +124,7 @@ class Pass:
             gradients.add_to_histogram(own_sums, self.growing[fit_no], own, scores, self.bounds)
 
     def sum_gradients(self, batches: Batches) -> Histograms:
+        settle_worker()
         for (team, shard), blocks in groupby(arrays.each_row(batches), itemgetter("team", "shard")):
             active = [fit_no for fit_no in self.members(team) if fit_no in self.growing]
             sums = {no: gradients.empty_histogram(self.growing[no], self.bounds) for no in active}
@@ -204,7 +206,7 @@ def grow_rounds(samples: Samples, bins: Bins, fits: Sequence[Fit]) -> list[list[
     scores = rows.mapInArrow(partial(work.zero_scores, samples.n_classes), SCORES)
     finished = [[] for _ in fits]
     n_passes = max(fit.settings.n_rounds * fit.settings.max_depth for fit in fits)
-    with RollingTable(spark, beside_rows) as state:
+    with RollingTable(iteration_session(spark, n_teams * n_shards), beside_rows) as state:
         for passes in batched(range(n_passes), PASSES_PER_WRITE):
             log.info("Boosting pass %d of %d", passes[0], n_passes)
             blocks, work = state.replace(scores), replace(work, unwritten=[[] for _ in fits])

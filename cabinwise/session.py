@@ -28,6 +28,10 @@ SETTINGS = {
     "spark.ui.enabled": "false",
 }
 
+# The passes of an iterative job repeat one plan over even partitions. Adapting it and describing it
+# in full would take longer than many a pass.
+ITERATION_SETTINGS = {"spark.sql.adaptive.enabled": "false", "spark.sql.ui.explainMode": "simple"}
+
 
 def build_session(
     master: str | None = None, settings: Mapping[str, str] | None = None
@@ -39,6 +43,17 @@ def build_session(
     return builder.getOrCreate()
 
 
+def iteration_session(spark: SparkSession, n_partitions: int) -> SparkSession:
+    """A session like `spark` for very many short passes; jobs that run beside it are unaffected."""
+    own = spark.newSession()
+    inherited = own.conf.getAll
+    partitions = {"spark.sql.shuffle.partitions": str(n_partitions)}
+    for name, value in (spark.conf.getAll | ITERATION_SETTINGS | partitions).items():
+        if inherited.get(name) != value:
+            own.conf.set(name, value)
+    return own
+
+
 @contextmanager
 def defaulting(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
     """Apply, for a while, those of the settings on which the session has made no choice."""

@@ -1,5 +1,6 @@
 """Working storage that every executor can reach, so that losing one loses no results."""
 
+import gc
 import io
 import logging
 import operator
@@ -10,6 +11,7 @@ import weakref
 import zipfile
 from collections.abc import Callable, Iterable
 from concurrent.futures import ThreadPoolExecutor
+from functools import cache
 from importlib import resources
 from importlib.resources.abc import Traversable
 from typing import Any, TypeVar
@@ -107,6 +109,16 @@ def ship_library(spark: SparkSession) -> None:
             _supplied_contexts.add(context)
 
 
+@cache
+def settle_worker() -> None:
+    """Exempt what this worker process has imported from garbage collection; call it in a task.
+
+    Spark runs a full collection after every task, which takes longer than a short task itself.
+    """
+    gc.collect()
+    gc.freeze()
+
+
 def checkpoint(rows: DataFrame) -> DataFrame:
     """Compute `rows` once, into the shared folder, keeping their partitions."""
     shared_folder(rows.sparkSession)

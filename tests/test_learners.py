@@ -9,6 +9,7 @@ import pyarrow as pa
 import pytest
 from pyspark.ml.classification import GBTClassifier, OneVsRest, RandomForestClassifier
 from pyspark.ml.functions import array_to_vector
+from pyspark.sql import SparkSession
 from pyspark.sql import functions as F
 
 from cabinwise.learning import binning
@@ -23,7 +24,9 @@ from cabinwise.learning.forest.gini import GiniSplitter
 from cabinwise.learning.importance import with_shuffled_features
 from cabinwise.learning.logistic import LogisticModel, LogisticSettings
 from cabinwise.operators import arrays, trees
+from cabinwise.session import iteration_session
 from cabinwise.sources.tables import literal_table
+from tests.conftest import configured
 
 SMALL = {
     LogisticModel: [LogisticSettings(0.01), LogisticSettings(10.0)],
@@ -302,6 +305,17 @@ def test_boosting_goes_on_unchanged_when_its_cached_state_is_lost(spark, samples
     assert not list(Path(spark.conf.get("spark.checkpoint.dir")).glob("state-*"))
 
 
+def test_an_iteration_inherits_the_settings_of_its_session_and_leaves_them_alone(spark):
+    with configured(spark, {"spark.sql.files.maxPartitionBytes": "12345"}):
+        before = spark.conf.getAll
+        own = iteration_session(spark, n_partitions=3)
+        assert spark.conf.getAll == before
+    assert own.conf.get("spark.sql.files.maxPartitionBytes") == "12345"
+    assert own.range(9).repartition("id").rdd.getNumPartitions() == 3
+    for current in (SparkSession.active(), SparkSession.builder.getOrCreate()):
+        assert current.conf.get("spark.sql.adaptive.enabled") == "true"
+
+
 def test_the_tree_learners_are_as_accurate_as_those_of_spark_ml(spark):
     points, labels = make_points(6000)
     training = store(spark, points[:3000], labels[:3000])
