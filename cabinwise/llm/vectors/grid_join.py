@@ -6,6 +6,7 @@ and again, and a pair of intervals is skipped as soon as their bounding boxes li
 Spark descends as far as blocks of bounded size; a task goes on within a pair of blocks.
 """
 
+import math
 from collections.abc import Iterable, Iterator
 from functools import partial
 
@@ -17,37 +18,46 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DoubleType, StructType
 
 from cabinwise.llm.components import unite
-from cabinwise.llm.vectors.geometry import VECTORS_AT_ONCE, principal_axes, radius, unit_rows
+from cabinwise.llm.vectors.geometry import VECTORS_AT_ONCE, radius, unit_rows
 from cabinwise.operators.arrays import blocks, to_arrow, to_numpy
-from cabinwise.operators.ordering import number_rows
-from cabinwise.workspace import scratch_table, ship_library
+from cabinwise.operators.ordering import SortedSlices
+from cabinwise.workspace import scratch_table
 
 # Spark cuts an interval into this many at a time; a task halves them down to `LEAF_ROWS`.
 FANOUT = 16
 LEAF_ROWS = 512
+# Bounds a task's memory, whatever the length of the vectors: a block exceeds it by one at most.
+BLOCK_COMPONENTS = 6_000_000
 # Vectors of unequal length lie this far apart per component, which is beyond any radius.
 LENGTH_SPACING = 4.0
 
 NEIGHBOURS = "node bigint, n_links bigint, root bigint"
 
 
+def _points(vectors: pa.ChunkedArray, axes: np.ndarray) -> np.ndarray:
+    lengths = to_numpy(pc.list_value_length(vectors))
+    return np.column_stack([lengths * LENGTH_SPACING, unit_rows(vectors, len(axes)) @ axes])
+
+
 def _project(axes: np.ndarray, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for block in blocks(batches, VECTORS_AT_ONCE):
-        lengths = to_numpy(pc.list_value_length(block["embedding"]))
-        projected = unit_rows(block["embedding"], len(axes)) @ axes
-        points = to_arrow(np.column_stack([lengths * LENGTH_SPACING, projected]))
+        points = to_arrow(_points(block["embedding"], axes))
         yield from block.append_column("point", points).to_batches()
 
 
-def in_grid_order(vectors: DataFrame, min_cosine: float, n_axes: int) -> DataFrame:
-    """Stored, distinct vectors with their projected `point` and their `node`, a place from 1."""
-    ship_library(vectors.sparkSession)
+def in_grid_order(vectors: DataFrame, min_cosine: float, axes: np.ndarray) -> DataFrame:
+    """Stored, distinct vectors with their `point` on the `axes` and their `node`, a place from 1.
+
+    `running_components` counts the components of all vectors up to each.
+    """
     schema = StructType(list(vectors.schema)).add("point", ArrayType(DoubleType()))
-    projected = vectors.mapInArrow(partial(_project, principal_axes(vectors, n_axes)), schema)
+    projected = vectors.mapInArrow(partial(_project, axes), schema)
     cell = F.transform("point", lambda coordinate: F.floor(coordinate / radius(min_cosine)))
     placed = projected.withColumn("cell", cell)
-    numbered = number_rows(placed, [], ["cell", "point", "embedding"], "node")
-    return scratch_table(numbered.drop("cell"))
+    in_order = SortedSlices.of(placed, [], ["cell", "point", "embedding"])
+    numbered = in_order.running_totals({"node": F.lit(1), "components": F.size("embedding")})
+    node = F.col("running_node").alias("node")
+    return scratch_table(numbered.select(*projected.columns, node, "running_components"))
 
 
 def _boxes(parts: DataFrame, n_coordinates: int) -> DataFrame:
@@ -110,18 +120,29 @@ def close_leaves(
                 yield from close_leaves(points, one, other, reach)
 
 
-def _join_blocks(min_cosine: float, rows: pa.Table) -> pa.Table:
+def similar_pairs(ones: np.ndarray, others: np.ndarray, min_cosine: float) -> np.ndarray:
+    """The places, in two lists of unit vectors, of the pairs that reach `min_cosine`.
+
+    Single precision rules most vectors out, with room for its worst rounding; double decides.
+    """
+    rough = ones.astype(np.float32) @ others.astype(np.float32).T
+    rounding = (ones.shape[1] + 2) * np.finfo(np.float32).eps
+    likely = np.flatnonzero(rough.max(axis=1) >= min_cosine - rounding)
+    lines, places = np.nonzero(ones[likely] @ others.T >= min_cosine)
+    return np.stack([likely[lines], places])
+
+
+def _join_blocks(min_cosine: float, axes: np.ndarray, rows: pa.Table) -> pa.Table:
     """Each linked node's links within one block or between two, and a node that they lead to."""
     rows = rows.sort_by("node")
     nodes, copies, block = (to_numpy(rows[name]) for name in ("node", "copies", "interval"))
     units = unit_rows(rows["embedding"], len(rows["embedding"][0]))
-    points = np.asfortranarray(to_numpy(rows["point"]))
+    points = np.asfortranarray(_points(rows["embedding"], axes))
     sides = [slice(*np.searchsorted(block, [n, n + 1])) for n in rows["pair"][0].as_py()]
     n_links, roots = np.zeros(len(nodes), np.int64), np.arange(len(nodes))
     both_present = all(side.start < side.stop for side in sides)
     for left, right in close_leaves(points, *sides, radius(min_cosine)) if both_present else ():
-        similar = units[left] @ units[right].T >= min_cosine
-        ones, others = np.divmod(np.flatnonzero(similar), similar.shape[1])
+        ones, others = similar_pairs(units[left], units[right], min_cosine)
         ones, others = ones + left.start, others + right.start
         ones, others = ones[ones < others], others[ones < others]
         np.add.at(n_links, ones, copies[others])
@@ -131,23 +152,31 @@ def _join_blocks(min_cosine: float, rows: pa.Table) -> pa.Table:
     return pa.table({"node": nodes, "n_links": n_links, "root": nodes[roots]}).filter(linked)
 
 
-def grid_join(ordered: DataFrame, min_cosine: float, block_rows: int) -> DataFrame:
+def _fitting_block_rows(n_nodes: int, cores: int) -> int:
+    """A block moves once for every block near it, so there are only enough for a pair per core."""
+    return max(LEAF_ROWS, math.ceil(n_nodes / math.isqrt(2 * cores)))
+
+
+def grid_join(
+    ordered: DataFrame, min_cosine: float, axes: np.ndarray, block_rows: int | None = None
+) -> DataFrame:
     """For each pair of blocks that may hold links, its linked nodes as in `NEIGHBOURS`.
 
     A link counts as often as its other end has `copies`. Links themselves never leave a task.
     """
-    n_nodes, n_coordinates = ordered.agg(F.count("*"), F.max(F.size("point"))).first()
-    n_coordinates = n_coordinates or 1
-    members = ordered.withColumn("interval", F.expr(f"(node - 1) div {block_rows}"))
+    cores, n_coordinates = ordered.sparkSession.sparkContext.defaultParallelism, axes.shape[1] + 1
+    block_rows = block_rows or _fitting_block_rows(ordered.count(), cores)
+    interval = F.expr(f"(node - 1) div {block_rows} + running_components div {BLOCK_COMPONENTS}")
+    members = ordered.withColumn("interval", interval)
     corners = members.withColumns({"low": F.col("point"), "high": F.col("point")})
-    pairs = close_intervals(
-        _boxes(corners, n_coordinates), -(-n_nodes // block_rows), n_coordinates, radius(min_cosine)
-    )
+    boxes = _boxes(corners, n_coordinates)
+    n_intervals = (boxes.agg(F.max("interval")).first()[0] or 0) + 1
+    pairs = close_intervals(boxes, n_intervals, n_coordinates, radius(min_cosine))
     visits = pairs.select(F.array("left", "right").alias("pair"))
     visits = visits.withColumn("interval", F.explode(F.array_distinct("pair")))
     return (
-        members.select("interval", "node", "copies", "point", "embedding")
+        members.select("interval", "node", "copies", "embedding")
         .join(visits, "interval")
         .groupBy("pair", F.size("embedding"))
-        .applyInArrow(lambda rows: _join_blocks(min_cosine, rows), NEIGHBOURS)
+        .applyInArrow(lambda rows: _join_blocks(min_cosine, axes, rows), NEIGHBOURS)
     )

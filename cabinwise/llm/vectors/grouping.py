@@ -5,11 +5,11 @@ from pyspark.sql import functions as F
 
 from cabinwise.llm.components import connected_components
 from cabinwise.llm.groups import per_salt, salted, salts_seen, with_group_figures
+from cabinwise.llm.vectors.geometry import principal_axes
 from cabinwise.llm.vectors.grid_join import grid_join, in_grid_order
-from cabinwise.workspace import scratch_table
+from cabinwise.workspace import scratch_table, ship_library
 
 GRID_AXES = 8
-BLOCK_ROWS = 8192
 
 
 def _has_direction(vector: str) -> Column:
@@ -17,9 +17,8 @@ def _has_direction(vector: str) -> Column:
     return F.coalesce(finite & F.exists(vector, lambda value: value != 0), F.lit(False))
 
 
-def _linked(ordered: DataFrame, min_cosine: float, block_rows: int) -> DataFrame:
+def _linked(ordered: DataFrame, neighbours: DataFrame) -> DataFrame:
     """Each distinct `embedding` with its `salts`, `n_links` and the `group` that it is in."""
-    neighbours = scratch_table(grid_join(ordered, min_cosine, block_rows))
     counts = neighbours.groupBy("node").agg(F.sum("n_links").alias("n_links"))
     roots = connected_components(neighbours.select("node", "root"))
     n_links = F.coalesce("n_links", F.lit(0)) + F.col("copies") - 1
@@ -35,7 +34,7 @@ def group_similar_vectors(
     vectors: DataFrame,
     min_cosine: float = 0.9,
     n_axes: int = GRID_AXES,
-    block_rows: int = BLOCK_ROWS,
+    block_rows: int | None = None,
 ) -> DataFrame:
     """For each row of `vec_id` and `embedding`: `vec_id`, `n_links`, `component_id` and `kept`.
 
@@ -43,15 +42,20 @@ def group_similar_vectors(
     `component_id` is the smallest id that links lead to, and the rows that bear it are `kept`.
     Identical vectors are searched for once. The join saves work as far as the first `n_axes`
     principal axes tell vectors apart; if all directions vary alike, it compares most blocks.
+    Without `block_rows`, blocks are as large as a task's memory and the number of cores allow.
 
     A vector that is null, empty or zero, or has a null or non-finite component, links with nothing,
     nor do vectors of unequal length. Rows with a null or repeated id count like any other.
     """
+    ship_library(vectors.sparkSession)
     rows = vectors.select("vec_id", "embedding")
     usable = salted(rows.where(_has_direction("embedding")), "vec_id")
-    distinct = usable.groupBy("embedding").agg(F.count("*").alias("copies"), salts_seen())
-    ordered = in_grid_order(scratch_table(distinct), min_cosine, n_axes)
-    grouped = usable.join(per_salt(_linked(ordered, min_cosine, block_rows)), ["embedding", "salt"])
+    copies = F.count("*").alias("copies")
+    distinct = scratch_table(usable.groupBy("embedding").agg(copies, salts_seen()))
+    axes = principal_axes(distinct, n_axes)
+    ordered = in_grid_order(distinct, min_cosine, axes)
+    neighbours = scratch_table(grid_join(ordered, min_cosine, axes, block_rows))
+    grouped = usable.join(per_salt(_linked(ordered, neighbours)), ["embedding", "salt"])
     members = scratch_table(grouped.drop("embedding"))
     linked = with_group_figures(members, "group", F.min("vec_id").alias("component_id"))
     alone = rows.where(~_has_direction("embedding")).select("vec_id", F.lit(0), "vec_id")

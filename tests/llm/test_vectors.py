@@ -4,7 +4,7 @@ import numpy as np
 import pytest
 
 from cabinwise.llm.vectors import group_similar_vectors
-from cabinwise.llm.vectors.grid_join import LEAF_ROWS, close_intervals, close_leaves
+from cabinwise.llm.vectors.grid_join import LEAF_ROWS, close_intervals, close_leaves, similar_pairs
 from cabinwise.sources.tables import literal_table
 from tests.llm.corpus import bag, components, table
 
@@ -36,6 +36,22 @@ def test_every_link_is_found_and_no_other(spark, make, block_rows):
     )
 
 
+def test_blocks_that_are_cut_by_their_components_lose_no_link(spark, monkeypatch):
+    vectors = [*on_an_arc(np.random.default_rng(1)).tolist(), [1.0] * 3000, [2.0] * 3000]
+    rows = table(spark, enumerate(vectors), SCHEMA)
+    in_one_block = bag(group_similar_vectors(rows))
+    monkeypatch.setattr("cabinwise.llm.vectors.grid_join.BLOCK_COMPONENTS", 250)
+    groups = group_similar_vectors(rows).collect()
+    assert bag(groups) == in_one_block and (501, 1, 500, False) in groups
+
+
+def test_double_precision_decides_at_the_threshold():
+    ones, across = np.split(np.linalg.qr(np.random.default_rng(2).normal(size=(400, 400)))[0], 2)
+    cosines = 0.9 + np.resize([1e-12, -1e-12], (200, 1))
+    others = cosines * ones + np.sqrt(1 - cosines**2) * across
+    assert similar_pairs(ones, others, 0.9).tolist() == [list(range(0, 200, 2))] * 2
+
+
 def test_distant_intervals_are_skipped_by_spark(spark):
     boxes = [(no, [no, 0.0], [no + 0.5, 0.0]) for no in range(300)]
     schema = "interval bigint, low array<double>, high array<double>"
