@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cabinwise.llm.language.ppm import MAX_ORDER, ContextTree, grams_of
+from cabinwise.llm.parts import seam_of_characters, summed_by_parts
 from cabinwise.llm.sampling import bounded_sample
 from cabinwise.llm.text import map_texts, sums_between, text_function
 from cabinwise.operators.arrays import to_numpy
@@ -27,6 +28,9 @@ class LanguageModel:
 
     def code_lengths(self, texts: pa.Array) -> np.ndarray:
         """The bits that each text, a row, takes under each language, a column."""
+        return summed_by_parts(self._code_lengths, texts, seam_of_characters(self.order + 1))
+
+    def _code_lengths(self, texts: pa.Array) -> np.ndarray:
         grams, offsets = grams_of(texts, self.order)
         coded = pa.array(grams).dictionary_encode()
         distinct, places = coded.dictionary.to_numpy(), coded.indices.to_numpy().astype(np.intp)
@@ -101,7 +105,8 @@ def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
 
     The score is the language's probability if all are equally likely beforehand; a tie goes to the
     first by name. A text that is null or has no letter is `und` with the score 0, as is every text
-    if the model knows no language. Rows with null or repeated ids are judged like any other.
+    if the model knows no language. Rows with null or repeated ids are judged like any other. A very
+    long text is coded in parts, to the same length.
     """
     verdict = _judge(docs.sparkSession, model)("text").alias("verdict")
     return docs.select("doc_id", verdict).select("doc_id", "verdict.*").drop("has_letter")

@@ -27,9 +27,10 @@ def _examples(docs: DataFrame, labels: DataFrame, settings: Settings) -> DataFra
         .orderBy(F.xxhash64("doc_id"), "doc_id")
         .limit(settings.max_fit_rows)
     )
+    identity, size = F.struct("doc_id", "text"), F.octet_length("text")
     labelled = docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id")
-    identity = F.struct("doc_id", "text")
-    sample = bounded_sample(labelled, identity, F.octet_length("text"), settings.max_fit_bytes)
+    eligible = labelled.where(size <= settings.max_example_bytes)
+    sample = bounded_sample(eligible, identity, size, settings.max_fit_bytes)
     worker = F.pmod(F.hash("doc_id"), F.lit(settings.workers))
     return checkpoint(sample.repartitionById(settings.workers, worker).select("text", "label"))
 
@@ -94,7 +95,8 @@ def fit_quality(
 def score_quality(docs: DataFrame, model: QualityModel) -> DataFrame:
     """For each row: `doc_id` and `score`, the probability of label 1 given its whole `text` alone.
 
-    A text without words, or null, scores one half. Null and repeated ids make no difference.
+    A text without words, or null, scores one half. Null and repeated ids make no difference. A very
+    long text is read in parts, to the same score.
     """
     shared = docs.sparkSession.sparkContext.broadcast(model)
     score = text_function(docs.sparkSession, lambda texts: shared.value.score(texts), "double")

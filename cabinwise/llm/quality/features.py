@@ -1,12 +1,14 @@
 """The hashed features of texts: words, pairs of words, and character n-grams within words."""
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from cabinwise.llm.text import Words, offsets_of, to_bytes
+from cabinwise.llm.parts import seam_of_characters, seam_of_words, summed_by_parts
+from cabinwise.llm.text import Words, offsets_of, sums_between, to_bytes
 
 # An odd multiplier, the golden ratio in 32 bits.
 MIXER = np.uint32(0x9E3779B1)
@@ -40,7 +42,32 @@ def _character_features(texts: pa.Array, lengths: range) -> Iterator[Features]:
         whole = whole[:-1] & in_word[length - 1 : -1]
 
 
+def _buckets(hashes: np.ndarray, bucket_bits: int) -> np.ndarray:
+    return (hashes ^ hashes >> 15) * MIXER >> 32 - bucket_bits
+
+
 def hashed_features(texts: pa.Array, bucket_bits: int, ngram_lengths: range) -> Iterator[Features]:
     """For each sort of feature, the buckets of all its occurrences and the offsets of the texts."""
     for hashes, offsets in (*_word_features(texts), *_character_features(texts, ngram_lengths)):
-        yield (hashes ^ hashes >> 15) * MIXER >> 32 - bucket_bits, offsets
+        yield _buckets(hashes, bucket_bits), offsets
+
+
+def mean_values(
+    texts: pa.Array, values: np.ndarray, bucket_bits: int, ngram_lengths: range
+) -> np.ndarray:
+    """For each text and sort of feature, the mean of its buckets' `values`; 0 if it has none."""
+
+    def sums_and_counts(
+        features: Callable[[pa.Array], Iterator[Features]], texts: pa.Array
+    ) -> np.ndarray:
+        by_sort = [
+            (sums_between(values.take(_buckets(hashes, bucket_bits)), offsets), np.diff(offsets))
+            for hashes, offsets in features(texts)
+        ]
+        return np.transpose(by_sort)
+
+    ngrams = partial(_character_features, lengths=ngram_lengths)
+    kinds = [(_word_features, seam_of_words(2)), (ngrams, seam_of_characters(ngram_lengths.stop))]
+    tallies = [summed_by_parts(partial(sums_and_counts, kind), texts, seam) for kind, seam in kinds]
+    sums, counts = np.concatenate(tallies, axis=2).swapaxes(0, 1)
+    return sums / np.maximum(counts, 1)

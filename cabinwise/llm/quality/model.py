@@ -10,8 +10,7 @@ import numpy as np
 import pyarrow as pa
 from numpy.linalg import norm
 
-from cabinwise.llm.quality.features import hashed_features
-from cabinwise.llm.text import sums_between
+from cabinwise.llm.quality.features import hashed_features, mean_values
 
 # Longer gradients are cut to this length, so that contradicting labels cannot blow the weights up.
 MAX_GRADIENT = 1.0
@@ -24,6 +23,7 @@ Bag = tuple[np.ndarray, np.ndarray]
 class Settings:
     """`max_fit_rows` and `max_fit_bytes` bound the labelled texts that a model is fitted on.
 
+    A text of over `max_example_bytes` is scored like any other, but never drawn into that sample.
     In each of the `epochs`, each of the `workers` descends on its share of them, for at least
     `min_steps` steps, and their models are averaged. The rate falls evenly to 0.
     """
@@ -37,6 +37,7 @@ class Settings:
     learning_rate: float = 3.0
     max_fit_rows: int = 20_000
     max_fit_bytes: int = 64 << 20
+    max_example_bytes: int = 2 << 20
     seed: int = 42
 
 
@@ -58,11 +59,9 @@ class QualityModel:
         weights[-2:] = np.random.default_rng(settings.seed).normal(size=(2, settings.dimensions))
         return cls(settings, weights)
 
-    def _features(self, texts: pa.Array) -> list[tuple[np.ndarray, np.ndarray]]:
-        return list(hashed_features(texts, self.settings.bucket_bits, self.settings.ngram_lengths))
-
     def bags(self, texts: pa.Array) -> list[Bag]:
-        features, bags = self._features(texts), []
+        settings, bags = self.settings, []
+        features = list(hashed_features(texts, settings.bucket_bits, settings.ngram_lengths))
         for row in range(len(texts)):
             own = [found[ends[row] : ends[row + 1]] for found, ends in features]
             counts = np.array(list(map(len, own)))
@@ -86,9 +85,7 @@ class QualityModel:
         """The probability of class 1 for each text."""
         # The softmax of two classes needs only the difference of their scores, which is linear.
         margins = self.weights[:-2] @ (self.weights[-1] - self.weights[-2])
-        by_sort = [
-            sums_between(margins.take(found), ends) / np.maximum(np.diff(ends), 1)
-            for found, ends in self._features(texts)
-        ]
-        means = np.mean(by_sort, axis=0)
+        settings = self.settings
+        by_sort = mean_values(texts, margins, settings.bucket_bits, settings.ngram_lengths)
+        means = by_sort.mean(axis=1)
         return pa.array(_softmax(np.column_stack([np.zeros_like(means), means]))[:, 1])

@@ -1,10 +1,13 @@
 """The 64-bit SimHash of a text's word shingles."""
 
+from functools import partial
+
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from xxhash import xxh64_digest
 
+from cabinwise.llm.parts import seam_of_words, summed_by_parts
 from cabinwise.llm.text import Words, sums_between
 
 SEED = 42
@@ -24,14 +27,18 @@ def _shingle_hashes(texts: pa.Array, shingle_words: int) -> tuple[np.ndarray, np
     return np.frombuffer(digests, ">u8").astype(np.uint64), np.searchsorted(firsts, words.offsets)
 
 
+def _votes(shingle_words: int, texts: pa.Array) -> np.ndarray:
+    """For each text and bit, how many more of its shingle hashes have the bit than lack it."""
+    hashes, offsets = _shingle_hashes(texts, shingle_words)
+    ones = [sums_between(hashes >> bit & 1, offsets, np.uint64) for bit in range(64)]
+    return 2 * np.column_stack(ones).astype(np.int64) - np.diff(offsets)[:, None]
+
+
 def fingerprints(texts: pa.Array, shingle_words: int) -> np.ndarray:
     """The bits that are set in over half of a text's shingle hashes, with A to Z in lower case.
 
-    A text shorter than a shingle is one shingle. One without words, or null, gets zero.
+    A text shorter than a shingle is one shingle. One without words, or null, gets zero. A very
+    long one is read in parts, and every shingle of it votes.
     """
-    hashes, offsets = _shingle_hashes(texts, shingle_words)
-    half, result = np.diff(offsets) // 2, np.zeros(len(texts), np.uint64)
-    for bit in range(64):
-        votes = sums_between(hashes >> bit & 1, offsets, np.uint64)
-        result[votes > half] |= 1 << bit
-    return result
+    votes = summed_by_parts(partial(_votes, shingle_words), texts, seam_of_words(shingle_words))
+    return np.packbits(votes > 0, axis=1, bitorder="little").view("<u8").ravel()

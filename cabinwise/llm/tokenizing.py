@@ -1,15 +1,18 @@
 """Token ids for many texts at once, from a vocabulary file of the `tokenizers` library."""
 
 import os
+import re
 from array import array
 from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from tokenizers import Tokenizer
 from tokenizers.pre_tokenizers import ByteLevel
 
-from cabinwise.llm.text import from_bytes, to_bytes
+from cabinwise.llm.parts import is_long, parts_of
+from cabinwise.llm.text import from_bytes, offsets_of, to_bytes
 
 ID_TYPE = np.dtype("<u4")
 REMEMBERED_WORDS = 400_000
@@ -17,6 +20,7 @@ REMEMBERED_WORD_LENGTH = 32
 
 # After a letter or digit, each of these starts a new token.
 WORD_ENDS = " \n.,!?;:"
+BETWEEN_TOKENS = re.compile(f"(?<=[A-Za-z0-9])(?=[{WORD_ENDS}])".encode())
 
 _IS_ALPHANUMERIC = np.array([bytes([byte]).isalnum() for byte in range(256)])
 _ENDS_WORD = np.array([chr(byte) in WORD_ENDS for byte in range(256)])
@@ -59,7 +63,18 @@ class Encoder:
         self._remembered: dict[str, bytes] = {}
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        """The ids of all texts end to end, and their offsets."""
+        """The ids of all texts end to end, and their offsets. A very long text is read in parts."""
+        long = is_long(texts)
+        if not (self._by_words and long.any()):
+            return self._encode_at_once(texts)
+        ids, offsets = self._encode_at_once(pc.if_else(long, "", texts))
+        by_text = np.split(ids, offsets[1:-1])
+        for row in np.flatnonzero(long):
+            parts = parts_of(texts.slice(row, 1), BETWEEN_TOKENS)
+            by_text[row] = np.concatenate([self._encode_at_once(part)[0] for part, _ in parts])
+        return np.concatenate(by_text), offsets_of(list(map(len, by_text)))
+
+    def _encode_at_once(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         data, offsets = to_bytes(texts)
         cut = np.zeros(len(data) + 1, bool)
         if self._by_words:
