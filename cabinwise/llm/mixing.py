@@ -12,6 +12,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from cabinwise.llm.positions import with_positions
 from cabinwise.llm.text import word_count
 from cabinwise.operators.joins import BROADCAST_BYTES
 from cabinwise.workspace import scratch_table
@@ -20,6 +21,8 @@ DRAW_BITS = 60
 BUCKET_BITS = 12
 # What a source's figures take in a broadcast, besides its name.
 SOURCE_ROW_BYTES = 128
+# The ids of `monotonically_increasing_id` start anew at a multiple of this in every partition.
+IDS_PER_PARTITION = 1 << 33
 
 
 def weights_by_name(weights: Mapping[str, float], others: float = 0.0) -> Column:
@@ -30,8 +33,7 @@ def weights_by_name(weights: Mapping[str, float], others: float = 0.0) -> Column
 
 def weights_in_turn(weights: Sequence[float]) -> Column:
     """`weights`, over and over, for the sources in code point order with the null source last."""
-    place = F.row_number().over(Window.orderBy(F.asc_nulls_last("source"))) - 1
-    return F.lit(list(weights))[place % len(weights)]
+    return F.lit(list(weights))[F.col("position") % len(weights)]
 
 
 def _source_key() -> Column:
@@ -44,27 +46,41 @@ def _draw(seed: int) -> Column:
     return F.shiftrightunsigned(hashed, 64 - DRAW_BITS).alias("draw")
 
 
-def _targets(sized: DataFrame, weight: Column, share: float, max_repeats: int) -> DataFrame:
-    """Each source's target, as whole `passes` and a `budget` of words beyond them.
+def _sources(sized: DataFrame, weight: Column, max_repeats: int) -> DataFrame:
+    """A stored row per `source`, with its `source_size`, its `weight` and its target's `cap`."""
+    by_name = F.asc_nulls_last("source")
+    sizes = sized.groupBy("source").agg(F.sum("size").alias("source_size"))
+    in_order = scratch_table(
+        sizes.repartitionByRange(by_name)
+        .sortWithinPartitions(by_name)
+        .withColumn("part", F.spark_partition_id())
+        .withColumn("local_offset", F.monotonically_increasing_id() % IDS_PER_PARTITION)
+    )
+    limits = {"weight": weight.cast("double"), "cap": F.col("source_size") * max_repeats}
+    return scratch_table(with_positions(in_order, F.lit(1)).withColumns(limits))
+
 
-    Sources fill up in the order of their cap per weight. Supposing that all before a given one
-    are full yields a level of words per weight, and the highest of these levels is the true one.
+def _words_per_weight(sources: DataFrame, share: float) -> float:
+    """The level at which the sources, each up to its cap, hold `share` of all their words.
+
+    Each step shares out what the full sources leave, which can only raise the level.
     """
-    sources = (
-        sized.groupBy("source")
-        .agg(F.sum("size").alias("source_size"))
-        .withColumns({"weight": weight.cast("double"), "cap": F.col("source_size") * max_repeats})
-    )
-    everything = Window.partitionBy()
-    filling = Window.orderBy(F.try_divide("cap", "weight").asc_nulls_last(), "source")
-    full = F.sum("cap").over(filling.rowsBetween(Window.unboundedPreceding, 0)) - F.col("cap")
-    emptying = Window.orderBy(F.try_divide("cap", "weight").desc_nulls_first(), F.desc("source"))
-    open_weight = F.sum("weight").over(emptying.rowsBetween(Window.unboundedPreceding, 0))
-    level = F.try_divide(F.sum("source_size").over(everything) * share - full, open_weight)
-    fair = F.coalesce(F.max("level").over(everything) * F.col("weight"), F.lit(0.0))
+    level, n_full = 0.0, None
+    while True:
+        full = F.col("cap") < F.col("weight") * level
+        left_over = F.sum("source_size") * share - F.sum(F.when(full, F.col("cap")).otherwise(0))
+        raised = F.try_divide(left_over, F.sum(F.when(~full, F.col("weight"))))
+        now_full, raised = sources.agg(F.count_if(full), raised).first()
+        if now_full == n_full or raised is None:
+            return level
+        level, n_full = max(level, raised), now_full
+
+
+def _targets(sources: DataFrame, share: float) -> DataFrame:
+    """Each source's target, as whole `passes` and a `budget` of words beyond them."""
+    fair = F.coalesce(F.col("weight") * _words_per_weight(sources, share), F.lit(0.0))
     return (
-        sources.withColumn("level", level)
-        .withColumn("target", F.least(fair, F.col("cap").cast("double")))
+        sources.withColumn("target", F.least(fair, F.col("cap").cast("double")))
         .withColumn("words", F.round("target").cast("long"))
         .select(
             _source_key(),
@@ -146,16 +162,17 @@ def plan_mix(
 ) -> Mix:
     """Plan a mix of `doc_id`, `text` and `source` that holds `share` of all their words.
 
-    `weight` is an expression on `source`, 0 or more. No target exceeds `max_repeats` times its
-    source's size; the excess is shared out by weight again. Documents are taken whole, so a source
-    misses its target by at most half of one document.
+    `weight`, 0 or more, is an expression on a `source`, its `source_size` and its `position` by
+    name. No target exceeds `max_repeats` times its source's size; the excess is shared out by
+    weight again. Documents are taken whole, so a source misses its target by at most half of one
+    document. There may be any number of sources, such as one per host: no task sees them all.
 
     The null source is a source. A null or blank text has size 0, and a source of only such texts
     is left out. Rows alike in id, null or not, and text count separately but are taken together.
     """
     size = word_count("text").alias("size")
     sized = scratch_table(docs.select("doc_id", "source", size, _draw(seed)))
-    targets = scratch_table(_targets(sized, weight, share, max_repeats))
+    targets = _targets(_sources(sized, weight, max_repeats), share)
     hint = _join_hint(targets)
     sources = targets.join(_thresholds(sized, targets, hint), "key", "left").fillna(0, "threshold")
     return Mix(sized, hint(sources), seed)

@@ -12,9 +12,10 @@ from pathlib import Path
 import numpy as np
 import pyarrow as pa
 from pyspark import Broadcast
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from cabinwise.llm.positions import with_positions
 from cabinwise.llm.text import from_bytes, slices
 from cabinwise.llm.tokenizing import ID_TYPE, encoder_for
 from cabinwise.workspace import scratch_table, ship_library
@@ -41,15 +42,6 @@ def _tokenize_partition(
         so_far += len(ids)
 
 
-def _with_positions(tokenized: DataFrame) -> DataFrame:
-    """Add each document's `position` in the whole stream, from one total per partition."""
-    totals = tokenized.groupBy("part").agg(F.sum("doc_tokens").alias("total"))
-    before = F.sum("total").over(Window.orderBy("part")) - F.col("total")
-    openings = F.broadcast(totals.select("part", before.alias("opening")))
-    position = F.col("opening") + F.col("local_offset")
-    return tokenized.join(openings, "part").withColumn("position", position)
-
-
 def _cut(placed: DataFrame, sequence_length: int) -> DataFrame:
     first = F.expr(f"position div {sequence_length}")
     last = F.expr(f"(position + doc_tokens - 1) div {sequence_length}")
@@ -94,7 +86,8 @@ def pack(
         .mapInArrow(partial(_tokenize_partition, definition, end_id), TOKENIZED)
         .withColumn("part", F.spark_partition_id())
     )
-    return _cut(_with_positions(scratch_table(tokenized, compression="zstd")), sequence_length)
+    stored = scratch_table(tokenized, compression="zstd")
+    return _cut(with_positions(stored, "doc_tokens"), sequence_length)
 
 
 def assemble(pieces: DataFrame, sequence_length: int = 1024, pad_id: int = 0) -> DataFrame:
