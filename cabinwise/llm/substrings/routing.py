@@ -58,7 +58,7 @@ def _anchor_runs(words: Words, window: int, anchor_words: int) -> tuple[np.ndarr
 
 def _list_anchors(window: int, anchor_words: int, batch: pa.RecordBatch) -> pa.RecordBatch:
     rows, _, _, anchors = _anchor_runs(Words.of(batch["text"]), window, anchor_words)
-    return batch.select(["doc_id", "start"]).take(rows).append_column("anchor", pa.array(anchors))
+    return batch.drop_columns("text").take(rows).append_column("anchor", pa.array(anchors))
 
 
 def _cut_passages(window: int, anchor_words: int, batch: pa.RecordBatch) -> pa.RecordBatch:
@@ -89,9 +89,9 @@ def _cut_passages(window: int, anchor_words: int, batch: pa.RecordBatch) -> pa.R
 def _routes(passages: DataFrame, window: int, anchor_words: int) -> DataFrame:
     """For each passage with shared anchors: these, with their `home` and its number of `copies`."""
     listed = map_texts(
-        passages.select("doc_id", "start", "text"),
+        passages.select("doc_id", "passage", "text"),
         partial(_list_anchors, window, anchor_words),
-        "doc_id bigint, start bigint, anchor bigint",
+        "doc_id bigint, passage int, anchor bigint",
     )
     anchors = salted(scratch_table(listed), "doc_id")
     # In powers of four, so that neighbouring anchors mostly agree and passages stay long.
@@ -108,7 +108,7 @@ def _routes(passages: DataFrame, window: int, anchor_words: int) -> DataFrame:
     )
     return (
         anchors.join(per_salt(homes).hint("shuffle_hash"), ["anchor", "salt"])
-        .groupBy("doc_id", "start")
+        .groupBy("doc_id", "passage")
         .agg(F.collect_set(F.struct("anchor", "home", "copies")).alias("routes"))
     )
 
@@ -118,6 +118,8 @@ def route(passages: DataFrame, window: int, anchor_words: int) -> DataFrame:
 
     A passage is the `text` from word `start` of the document with `doc_id` and `text_hash`.
     """
+    # Keeps the lists short if many texts bear one id. Passages whose hashes collide share a list.
+    passages = passages.withColumn("passage", F.hash("text_hash", "start"))
     routes = _routes(passages, window, anchor_words).hint("shuffle_hash")
-    candidates = passages.join(routes, ["doc_id", "start"])
+    candidates = passages.join(routes, ["doc_id", "passage"])
     return map_texts(candidates, partial(_cut_passages, window, anchor_words), ROUTED)

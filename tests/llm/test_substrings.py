@@ -110,3 +110,10 @@ def test_the_readers_of_a_hot_passage_are_spread_over_shards(spark):
 
 def test_an_empty_table_has_no_repeats(spark):
     assert remove_repeats(table(spark, [])).isEmpty()
+
+
+def test_many_texts_under_one_id_are_each_trimmed_on_their_own(spark):
+    texts = [prose(no, 60) for no in range(1500)]
+    rows = [*enumerate(texts), *((9999, f"{text} own{no}") for no, text in enumerate(texts))]
+    trimmed = remove_repeats(table(spark, rows)).select("doc_id", "text")
+    assert bag(trimmed) == bag([*enumerate(texts), *((9999, f"own{no}") for no in range(1500))])
