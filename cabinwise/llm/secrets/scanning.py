@@ -71,12 +71,14 @@ def _tokens(text: str, rate: float) -> Iterator[tuple[Span, float]]:
             yield from tested or whole
 
 
-def _scan(rate: float, batch: pa.RecordBatch) -> pa.RecordBatch:
+def _scan(rate: float, whole_matches: bool, batch: pa.RecordBatch) -> pa.RecordBatch:
     matches, tokens = ([[] for _ in range(batch.num_rows)] for _ in range(2))
     for kind, (pattern, fewest) in enumerate(PATTERNS.values()):
         for row, text in _holders(batch["text"], pattern):
-            spans = (match.span(1) for match in re.finditer(pattern, text, re.ASCII))
-            matches[row] += [(start, kind, end) for start, end in spans if end - start >= fewest]
+            for match in re.finditer(pattern, text, re.ASCII):
+                if len(match[1]) >= fewest:
+                    start, end = match.span(0 if whole_matches else 1)
+                    matches[row].append((start, kind, end))
     for row, text in _holders(batch["text"], TOKEN.pattern):
         known = sorted(matches[row])
         reach = [0, *accumulate((end for _, _, end in known), max)]
@@ -113,17 +115,20 @@ def dismissal_steps(tokens: DataFrame, rate: float) -> dict[int, int]:
     return dict(bars.collect())
 
 
-def find_secrets(docs: DataFrame, false_discovery_rate: float = 0.01) -> DataFrame:
+def find_secrets(
+    docs: DataFrame, false_discovery_rate: float = 0.01, whole_matches: bool = False
+) -> DataFrame:
     """For each row of `doc_id` and `text`: `doc_id` and its `spans`, each a `kind`, `start`, `end`.
 
     Places count code points, ends are exclusive, and spans are ordered by start and then as in
-    `KINDS`. The span of an assignment is its value. A `random` span is a token that passes the
-    tests and that no pattern's span covers.
+    `KINDS`. The span of an assignment is its value, or with `whole_matches` runs from its keyword
+    to the end of its value. A `random` span is a token that passes the tests and that no pattern's
+    span covers.
 
     A null or empty text has no spans. Rows with null or repeated ids are scanned like any other.
     """
     texts = docs.select(F.col("doc_id").cast("long"), "text")
-    scan = partial(_scan, false_discovery_rate)
+    scan = partial(_scan, false_discovery_rate, whole_matches)
     scanned = scratch_table(map_texts(texts, scan, from_arrow_schema(SCANNED)))
     token = F.col("token")
     tokens = scanned.select(F.explode("tokens").alias("token")).select(

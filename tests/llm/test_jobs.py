@@ -65,7 +65,7 @@ def test_the_mix_takes_about_as_many_words_as_there_are(spark, sample_dir):
 def test_digests_are_derived_from_the_operators_results(spark, tmp_path):
     # A made-up token.
     folder = folder_with(spark, tmp_path, [None, "token=" + "0a" * 12])
-    spans = "assign:6:30,hex:6:30"
+    spans = "assign:0:30,hex:6:30"
     assert sorted(jobs.scan_secrets(spark, folder).collect()) == [
         (0, 0, 0, 0, hashlib.sha256().hexdigest(), ""),
         (1, 1, 0, 1, hashlib.sha256(spans.encode()).hexdigest(), spans),

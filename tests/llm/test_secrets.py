@@ -52,6 +52,14 @@ def test_patterns_are_found_by_code_point_in_whole_texts(spark):
     assert bag(found) == bag((doc_id, *plain_spans(text)) for doc_id, text in rows)
 
 
+def test_a_whole_match_starts_at_its_keyword_and_is_judged_by_its_value(spark):
+    texts = [f'é API_KEY" : "{HEX}"', "password = abcde", f"secret={KEY}"]
+    found = sorted(find_secrets(table(spark, enumerate(texts)), whole_matches=True).collect())
+    assert [list(map(tuple, row.spans)) for row in found] == [
+        [("assign", 2, 38), ("hex", 14, 38)], [], [("assign", 0, 31)],
+    ]
+
+
 def test_random_tokens_are_added_and_ordinary_ones_left_alone(spark):
     texts = [ORDINARY, f"é {KEY}.", f"see/settings/overview/{KEY}", f"secret={KEY}", f"{KEY}+/A=="]
     found = sorted(find_secrets(table(spark, enumerate(texts))).collect())
