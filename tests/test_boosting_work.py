@@ -22,3 +22,13 @@ def test_the_smaller_siblings_complete_the_histogram_of_all_leaves():
         np.testing.assert_array_equal(gradients.from_units(units), whole)
         assert depth == 0 or summed[0, trees.leaves(0, rows)].mean() <= 0.5
         trees = gradients.deepen(trees, gradients.best_splits(whole, bounds, 0.1))
+
+
+def test_the_splits_of_a_fit_with_many_shards_are_chosen_in_a_task(spark, monkeypatch):
+    samples, fits = store(spark, POINTS, LABELS), [growth.Fit(BoostingSettings(0.3, 3, 2))]
+    bins = samples.bins(256)
+    expected = growth.grow_rounds(samples, bins, fits)
+    monkeypatch.setattr("cabinwise.learning.dataset.MAX_SHARD_ROWS", 130)
+    # Tasks import the library anew, so only this process loses the function.
+    monkeypatch.delattr(gradients, "best_splits")
+    np.testing.assert_equal(growth.grow_rounds(samples, bins, fits), expected)
