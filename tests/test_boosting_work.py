@@ -32,3 +32,13 @@ def test_the_splits_of_a_fit_with_many_shards_are_chosen_in_a_task(spark, monkey
     # Tasks import the library anew, so only this process loses the function.
     monkeypatch.delattr(gradients, "best_splits")
     np.testing.assert_equal(growth.grow_rounds(samples, bins, fits), expected)
+
+
+def test_a_grid_with_a_shard_per_fit_takes_no_job_per_level(spark):
+    samples, context = store(spark, POINTS, LABELS), spark.sparkContext
+    bins, jobs = samples.bins(256), context.statusTracker().getJobIdsForGroup
+    fits = [growth.Fit(BoostingSettings(0.3, 3, 20))] * (context.defaultParallelism + 1)
+    before = max(jobs())
+    grown = growth.grow_rounds(samples, bins, fits)
+    assert list(map(len, grown)) == [20] * len(fits)
+    assert max(jobs()) - before < 20
