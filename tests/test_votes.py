@@ -44,3 +44,7 @@ def assert_votes_as_walked(nodes, limits):
 def test_rows_that_are_routed_in_parts_get_the_votes_of_a_walk(nodes, monkeypatch):
     monkeypatch.setattr(votes, "ROUTED_ROWS", 64)
     assert_votes_as_walked(nodes, [(30, 2)])
+
+
+def test_a_tree_is_held_in_half_its_stored_size(nodes):
+    assert len(pickle.dumps(votes.Voter.of(0, nodes))) < nodes.nbytes / 2
