@@ -48,3 +48,14 @@ def test_rows_that_are_routed_in_parts_get_the_votes_of_a_walk(nodes, monkeypatc
 
 def test_a_tree_is_held_in_half_its_stored_size(nodes):
     assert len(pickle.dumps(votes.Voter.of(0, nodes))) < nodes.nbytes / 2
+
+
+def test_one_descent_serves_all_limits(nodes, monkeypatch):
+    def counted(voter, points, leaves=votes.Voter._leaves):
+        descents.append(len(points))
+        return leaves(voter, points)
+
+    descents = []
+    monkeypatch.setattr(votes.Voter, "_leaves", counted)
+    assert_votes_as_walked(nodes, [(30, 2), (10, 2), (20, 40), (1, 5), (30, 10**6)])
+    assert descents == [len(POINTS)]
