@@ -42,3 +42,26 @@ def test_a_grid_with_a_shard_per_fit_takes_no_job_per_level(spark):
     grown = growth.grow_rounds(samples, bins, fits)
     assert list(map(len, grown)) == [20] * len(fits)
     assert max(jobs()) - before < 20
+
+
+def test_the_trees_of_a_round_are_added_up_in_a_task_each(spark, monkeypatch):
+    def watched(blocks, sent, work, run_pass=growth._run_pass):
+        splits = run_pass(blocks, sent, work)
+        arrivals.append(sent[-1].glom().map(len).collect())
+        return splits
+
+    samples, arrivals = store(spark, POINTS, LABELS), []
+    monkeypatch.setattr("cabinwise.learning.dataset.MAX_SHARD_ROWS", 130)
+    monkeypatch.setattr(growth, "_run_pass", watched)
+    growth.grow_rounds(samples, samples.bins(256), [growth.Fit(BoostingSettings(0.3, 2, 1))])
+    assert arrivals == [[samples.rows.rdd.getNumPartitions()] * 3] * 2
+
+
+def test_leaves_are_found_under_any_marks():
+    draw = np.random.default_rng(0)
+    columns = draw.integers(0, 8, (5, 2000), np.uint8)
+    features, cuts = draw.integers(0, 5, (2, 1, 255), np.uint8)
+    trees = Round(features, cuts, np.zeros((1, 255)), np.zeros((1, 256)))
+    for marks in (draw.permutation(256), draw.integers(0, 2, 256), np.full(256, 7)):
+        expected = marks[trees.leaves(0, columns)]
+        np.testing.assert_array_equal(trees.leaves(0, columns, marks.tolist()), expected)
