@@ -1,9 +1,11 @@
 """Boosting sums few rows, keeps its histograms on the executors, and starts few jobs."""
 
 import numpy as np
+from pyspark.sql import Row
 
 from cabinwise.learning.boosting import BoostingSettings, gradients, growth
 from cabinwise.learning.boosting.rounds import Round
+from cabinwise.operators import arrays
 from tests.test_learners import LABELS, POINTS, store
 
 
@@ -65,3 +67,17 @@ def test_leaves_are_found_under_any_marks():
     for marks in (draw.permutation(256), draw.integers(0, 2, 256), np.full(256, 7)):
         expected = marks[trees.leaves(0, columns)]
         np.testing.assert_array_equal(trees.leaves(0, columns, marks.tolist()), expected)
+
+
+def test_a_fit_in_one_task_takes_each_rows_softmax_once_a_round(monkeypatch):
+    def counted(scores, softmax=gradients.class_probabilities):
+        sizes.append(scores.shape[1])
+        return softmax(scores)
+
+    rows = np.random.default_rng(0).integers(0, [8] * 5 + [3, 5], (400, 7), np.uint8).T
+    fit, sizes = growth.Fit(BoostingSettings(0.3, 4, 3), without_fold=2), []
+    teams = growth.Teams([fit], 3, 1, 1, growth.MERGE_FAN_IN, np.arange(0, 41, 8))
+    monkeypatch.setattr(gradients, "class_probabilities", counted)
+    (rounds,) = growth._grow_in_one_shard(teams, rows, [(fit, Row(rows=arrays.pack(rows)))])
+    assert [trees.depth for trees in rounds] == [4] * 3
+    assert sizes == [(rows[-1] != 2).sum()] * 3
