@@ -81,3 +81,16 @@ def test_a_fit_in_one_task_takes_each_rows_softmax_once_a_round(monkeypatch):
     (rounds,) = growth._grow_in_one_shard(teams, rows, [(fit, Row(rows=arrays.pack(rows)))])
     assert [trees.depth for trees in rounds] == [4] * 3
     assert sizes == [(rows[-1] != 2).sum()] * 3
+
+
+def test_spare_cores_cost_a_small_grid_no_job_per_level(spark, monkeypatch):
+    samples = store(spark, POINTS, LABELS).in_folds()
+    fits = [growth.Fit(BoostingSettings(0.3, 2, 3), fold) for fold in range(5)]
+    monkeypatch.setattr(type(spark.sparkContext), "defaultParallelism", 12)
+    monkeypatch.setattr(growth, "MIN_SHARD_ROWS", 100)
+    monkeypatch.delattr(growth, "_run_pass")
+    assert list(map(len, growth.grow_rounds(samples, samples.bins(256), fits))) == [3] * 5
+
+
+def test_a_large_grid_has_a_shard_for_every_core():
+    assert growth._count_shards(15_000_000, n_fits=5, cores=12) == 12
