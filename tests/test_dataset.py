@@ -1,6 +1,9 @@
 """Models that learn from one split share its samples."""
 
-from cabinwise.learning import dataset
+from cabinwise.learning import dataset, logistic
+from cabinwise.learning.forest import Forest, ForestSettings
+from cabinwise.workspace import concurrently
+from tests.test_learners import LABELS, POINTS, store
 
 
 def test_the_training_trips_are_oversampled_once(spark, awkward_dir, monkeypatch):
@@ -13,3 +16,23 @@ def test_the_training_trips_are_oversampled_once(spark, awkward_dir, monkeypatch
     data = dataset.SplitTrips.of(dataset.stored_modeling_table(spark, awkward_dir))
     assert data.balanced_samples() is data.balanced_samples()
     assert calls == [data.training_sizes]
+
+
+def test_fits_on_the_same_samples_share_their_bins(spark):
+    samples = store(spark, POINTS, LABELS)
+    one, other, coarse = concurrently(spark, samples.bins, [256, 256, 4])
+    assert one is other and coarse != one
+    bounded = Forest.fit(samples, ForestSettings(2, 2, 1, max_fit_rows=60))
+    assert bounded.bins is samples.at_most(60).bins(256) and bounded.bins != one
+
+
+def test_linear_fits_on_the_same_samples_share_their_rotation(spark, monkeypatch):
+    def counted(samples, principal_axes=logistic._principal_axes):
+        calls.append(samples.size)
+        return principal_axes(samples)
+
+    samples, calls = store(spark, POINTS, LABELS), []
+    monkeypatch.setattr(logistic, "_principal_axes", counted)
+    for c_value in (0.1, 1.0):
+        logistic.LogisticModel.fit(samples, logistic.LogisticSettings(c_value, max_iter=1))
+    assert calls == [len(POINTS)]
