@@ -59,3 +59,10 @@ def test_one_descent_serves_all_limits(nodes, monkeypatch):
     monkeypatch.setattr(votes.Voter, "_leaves", counted)
     assert_votes_as_walked(nodes, [(30, 2), (10, 2), (20, 40), (1, 5), (30, 10**6)])
     assert descents == [len(POINTS)]
+
+
+def test_a_packed_tree_votes_alike_from_a_fifth_of_its_stored_size(nodes):
+    packed, totals = votes.PackedVoter.of(0, nodes), {(30, 2): np.zeros((len(POINTS), 3), np.int64)}
+    packed.add_votes(POINTS, totals)
+    np.testing.assert_array_equal(totals[30, 2], list(walked_votes(nodes, 30, 2)))
+    assert len(pickle.dumps(packed)) < nodes.nbytes / 5
