@@ -66,3 +66,25 @@ def test_a_packed_tree_votes_alike_from_a_fifth_of_its_stored_size(nodes):
     packed.add_votes(POINTS, totals)
     np.testing.assert_array_equal(totals[30, 2], list(walked_votes(nodes, 30, 2)))
     assert len(pickle.dumps(packed)) < nodes.nbytes / 5
+
+
+def test_decided_rows_skip_trees_and_keep_the_winners_of_a_full_count(monkeypatch):
+    def counted(voter, points, leaves=votes.Voter._leaves):
+        descents.append(len(points))
+        return leaves(voter, points)
+
+    draw, voters, descents = np.random.default_rng(2), [], []
+    kind = [("depth", "i1"), ("feature", "i1"), ("cut", "u1"), ("counts", "u1", 3)]
+    for tree, cut in enumerate(draw.integers(100, 156, 61)):
+        sides = [(1, trees.LEAF, 0, counts) for counts in ([9, 1, 0], [0, 0, 12])]
+        voters.append(votes.PackedVoter.of(tree, np.array([(0, 0, cut, [9, 1, 12]), *sides], kind)))
+    polls, expected = [(20, (30, 2)), (50, (30, 99)), (61, (30, 2))], []
+    for n_trees, limits in polls:
+        totals = {limits: np.zeros((len(POINTS), 3), np.int64)}
+        for voter in voters[:n_trees]:
+            voter.add_votes(POINTS, totals)
+        expected.append(totals[limits].argmax(axis=1))
+    monkeypatch.setattr(votes.Voter, "_leaves", counted)
+    np.testing.assert_array_equal(votes.elect(voters[::-1], POINTS, polls, 3).T, expected)
+    # The second poll stops at the roots, whose lead of 3 in 22 is safe from the 45th tree on.
+    assert descents[:45] == [len(POINTS)] * 45 and 0 < max(descents[48:]) < len(POINTS) / 10
