@@ -6,7 +6,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from cabinwise.learning.oversampling import SEARCH_REACH, oversample
+from cabinwise.learning.oversampling import SEARCH_REACH, _draw_bases, oversample
 from cabinwise.operators import neighbors, sampling
 from cabinwise.plans import preparation
 from cabinwise.plans.preparation_sql import CLASS_IMBALANCE, FEATURE_MATRIX
@@ -100,6 +100,13 @@ def test_a_short_reach_among_trips_saves_visits_and_rarely_misses(spark, sample_
     assert np.mean(np.array(stretches) > 1) < 0.05 and max(stretches) < 1 / SEARCH_REACH
 
 
+def test_bases_are_drawn_without_reading_their_features(spark):
+    unreadable = "array(double(raise_error('read'))) AS features"
+    points = spark.range(5).selectExpr("id", "0 AS label", unreadable)
+    bases = _draw_bases(points, {0: 5}, target=12).collect()
+    assert len(bases) == 7 and {row.id for row in bases} <= set(range(5))
+
+
 def test_a_lone_trip_is_its_own_neighbour(spark):
     labels, points = np.array([0] * 9 + [1, 2, 2]), np.arange(24.0).reshape(12, 2)
     rows = oversample(as_points(spark, labels, points, "travel_code"), {0: 9, 1: 1, 2: 2}).collect()
