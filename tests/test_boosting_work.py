@@ -1,6 +1,10 @@
 """Boosting sums few rows, keeps its histograms on the executors, and starts few jobs."""
 
+import pickle
+from dataclasses import replace
+
 import numpy as np
+from pyspark import RDD
 from pyspark.sql import Row
 
 from cabinwise.learning.boosting import BoostingSettings, gradients, growth
@@ -36,6 +40,28 @@ def test_the_splits_of_a_fit_with_many_shards_are_chosen_in_a_task(spark, monkey
     np.testing.assert_equal(growth.grow_rounds(samples, bins, fits), expected)
 
 
+def test_a_small_fit_collects_little_more_than_its_trees(spark, monkeypatch):
+    def weighed(rdd, collect=RDD.collect):
+        results = collect(rdd)
+        sizes.append(len(pickle.dumps(results)))
+        return results
+
+    samples, sizes = store(spark, POINTS, LABELS), []
+    monkeypatch.setattr(RDD, "collect", weighed)
+    fits = [growth.Fit(BoostingSettings(0.3, 3, 2))]
+    grown = growth.grow_rounds(samples, samples.bins(256), fits)
+    assert 0 < sum(sizes) < 10 * len(pickle.dumps(grown))
+
+
+def test_a_shard_without_rows_changes_no_tree(spark, monkeypatch):
+    samples, fits = store(spark, POINTS, LABELS), [growth.Fit(BoostingSettings(0.3, 3, 2))]
+    bins = samples.bins(256)
+    expected = growth.grow_rounds(samples, bins, fits)
+    monkeypatch.setattr(growth, "BLOCK_ROWS", 250)
+    lopsided = replace(samples, rows=samples.rows.coalesce(1))
+    np.testing.assert_equal(growth.grow_rounds(lopsided, bins, fits), expected)
+
+
 def test_a_grid_with_a_shard_per_fit_takes_no_job_per_level(spark):
     samples, context = store(spark, POINTS, LABELS), spark.sparkContext
     bins, jobs = samples.bins(256), context.statusTracker().getJobIdsForGroup
